@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions, so they run inside the JVM."""
+"""Column expressions made of built-in Spark functions, and helpers for the few tasks that run Python."""

@@ -29,17 +29,12 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: str,
-    how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_salt: int = ROWS_PER_SALT
 ) -> DataFrame:
     """An inner or left equi-join that spreads the hot keys of ``rows`` over several tasks.
 
     The keys are counted first, so ``rows`` should be cheap to scan twice. The rows of a hot key are divided by
-    a hash of ``spread_by``, and only that key's ``lookup`` rows are copied to each share. Keys beyond the
+    a hash of their columns, and only that key's ``lookup`` rows are copied to each share. Keys beyond the
     hottest ``MAX_HOT_KEYS`` each hold too small a share to matter and are joined as usual.
     """
     spark, keys = rows.sparkSession, list(keys)
@@ -54,6 +49,6 @@ def salted_join(
 
     hot = F.broadcast(spark.createDataFrame(found, salts.schema))
     shares = F.coalesce("_salts", F.lit(1))
-    divided = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), shares) + 1)
+    divided = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), shares) + 1)
     copied = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(1), shares)))
     return divided.drop("_salts").join(copied.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt")

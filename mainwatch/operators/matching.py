@@ -47,7 +47,7 @@ def match_leaks(pipes: DataFrame, leaks: DataFrame, rules: MatchRules = MatchRul
 def describe_matches(matches: DataFrame, pipes: DataFrame) -> DataFrame:
     """Add the pipe's attributes to matches that carry their leak's position. One pipe may have very many."""
     attributes = pipes.select("pipe_id", *PIPE_ATTRIBUTES, "lon", "lat")
-    return salted_join(materialize(matches), attributes, ["pipe_id"], spread_by="leak_id").select(
+    return salted_join(materialize(matches), attributes, ["pipe_id"]).select(
         "leak_id",
         "leak_year",
         "pipe_id",

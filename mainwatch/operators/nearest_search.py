@@ -62,10 +62,10 @@ def _descend(points: DataFrame, listed: DataFrame, cell_m: float) -> DataFrame:
     candidates = materialize(points.withColumns(dict.fromkeys(CELL, F.lit(0).cast("long"))))
     for level in reversed(pyramid):
         opened = candidates.withColumnsRenamed(dict(zip(CELL, _PARENT, strict=True)))
-        children = salted_join(opened, level.withColumns(parents), _PARENT, spread_by="leak_id")
+        children = salted_join(opened, level.withColumns(parents), _PARENT)
         candidates = materialize(_promising(children).select(*points.columns, *CELL))
 
-    pairs = salted_join(candidates, listed.withColumns(from_corner), CELL, spread_by="leak_id")
+    pairs = salted_join(candidates, listed.withColumns(from_corner), CELL)
     return nearest_of(pairs.where(in_service("leak_year")).withColumn("distance_m", point_distance()), points.columns)
 
 

@@ -155,10 +155,8 @@ def estimate_places(reports: DataFrame, log2_buckets: int = 14) -> DataFrame:
     Each year gets one HyperLogLog sketch, and the overall figure is their union. The default size has a
     standard error under one percent and is nearly exact for small counts.
     """
-    # Adding zero turns -0.0 into 0.0, so that equal numbers hash alike.
-    place = F.xxhash64(*(F.col(name) + 0.0 for name in PLACE))
     years = reports.groupBy("leak_year").agg(
-        F.count("*").alias("reports"), F.hll_sketch_agg(place, log2_buckets).alias("places")
+        F.count("*").alias("reports"), F.hll_sketch_agg(F.xxhash64(*PLACE), log2_buckets).alias("places")
     )
     return by_year_and_overall(
         years,

@@ -166,11 +166,12 @@ def shape_extent(shape: Column) -> list[Column]:
     ]
 
 
-def pipe_ends(shapes: DataFrame) -> DataFrame:
-    """One row per pipe and distinct first or last position of its lines, as ``end_lon`` and ``end_lat``."""
+def with_ends(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """The pipes with a usable shape, with ``ends``: the distinct first and last positions of their lines."""
 
     def ends(line: Column) -> Column:
         positions = (line[0], F.element_at(line, -1))
         return F.array(*(F.struct(it[0].alias("end_lon"), it[1].alias("end_lat")) for it in positions))
 
-    return shapes.select("*", F.inline(F.array_distinct(F.flatten(F.transform("lines", ends))))).drop("lines")
+    distinct_ends = F.array_distinct(F.flatten(F.transform("lines", ends)))
+    return usable_shapes(pipes, utm_zone).withColumn("ends", distinct_ends).drop("lines")

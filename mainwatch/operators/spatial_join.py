@@ -77,7 +77,7 @@ def with_segment_cells(segments: DataFrame, radius_m: float, cell_m: float) -> D
 def _segments_in_range(points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None) -> DataFrame:
     cell_m = cell_m or max(CELLS_PER_RADIUS * radius_m, MIN_CELL_M)
     placed = with_point_cell(points.where(F.col("x_m").isNotNull()), cell_m)
-    pairs = salted_join(placed, with_segment_cells(segments, radius_m, cell_m), CELL, spread_by="leak_id")
+    pairs = salted_join(placed, with_segment_cells(segments, radius_m, cell_m), CELL)
     return pairs.withColumn("distance_m", point_distance()).where(F.col("distance_m") <= radius_m)
 
 
@@ -88,13 +88,17 @@ def within_distance_join(points: DataFrame, segments: DataFrame, radius_m: float
     return pipes.agg(F.min("distance_m").alias("distance_m"))
 
 
-def nearest_join(points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None = None) -> DataFrame:
-    """Each point with the nearest pipe in service within ``radius_m``; points without one are dropped.
+def nearest_join(
+    points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None = None, eligible: Column | None = None
+) -> DataFrame:
+    """Each point with the nearest eligible pipe within ``radius_m``; points without one are dropped.
 
-    Pipes that were not yet installed are ruled out first, so they hide nothing. Ties go to the lowest id.
+    ``eligible`` is a condition on the point and the pipe's ``installation_year``, by default that the pipe was
+    in service. Other pipes are ruled out first, so they hide nothing. Ties go to the lowest id.
     """
+    eligible = in_service("leak_year") if eligible is None else eligible
     pairs = _segments_in_range(points, without_copies(west_to_east(segments)), radius_m, cell_m)
-    return nearest_of(pairs.where(in_service("leak_year")), points.columns)
+    return nearest_of(pairs.where(eligible), points.columns)
 
 
 def nearest_of(pairs: DataFrame, point_columns: list[str]) -> DataFrame:

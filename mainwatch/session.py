@@ -68,12 +68,12 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{_scratch_roots[spark.sparkContext]}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder and continue from there.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder and continue from there, in its own session or in ``spark``.
 
     This cuts the lineage, survives the loss of any executor, and gives the optimizer the true size.
     """
-    spark = df.sparkSession
+    spark = spark or df.sparkSession
     path = scratch_path(spark)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

@@ -92,17 +92,24 @@ class Transaction(Snapshot):
             folders[partition] = folders.get(partition, []) + added
         self._record(name, folders, rows.schema)
 
-    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Column) -> None:
-        """Replace the partitions that ``rows`` fall in, and leave the others as they are."""
-        self._record(name, self._stored_folders(name) | self._write(name, rows, partition_by), rows.schema)
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Column) -> DataFrame:
+        """Replace the partitions that ``rows`` fall in, leave the others as they are, and return the stored rows."""
+        written = self._write(name, rows, partition_by)
+        self._record(name, self._stored_folders(name) | written, rows.schema)
+        return self.read(name, written)
+
+    def merge(self, name: str, rows: DataFrame, partition_by: Column, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the partitions that ``rows`` fall in by ``combine`` of their stored rows and the new ones."""
+        if name in self:
+            rows = materialize(rows, self.spark)
+            rows = rows.unionByName(self.read(name, partitions_of(rows, partition_by)))
+        return self.replace_partitions(name, combine(rows), partition_by)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Column) -> DataFrame:
         """Put ``rows`` in place of the stored rows with the same keys, and return them.
 
         Only the partitions that ``rows`` fall in are rewritten, so the partition must follow from the keys.
         """
-        if name not in self:
-            return self.replace(name, rows, partition_by)
         rows = materialize(rows)
         kept = self.read(name, partitions_of(rows, partition_by)).join(rows, list(keys), "left_anti")
         self.replace_partitions(name, rows.unionByName(kept), partition_by)
