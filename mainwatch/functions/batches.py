@@ -16,13 +16,14 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather a task's Arrow batches into tables of about so many rows."""
+    """Regroup a task's Arrow batches into tables of so many rows; the last may have fewer."""
     pending, count = [], 0
     for batch in batches:
         pending.append(batch)
         count += batch.num_rows
-        if count >= rows:
-            yield pa.Table.from_batches(pending)
-            pending, count = [], 0
+        while count >= rows:
+            gathered = pa.Table.from_batches(pending)
+            yield gathered.slice(0, rows)
+            pending, count = gathered.slice(rows).to_batches(), count - rows
     if count:
         yield pa.Table.from_batches(pending)

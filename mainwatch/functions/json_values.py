@@ -6,6 +6,8 @@ cut off and restarted. Both parsers here put the text inside an envelope and che
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,21 +23,29 @@ def parse_object(text: Column, fields: str) -> Column:
     A ``string`` field holds a string's content or any other value's JSON text. A ``variant`` field is SQL null
     only if its key is absent.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"{_END}":true}}'))
-    parsed = F.from_json(envelope, f"document struct<{fields}>, {_END} boolean, corrupt string", _STRICT)
-    # Binding the result to a lambda variable keeps the optimizer from parsing once per field that is used.
-    checked = F.transform(F.array(parsed), lambda it: F.when(it[_END] & it["corrupt"].isNull(), it["document"]))
-    return checked[0]
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_END}":true}}'))
+
+    def only_item(parsed: Column) -> Column:
+        is_whole = parsed[_END] & parsed["corrupt"].isNull() & (F.size(parsed["items"]) == 1)
+        return F.when(is_whole, F.get(parsed["items"], 0))
+
+    schema = f"items array<struct<{fields}>>, {_END} boolean, corrupt string"
+    return _apply_once(F.from_json(envelope, schema, _STRICT), only_item)
 
 
 def parse_value(text: Column) -> Column:
     """A variant if ``text`` is exactly one JSON value of any type, else null."""
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))).try_cast("array<variant>")
+    envelope = F.concat(F.lit("["), text, F.lit(f',"{_END}"]'))
+
+    def only_item(items: Column) -> Column:
+        return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _END), F.get(items, 0))
+
+    return _apply_once(F.try_parse_json(envelope).try_cast("array<variant>"), only_item)
 
-    def only_item(it: Column) -> Column:
-        return F.when((F.size(it) == 2) & (F.get(it, 1).try_cast("string") == _END), F.get(it, 0))
 
-    return F.transform(F.array(items), only_item)[0]
+def _apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)``, with ``value`` computed once however often the function uses it."""
+    return F.transform(F.array(value), function)[0]
 
 
 def member(value: Column, key: str, data_type: str = "variant") -> Column:
@@ -59,7 +69,7 @@ def canonical_json(value: Column) -> Column:
         tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_NUMBER_OR_REST), 0)
         return F.when(text.rlike(_SPELT_AS_DOUBLE), F.array_join(F.transform(tokens, respell), "")).otherwise(text)
 
-    return F.transform(F.array(F.to_json(value)), normalize)[0]
+    return _apply_once(F.to_json(value), normalize)
 
 
 def may_hold_string(text: Column, content: str) -> Column:

@@ -27,10 +27,7 @@ def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scoring_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cases of the scoring year, each with the threshold that its model earned in validation."""
-    cases = _cases(spark, data_dir)
-    chosen = evaluation.choose_thresholds(in_years(cases, YEARS.validation))
-    return in_years(cases, YEARS.score).join(chosen.select("model_name", "threshold"), "model_name")
+    return evaluation.scoring_year(_cases(spark, data_dir))
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-def _project(name: str, source: str) -> str:
+def projection_cte(name: str, source: str) -> str:
     """Add ``x`` and ``y`` in UTM zone 10N to rows with ``lon`` and ``lat``, dropping those outside the zone."""
     return f"""
 {name} AS (
@@ -52,7 +52,7 @@ positions AS (
     FROM (SELECT pipe_id, generate_subscripts(lines, 1) AS line_index, unnest(lines) AS line
           FROM shapes WHERE verdict = kind)
 ),
-{_project("vertices", "positions")},
+{projection_cte("vertices", "positions")},
 segments AS (
     SELECT a.pipe_id, a.line_index::INTEGER AS line_index, a.place::INTEGER AS segment_index,
         a.x AS x1_m, a.y AS y1_m, b.x AS x2_m, b.y AS y2_m
@@ -67,7 +67,7 @@ lengths AS (
 def matches_cte(pipes: str = "pipes", leaks: str = "leaks", reach_m: float = 25) -> str:
     """The ``pairs`` of a leak and a pipe within ``reach_m``, the ranked ``candidates``, and the ``matches``."""
     return f"""{shapes_cte(pipes)},
-{_project("points", f"(SELECT leak_id, leak_year, longitude AS lon, latitude AS lat FROM {leaks})")},
+{projection_cte("points", f"(SELECT leak_id, leak_year, longitude AS lon, latitude AS lat FROM {leaks})")},
 undirected AS (
     SELECT pipe_id, least([x1_m, y1_m], [x2_m, y2_m]) AS a, greatest([x1_m, y1_m], [x2_m, y2_m]) AS b,
         b[1] - a[1] AS dx, b[2] - a[2] AS dy

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from mainwatch.models.recipes import fit_encoded
@@ -55,5 +53,5 @@ def stream_pipe_leak_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the encoded model, then score arriving model rows with the saved bundle."""
     with Warehouse.temporary(spark).transaction() as tx:
-        tx.publish(training.BUNDLE, partial(fit_encoded(read_table(spark, data_dir, "model_rows")).save, spark))
+        training.save_model(tx, fit_encoded(read_table(spark, data_dir, "model_rows")))
     return _catch_up(spark, data_dir, "model_rows", pipes.row_scorer(training.load_model(tx)), pipes.LIVE_SCORES)

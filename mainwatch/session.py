@@ -32,8 +32,9 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Over TCP, a short Python task spends most of its time waiting for a delayed acknowledgement.
+        "spark.python.unix.domain.socket.enabled": "true",
     }
     builder = SparkSession.builder.appName("mainwatch").config(map={**defaults, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())

@@ -56,3 +56,43 @@ class SplitYears:
     def __post_init__(self) -> None:
         if not self.train.last < self.validation < self.test < self.score:
             raise ValueError(f"Training, validation, test and scoring years must follow one another: {self}")
+
+
+@dataclass(frozen=True)
+class TreeSettings:
+    """How to boost. Rows are sampled anew for every level of a tree, and columns for every tree.
+
+    ``min_child_weight`` is the least sum of second derivatives in a leaf.
+
+    Each pass over the rows starts ``trees_per_pass`` trees and adds a level to all those under way, so it also
+    finishes as many. A tree's leaf values take in every tree of the earlier passes, while its upper splits were
+    chosen a few small steps before. With 0, a tree starts only when the one before is finished: that is boosting
+    by the textbook, at ``depth`` passes per tree.
+    """
+
+    iterations: int = 700
+    learning_rate: float = 0.05
+    depth: int = 6
+    l2_leaf_reg: float = 3
+    min_data_in_leaf: int = 1
+    min_child_weight: float = 0.0
+    row_sample: float = 0.8
+    column_sample: float = 1.0
+    max_bins: int = 32
+    seed: int = DEFAULT_SEED
+    trees_per_pass: int = 4
+
+    def __post_init__(self) -> None:
+        in_range = {
+            "iterations": self.iterations >= 1,
+            "learning_rate": self.learning_rate > 0,
+            "depth": 1 <= self.depth <= 12,
+            "l2_leaf_reg": self.l2_leaf_reg >= 0,
+            "row_sample": 0 < self.row_sample <= 1,
+            "column_sample": 0 < self.column_sample <= 1,
+            "max_bins": 4 <= self.max_bins <= 254,
+            # The trees of one pass do not see each other, so together they must not exceed a full step.
+            "trees_per_pass": 0 <= self.trees_per_pass * self.learning_rate <= 1,
+        }
+        if wrong := [name for name, holds in in_range.items() if not holds]:
+            raise ValueError(f"{', '.join(wrong)} out of range in {self}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,28 @@ class TableFolder:
         return f"{self.location}/{name}.parquet"
 
 
+class SearchPath:
+    """Several sources as one: a table comes from the first source that has it."""
+
+    def __init__(self, sources: Sequence[TableSource]) -> None:
+        self.sources = sources
+
+    def __contains__(self, name: str) -> bool:
+        return any(name in source for source in self.sources)
+
+    def read(self, name: str) -> DataFrame:
+        return self._holder(name).read(name)
+
+    def version(self, name: str) -> str:
+        return self._holder(name).version(name)
+
+    def _holder(self, name: str) -> TableSource:
+        for source in self.sources:
+            if name in source:
+                return source
+        raise LookupError(f"No input holds the table {name}")
+
+
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return TableFolder(spark, location).read(name)
 
