@@ -10,7 +10,7 @@ from dataclasses import dataclass, fields, replace
 
 from pyspark.sql import DataFrame
 
-from mainwatch.models import recipes
+from mainwatch.models import recipes, tuning
 from mainwatch.models.bundle import LeakModel
 from mainwatch.plans import exports, incremental, ingest, rebuild, tables, training
 from mainwatch.session import create_session
@@ -249,7 +249,7 @@ def _training_options(parser: argparse.ArgumentParser) -> None:
 
 
 def _grid_option(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--grid", type=json.loads, default=recipes.TUNING_GRID, help='JSON such as {"depth": [4, 6]}')
+    parser.add_argument("--grid", type=json.loads, default=tuning.TUNING_GRID, help='JSON such as {"depth": [4, 6]}')
 
 
 def _ratio_option(parser: argparse.ArgumentParser) -> None:
@@ -305,8 +305,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def print_results(stored: Snapshot, changed_after: int) -> None:
-    for name in stored.names(changed_after):
+def print_results(stored: Snapshot, before: Snapshot) -> None:
+    for name in stored.names(changed_since=before):
         if name.startswith(f"{REPORTS}/"):
             print(name)
             report = stored.read(name)
@@ -324,4 +324,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     before = warehouse.snapshot()
     source = SearchPath([*(open_tables(spark, location) for location in options.input), before])
     options.command(Run(options, source, warehouse))
-    print_results(warehouse.snapshot(), before.number)
+    print_results(warehouse.snapshot(), before)

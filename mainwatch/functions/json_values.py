@@ -7,6 +7,8 @@ cut off and restarted. Both parsers here put the text inside an envelope and che
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 _END = "end_of_document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 _STRING_OR_NUMBER_OR_REST = r'"(?:[^"\\]|\\.)*+"|-?\d[-\d.E]*|[^-\d"]+'
-_SPELT_AS_DOUBLE = r"\dE-?\d|\.0(?!\d)"
+_SIGNS_OF_A_DOUBLE = ("E", ".0,", ".0]", ".0}")
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -30,7 +32,7 @@ def parse_object(text: Column, fields: str) -> Column:
         return F.when(is_whole, F.get(parsed["items"], 0))
 
     schema = f"items array<struct<{fields}>>, {_END} boolean, corrupt string"
-    return _apply_once(F.from_json(envelope, schema, _STRICT), only_item)
+    return apply_once(F.from_json(envelope, schema, _STRICT), only_item)
 
 
 def parse_value(text: Column) -> Column:
@@ -40,10 +42,10 @@ def parse_value(text: Column) -> Column:
     def only_item(items: Column) -> Column:
         return F.when((F.size(items) == 2) & (F.get(items, 1).try_cast("string") == _END), F.get(items, 0))
 
-    return _apply_once(F.try_parse_json(envelope).try_cast("array<variant>"), only_item)
+    return apply_once(F.try_parse_json(envelope).try_cast("array<variant>"), only_item)
 
 
-def _apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
+def apply_once(value: Column, function: Callable[[Column], Column]) -> Column:
     """``function(value)``, with ``value`` computed once however often the function uses it."""
     return F.transform(F.array(value), function)[0]
 
@@ -67,11 +69,12 @@ def canonical_json(value: Column) -> Column:
 
     def normalize(text: Column) -> Column:
         tokens = F.regexp_extract_all(text, F.lit(_STRING_OR_NUMBER_OR_REST), 0)
-        return F.when(text.rlike(_SPELT_AS_DOUBLE), F.array_join(F.transform(tokens, respell), "")).otherwise(text)
+        may_hold_double = reduce(or_, map(text.contains, _SIGNS_OF_A_DOUBLE), text.endswith(".0"))
+        return F.when(may_hold_double, F.array_join(F.transform(tokens, respell), "")).otherwise(text)
 
-    return _apply_once(F.to_json(value), normalize)
+    return apply_once(F.to_json(value), normalize)
 
 
 def may_hold_string(text: Column, content: str) -> Column:
     """A cheap test that is false only if the JSON ``text`` cannot hold this string, escaped or not."""
-    return text.contains(content) | text.contains("\\")
+    return text.contains(f'"{content}"') | text.contains("\\")

@@ -42,17 +42,19 @@ def backtest(
 
     Years for which any of the three periods has no rows are left out. The fits run side by side.
     """
-    rows_in = dict(count_by(labelled_rows(rows).where(Period(first_year, max(test_years)).contains("analysis_year")), "analysis_year").collect())
+    in_range = labelled_rows(rows).where(Period(first_year, max(test_years)).contains("analysis_year"))
+    rows_in = dict(count_by(in_range, "analysis_year").collect())
     train_rows = {year: sum(count for earlier, count in rows_in.items() if earlier <= year - 2) for year in test_years}
+    complete = [year for year in test_years if train_rows[year] and year - 1 in rows_in and year in rows_in]
+    if not complete:
+        return local_frame(rows.sparkSession, [], _BACKTEST)
 
     def test_cases(year: int) -> DataFrame:
         model = fit(rows, years=SplitYears(Period(first_year, year - 2), year - 1, year, year + 1))
-        size = F.lit(train_rows[year]).cast("long").alias("train_rows")
-        return as_cases(model, rows, year).select(F.col("analysis_year").alias("test_year"), size, "threshold", "score", "label")
+        fold = {"test_year": F.lit(year), "train_rows": F.lit(train_rows[year]).cast("long")}
+        return as_cases(model, rows, year).withColumns(fold)
 
-    folds = [partial(test_cases, year) for year in test_years if train_rows[year] and {year - 1, year} <= rows_in.keys()]
-    if not folds:
-        return local_frame(rows.sparkSession, [], _BACKTEST)
+    folds = [partial(test_cases, year) for year in complete]
     positives = F.col("tp") + F.col("fn")
     return evaluate(union_all(run_concurrently(rows.sparkSession, folds)), ["test_year", "train_rows"]).select(
         "test_year",
@@ -131,7 +133,7 @@ def contributions(model: LeakModel, rows: DataFrame) -> Column:
     """An array of each feature's share in a row's log-odds. The indicators of one category count together."""
     shared = rows.sparkSession.sparkContext.broadcast(model.ensemble)
     features = model.encoder.features
-    feature_of_element = np.eye(len(features))[[features.index(name) for name, _ in model.encoder.elements()]]
+    feature_of_element = np.eye(len(features))[[features.index(name) for name in model.encoder.sources()]]
 
     @F.arrow_udf("array<double>")
     def shares(vectors: pa.Array) -> pa.Array:

@@ -22,6 +22,8 @@ from mainwatch.session import materialize, ship_package
 
 EDGES_PER_BLOCK = 1_000_000
 
+_ROOTS = "node long, root long, priority long, locality double"
+
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Each ``node`` of the edges with its ``component``, which is named by one of its nodes.
@@ -31,13 +33,8 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     ship_package(edges.sparkSession)
     edges, merges = materialize(edges), []
     while not merges or not edges.isEmpty():
-        in_blocks_of_edges = partial(_block_roots, len(merges), edges_per_block)
-        roots = edges.orderBy("locality", "a", "b").mapInArrow(in_blocks_of_edges, "node long, root long, priority long, locality double")
-        merged = materialize(roots.withColumn("component", F.min_by("root", "priority").over(Window.partitionBy("node"))))
-        merges.append(merged.select("node", "component").distinct())
-        members = merged.groupBy("root", F.col("component").alias("a")).agg(F.min("locality").alias("locality"))
-        of_root = merged.where(F.col("node") == F.col("root")).select("root", F.col("component").alias("b")).distinct()
-        edges = materialize(members.join(of_root, "root").where(F.col("a") != F.col("b")).drop("root"))
+        merged, edges = _contract(edges, len(merges), edges_per_block)
+        merges.append(merged)
 
     components = merges.pop()
     for earlier in reversed(merges):
@@ -47,6 +44,18 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return components
 
 
+def _contract(edges: DataFrame, step: int, edges_per_block: int) -> tuple[DataFrame, DataFrame]:
+    """One step: the ``component`` that each ``node`` merges into, and the edges left between those."""
+    roots = edges.orderBy("locality", "a", "b").mapInArrow(partial(_block_roots, step, edges_per_block), _ROOTS)
+    first_root = F.min_by("root", "priority").over(Window.partitionBy("node"))
+    merged = materialize(roots.withColumn("component", first_root))
+
+    members = merged.groupBy("root", F.col("component").alias("a")).agg(F.min("locality").alias("locality"))
+    of_root = merged.where(F.col("node") == F.col("root")).select("root", F.col("component").alias("b")).distinct()
+    remaining = members.join(of_root, "root").where(F.col("a") != F.col("b")).drop("root")
+    return merged.select("node", "component").distinct(), materialize(remaining)
+
+
 def _block_roots(step: int, edges_per_block: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Multiplying by an odd number permutes the 64-bit integers, so no two nodes have the same priority.
     multiplier = np.random.default_rng(step).integers(2**63) | 1
@@ -55,7 +64,8 @@ def _block_roots(step: int, edges_per_block: int, batches: Iterator[pa.RecordBat
         priorities, first_seen, ranks = np.unique(ends * multiplier, return_index=True, return_inverse=True)
         nodes, roots = ends[first_seen], _least_connected(*np.split(ranks, 2), len(priorities))
         locality = np.full(len(nodes), float(block["locality"][0].as_py()))
-        yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots], "locality": locality})
+        columns = {"node": nodes, "root": nodes[roots], "priority": priorities[roots], "locality": locality}
+        yield pa.record_batch(columns)
 
 
 def _least_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,19 +27,10 @@ def estimate_ranking_metrics(cases: DataFrame, by: Sequence[str], log2_bins: int
     exactly, and a bin between two edges holds about one positive in ``2 ** log2_bins`` however the scores are
     bunched. By default both estimates are within 0.005.
     """
-    bins = 2**log2_bins
-    fractions = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
-    positive_scores = cases.where(F.col("label") == 1).groupBy(*by)
-    edges = positive_scores.agg(F.array_distinct(F.percentile_approx("score", fractions, 10 * bins)).alias("edges"))
-    placed = join_groups(cases, broadcast_if_small(edges, MAX_BROADCAST_GROUPS), by, "left").withColumn("below", F.lit(0))
-    score, below = F.col("score"), F.col("below")
-    # A binary search for the number of edges below the score.
-    for stride in (2**power for power in reversed(range(log2_bins))):
-        placed = placed.withColumn("below", F.when(F.get("edges", below + (stride - 1)) < score, below + stride).otherwise(below))
-
-    histogram = placed.groupBy(*by, "below", F.get("edges", below).eqNullSafe(score).alias("on_edge")).agg(*class_counts())
+    histogram = _with_bins(cases, by, log2_bins).groupBy(*by, "below", "on_edge").agg(*class_counts())
     downwards = Window.partitionBy(*by).orderBy(F.desc("below"), F.desc("on_edge"))
-    levels = histogram.withColumns({f"running_{name}": F.sum(name).over(downwards) for name in ("positives", "negatives")})
+    running = {f"running_{name}": F.sum(name).over(downwards) for name in ("positives", "negatives")}
+    levels = histogram.withColumns(running)
     # Between two edges, a positive is taken to lie halfway down its bin.
     unreached = F.when(F.col("on_edge"), 0.0).otherwise(0.5)
     hits = F.col("running_positives") - unreached * (F.col("positives") - 1)
@@ -53,6 +43,21 @@ def estimate_ranking_metrics(cases: DataFrame, by: Sequence[str], log2_bins: int
     )
 
 
+def _with_bins(cases: DataFrame, by: Sequence[str], log2_bins: int) -> DataFrame:
+    """Add the number of its group's edges ``below`` each score, by binary search, and whether it is ``on_edge``."""
+    bins = 2**log2_bins
+    fractions = F.expr(f"array({', '.join(f'{step / bins}D' for step in range(1, bins))})")
+    quantiles = F.array_distinct(F.percentile_approx("score", fractions, 10 * bins))
+    edges = cases.where(F.col("label") == 1).groupBy(*by).agg(quantiles.alias("edges"))
+    score, below = F.col("score"), F.col("below")
+    placed = join_groups(cases, broadcast_if_small(edges, MAX_BROADCAST_GROUPS), by, "left")
+    placed = placed.withColumn("below", F.lit(0))
+    for stride in (2**power for power in reversed(range(log2_bins))):
+        passes = F.get("edges", below + (stride - 1)) < score
+        placed = placed.withColumn("below", F.when(passes, below + stride).otherwise(below))
+    return placed.withColumn("on_edge", F.get("edges", below).eqNullSafe(score))
+
+
 def bootstrap_roc_auc(
     cases: DataFrame,
     by: Sequence[str],
@@ -67,49 +72,59 @@ def bootstrap_roc_auc(
     draw. The ranking is therefore shrunk to runs of cases that no positive separates, and cut into bands of
     bounded size. Each band is resampled in one task, and the bands are then stacked in order.
     """
-    ship_package(cases.sparkSession)
+    runs = materialize(_runs(cases, by))
+    tail = (1 - confidence) / 2
+    spread = _resampled_aucs(runs, by, resamples, seed, positives_per_band).groupBy(*by)
+    exact = runs.groupBy(*by).agg(
+        F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), roc_auc().alias("roc_auc")
+    )
+    interval = spread.agg(
+        _sample_deviation(F.sort_array(F.collect_list("auc"))).alias("std_error"),
+        F.percentile("auc", tail).alias("low"),
+        F.percentile("auc", 1 - tail).alias("high"),
+    )
+    return join_groups(exact, interval, by)
+
+
+def _runs(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The score levels of the groups with both labels, with neighbouring levels of only negatives merged."""
     above, tied = F.col("running_positives") - F.col("positives"), F.col("positives") > 0
-    runs = materialize(
+    return (
         score_levels(cases, by)
         .where((F.col("total_positives") > 0) & (F.col("total_negatives") > 0))
         .groupBy(*by, above.alias("above"), tied.alias("tied"))
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
         .withColumn("running_positives", F.col("above") + F.col("positives"))
     )
-    banded = runs.withColumn("band", F.expr(f"above div {positives_per_band}"))
-    bands = banded.groupBy(*by, "band").agg(F.sort_array(F.collect_list(F.struct("above", "tied", "positives", "negatives"))).alias("runs"))
-    draw = F.arrow_udf(partial(_resample_bands, resamples=resamples), "array<array<double>>", F.ArrowUDFType.SCALAR)
-    drawn = bands.select(
-        *by,
-        "band",
-        F.posexplode(draw("runs.positives", "runs.negatives", F.xxhash64(F.lit(seed), *by, "band"))).alias("resample", "sums"),
-    )
+
+
+def _resampled_aucs(runs: DataFrame, by: Sequence[str], resamples: int, seed: int, band_size: int) -> DataFrame:
+    ship_package(runs.sparkSession)
+
+    @F.arrow_udf("array<array<double>>")
+    def resample(positives: pa.Array, negatives: pa.Array, seeds: pa.Array) -> pa.Array:
+        bands = zip(positives.to_pylist(), negatives.to_pylist(), seeds.to_pylist(), strict=True)
+        return pa.array([_resample_band(*band, resamples) for band in bands])
+
+    in_rank_order = F.sort_array(F.collect_list(F.struct("above", "tied", "positives", "negatives")))
+    bands = runs.groupBy(*by, F.expr(f"above div {band_size}").alias("band")).agg(in_rank_order.alias("runs"))
+    draws = resample("runs.positives", "runs.negatives", F.xxhash64(F.lit(seed), *by, "band"))
     positives, negatives, in_order = (F.col("sums")[index] for index in range(3))
     in_higher_bands = F.sum(positives).over(Window.partitionBy(*by, "resample").orderBy("band")) - positives
-    aucs = (
-        drawn.withColumn("in_order", in_order + negatives * in_higher_bands)
+    return (
+        bands.select(*by, "band", F.posexplode(draws).alias("resample", "sums"))
+        .withColumn("in_order", in_order + negatives * in_higher_bands)
         .groupBy(*by, "resample")
         .agg(F.try_divide(F.sum("in_order"), F.sum(positives) * F.sum(negatives)).alias("auc"))
     )
-    tail = (1 - confidence) / 2
-    spread = aucs.groupBy(*by).agg(
-        _sample_deviation(F.sort_array(F.collect_list("auc"))).alias("std_error"),
-        F.percentile("auc", tail).alias("low"),
-        F.percentile("auc", 1 - tail).alias("high"),
-    )
-    exact = runs.groupBy(*by).agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"), roc_auc().alias("roc_auc"))
-    return join_groups(exact, spread, by)
-
-
-def _resample_bands(positives: pa.Array, negatives: pa.Array, seeds: pa.Array, resamples: int) -> pa.Array:
-    """Per band and resample: the positives drawn, the negatives drawn, and their pairs that are in order."""
-    bands = []
-    for run_positives, run_negatives, seed in zip(positives.to_pylist(), negatives.to_pylist(), seeds.to_pylist(), strict=True):
-        random = np.random.default_rng(seed % 2**64)
-        leaks, others = (random.poisson(counts, (resamples, len(counts))).astype(float) for counts in (run_positives, run_negatives))
-        in_order = others * (leaks.cumsum(axis=1) - leaks / 2)
-        bands.append(np.stack([leaks, others, in_order]).sum(axis=2).T.tolist())
-    return pa.array(bands, pa.list_(pa.list_(pa.float64())))
+
+
+def _resample_band(positives: list[int], negatives: list[int], seed: int, resamples: int) -> list[list[float]]:
+    """Per resample of a band's runs: the positives drawn, the negatives drawn, and their pairs that are in order."""
+    random = np.random.default_rng(seed % 2**64)
+    leaks, others = (random.poisson(counts, (resamples, len(counts))) for counts in (positives, negatives))
+    in_order = others * (leaks.cumsum(axis=1) - leaks / 2)
+    return np.stack([leaks, others, in_order]).sum(axis=2).T.tolist()
 
 
 def _sample_deviation(values: Column) -> Column:

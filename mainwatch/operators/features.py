@@ -62,7 +62,8 @@ def class_balance(labelled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.count_if(F.col(LABEL) == 1).alias("positives"),
         F.count_if(F.col(LABEL) == 0).alias("negatives"),
     )
-    return counts.withColumns({"base_rate": ratio("positives", "row_count"), "class_ratio": ratio("negatives", "positives", 1.0)})
+    shares = {"base_rate": ratio("positives", "row_count"), "class_ratio": ratio("negatives", "positives", 1.0)}
+    return counts.withColumns(shares)
 
 
 def class_weight(class_ratio: Column | float) -> Column:
@@ -115,7 +116,9 @@ def most_frequent(train: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEA
     return dict(modes.select("feature", "value").collect())
 
 
-def with_indicator_slots(rows: DataFrame, train: DataFrame, slot_columns: Mapping[str, str] = SLOT_COLUMNS) -> DataFrame:
+def with_indicator_slots(
+    rows: DataFrame, train: DataFrame, slot_columns: Mapping[str, str] = SLOT_COLUMNS
+) -> DataFrame:
     """One-hot encode sparsely: add the indicator that each category sets, and ``slot_count``.
 
     The training values are numbered from 0, feature by feature. Nulls take the training mode, and a value that
@@ -127,8 +130,8 @@ def with_indicator_slots(rows: DataFrame, train: DataFrame, slot_columns: Mappin
     lookup = broadcast_if_small(vocabulary)
     encoded = fill_missing(rows, most_frequent(train, categorical))
     for feature, slot in slot_columns.items():
-        values = lookup.where(F.col("feature") == feature)
-        encoded = encoded.join(values.select(F.col("value").alias(feature), (F.col("number") - 1).cast("int").alias(slot)), feature, "left")
+        slots = lookup.where(F.col("feature") == feature).select("value", (F.col("number") - 1).cast("int"))
+        encoded = encoded.join(slots.toDF(feature, slot), feature, "left")
     return encoded.withColumn("slot_count", F.lit(lookup.count()))
 
 

@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 from mainwatch.functions.geometry import interval_gap, planar_length
 from mainwatch.operators.audit import count_by
 from mainwatch.operators.components import connected_components
-from mainwatch.operators.frames import union_all
+from mainwatch.operators.frames import union_all, with_each
 from mainwatch.operators.joins import salted_join
 from mainwatch.session import materialize
 
 LEAKS_PER_SMALL_BOX = 16
 
 _CELLS_PER_RADIUS = 1.5
+# A cell is one number, made of its column and row. A leak's neighbours lie at most two cells away.
 _ROWS_OF_CELLS = 2**32
 _AROUND = [column * _ROWS_OF_CELLS + row for column in range(-2, 3) for row in range(-2, 3)]
 _BITS_PER_SPLIT = 2
 _FINEST_BITS = 36
 _BOX = ("box_x", "box_y")
+_SIDES = (("west", "east"), ("south", "north"))
 
 
 def cluster_leaks(points: DataFrame, radius_m: float = 25.0, min_neighbours: int = 5) -> DataFrame:
@@ -45,7 +47,8 @@ def cluster_leaks(points: DataFrame, radius_m: float = 25.0, min_neighbours: int
     core, others = counted.where(is_core).drop("neighbours"), counted.where(~is_core)
 
     clustered = materialize(salted_join(core, _cluster_of_cells(core, radius_m, cell_m), ["cell"]))
-    joinable = _neighbours(others, clustered, radius_m).groupBy("leak.leak_id").agg(F.min("cluster_id").alias("cluster_id"))
+    core_neighbours = _neighbours(others, clustered, radius_m)
+    joinable = core_neighbours.groupBy("leak.leak_id").agg(F.min("cluster_id").alias("cluster_id"))
     kind = F.when(F.col("cluster_id").isNull(), "noise").otherwise("border")
     rest = others.join(joinable, "leak_id", "left").select("leak_id", kind.alias("kind"), "cluster_id")
     return clustered.select("leak_id", F.lit("core").alias("kind"), "cluster_id").unionByName(rest)
@@ -57,7 +60,7 @@ def _is_near(leak: str, radius_m: float) -> Column:
 
 def _neighbours(sparse: DataFrame, leaks: DataFrame, radius_m: float) -> DataFrame:
     """The rows of ``leaks``, each with every ``leak`` of ``sparse`` near it. ``sparse`` has few in any cell."""
-    spread = sparse.select(F.struct("leak_id", "x_m", "y_m", "cell").alias("leak"), F.explode(F.lit(_AROUND)).alias("step"))
+    spread = with_each(sparse.withColumn("leak", F.struct("leak_id", "x_m", "y_m", "cell")), "step", _AROUND)
     around = spread.select("leak", (F.col("leak.cell") + F.col("step")).alias("cell"))
     return salted_join(leaks, around, ["cell"]).where(_is_near("leak", radius_m))
 
@@ -79,7 +82,7 @@ def _linked_cells(core: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     """
     bits, found = 0, []
     boxes = materialize(_boxes(core, cell_m, bits))
-    later_cells = boxes.withColumn("step", F.explode(F.lit([step for step in _AROUND if step > 0]))).toDF("one", "step")
+    later_cells = with_each(boxes.toDF("one"), "step", (step for step in _AROUND if step > 0))
     pairs = later_cells.join(boxes.toDF("other"), F.col("one.cell") + F.col("step") == F.col("other.cell"))
     while True:
         judged = materialize(_judge_pairs(pairs, radius_m, can_split=bits < _FINEST_BITS))
@@ -116,7 +119,7 @@ def _boxes(core: DataFrame, cell_m: float, bits: int) -> DataFrame:
 
 def _judge_pairs(pairs: DataFrame, radius_m: float, can_split: bool) -> DataFrame:
     one, other = F.col("one"), F.col("other")
-    gaps = (interval_gap(one[low], one[high], other[low], other[high]) for low, high in (("west", "east"), ("south", "north")))
+    gaps = (interval_gap(one[low], one[high], other[low], other[high]) for low, high in _SIDES)
     verdict = (
         F.when(planar_length(one["x_m"] - other["x_m"], one["y_m"] - other["y_m"]) <= radius_m, "linked")
         .when((F.least(one["size"], other["size"]) > LEAKS_PER_SMALL_BOX) & can_split, "split")
@@ -131,5 +134,6 @@ def _compare_leaks(pairs: DataFrame, boxed: DataFrame, radius_m: float) -> DataF
     one, other = F.col("one"), F.col("other")
     by_size = F.when(one["size"] <= other["size"], F.array(one, other)).otherwise(F.array(other, one))
     sides = pairs.select("a", "b", *(by_size[0][axis].alias(axis) for axis in _BOX), by_size[1].alias("larger"))
-    few = salted_join(boxed, sides, _BOX).select("a", "b", F.struct("x_m", "y_m").alias("leak"), "larger.box_x", "larger.box_y")
-    return salted_join(boxed, few, _BOX).where(_is_near("leak", radius_m)).select("a", "b")
+    few = salted_join(boxed, sides, _BOX).withColumn("leak", F.struct("x_m", "y_m"))
+    visitors = few.select("a", "b", "leak", "larger.box_x", "larger.box_y")
+    return salted_join(boxed, visitors, _BOX).where(_is_near("leak", radius_m)).select("a", "b")

@@ -18,7 +18,7 @@ from mainwatch.operators.audit import by_year_and_overall, count_by
 from mainwatch.operators.frames import with_each
 from mainwatch.operators.joins import salted_join
 from mainwatch.operators.shapes import project_points, project_segments, with_length
-from mainwatch.operators.spatial_join import in_service, nearest_join, within_distance_join
+from mainwatch.operators.spatial_join import in_service, nearest_join, within_distance_join, without_copies
 from mainwatch.session import materialize
 from mainwatch.settings import MatchRules
 
@@ -83,7 +83,8 @@ def summarize_matches(leaks: DataFrame, matches: DataFrame) -> DataFrame:
 
 def unmatched_reasons(pipes: DataFrame, leaks: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """The leaks that get no match, each with the first reason that applies."""
-    pairs = within_distance_join(period_points(leaks, rules), pipe_segments(pipes, rules), rules.radius_m)
+    segments = without_copies(pipe_segments(pipes, rules))
+    pairs = within_distance_join(period_points(leaks, rules), segments, rules.radius_m)
     in_range = pairs.groupBy("leak_id").agg(F.max("in_service").alias("matched"))
     reason = (
         F.when(~rules.period.contains("leak_year"), "outside_period")
@@ -122,9 +123,34 @@ def radius_sensitivity(
     )
 
 
-def close_calls(pipes: DataFrame, leaks: DataFrame, margin_m: float = 2.0, rules: MatchRules = MatchRules()) -> DataFrame:
+def _split_off_copies(pipes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The originals, and the other pipes of the same shape and year, each with its ``original_id``.
+
+    Measuring only the originals keeps a crowd of leaks from being paired with every one of a pile of copies.
+    """
+    keyed = pipes.select("pipe_id", F.sha2(F.concat_ws("|", "installation_year", "geom"), 256).alias("key"))
+    repeated = keyed.groupBy("key").agg(F.min("pipe_id").alias("original_id"), F.count("*").alias("pipes"))
+    joined = salted_join(keyed, repeated.where(F.col("pipes") > 1), ["key"])
+    copies = materialize(joined.where(F.col("pipe_id") != F.col("original_id")).select("pipe_id", "original_id"))
+    return pipes.join(copies, "pipe_id", "left_anti"), copies
+
+
+def close_calls(
+    pipes: DataFrame, leaks: DataFrame, margin_m: float = 2.0, rules: MatchRules = MatchRules()
+) -> DataFrame:
     """The matched leaks whose second-nearest candidate is at most ``margin_m`` farther than the match."""
-    pairs = within_distance_join(period_points(leaks, rules), pipe_segments(pipes, rules), rules.radius_m)
+    originals, copies = _split_off_copies(pipes)
+    # The lowest copy stands for all of an original's copies: no other can come second.
+    stand_ins = copies.groupBy(F.col("original_id").alias("pipe_id")).agg(
+        F.struct(F.min("pipe_id").alias("pipe_id"), F.count("*").alias("pipes")).alias("stand_in")
+    )
+    original = F.struct("pipe_id", F.lit(1).cast("long").alias("pipes"))
+    contenders = originals.join(stand_ins, "pipe_id", "left").select(
+        "installation_year", "geom", F.inline(F.array_compact(F.array(original, "stand_in")))
+    )
+    segments = project_segments(contenders, rules.utm_zone)
+    pairs = within_distance_join(period_points(leaks, rules), segments, rules.radius_m, carry=["pipes"])
+
     nearest_first = Window.partitionBy("leak_id").orderBy("distance_m", "pipe_id")
     all_candidates = nearest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     candidates = pairs.where("in_service").select(
@@ -133,7 +159,7 @@ def close_calls(pipes: DataFrame, leaks: DataFrame, margin_m: float = 2.0, rules
         "distance_m",
         F.lead("pipe_id").over(nearest_first).alias("runner_up_pipe_id"),
         F.lead("distance_m").over(nearest_first).alias("runner_up_distance_m"),
-        F.count("*").over(all_candidates).alias("candidate_count"),
+        F.sum("pipes").over(all_candidates).alias("candidate_count"),
         F.row_number().over(nearest_first).alias("place"),
     )
     is_close = F.col("runner_up_distance_m") - F.col("distance_m") <= margin_m
@@ -149,14 +175,22 @@ def count_nearby_leaks(
     """
     if nearby_m < rules.radius_m:
         raise ValueError(f"The neighbourhood of {nearby_m} m must cover the match radius of {rules.radius_m} m")
-    pairs = within_distance_join(period_points(leaks, rules), pipe_segments(pipes, rules), nearby_m, 2 * nearby_m)
+    originals, copies = _split_off_copies(pipes)
+    segments = pipe_segments(originals, rules)
+    pairs = within_distance_join(period_points(leaks, rules), segments, nearby_m, cell_m=2 * nearby_m)
     candidate = F.when(F.col("distance_m") <= rules.radius_m, F.struct("distance_m", "pipe_id"))
     near = pairs.where("in_service").withColumn("match", F.min(candidate).over(Window.partitionBy("leak_id")))
-    return near.groupBy("pipe_id", F.col("leak_year").alias("analysis_year")).agg(
-        F.count("*").alias("nearby_leaks"),
-        F.count_if(F.col("match.pipe_id") == F.col("pipe_id")).alias("own_leaks"),
-        F.count_if(F.col("match.pipe_id") != F.col("pipe_id")).alias("neighbour_leaks"),
+    counts = materialize(
+        near.groupBy("pipe_id", F.col("leak_year").alias("analysis_year")).agg(
+            F.count("*").alias("nearby_leaks"),
+            F.count_if(F.col("match.pipe_id") == F.col("pipe_id")).alias("own_leaks"),
+            F.count_if(F.col("match.pipe_id") != F.col("pipe_id")).alias("neighbour_leaks"),
+        )
     )
+    # A copy has the same leaks near it as its original, but loses every tie to it.
+    lost = {"own_leaks": F.lit(0), "neighbour_leaks": F.col("own_leaks") + F.col("neighbour_leaks")}
+    of_copies = salted_join(copies, counts.withColumnRenamed("pipe_id", "original_id"), ["original_id"])
+    return counts.unionByName(of_copies.withColumns(lost).drop("original_id"))
 
 
 def leak_rates(pipes: DataFrame, matches: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

@@ -94,7 +94,8 @@ def _summarize(parts: DataFrame, cell_x: Column, cell_y: Column) -> DataFrame:
 def _promising(pairs: DataFrame) -> DataFrame:
     """Keep the cells whose box is no farther from the point than the nearest of the cells' oldest segments."""
     x, y = F.col("x_m"), F.col("y_m")
-    to_box = planar_length(interval_gap(x, x, F.col("west"), F.col("east")), interval_gap(y, y, F.col("south"), F.col("north")))
+    west, south, east, north = map(F.col, _BOX)
+    to_box = planar_length(interval_gap(x, x, west, east), interval_gap(y, y, south, north))
     measured = pairs.where(in_service("leak_year")).withColumns({"_to_box": to_box, "_to_oldest": point_distance()})
     bounded = measured.withColumn("_known", F.min("_to_oldest").over(Window.partitionBy("leak_id")))
     return bounded.where(F.col("_to_box") <= F.col("_known") + 2 * ROUNDING_MARGIN_M)

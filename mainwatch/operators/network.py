@@ -27,7 +27,9 @@ _JUNCTION = ("end_lon", "end_lat")
 _UNREACHED = 2**31 - 2
 
 
-def network_components(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def network_components(
+    pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE, edges_per_block: int = EDGES_PER_BLOCK
+) -> DataFrame:
     """Each usable pipe's connected network: its lowest pipe id, its size, and whether a transmission main feeds it."""
     shapes = materialize(with_ends(pipes.select("pipe_id", "source_dataset", "geom"), utm_zone))
     links = shapes.select(F.col("pipe_id").alias("a"), F.inline("ends"))
@@ -36,7 +38,7 @@ def network_components(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE, edges
     found = connected_components(edges.select("a", "b", F.col("end_lat").alias("locality")), edges_per_block)
 
     placed = shapes.join(found.withColumnRenamed("node", "pipe_id"), "pipe_id", "left")
-    members = materialize(placed.select("pipe_id", "source_dataset", F.coalesce("component", "pipe_id").alias("component")))
+    members = materialize(placed.withColumn("component", F.coalesce("component", "pipe_id")).drop("ends"))
     networks = members.groupBy("component").agg(
         F.min("pipe_id").alias("component_id"),
         F.count("*").alias("component_pipes"),
@@ -69,7 +71,8 @@ def hops_to_sources(
     )
     settled = pending.limit(0)
     while True:
-        links = materialize(pending.groupBy("block").applyInArrow(_search_block, pending.schema.toNullable()).unionByName(settled))
+        searched = pending.groupBy("block").applyInArrow(_search_block, pending.schema.toNullable())
+        links = materialize(searched.unionByName(settled))
         offers = materialize(_better_routes(links))
         if offers.isEmpty():
             break
@@ -77,9 +80,8 @@ def hops_to_sources(
         settled = links.join(gaining, "block", "left_anti")
         pending = links.join(gaining, "block", "left_semi").unionByName(offers, allowMissingColumns=True)
 
-    reached = F.col("hops") < _UNREACHED
-    routes = links.select("pipe_id", F.when(reached, F.col("hops")).alias("hops"), F.when(reached, F.col("source")).alias("source_pipe_id"))
-    return routes.distinct()
+    route = F.when(F.col("hops") < _UNREACHED, F.struct("hops", F.col("source").alias("source_pipe_id")))
+    return links.withColumn("route", route).select("pipe_id", "route.*").distinct()
 
 
 def _better_routes(links: DataFrame) -> DataFrame:
@@ -88,7 +90,8 @@ def _better_routes(links: DataFrame) -> DataFrame:
     per_block = links.groupBy(*_JUNCTION, "block").agg(F.min(route).alias("best"), F.max(route).alias("worst"))
     shared = per_block.withColumn("best", F.min("best").over(Window.partitionBy(*_JUNCTION)))
     offer = F.struct((F.col("best.hops") + 1).alias("hops"), F.col("best.source").alias("source"))
-    return shared.withColumn("offer", offer).where(F.col("offer") < F.col("worst")).select("block", *_JUNCTION, "offer.*")
+    better = shared.withColumn("offer", offer).where(F.col("offer") < F.col("worst"))
+    return better.select("block", *_JUNCTION, "offer.*")
 
 
 def _search_block(block: pa.Table) -> pa.Table:
@@ -115,4 +118,5 @@ def _search_block(block: pa.Table) -> pa.Table:
 
     links = block.filter(block["pipe_id"].is_valid()).drop_columns(["hops", "source"])
     hops, sources = zip(*(routes.get(pipe, (_UNREACHED, pipe)) for pipe in links["pipe_id"].to_pylist()), strict=True)
-    return links.append_column("hops", pa.array(hops, pa.int32())).append_column("source", pa.array(sources, pa.int64()))
+    links = links.append_column("hops", pa.array(hops, pa.int32()))
+    return links.append_column("source", pa.array(sources, pa.int64()))

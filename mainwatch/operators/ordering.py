@@ -28,8 +28,8 @@ def with_row_number(
 
     Under a total order the numbers do not depend on how the input is partitioned.
     """
-    ordered = df.orderBy(*by, *order_by)
-    rows = materialize(ordered.withColumns({_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}))
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    rows = materialize(df.orderBy(*by, *order_by).withColumns(places))
     slices = rows.groupBy(*by, _SLICE).agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
     group = Window.partitionBy(*by)
     shifts = slices.select(

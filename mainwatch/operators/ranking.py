@@ -114,23 +114,29 @@ def top_list_agreement(scores: DataFrame, k_values: Sequence[int] = AGREEMENT_K)
 
     Pipes are counted per set of models that list them, so pairs are formed of models only, never of pipes.
     """
-    top = top_rows(scores.select("model_name", "pipe_id", "score"), max(k_values), "rank", riskiest_first(), ["model_name"])
+    scores = scores.select("model_name", "pipe_id", "score")
+    top = top_rows(scores, max(k_values), "rank", riskiest_first(), ["model_name"])
     listed = with_each(top, "k", k_values).where(F.col("rank") <= F.col("k"))
 
-    def pairs(rows: DataFrame) -> DataFrame:
-        firsts = rows.withColumn("a", F.explode("models"))
-        return firsts.withColumn("b", F.explode(F.filter("models", lambda other: other > F.col("a"))))
-
-    listers = listed.groupBy("k", "pipe_id").agg(F.sort_array(F.collect_set("model_name")).alias("models"))
-    shared = pairs(listers.groupBy("k", "models").count()).groupBy(F.col("a").alias("model_a"), F.col("b").alias("model_b"), "k")
+    listers = listed.groupBy("k", "pipe_id").agg(F.sort_array(F.collect_set(F.struct("model_name"))).alias("models"))
+    pair = ["model_a", "model_b", "k"]
+    shared = _model_pairs(listers.groupBy("k", "models").count()).groupBy(*pair).agg(F.sum("count").alias("shared"))
     sizes = listed.groupBy("k", "model_name").count()
-    every_pair = pairs(sizes.groupBy("k").agg(F.collect_list(F.struct("model_name", "count")).alias("models"))).select(
-        F.col("a.model_name").alias("model_a"),
-        F.col("b.model_name").alias("model_b"),
-        "k",
-        F.col("a.count").alias("size_a"),
-        F.col("b.count").alias("size_b"),
+    all_models = sizes.groupBy("k").agg(F.collect_list(F.struct("model_name", "count")).alias("models"))
+
+    size_a, size_b, on_both = F.col("a.count"), F.col("b.count"), F.coalesce("shared", F.lit(0))
+    overlaps = _model_pairs(all_models).join(shared, pair, "left")
+    return overlaps.select(
+        *pair,
+        size_a.alias("size_a"),
+        size_b.alias("size_b"),
+        on_both.alias("shared_pipes"),
+        (on_both / (size_a + size_b - on_both)).alias("jaccard"),
     )
-    overlaps = every_pair.join(shared.agg(F.sum("count").alias("shared_pipes")), ["model_a", "model_b", "k"], "left")
-    either = F.col("size_a") + F.col("size_b") - F.col("shared_pipes")
-    return overlaps.fillna(0, ["shared_pipes"]).withColumn("jaccard", F.col("shared_pipes") / either)
+
+
+def _model_pairs(rows: DataFrame) -> DataFrame:
+    """Repeat each row for every two of its ``models``, as ``a`` and ``b`` in order of name."""
+    firsts = rows.withColumn("a", F.explode("models"))
+    pairs = firsts.withColumn("b", F.explode(F.filter("models", lambda other: other > F.col("a"))))
+    return pairs.withColumns({"model_a": F.col("a.model_name"), "model_b": F.col("b.model_name")})

@@ -118,9 +118,9 @@ def distinct_leaks(reports: DataFrame) -> DataFrame:
     return reports.select(*LEAK_IDENTITY).distinct()
 
 
-def number_leaks(leaks: DataFrame, after: int = 0) -> DataFrame:
+def number_leaks(leaks: DataFrame, after: int = 0, first_by: Sequence[str] = ()) -> DataFrame:
     """Give distinct leaks the ids that follow ``after``, in an order that depends only on the leaks."""
-    numbered = with_row_number(leaks, "leak_id", LEAK_IDENTITY)
+    numbered = with_row_number(leaks, "leak_id", [*first_by, *LEAK_IDENTITY])
     return numbered.select((F.col("leak_id") + after).alias("leak_id"), *leaks.columns)
 
 

@@ -11,80 +11,91 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.functions.geometry import conformal_angles, grid_metres, in_zone, planar_length
-from mainwatch.functions.json_values import member, parse_object
+from mainwatch.functions.json_values import apply_once, may_hold_string, member, parse_object
 from mainwatch.operators.frames import fill_derived, with_computed
 from mainwatch.settings import DEFAULT_UTM_ZONE
 
 SEGMENT = ("x1_m", "y1_m", "x2_m", "y2_m")
 PROJECTED_SHAPE = "shape_m"
 
+# The usable geometry types, the most common first, and how deeply each nests its numbers.
+_NESTING = {"LineString": 2, "MultiLineString": 3, "Point": 1}
+
 
 def with_metres(df: DataFrame, positions: dict[tuple[str, str], tuple[Column, Column]], utm_zone: int) -> DataFrame:
-    """Project positions, given as ``{(x name, y name): (longitude, latitude)}``; out of zone they get nulls."""
+    """Project positions in the zone, given as ``{(x name, y name): (longitude, latitude)}``."""
     angles, metres = {}, {}
     for (x, y), (lon, lat) in positions.items():
-        north, east = conformal_angles(F.when(in_zone(lon, lat, utm_zone), lon), lat, utm_zone)
-        angles |= {f"_north_{y}": north, f"_east_{x}": east}
-        metres[x], metres[y] = grid_metres(F.col(f"_north_{y}"), F.col(f"_east_{x}"))
+        north, east = f"_north_{y}", f"_east_{x}"
+        angles[north], angles[east] = conformal_angles(lon, lat, utm_zone)
+        metres[x], metres[y] = grid_metres(F.col(north), F.col(east))
     return with_computed(df.withColumns(angles), **metres).drop(*angles)
 
 
 def project_points(leaks: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """Add ``x_m`` and ``y_m`` from each row's longitude and latitude."""
-    return with_metres(leaks, {("x_m", "y_m"): (F.col("longitude"), F.col("latitude"))}, utm_zone)
+    """Add ``x_m`` and ``y_m`` from each row's longitude and latitude; both are null outside the zone."""
+    lon, lat = F.col("longitude"), F.col("latitude")
+    return with_metres(leaks, {("x_m", "y_m"): (F.when(in_zone(lon, lat, utm_zone), lon), lat)}, utm_zone)
 
 
-def judge_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """Add each ``geom``'s ``verdict``, and its ``lines`` if it is usable.
+def usable_shape(geom: Column, utm_zone: int = DEFAULT_UTM_ZONE) -> Column:
+    """A struct of the geometry's ``kind`` and its ``lines`` if the JSON text is a usable shape, else null."""
+
+    def of_kind(kind: str, nesting: int) -> Column:
+        def is_usable(line: Column) -> Column:
+            placed = F.forall(line, lambda position: in_zone(F.get(position, 0), F.get(position, 1), utm_zone))
+            return placed if kind == "Point" else placed & (F.size(line) >= 2)
+
+        def checked(feature: Column) -> Column:
+            lines = feature["geometry"]["coordinates"]
+            for _ in range(3 - nesting):
+                lines = F.array(lines)
+            is_feature = (feature["type"] == "Feature") & (feature["geometry"]["type"] == kind)
+            shape = F.struct(F.lit(kind).alias("kind"), lines.alias("lines"))
+            return F.when(is_feature & (F.size(lines) > 0) & F.forall(lines, is_usable), shape)
+
+        fields = f"type string, geometry struct<type string, coordinates {'array<' * nesting}double{'>' * nesting}>"
+        return F.when(may_hold_string(geom, kind), apply_once(parse_object(geom, fields), checked))
+
+    return F.coalesce(*(of_kind(kind, nesting) for kind, nesting in _NESTING.items()))
+
+
+def shape_fault(geom: Column) -> Column:
+    """Why a JSON text is no usable shape: ``not_object``, ``not_feature``, ``no_geometry`` or else ``unusable``."""
+
+    def first_fault(feature: Column) -> Column:
+        kind, coordinates = member(feature["geometry"], "type", "string"), member(feature["geometry"], "coordinates")
+        return (
+            F.when(feature.isNull(), "not_object")
+            .when(~feature["type"].eqNullSafe("Feature"), "not_feature")
+            .when(kind.isNull() | coordinates.isNull(), "no_geometry")
+            .otherwise("unusable")
+        )
+
+    return apply_once(parse_object(geom, "type string, geometry variant"), first_fault)
 
-    The verdict is the geometry type of a usable shape, else ``not_object``, ``not_feature``, ``no_geometry`` or
-    ``unusable``.
-    """
-    feature, kind, lines = F.col("_feature"), F.col("_kind"), F.col("_lines")
-    coordinates = F.col("_coordinates")
-    parsed = with_computed(pipes, _feature=parse_object(F.col("geom"), "type string, geometry variant"))
-    parts = parsed.withColumns(
-        {"_kind": member(feature["geometry"], "type", "string"), "_coordinates": member(feature["geometry"], "coordinates")}
-    )
-    nested = (
-        F.when(kind == "LineString", F.array(coordinates.try_cast("array<array<double>>")))
-        .when(kind == "MultiLineString", coordinates.try_cast("array<array<array<double>>>"))
-        .when(kind == "Point", F.array(F.array(coordinates.try_cast("array<double>"))))
-    )
-    # The casts would take strings and booleans for numbers.
-    only_numbers = ~F.to_json(coordinates).rlike('["a-z]')
-
-    def is_usable(line: Column) -> Column:
-        placed = F.forall(line, lambda position: in_zone(F.get(position, 0), F.get(position, 1), utm_zone))
-        return ((kind == "Point") | (F.size(line) >= 2)) & placed
-
-    verdict = (
-        F.when(feature.isNull(), "not_object")
-        .when(~feature["type"].eqNullSafe("Feature"), "not_feature")
-        .when(kind.isNull() | coordinates.isNull(), "no_geometry")
-        .when((F.size(lines) > 0) & F.forall(lines, is_usable) & only_numbers, kind)
-        .otherwise("unusable")
-    )
-    judged = with_computed(with_computed(parts, _lines=nested), verdict=verdict)
-    usable = F.col("verdict").isin("Point", "LineString", "MultiLineString")
-    return judged.select(*pipes.columns, "verdict", F.when(usable, lines).alias("lines"))
+
+def judge_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """Add each ``geom``'s ``verdict``, which is its geometry type or its fault, and its ``lines`` if it is usable."""
+    geom = F.col("geom")
+    verdict = F.coalesce("_shape.kind", shape_fault(geom)).alias("verdict")
+    return with_computed(pipes, _shape=usable_shape(geom, utm_zone)).select(*pipes.columns, verdict, "_shape.lines")
 
 
 def usable_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """The pipes with a usable shape, with ``lines`` in place of ``geom``."""
-    return judge_shapes(pipes, utm_zone).where(F.col("lines").isNotNull()).drop("verdict", "geom")
+    parsed = with_computed(pipes, lines=usable_shape(F.col("geom"), utm_zone)["lines"])
+    return parsed.where(F.col("lines").isNotNull()).drop("geom")
 
 
 def project_segments(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """One row per straight piece of a usable shape, with its ends in metres. A point is one piece of no length."""
-    shapes = usable_shapes(pipes, utm_zone)
-    carried = [name for name in shapes.columns if name != "lines"]
+    carried = [name for name in pipes.columns if name != "geom"]
     line = F.col("_line")
     count = F.greatest(F.size(line) - 1, F.lit(1))
     neighbours = F.arrays_zip(F.slice(line, 1, count).alias("start"), F.slice(line, -count, count).alias("end"))
-    pieces = shapes.select(*carried, F.posexplode("lines").alias("_line_number", "_line")).select(
-        *carried, "_line_number", F.posexplode(neighbours).alias("_piece_number", "_piece")
-    )
+    lines = usable_shapes(pipes, utm_zone).select(*carried, F.posexplode("lines").alias("_line_number", "_line"))
+    pieces = lines.select(*carried, "_line_number", F.posexplode(neighbours).alias("_piece_number", "_piece"))
     start, end = F.col("_piece.start"), F.col("_piece.end")
     projected = with_metres(pieces, {SEGMENT[:2]: (start[0], start[1]), SEGMENT[2:]: (end[0], end[1])}, utm_zone)
     return projected.select(
@@ -121,51 +132,22 @@ def shape_length(shape: Column) -> Column:
     return F.aggregate(F.flatten(F.transform(shape, steps)), F.lit(0.0), lambda total, length: total + length)
 
 
-def with_length(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """The pipes with a usable shape, with ``length_m`` in place of ``geom``. It needs no shuffle."""
-    length = shape_length(projected_shape(F.col("lines"), utm_zone))
-    return with_computed(usable_shapes(pipes, utm_zone), length_m=length).drop("lines")
-
-
-def audit_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """Pipes per source and verdict, with the positions and length of the usable ones."""
-    lines = F.col("lines")
-    return (
-        judge_shapes(pipes, utm_zone)
-        .groupBy("source_dataset", "verdict")
-        .agg(
-            F.count("*").alias("pipe_count"),
-            F.sum(F.array_size(F.flatten(lines))).alias("vertex_count"),
-            F.sum(shape_length(projected_shape(lines, utm_zone))).alias("length_m"),
-        )
-    )
-
-
-def fill_projected_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
-    """Give a ``shape_m`` to the pipes that lack one, and a ``status``: ``kept``, ``filled`` or ``skipped``.
-
-    Pipes that already have a projected shape are not parsed at all.
-    """
-    had_shape = F.col(PROJECTED_SHAPE).isNotNull() if PROJECTED_SHAPE in pipes.columns else F.lit(False)
-    lines = F.col("lines")
-    pending = pipes.withColumns({"_geom": F.col("geom"), "geom": F.when(~had_shape, F.col("geom"))})
-    judged = judge_shapes(pending, utm_zone).withColumns(
-        {"geom": F.col("_geom"), "status": F.when(had_shape, "kept").when(lines.isNotNull(), "filled").otherwise("skipped")}
-    )
-    filled = fill_derived(judged, PROJECTED_SHAPE, projected_shape(lines, utm_zone), lines.isNotNull())
-    return filled.drop("_geom", "verdict", "lines")
-
-
 def shape_extent(shape: Column) -> list[Column]:
     """The number of positions and the bounding box of a projected shape."""
     vertices = F.flatten(shape)
-    bounds = [("min", F.array_min), ("max", F.array_max)]
+    bounds = {"min": F.array_min, "max": F.array_max}
     return [
         F.array_size(vertices).alias("vertex_count"),
-        *(bound(vertices[axis]).alias(f"{name}_{axis}_m") for name, bound in bounds for axis in "xy"),
+        *(bound(vertices[axis]).alias(f"{name}_{axis}_m") for name, bound in bounds.items() for axis in "xy"),
     ]
 
 
+def with_length(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """The pipes with a usable shape, with ``length_m`` in place of ``geom``. It needs no shuffle."""
+    length = shape_length(projected_shape(F.col("lines"), utm_zone))
+    return with_computed(usable_shapes(pipes, utm_zone), length_m=length).drop("lines")
+
+
 def with_ends(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """The pipes with a usable shape, with ``ends``: the distinct first and last positions of their lines."""
 
@@ -175,3 +157,26 @@ def with_ends(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
 
     distinct_ends = F.array_distinct(F.flatten(F.transform("lines", ends)))
     return usable_shapes(pipes, utm_zone).withColumn("ends", distinct_ends).drop("lines")
+
+
+def audit_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """Pipes per source and verdict, with the positions and length of the usable ones."""
+    lines = F.col("lines")
+    measured = with_computed(judge_shapes(pipes, utm_zone), length_m=shape_length(projected_shape(lines, utm_zone)))
+    return measured.groupBy("source_dataset", "verdict").agg(
+        F.count("*").alias("pipe_count"),
+        F.sum(F.array_size(F.flatten(lines))).alias("vertex_count"),
+        F.sum("length_m").alias("length_m"),
+    )
+
+
+def fill_projected_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+    """Give a ``shape_m`` to the pipes that lack one, and a ``status``: ``kept``, ``filled`` or ``skipped``.
+
+    Pipes that already have a projected shape are not parsed at all.
+    """
+    has_shape = F.col(PROJECTED_SHAPE).isNotNull()
+    before = pipes.withColumn("status", F.when(has_shape if PROJECTED_SHAPE in pipes.columns else F.lit(False), "kept"))
+    shape = projected_shape(usable_shape(F.col("geom"), utm_zone)["lines"], utm_zone)
+    after = fill_derived(before, PROJECTED_SHAPE, shape, guard=F.col("geom").isNotNull())
+    return after.withColumn("status", F.coalesce("status", F.when(has_shape, "filled").otherwise("skipped")))

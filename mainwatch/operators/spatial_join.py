@@ -10,6 +10,8 @@ an equi-join on the cell. Crowded cells are salted. The results do not depend on
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,8 @@ def west_to_east(segments: DataFrame) -> DataFrame:
     """Turn every segment to start at its lesser end, so that a pipe and its reversed copy tie exactly."""
     x1, y1, x2, y2 = map(F.col, SEGMENT)
     reverse = (x2 < x1) | ((x2 == x1) & (y2 < y1))
-    turned = (
-        F.when(reverse, other).otherwise(F.col(name)).alias(name)
-        for name, other in zip(SEGMENT, (x2, y2, x1, y1), strict=True)
-    )
-    return segments.select("pipe_id", "installation_year", *turned)
+    others = dict(zip(SEGMENT, (x2, y2, x1, y1), strict=True))
+    return segments.withColumns({name: F.when(reverse, other).otherwise(F.col(name)) for name, other in others.items()})
 
 
 def without_copies(segments: DataFrame) -> DataFrame:
@@ -81,10 +80,15 @@ def _segments_in_range(points: DataFrame, segments: DataFrame, radius_m: float,
     return pairs.withColumn("distance_m", point_distance()).where(F.col("distance_m") <= radius_m)
 
 
-def within_distance_join(points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None = None) -> DataFrame:
-    """One row per point and pipe at most ``radius_m`` apart, with ``distance_m`` and ``in_service``."""
+def within_distance_join(
+    points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """One row per point and pipe at most ``radius_m`` apart, with ``distance_m`` and ``in_service``.
+
+    ``carry`` names further columns of the pipe to keep.
+    """
     pairs = _segments_in_range(points, west_to_east(segments), radius_m, cell_m)
-    pipes = pairs.groupBy(*points.columns, "pipe_id", in_service("leak_year").alias("in_service"))
+    pipes = pairs.groupBy(*points.columns, "pipe_id", *carry, in_service("leak_year").alias("in_service"))
     return pipes.agg(F.min("distance_m").alias("distance_m"))
 
 

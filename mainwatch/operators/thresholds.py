@@ -60,7 +60,9 @@ def with_rates(counts: DataFrame) -> DataFrame:
 def highest_f1_first() -> Column:
     """A sort order by F1 to 24 places, which tells apart fractions of counts too large for doubles."""
     twice_tp = 2 * F.col("tp")
-    return F.desc(F.coalesce(F.try_divide(twice_tp.cast("decimal(26, 12)"), (twice_tp + F.col("fp") + F.col("fn")).cast("decimal(14, 0)")), F.lit(0)))
+    denominator = twice_tp + F.col("fp") + F.col("fn")
+    f1 = F.try_divide(twice_tp.cast("decimal(26, 12)"), denominator.cast("decimal(14, 0)"))
+    return F.coalesce(f1, F.lit(0)).desc()
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -74,22 +76,25 @@ def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def classification_report(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall, F1 and support of both classes, then the accuracy and the plain and weighted means."""
+
+    def line(name: str, rates: dict[str, Column], support: Column) -> Column:
+        values = (value.alias(rate) for rate, value in rates.items())
+        return F.struct(F.lit(name).alias("report_row"), *values, support.alias("support"))
+
     no_leak, leak = _class_rates("tn", "fn", "fp"), _class_rates("tp", "fp", "fn")
     negatives, positives = F.col("tn") + F.col("fp"), F.col("tp") + F.col("fn")
-    total, undefined = negatives + positives, F.lit(None).cast("double")
-    accuracy = {"precision": undefined, "recall": undefined, "f1": ratio(F.col("tp") + F.col("tn"), total)}
-    lines = {
-        "0": (no_leak, negatives),
-        "1": (leak, positives),
-        "accuracy": (accuracy, total),
-        "macro avg": ({rate: (no_leak[rate] + leak[rate]) / 2 for rate in leak}, total),
-        "weighted avg": ({rate: ratio(no_leak[rate] * negatives + leak[rate] * positives, total) for rate in leak}, total),
-    }
-    rows = (
-        F.struct(F.lit(name).alias("report_row"), *(value.alias(rate) for rate, value in rates.items()), support.alias("support"))
-        for name, (rates, support) in lines.items()
+    total = negatives + positives
+    accuracy = dict.fromkeys(leak, F.lit(None).cast("double")) | {"f1": ratio(F.col("tp") + F.col("tn"), total)}
+    plain_mean = {rate: (no_leak[rate] + leak[rate]) / 2 for rate in leak}
+    weighted_mean = {rate: ratio(no_leak[rate] * negatives + leak[rate] * positives, total) for rate in leak}
+    lines = F.array(
+        line("0", no_leak, negatives),
+        line("1", leak, positives),
+        line("accuracy", accuracy, total),
+        line("macro avg", plain_mean, total),
+        line("weighted avg", weighted_mean, total),
     )
-    return counts.select(*by, F.inline(F.array(*rows)))
+    return counts.select(*by, F.inline(lines))
 
 
 def sweep_thresholds(cases: DataFrame, by: Sequence[str] = (), steps: int = THRESHOLD_STEPS) -> DataFrame:

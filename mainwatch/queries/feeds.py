@@ -61,6 +61,12 @@ def type_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def type_main_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw pipe record with its typed fields, and whether it goes into the register."""
+    typed = mains.type_mains(mains.combine_feeds(*read_tables(spark, data_dir, *RAW_MAINS)))
+    return typed.select("source_dataset", "id", *mains.TYPED_FIELDS, mains.is_registrable().alias("registered"))
+
+
 def find_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed value in the four feeds, so that it can be repaired at the source."""
     main_tables, request_tables = (

@@ -51,7 +51,8 @@ typed_mains AS (
         nullif(record ->> '$.material', '') AS material,
         {_decimal("lon_text")} AS lon,
         {_decimal("lat_text")} AS lat,
-        if(json_exists(record, '$.geom'), coalesce({canonical("json_extract(record, '$.geom')")}, 'null'), NULL) AS geom,
+        if(json_exists(record, '$.geom'), coalesce({canonical("json_extract(record, '$.geom')")}, 'null'), NULL)
+            AS geom,
         {_bad_values(_MAIN_FIELDS)} AS bad_values
     FROM main_texts
 )"""
@@ -103,7 +104,8 @@ typed_requests AS (
     FROM request_texts
 ),
 reports AS (
-    SELECT feed, id, imported_at, opened_at, year(timezone('UTC', opened_at))::INTEGER AS leak_year, longitude, latitude,
+    SELECT feed, id, imported_at, opened_at, year(timezone('UTC', opened_at))::INTEGER AS leak_year,
+        longitude, latitude,
         CASE geom_state WHEN 'null' THEN 'null'
             WHEN 'value' THEN {canonical("json_extract(record, '$.geom')")}
             ELSE {canonical("json_object('type', 'Point', 'coordinates', [longitude, latitude])")} END AS geom
@@ -159,6 +161,12 @@ TYPED_REQUESTS = f"""
 WITH {REQUESTS_CTE}
 SELECT feed, id, service_request_type, closure_reason, opened_at, longitude, latitude, geom_state FROM typed_requests"""
 
+TYPED_MAINS = f"""
+WITH {MAINS_CTE}
+SELECT source_dataset, id, diameter_mm, installation_date, lining_material, material, lon, lat,
+    geom IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL AND len(bad_values) = 0 AS registered
+FROM typed_mains"""
+
 BAD_VALUES = f"""
 WITH {REQUESTS_CTE}, {MAINS_CTE}
 SELECT 'raw_requests_' || feed AS table_name, id, unnest(bad_values, recursive := true) FROM typed_requests

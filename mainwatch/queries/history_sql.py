@@ -38,6 +38,11 @@ _FROM_RAW_CTE = (
 
 PIPE_YEARS = _pipe_years()
 
+LEAKING_PIPE_YEARS = f"""
+WITH {_HISTORY_CTE}
+SELECT pipe_id, analysis_year, leak_count_that_year, nearest_leak_distance_m, average_leak_distance_m
+FROM history WHERE leaked_that_year = 1"""
+
 LEAK_HISTORY = f"WITH {_HISTORY_CTE} SELECT * EXCLUDE leaks_next_year FROM history"
 
 NEXT_YEAR_LABELS = f"""

@@ -44,7 +44,8 @@ def best_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_counts(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Actual against predicted classes, per model and year."""
-    return thresholds.confusion_matrix(thresholds.confusion(_cases(spark, data_dir), threshold, _MODEL_YEAR), _MODEL_YEAR)
+    counts = thresholds.confusion(_cases(spark, data_dir), threshold, _MODEL_YEAR)
+    return thresholds.confusion_matrix(counts, _MODEL_YEAR)
 
 
 def per_class_report(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
@@ -124,7 +125,8 @@ def export_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_top_risk_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model's riskiest pipes as a JSON array, and read the files back as a web page would."""
-    top = risk.as_risk_list(top_rows(_scoring_year(spark, data_dir), exports.TOP_RISK_COUNT, RISK_RANK, riskiest_first(), _MODEL))
+    scored = _scoring_year(spark, data_dir)
+    top = risk.as_risk_list(top_rows(scored, exports.TOP_RISK_COUNT, RISK_RANK, riskiest_first(), _MODEL))
     with Warehouse.temporary(spark).transaction() as tx:
         exports.publish_top_risks(tx, top)
     shown = top.select("pipe_id", RISK_RANK, "material", "years_since_last_leak", PROBABILITY, PREDICTION).schema

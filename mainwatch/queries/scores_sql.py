@@ -42,7 +42,9 @@ sweep AS (
     GROUP BY model_name, threshold
 ),
 best AS (SELECT * FROM sweep QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold) = 1),
-judged AS (SELECT cases.*, threshold, (score >= threshold)::INTEGER AS flagged FROM cases JOIN best USING (model_name))"""
+judged AS (
+    SELECT cases.*, threshold, (score >= threshold)::INTEGER AS flagged FROM cases JOIN best USING (model_name)
+)"""
 
 THRESHOLD_CURVES = f"WITH {_CASES_CTE} SELECT * FROM sweep"
 
@@ -91,7 +93,8 @@ FROM ({_ranking("model_name, material", "(FROM cases WHERE analysis_year = 2024)
 CURVE_POINTS = f"""
 WITH {_CASES_CTE}
 SELECT DISTINCT model_name, analysis_year, score,
-    (sum(label) OVER downwards)::BIGINT AS tp, (sum(1 - label) OVER downwards)::BIGINT AS fp, tp / (tp + fp) AS "precision",
+    (sum(label) OVER downwards)::BIGINT AS tp, (sum(1 - label) OVER downwards)::BIGINT AS fp,
+    tp / (tp + fp) AS "precision",
     coalesce(tp / nullif(sum(label) OVER whole, 0), 0) AS recall,
     coalesce(fp / nullif(sum(1 - label) OVER whole, 0), 0) AS false_positive_rate
 FROM cases
@@ -100,8 +103,9 @@ WINDOW whole AS (PARTITION BY model_name, analysis_year),
 
 LEAKS_IN_TOP_K = f"""
 WITH {_CASES_CTE}
-SELECT model_name, if(analysis_year = 2023, 'Validation', 'Test') AS split, requested_k, least(requested_k, count(*)) AS k,
-    count(*) FILTER (label = 1 AND risk_rank <= requested_k) AS leaks_found, count(*) FILTER (label = 1) AS total_actual_leaks,
+SELECT model_name, if(analysis_year = 2023, 'Validation', 'Test') AS split, requested_k,
+    least(requested_k, count(*)) AS k, count(*) FILTER (label = 1 AND risk_rank <= requested_k) AS leaks_found,
+    count(*) FILTER (label = 1) AS total_actual_leaks,
     leaks_found / k AS precision_at_k, coalesce(leaks_found / nullif(total_actual_leaks, 0), 0) AS recall_at_k,
     precision_at_k / nullif(avg(label), 0) AS lift_over_baseline
 FROM (SELECT *, unnest([100, 250, 500, 1000, 2500, 5000, 10000]) AS requested_k FROM cases)
@@ -109,20 +113,23 @@ WHERE analysis_year IN (2023, 2024) GROUP BY model_name, analysis_year, requeste
 
 MODEL_COMPARISON = f"""
 WITH {_CASES_CTE}
-SELECT model_name, if(analysis_year = 2023, 'validation', 'test') AS split, counts.* EXCLUDE (model_name, analysis_year),
-    roc_auc, average_precision, base_rate, lift,
+SELECT model_name, if(analysis_year = 2023, 'validation', 'test') AS split,
+    counts.* EXCLUDE (model_name, analysis_year), roc_auc, average_precision, base_rate, lift,
     model_name = (SELECT model_name FROM best ORDER BY f1 DESC, model_name LIMIT 1) AS selected
 FROM (
-    SELECT model_name, analysis_year, threshold, {_COUNTS_AND_RATES} FROM judged GROUP BY model_name, analysis_year, threshold
+    SELECT model_name, analysis_year, threshold, {_COUNTS_AND_RATES}
+    FROM judged GROUP BY model_name, analysis_year, threshold
 ) AS counts JOIN ({_ranking("model_name, analysis_year")}) USING (model_name, analysis_year)
 WHERE analysis_year IN (2023, 2024)"""
 
 DECILE_GAINS = f"""
 WITH {_CASES_CTE}
-SELECT *, coalesce(sum(positives) OVER (whole ORDER BY decile) / nullif(sum(positives) OVER whole, 0), 0) AS cumulative_recall
+SELECT *, coalesce(sum(positives) OVER (whole ORDER BY decile) / nullif(sum(positives) OVER whole, 0), 0)
+    AS cumulative_recall
 FROM (
-    SELECT model_name, analysis_year, (1 + 10 * (risk_rank - 1) // group_size)::INTEGER AS decile, count(*) AS case_count,
-        count(*) FILTER (label = 1) AS positives, avg(score) AS mean_probability, avg(label) AS leak_rate
+    SELECT model_name, analysis_year, (1 + 10 * (risk_rank - 1) // group_size)::INTEGER AS decile,
+        count(*) AS case_count, count(*) FILTER (label = 1) AS positives,
+        avg(score) AS mean_probability, avg(label) AS leak_rate
     FROM cases GROUP BY ALL
 ) WINDOW whole AS (PARTITION BY model_name, analysis_year)"""
 
@@ -138,7 +145,8 @@ FROM lists a JOIN lists b USING (k) WHERE a.model_name < b.model_name"""
 
 PREDICTION_COUNTS = f"""
 WITH {_CASES_CTE}
-SELECT model_name, if(flagged = 1, 'predicted_leak', 'predicted_no_leak') AS prediction, threshold, count(*) AS pipe_count
+SELECT model_name, if(flagged = 1, 'predicted_leak', 'predicted_no_leak') AS prediction, threshold,
+    count(*) AS pipe_count
 FROM judged WHERE analysis_year = 2025 GROUP BY ALL"""
 
 RISK_LIST = f"""

@@ -8,15 +8,17 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from mainwatch.sources.filesystem import StoragePath
+from mainwatch.sources.filesystem import StoragePath, TemporaryFolder
 
 T = TypeVar("T")
 
@@ -25,6 +27,7 @@ MAX_CONCURRENT_JOBS = 8
 _setup_lock = threading.RLock()
 _scratch_roots: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -32,6 +35,7 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
     defaults = {
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Over TCP, a short Python task spends most of its time waiting for a delayed acknowledgement.
         "spark.python.unix.domain.socket.enabled": "true",
@@ -60,13 +64,28 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path in this run's own part of the shared folder, which goes away when the run ends."""
+def _run_folder(spark: SparkSession) -> str:
     with _setup_lock:
         if spark.sparkContext not in _scratch_roots:
-            root = StoragePath(spark, shared_folder(spark)).make_temporary_folder("mainwatch")
-            _scratch_roots[spark.sparkContext] = str(root)
-    return f"{_scratch_roots[spark.sparkContext]}/{uuid.uuid4().hex}"
+            _scratch_roots[spark.sparkContext] = str(TemporaryFolder(spark, shared_folder(spark)))
+        return _scratch_roots[spark.sparkContext]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in this run's own part of the shared folder, which goes away when the run ends."""
+    return f"{_short_lived_root.get() or _run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used within the block when it ends, as a run that never ends must."""
+    folder = TemporaryFolder(spark, _run_folder(spark))
+    token = _short_lived_root.set(str(folder))
+    try:
+        yield
+    finally:
+        _short_lived_root.reset(token)
+        folder.remove()
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -83,7 +102,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -98,7 +117,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w") as archive:
                 for module in package.rglob("*.py"):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            target = StoragePath(spark, f"{scratch_path(spark)}.zip")
+            target = StoragePath(spark, f"{_run_folder(spark)}/mainwatch-{uuid.uuid4().hex}.zip")
             target.create(content.getvalue())
             spark.sparkContext.addPyFile(str(target))
         _shipped_to.add(spark.sparkContext)

@@ -74,9 +74,15 @@ class StoragePath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not rename {self} to {target}")
 
-    def make_temporary_folder(self, prefix: str) -> StoragePath:
-        """Make a new, uniquely named folder in this one. Only the new folder is removed at exit."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(folder._path)
-        self._files.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(StoragePath):
+    """A new, uniquely named folder in ``parent``. It, and nothing else, is removed on request or at exit."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/mainwatch-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

@@ -107,4 +107,4 @@ def read_tables(spark: SparkSession, location: str, *names: str) -> list[DataFra
 def open_tables(spark: SparkSession, location: str) -> TableSource:
     """The tables at ``location``, so that one job's warehouse can be the next job's input."""
     snapshot = Warehouse(spark, location).snapshot()
-    return snapshot if snapshot.number else TableFolder(spark, location)
+    return snapshot if snapshot.names() else TableFolder(spark, location)

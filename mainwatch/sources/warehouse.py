@@ -3,12 +3,13 @@
 Spark's overwrite mode deletes the old table before it writes the new one, so a failed job leaves nothing to
 read. Here every write goes to a new folder, and a small numbered catalog file then says which folders make up
 each table. One catalog file covers all the tables of a transaction, together with notes such as the last
-stream batch applied. Nothing is ever deleted. A warehouse takes one writer at a time.
+stream batch applied. Nothing is ever deleted. One application at a time may write to a warehouse.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -27,6 +28,12 @@ _CATALOG = "_catalog"
 _PARTITION = "partition"
 _WHOLE_TABLE = ""
 
+_commit_lock = threading.Lock()
+
+
+class ConflictError(RuntimeError):
+    """Two transactions changed the same table or note at the same time, and the later one was refused."""
+
 
 class Snapshot:
     """The tables, files and notes of a warehouse at one moment."""
@@ -36,16 +43,17 @@ class Snapshot:
         self._root = root
         latest = (root / _CATALOG).last_name("*.json")
         catalog = json.loads((root / f"{_CATALOG}/{latest}").read()) if latest else {}
-        self.number: int = catalog.get("number", 0)
         self.notes: dict = catalog.get("notes", {})
+        self._number: int = catalog.get("number", 0)
         self._entries: dict[str, dict] = catalog.get("entries", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
-    def names(self, changed_after: int = 0) -> list[str]:
-        """The tables and file sets, or only those written since the snapshot with the given number."""
-        return sorted(name for name, entry in self._entries.items() if entry["number"] > changed_after)
+    def names(self, changed_since: Snapshot | None = None) -> list[str]:
+        """The tables and file sets, or only those that differ from an earlier snapshot."""
+        earlier = changed_since._entries if changed_since else {}
+        return sorted(name for name, entry in self._entries.items() if entry != earlier.get(name))
 
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
         """Where a table, some of its partitions or a set of published files lies."""
@@ -76,7 +84,7 @@ class Transaction(Snapshot):
 
     def __init__(self, spark: SparkSession, root: StoragePath, built_from: str | None) -> None:
         super().__init__(spark, root)
-        self.number += 1
+        self._notes_at_start, self._entries_at_start = dict(self.notes), dict(self._entries)
         self._built_from = built_from
         self._deferred: list[Callable[[], object]] = []
 
@@ -85,6 +93,15 @@ class Transaction(Snapshot):
         self._record(name, self._write(name, rows, partition_by), rows.schema)
         return self.read(name)
 
+    def replace_at_commit(self, name: str, rows: DataFrame) -> None:
+        """Replace a table that the job does not read back. Such writes run side by side."""
+        self._deferred.append(partial(self.replace, name, rows))
+
+    def report(self, **reports: DataFrame) -> None:
+        """Store small tables that tell a person how the job went, as ``reports/<name>``."""
+        for name, rows in reports.items():
+            self.replace_at_commit(f"{REPORTS}/{name}", rows)
+
     def append(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> None:
         """Add ``rows`` to the table, creating it if need be."""
         folders = self._stored_folders(name)
@@ -98,7 +115,9 @@ class Transaction(Snapshot):
         self._record(name, self._stored_folders(name) | written, rows.schema)
         return self.read(name, written)
 
-    def merge(self, name: str, rows: DataFrame, partition_by: Column, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def merge(
+        self, name: str, rows: DataFrame, partition_by: Column, combine: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Replace the partitions that ``rows`` fall in by ``combine`` of their stored rows and the new ones."""
         if name in self:
             rows = materialize(rows, self.spark)
@@ -110,7 +129,7 @@ class Transaction(Snapshot):
 
         Only the partitions that ``rows`` fall in are rewritten, so the partition must follow from the keys.
         """
-        rows = materialize(rows)
+        rows = materialize(rows, self.spark)
         kept = self.read(name, partitions_of(rows, partition_by)).join(rows, list(keys), "left_anti")
         self.replace_partitions(name, rows.unionByName(kept), partition_by)
         return rows
@@ -129,19 +148,17 @@ class Transaction(Snapshot):
         """Stop listing a table or file set, so that nobody takes an old result for a new one."""
         self._entries.pop(name, None)
 
-    def replace_at_commit(self, name: str, rows: DataFrame) -> None:
-        """Replace a table that the job does not read back. Such writes run side by side."""
-        self._deferred.append(partial(self.replace, name, rows))
-
-    def report(self, **reports: DataFrame) -> None:
-        """Store small tables that tell a person how the job went, as ``reports/<name>``."""
-        for name, rows in reports.items():
-            self.replace_at_commit(f"{REPORTS}/{name}", rows)
-
     def commit(self) -> None:
+        """Finish the deferred writes, and add the changes to whatever other transactions committed meanwhile."""
         run_concurrently(self.spark, self._deferred)
-        catalog = {"number": self.number, "notes": self.notes, "entries": self._entries}
-        (self._root / f"{_CATALOG}/{self.number:012d}.json").create(json.dumps(catalog).encode())
+        with _commit_lock:
+            latest = Snapshot(self.spark, self._root)
+            catalog = {
+                "number": latest._number + 1,
+                "notes": _apply_changes(self._notes_at_start, self.notes, latest.notes),
+                "entries": _apply_changes(self._entries_at_start, self._entries, latest._entries),
+            }
+            (self._root / f"{_CATALOG}/{catalog['number']:012d}.json").create(json.dumps(catalog).encode())
 
     def _write(self, name: str, rows: DataFrame, partition_by: Column | None) -> dict[str, list[str]]:
         folder = self._new_folder(name)
@@ -156,18 +173,14 @@ class Transaction(Snapshot):
         return {unquote(child.partition("=")[2]): [f"{folder}/{child}"] for child in written}
 
     def _new_folder(self, name: str) -> str:
-        return f"{name}/{self.number:06d}-{uuid.uuid4().hex[:12]}"
+        return f"{name}/{self._number + 1:06d}-{uuid.uuid4().hex[:12]}"
 
     def _stored_folders(self, name: str) -> dict[str, list[str]]:
         return dict(self._entries.get(name, {}).get("folders", {}))
 
     def _record(self, name: str, folders: dict[str, list[str]], schema: StructType | None) -> None:
-        self._entries[name] = {
-            "number": self.number,
-            "built_from": self._built_from,
-            "folders": folders,
-            "schema": schema and schema.jsonValue(),
-        }
+        described = schema.jsonValue() if schema else None
+        self._entries[name] = {"folders": folders, "schema": described, "built_from": self._built_from}
 
 
 class Warehouse:
@@ -199,3 +212,11 @@ class Warehouse:
 def partitions_of(rows: DataFrame, partition_by: Column) -> list:
     """The partitions that ``rows`` fall in: one value per folder of the table."""
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
+
+
+def _apply_changes(at_start: dict, changed: dict, latest: dict) -> dict:
+    touched = {key for key in at_start | changed if at_start.get(key) != changed.get(key)}
+    if clashes := sorted(key for key in touched if at_start.get(key) != latest.get(key)):
+        raise ConflictError(f"Another transaction changed {', '.join(clashes)} meanwhile")
+    untouched = {key: value for key, value in latest.items() if key not in touched}
+    return untouched | {key: value for key, value in changed.items() if key in touched}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,8 +31,8 @@ EPISODES = "episodes"
 def land_responses(tx: Transaction, responses: DataFrame) -> None:
     """Append the records of accepted downloads to ``landed_records``, by dataset, and quarantine the rest."""
     unwrapped = materialize(landing.unwrap_responses(responses), tx.spark)
-    records = landing.accepted_records(unwrapped).select("response_id", "record_index", "dataset", "fetched_at", "raw_json")
-    tx.append(LANDED_RECORDS, records, F.col("dataset"))
+    columns = ("response_id", "record_index", "dataset", "fetched_at", "raw_json")
+    tx.append(LANDED_RECORDS, landing.accepted_records(unwrapped).select(*columns), F.col("dataset"))
     tx.append("quarantine/live_responses", landing.refused_responses(unwrapped))
 
 
@@ -51,40 +52,49 @@ def count_daily_reports(tx: Transaction, raw: DataFrame, late_after: timedelta =
     """
     is_late = F.unix_micros("imported_at") - F.unix_micros("opened_at") > late_after // timedelta(microseconds=1)
     by_place = requests.leak_reports(raw).groupBy(calendar_day(F.col("opened_at")).alias("report_day"), *PLACE)
-    reported = materialize(by_place.agg(F.count("*").alias("report_count"), F.count_if(is_late).alias("late_reports")), tx.spark)
+    counts = by_place.agg(F.count("*").alias("report_count"), F.count_if(is_late).alias("late_reports"))
+    reported = materialize(counts, tx.spark)
 
     year = F.year("report_day")
     new_places = _not_yet_in(tx, DAILY_PLACES, reported.select("report_day", *PLACE), year)
     tx.append(DAILY_PLACES, new_places, year)
-    parts = reported.drop(*PLACE).unionByName(count_by(new_places, "report_day", name="place_count"), allowMissingColumns=True)
+    places_per_day = count_by(new_places, "report_day", name="place_count")
+    parts = reported.drop(*PLACE).unionByName(places_per_day, allowMissingColumns=True)
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("report_count", "place_count", "late_reports"))
     tx.merge(DAILY_REPORTS, parts, year, lambda rows: rows.groupBy("report_day").agg(*sums))
 
 
-def update_episodes(tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GAP, buckets: int = DEFAULT_BUCKETS) -> None:
+def update_episodes(
+    tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GAP, buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Merge a batch into ``episodes``: runs of reports at one place with no pause longer than ``gap``.
 
     Reports in the same ``gap``-long stretch of time must be in one episode, so they are aggregated first. However
     busy a place is, it then has one row per stretch.
     """
     gap_micros = gap // timedelta(microseconds=1)
-    opened = F.unix_micros("opened_at")
-    stretch = (opened - F.pmod(opened, F.lit(gap_micros))).alias("stretch")
-    spans = requests.leak_reports(raw).groupBy(*PLACE, stretch).agg(
-        F.min("opened_at").alias("started_at"), F.max("opened_at").alias("ended_at"), F.count("*").alias("report_count")
-    )
-    tx.merge(EPISODES, spans.drop("stretch"), hash_bucket(tx, EPISODES, PLACE, buckets), lambda rows: _join_spans(rows, gap_micros))
+    opened = F.col("opened_at")
+    moments = {"started_at": opened, "ended_at": opened, "report_count": F.lit(1)}
+    stretch = F.unix_micros(opened) - F.pmod(F.unix_micros(opened), F.lit(gap_micros))
+    spans = _combine_spans(requests.leak_reports(raw).withColumns(moments), stretch)
+    tx.merge(EPISODES, spans, hash_bucket(tx, EPISODES, PLACE, buckets), partial(_episodes, gap_micros=gap_micros))
 
 
-def _join_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
+def _episodes(spans: DataFrame, gap_micros: int) -> DataFrame:
     """Join each place's spans of time that overlap or lie at most the gap apart."""
     in_order = Window.partitionBy(*PLACE).orderBy("started_at")
     ended_before = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     marked = spans.withColumn("starts", F.unix_micros("started_at") - F.unix_micros(ended_before) > gap_micros)
-    episodes = marked.withColumn("episode", F.count_if("starts").over(in_order)).groupBy(*PLACE, "episode")
-    return episodes.agg(
-        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"), F.sum("report_count").alias("report_count")
-    ).drop("episode")
+    return _combine_spans(marked, F.count_if("starts").over(in_order))
+
+
+def _combine_spans(spans: DataFrame, group: Column) -> DataFrame:
+    groups = spans.withColumn("group", group).groupBy(*PLACE, "group")
+    return groups.agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("report_count").alias("report_count"),
+    ).drop("group")
 
 
 def _not_yet_in(tx: Transaction, table: str, rows: DataFrame, partition_by: Column) -> DataFrame:

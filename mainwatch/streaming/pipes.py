@@ -29,8 +29,8 @@ def report_linker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> BatchJo
         reports = requests.leak_reports(raw).select(F.col("id").alias("leak_id"), "leak_year", *requests.PLACE)
         reports = materialize(reports, tx.spark)
         matches = nearest_join(matching.period_points(reports, rules), segments, rules.radius_m).drop("leak_year")
-        linked = reports.join(matches, "leak_id", "left")
-        tx.append(LINKED_REPORTS, linked.select(F.col("leak_id").alias("request_id"), "leak_year", "pipe_id", "distance_m"))
+        linked = reports.join(matches, "leak_id", "left").withColumnRenamed("leak_id", "request_id")
+        tx.append(LINKED_REPORTS, linked.select("request_id", "leak_year", "pipe_id", "distance_m"))
 
     return link
 
@@ -46,13 +46,16 @@ def pipe_state_tracker(pipes: DataFrame, rules: MatchRules = MatchRules(), bucke
         matches = nearest_join(materialize(matching.period_points(leaks, rules), tx.spark), segments, rules.radius_m)
         bucket = hash_bucket(tx, PIPE_LEAK_STATE, ("pipe_id",), buckets)
         added = matches.select("pipe_id", "leak_year", F.lit(1).cast("long").alias("leaks"), "distance_m")
-        tx.replace_partitions(PIPE_LEAK_STATE, _pipe_state(tx.merge(PIPE_YEAR_LEAKS, added, bucket, _per_pipe_year)), bucket)
+        rewritten = tx.merge(PIPE_YEAR_LEAKS, added, bucket, _per_pipe_year)
+        tx.replace_partitions(PIPE_LEAK_STATE, _pipe_state(rewritten), bucket)
 
     return track
 
 
 def _per_pipe_year(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("pipe_id", "leak_year").agg(F.sum("leaks").alias("leaks"), F.min("distance_m").alias("distance_m"))
+    return rows.groupBy("pipe_id", "leak_year").agg(
+        F.sum("leaks").alias("leaks"), F.min("distance_m").alias("distance_m")
+    )
 
 
 def _pipe_state(pipe_years: DataFrame) -> DataFrame:
@@ -70,7 +73,7 @@ def row_scorer(model: LeakModel) -> BatchJob:
     """A job that appends the score of every model row to ``live_scores``."""
 
     def score(tx: Transaction, rows: DataFrame) -> None:
-        flag = prediction(F.col("threshold")).alias(PREDICTION)
-        tx.append(LIVE_SCORES, model.score(rows).select(*PIPE_YEAR, F.col("score").alias(PROBABILITY), "threshold", flag))
+        scored = model.score(rows).withColumns({PROBABILITY: F.col("score"), PREDICTION: prediction(model.threshold)})
+        tx.append(LIVE_SCORES, scored.select(*PIPE_YEAR, PROBABILITY, "threshold", PREDICTION))
 
     return score

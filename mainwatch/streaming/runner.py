@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mainwatch.session import short_lived_scratch
 from mainwatch.sources.warehouse import Transaction, Warehouse
 
 DEFAULT_BUCKETS = 8
@@ -20,7 +21,9 @@ DEFAULT_BUCKETS = 8
 BatchJob = Callable[[Transaction, DataFrame], None]
 
 
-def start(warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, interval: str | None = None) -> StreamingQuery:
+def start(
+    warehouse: Warehouse, name: str, stream: DataFrame, job: BatchJob, interval: str | None = None
+) -> StreamingQuery:
     """Run ``job`` on every micro-batch: at each ``interval``, or else until the input that is there is used up.
 
     The stream's progress is kept in the warehouse under ``name``, so starting it again resumes it.
@@ -37,7 +40,7 @@ def apply_once(warehouse: Warehouse, name: str, job: BatchJob, batch: DataFrame,
     if batch_id < applied:
         raise RuntimeError(f"Stream {name} is back at batch {batch_id} after {applied}: its checkpoint was lost")
     if batch_id > applied:
-        with warehouse.transaction() as tx:
+        with short_lived_scratch(warehouse.spark), warehouse.transaction() as tx:
             job(tx, batch)
             tx.notes[note] = batch_id
 

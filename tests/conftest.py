@@ -13,10 +13,15 @@ from tests.support import open_duckdb
 @pytest.fixture(scope="session")
 def spark():
     # A time zone far from UTC shows up any result that depends on the session's.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.sql.session.timeZone": "Asia/Tokyo",
+    }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")

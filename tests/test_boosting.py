@@ -54,13 +54,20 @@ def plain_tree(x, first, second, settings, depth):
 def test_one_tree_at_a_time_equals_plain_boosting_under_every_limit(spark):
     x, labels, weights = data = planted(1)
     plain = TreeSettings(iterations=4, learning_rate=0.3, depth=3, row_sample=1, trees_per_pass=0)
-    grid = [plain, replace(plain, l2_leaf_reg=80), replace(plain, min_data_in_leaf=250), replace(plain, min_child_weight=120)]
+    grid = [
+        plain,
+        replace(plain, l2_leaf_reg=80),
+        replace(plain, min_data_in_leaf=250),
+        replace(plain, min_child_weight=120),
+    ]
     fitted = fit_ensembles(as_examples(spark, *data), grid, partitions=3)
     for settings, ensemble in zip(grid, fitted, strict=True):
         log_odds = np.full(len(x), ensemble.base)
         for _ in range(settings.iterations):
             chance = 1 / (1 + np.exp(-log_odds))
-            log_odds += plain_tree(x, weights * (chance - labels), weights * chance * (1 - chance), settings, settings.depth)
+            log_odds += plain_tree(
+                x, weights * (chance - labels), weights * chance * (1 - chance), settings, settings.depth
+            )
         np.testing.assert_allclose(ensemble.log_odds(x), log_odds, atol=2e-4)
     assert len({ensemble.log_odds(x).tobytes() for ensemble in fitted}) == len(grid)
 
@@ -119,7 +126,9 @@ def test_settings_out_of_range_are_refused(wrong):
 
 @pytest.mark.parametrize("rows_per_band", [700, 1_000_000])
 def test_precision_after_each_tree_is_exact(spark, rows_per_band):
-    ensembles = fit_ensembles(as_examples(spark, *planted(1)), [TreeSettings(iterations=20, depth=depth) for depth in (1, 5)])
+    ensembles = fit_ensembles(
+        as_examples(spark, *planted(1)), [TreeSettings(iterations=20, depth=depth) for depth in (1, 5)]
+    )
     x, labels, _ = held_out = planted(2, rows=5_000)
     expected = [
         (model, count, len(labels), labels.sum(), pytest.approx(mean_precision(labels, scores)))
@@ -129,4 +138,6 @@ def test_precision_after_each_tree_is_exact(spark, rows_per_band):
     examples = as_examples(spark, *held_out)
     assert sorted(map(tuple, precision_by_length(examples, ensembles, rows_per_band).collect())) == expected
     for no_leaks in (examples.where("label = 0"), examples.limit(0)):
-        assert [row.validation_pr_auc for row in precision_by_length(no_leaks, ensembles, rows_per_band).collect()] == [0] * 40
+        assert [
+            row.validation_pr_auc for row in precision_by_length(no_leaks, ensembles, rows_per_band).collect()
+        ] == [0] * 40

@@ -18,7 +18,9 @@ def clean_leaks(spark, warehouse, archive, current=(), **options):
 
 def clean_mains(spark, warehouse, distribution, transmission=(), **options):
     with warehouse.transaction() as tx:
-        return sorted(ingest.clean_mains(tx, raw_table(spark, distribution), raw_table(spark, transmission), **options).collect())
+        return sorted(
+            ingest.clean_mains(tx, raw_table(spark, distribution), raw_table(spark, transmission), **options).collect()
+        )
 
 
 def test_each_request_gets_the_first_outcome_that_applies(spark):
@@ -40,15 +42,23 @@ def test_each_request_gets_the_first_outcome_that_applies(spark):
 
 def test_dispatched_requests_pass_the_source_filter_but_are_no_leak_reports(spark):
     escaped = request_record().replace("Water Leak", "Water\\u0020Leak")
-    raw = raw_table(spark, [request_record(closure_reason="Dispatched to Crew"), request_record(department="Parks"), escaped])
+    raw = raw_table(
+        spark, [request_record(closure_reason="Dispatched to Crew"), request_record(department="Parks"), escaped]
+    )
     assert sorted(row.id for row in requests.filter_source(raw).collect()) == [1, 3]
     assert sorted(row.id for row in requests.leak_reports(raw).collect()) == [2, 3]
 
 
 def test_a_place_counts_once_per_year_and_geom(spark, warehouse):
     point = {"coordinates": [-123.1, 45.2501], "type": "Point"}
-    archive = [request_record(), request_record("2018-07-01T00:00:00Z", longitude="-123.100"), request_record(geom=None)]
-    leaks = clean_leaks(spark, warehouse, archive, [request_record(geom=point), request_record("2018-12-31T20:00:00-08:00")])
+    archive = [
+        request_record(),
+        request_record("2018-07-01T00:00:00Z", longitude="-123.100"),
+        request_record(geom=None),
+    ]
+    leaks = clean_leaks(
+        spark, warehouse, archive, [request_record(geom=point), request_record("2018-12-31T20:00:00-08:00")]
+    )
     assert [(row.leak_id, row.leak_year, json.loads(row.geom)) for row in sorted(leaks)] == [
         (1, 2018, None),
         (2, 2018, point),

@@ -13,9 +13,9 @@ FEW_TREES = ("--iterations", "6", "--depth", "2")
 @pytest.fixture
 def run(warehouse):
     def run_job(*arguments):
-        before = warehouse.snapshot().number
+        before = warehouse.snapshot()
         cli.main([*arguments, "--output", str(warehouse.root)])
-        return warehouse.snapshot().names(changed_after=before)
+        return warehouse.snapshot().names(changed_since=before)
 
     return run_job
 

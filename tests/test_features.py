@@ -31,7 +31,9 @@ def train(spark):
 
 @pytest.fixture
 def later(spark):
-    return local_frame(spark, [(None, math.nan, 4, None, "x", 0), (7, 8, None, "new", None, 0), (0, 0, 0, "é", None, 0)], SCHEMA)
+    return local_frame(
+        spark, [(None, math.nan, 4, None, "x", 0), (7, 8, None, "new", None, 0), (0, 0, 0, "é", None, 0)], SCHEMA
+    )
 
 
 @pytest.mark.usefixtures("many_partitions")
@@ -72,7 +74,9 @@ def test_class_weights_and_ratio(train):
 
 @pytest.mark.parametrize(("positives", "ratio", "expected"), [(3, 1, 6), (3, 20, 8), (0, 20, 0)])
 def test_sample_sizes(spark, positives, ratio, expected):
-    rows = spark.range(8).selectExpr("id AS pipe_id", "2020 AS analysis_year", f"int(id < {positives}) AS leaks_next_year")
+    rows = spark.range(8).selectExpr(
+        "id AS pipe_id", "2020 AS analysis_year", f"int(id < {positives}) AS leaks_next_year"
+    )
     assert features.undersample(rows, ratio).count() == expected
 
 
@@ -84,7 +88,9 @@ def test_the_sample_is_exact_even_and_repeatable(spark, data_dir):
     assert len(set(drawn)) == len(drawn) and set(drawn) <= set(available)
     assert labels == {1: all_labels[1], 0: 20 * all_labels[1]}
 
-    years, all_years = (Counter(row.analysis_year for row in rows if not row.leaks_next_year) for rows in (drawn, available))
+    years, all_years = (
+        Counter(row.analysis_year for row in rows if not row.leaks_next_year) for rows in (drawn, available)
+    )
     for year, count in all_years.items():
         expected = count * labels[0] / all_labels[0]
         assert abs(years[year] - expected) <= 3 * math.sqrt(expected)

@@ -24,7 +24,9 @@ def test_integers(spark):
 
 def test_decimals(spark):
     good = {"-123.5": -123.5, " 49.25 ": 49.25, "1E-3": 0.001, ".5": 0.5, "7": 7.0}
-    check(spark, forms.as_decimal, good | dict.fromkeys(["49,25", "NaN", "Infinity", "1e999", "1d", "0x1p3", "true", ""]))
+    check(
+        spark, forms.as_decimal, good | dict.fromkeys(["49,25", "NaN", "Infinity", "1e999", "1d", "0x1p3", "true", ""])
+    )
 
 
 def test_dates(spark):
@@ -65,8 +67,14 @@ def test_an_object_must_be_whole_and_alone(spark):
 
 
 def test_equal_json_values_get_one_spelling(spark):
-    spellings = ['{"b": [100, 0.00001], "a": "é 1.0"}', '{"a":"\\u00e9 1.0","b":[100.00,1e-05]}', '{"b":[1e2,0.000010],"a":"é 1.0"}']
-    expected = dict.fromkeys(spellings, '{"a":"é 1.0","b":[100,0.00001]}') | {"[1e300, -0.0, 1e-30]": "[1.0E300,0,1.0E-30]"}
+    spellings = [
+        '{"b": [100, 0.00001], "a": "é 1.0"}',
+        '{"a":"\\u00e9 1.0","b":[100.00,1e-05]}',
+        '{"b":[1e2,0.000010],"a":"é 1.0"}',
+    ]
+    expected = dict.fromkeys(spellings, '{"a":"é 1.0","b":[100,0.00001]}') | {
+        "[1e300, -0.0, 1e-30]": "[1.0E300,0,1.0E-30]"
+    }
     check(spark, lambda text: canonical_json(parse_value(text)), expected)
     assert all(json.loads(text) == json.loads(canonical) for text, canonical in expected.items())
 

@@ -32,7 +32,9 @@ def worked(spark):
 
 
 def test_rates_at_a_threshold(worked):
-    assert tuple(thresholds.with_rates(thresholds.confusion(worked, 0.5)).first()) == (2, 3, 2, 1, 1 / 2, 2 / 3, 4 / 7, 4)
+    assert tuple(
+        thresholds.with_rates(thresholds.confusion(worked, 0.5)).first()
+    ) == (2, 3, 2, 1, 1 / 2, 2 / 3, 4 / 7, 4)
 
 
 def test_the_lowest_of_the_best_thresholds_is_chosen(worked):
@@ -44,12 +46,16 @@ def test_a_score_on_a_threshold_reaches_it_and_one_just_below_does_not(spark):
     on_steps = np.arange(101) / 100
     values = np.concatenate([on_steps, np.nextafter(on_steps[1:], 0)])
     sweep = thresholds.sweep_thresholds(case_table(spark, m=(np.ones(len(values)), values)), BY).collect()
-    assert {row.threshold: row.tp for row in sweep} == {step / 100: (values >= step / 100).sum() for step in range(1, 100)}
+    assert {row.threshold: row.tp for row in sweep} == {
+        step / 100: (values >= step / 100).sum() for step in range(1, 100)
+    }
 
 
 def test_f1_is_compared_exactly_where_doubles_tie(spark):
     counts = [("m", 0.1, 3 * 10**10, 1, 0), ("m", 0.2, 3 * 10**10 + 1, 1, 0)]
-    sweep = thresholds.with_rates(local_frame(spark, counts, "model_name string, threshold double, tp long, fp long, fn long"))
+    sweep = thresholds.with_rates(
+        local_frame(spark, counts, "model_name string, threshold double, tp long, fp long, fn long")
+    )
     assert sweep.select("f1").distinct().count() == 1
     assert thresholds.best_thresholds(sweep, BY).first().threshold == 0.2
 
@@ -57,7 +63,9 @@ def test_f1_is_compared_exactly_where_doubles_tie(spark):
 def test_ranking_measures(worked):
     row = ranking.ranking_metrics(worked, BY).first()
     assert (row.roc_auc, row.average_precision, row.base_rate, row.lift) == pytest.approx((0.7, 2 / 3, 3 / 8, 16 / 9))
-    assert row.roc_auc == pytest.approx(BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(worked))
+    assert row.roc_auc == pytest.approx(
+        BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(worked)
+    )
 
 
 def test_top_k_is_cut_down_to_the_number_of_cases(worked):
@@ -67,7 +75,10 @@ def test_top_k_is_cut_down_to_the_number_of_cases(worked):
 
 def test_groups_with_one_label_or_one_score(spark):
     cases = case_table(spark, dry=([0, 0], [0.2, 0.9]), wet=([1, 1], [0.2, 0.9]), flat=([1, 0, 0, 0], [0.29] * 4))
-    exact = {name: (row.roc_auc, row.average_precision, row.lift) for name, row in by_model(ranking.ranking_metrics(cases, BY)).items()}
+    exact = {
+        name: (row.roc_auc, row.average_precision, row.lift)
+        for name, row in by_model(ranking.ranking_metrics(cases, BY)).items()
+    }
     assert exact == {"dry": (None, 0, None), "wet": (None, 1, 1), "flat": (0.5, 0.25, 1)}
     estimated = by_model(estimates.estimate_ranking_metrics(cases, BY))
     assert {name: row[-2:] for name, row in estimated.items()} == {name: values[:2] for name, values in exact.items()}
@@ -98,7 +109,9 @@ def awkward():
 @pytest.mark.usefixtures("many_partitions")
 def test_exact_and_estimated_measures_on_awkward_scores(spark, awkward):
     cases = case_table(spark, **awkward)
-    exact, estimated = by_model(ranking.ranking_metrics(cases, BY)), by_model(estimates.estimate_ranking_metrics(cases, BY))
+    exact, estimated = by_model(ranking.ranking_metrics(cases, BY)), by_model(
+        estimates.estimate_ranking_metrics(cases, BY)
+    )
     for name, model in awkward.items():
         expected = pairwise_auc(*model), mean_precision(*model)
         assert (exact[name].roc_auc, exact[name].average_precision) == pytest.approx(expected)

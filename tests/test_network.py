@@ -18,7 +18,9 @@ def search(neighbours, sources):
     routes, frontier = {}, {source: (0, source) for source in sources}
     while frontier:
         routes |= frontier
-        offers = [(other, (hops + 1, source)) for node, (hops, source) in frontier.items() for other in neighbours[node]]
+        offers = [
+            (other, (hops + 1, source)) for node, (hops, source) in frontier.items() for other in neighbours[node]
+        ]
         frontier = dict(sorted((offer for offer in offers if offer[0] not in routes), reverse=True))
     return routes
 
@@ -49,13 +51,18 @@ def plain_dbscan(points):
     core = {leak for leak in near if len(near[leak]) >= 5}
     cluster = lowest_connected({leak: core.intersection(near[leak]) for leak in core})
     joined = {leak: min((cluster[other] for other in near[leak] if other in core), default=None) for leak in near}
-    return sorted((leak, "core" if leak in core else "noise" if it is None else "border", it) for leak, it in joined.items())
+    return sorted(
+        (leak, "core" if leak in core else "noise" if it is None else "border", it) for leak, it in joined.items()
+    )
 
 
 def test_network_components(spark, data_dir, duck):
     lowest = lowest_connected(touching_pipes(duck))
     sizes = dict(zip(*np.unique(list(lowest.values()), return_counts=True), strict=True))
-    fed = {lowest.get(pipe) for (pipe,) in duck.sql("SELECT pipe_id FROM pipes WHERE source_dataset = 'transmission'").fetchall()}
+    fed = {
+        lowest.get(pipe)
+        for (pipe,) in duck.sql("SELECT pipe_id FROM pipes WHERE source_dataset = 'transmission'").fetchall()
+    }
     expected = [(pipe, component, sizes[component], component in fed) for pipe, component in lowest.items()]
     assert sorted(queries.pipe_network_components(spark, data_dir).collect()) == sorted(expected)
 
@@ -83,26 +90,47 @@ def test_components_of_a_long_chain_a_hub_and_scraps_across_tiny_blocks(spark):
     for a, b in pairs:
         neighbours[names[a]].add(names[b])
         neighbours[names[b]].add(names[a])
-    edges = local_frame(spark, [(names[a], names[b], random.random()) for a, b in pairs], "a long, b long, locality double")
+    edges = local_frame(
+        spark, [(names[a], names[b], random.random()) for a, b in pairs], "a long, b long, locality double"
+    )
     found = connected_components(edges, edges_per_block=100).toArrow().to_pandas()
     assert len(found) == len(neighbours)
-    assert dict(zip(found.node, found.groupby("component").node.transform("min"), strict=True)) == lowest_connected(neighbours)
+    assert dict(
+        zip(found.node, found.groupby("component").node.transform("min"), strict=True)
+    ) == lowest_connected(neighbours)
 
 
 def test_routes_cross_block_borders_and_ties_go_to_the_lowest_source(spark):
     random = np.random.default_rng(4)
-    streets = [((x, y), (x + dx, y + 1 - dx)) for x in range(12) for y in range(12) for dx in (0, 1) if random.random() < 0.6]
+    streets = [
+        ((x, y), (x + dx, y + 1 - dx)) for x in range(12) for y in range(12) for dx in (0, 1) if random.random() < 0.6
+    ]
     ends = dict(zip(random.permutation(len(streets)).tolist(), streets, strict=True))
-    pipes = pipe_table(spark, {pipe: feature([[-123 + x / 1000, 45 + y / 1000] for x, y in it]) for pipe, it in ends.items()})
-    routes = search({pipe: [other for other in ends if set(ends[other]) & set(it)] for pipe, it in ends.items()}, [3, 40, 90])
-    found = network.hops_to_sources(pipes, local_frame(spark, [(3,), (40,), (40,), (90,)], "pipe_id long"), pipes_per_block=45)
+    pipes = pipe_table(
+        spark, {pipe: feature([[-123 + x / 1000, 45 + y / 1000] for x, y in it]) for pipe, it in ends.items()}
+    )
+    routes = search(
+        {pipe: [other for other in ends if set(ends[other]) & set(it)] for pipe, it in ends.items()}, [3, 40, 90]
+    )
+    found = network.hops_to_sources(
+        pipes, local_frame(spark, [(3,), (40,), (40,), (90,)], "pipe_id long"), pipes_per_block=45
+    )
     assert sorted(found.collect()) == [(pipe, *routes.get(pipe, (None, None))) for pipe in sorted(ends)]
 
 
 def test_only_shared_ends_touch(spark):
     west, middle, east, north = [-123.002, 45], [-123.001, 45], [-123, 45], [-123.001, 45.001]
-    shapes = {5: feature([west, middle, east]), 2: feature([middle, north]), 9: feature([-123.0, 45.0], "Point"), 1: "{}"}
-    assert sorted(network.network_components(pipe_table(spark, shapes)).collect()) == [(2, 2, 1, False), (5, 5, 2, False), (9, 5, 2, False)]
+    shapes = {
+        5: feature([west, middle, east]),
+        2: feature([middle, north]),
+        9: feature([-123.0, 45.0], "Point"),
+        1: "{}",
+    }
+    assert sorted(network.network_components(pipe_table(spark, shapes)).collect()) == [
+        (2, 2, 1, False),
+        (5, 5, 2, False),
+        (9, 5, 2, False),
+    ]
 
 
 def test_crowds_that_are_just_in_and_just_out_of_reach(spark):
@@ -112,7 +140,9 @@ def test_crowds_that_are_just_in_and_just_out_of_reach(spark):
     rows = [offset * across + random.uniform(0, 30, (700, 1)) * along for offset in (0, 24.99999, 50.0001)]
     piles = [np.tile(place, (40, 1)) for place in ([200, 0], [215, 20], [230.001, 40])]
     places = np.vstack([*rows, *piles, random.uniform(-300, 300, (500, 2))])
-    points = [(leak, *place) for leak, place in zip(random.permutation(len(places)).tolist(), places.tolist(), strict=True)]
+    points = [
+        (leak, *place) for leak, place in zip(random.permutation(len(places)).tolist(), places.tolist(), strict=True)
+    ]
     found = sorted(hotspots.cluster_leaks(local_frame(spark, points, "leak_id long, x_m double, y_m double")).collect())
     assert found == plain_dbscan(points)
     assert {row.kind for row in found} == {"core", "border", "noise"}

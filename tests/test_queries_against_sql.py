@@ -25,6 +25,7 @@ QUERIES = {
     feeds.validate_export_responses: feeds_sql.RESPONSE_VERDICTS,
     feeds.read_main_export_files: feeds_sql.TYPED_MAIN_EXPORTS,
     feeds.type_request_records: feeds_sql.TYPED_REQUESTS,
+    feeds.type_main_records: feeds_sql.TYPED_MAINS,
     feeds.find_bad_values: feeds_sql.BAD_VALUES,
     feeds.request_drop_reasons: feeds_sql.REQUEST_OUTCOMES,
     feeds.repeat_reports_by_place: feeds_sql.REPEATED_PLACES,
@@ -43,6 +44,7 @@ QUERIES = {
     spatial.leak_rate_by_material: spatial_sql.LEAK_RATES,
     spatial.nearby_leak_counts: spatial_sql.NEARBY_LEAKS,
     history.build_pipe_years: history_sql.PIPE_YEARS,
+    history.leaking_pipe_years: history_sql.LEAKING_PIPE_YEARS,
     history.build_leak_history: history_sql.LEAK_HISTORY,
     history.append_next_year_label: history_sql.NEXT_YEAR_LABELS,
     history.build_model_table: history_sql.MODEL_TABLE,

@@ -34,7 +34,15 @@ def test_the_central_meridian_is_the_scaled_meridian_arc(spark, latitude):
 
 
 def test_positions_outside_the_zone_get_nulls(spark):
-    outside = [(0.0, 0.0), (49.25, -123.1), (math.nan, 45.0), (-123.0, math.nan), (-123.0, 84.01), (-126.01, 45.0), (None, 45.0)]
+    outside = [
+        (0.0, 0.0),
+        (49.25, -123.1),
+        (math.nan, 45.0),
+        (-123.0, math.nan),
+        (-123.0, 84.01),
+        (-126.01, 45.0),
+        (None, 45.0),
+    ]
     assert project(spark, *outside) == [(None, None)] * len(outside)
     assert (None, None) not in project(spark, (-126.0, 0.0), (-120.0, 84.0))
 
@@ -46,7 +54,10 @@ def test_verdicts(spark):
         ({"type": "Feature", "geometry": None}, "no_geometry"),
         ({"type": "Feature", "geometry": {"type": "LineString"}}, "no_geometry"),
         (feature([A, B], None), "no_geometry"),
-        *((feature(line), "unusable") for line in (None, [], [A], A, [A, [0, 0]], [A, [-123.0]], [A, None], [A, ["-123", "45"]], [[A, B]])),
+        *(
+            (feature(line), "unusable")
+            for line in (None, [], [A], A, [A, [0, 0]], [A, [-123.0]], [A, None], [A, ["-123", "45"]], [[A, B]])
+        ),
         *((feature(lines, "MultiLineString"), "unusable") for lines in ([], [[]], [[A, B], [C]], [A, B])),
         (feature([[A, B, C, A]], "Polygon"), "unusable"),
         (feature([], "Point"), "unusable"),

@@ -16,7 +16,9 @@ def point_table(spark, rows):
 
 
 def segment_table(spark, rows):
-    return local_frame(spark, rows, "pipe_id long, installation_year int, x1_m double, y1_m double, x2_m double, y2_m double")
+    return local_frame(
+        spark, rows, "pipe_id long, installation_year int, x1_m double, y1_m double, x2_m double, y2_m double"
+    )
 
 
 def matches_of(joined):
@@ -49,7 +51,9 @@ def test_the_nearest_pipe_in_service_within_the_radius(spark):
 def test_a_reversed_copy_ties_exactly(spark):
     random = np.random.default_rng(1)
     ends = (431042.207, 5150083.431, 431141.956, 5150114.566)
-    points = point_table(spark, [(n, 2020, 431050 + 80 * random.random(), 5150090 + 15 * random.random()) for n in range(200)])
+    points = point_table(
+        spark, [(n, 2020, 431050 + 80 * random.random(), 5150090 + 15 * random.random()) for n in range(200)]
+    )
     segments = segment_table(spark, [(7, 1950, *ends), (3, 1990, *ends[2:], *ends[:2])])
     assert {row.pipe_id for row in matches_of(nearest_join(points, segments, 25))} == {3}
 
@@ -68,7 +72,9 @@ def scattered():
     pairs = {}
     for leak, year, *place in points:
         along = (((place - starts) * steps).sum(axis=1) / np.maximum((steps**2).sum(axis=1), 1e-9)).clip(0, 1)
-        for (pipe, laid, *_), distance in zip(segments, np.hypot(*(place - starts - along[:, None] * steps).T), strict=True):
+        for (pipe, laid, *_), distance in zip(
+            segments, np.hypot(*(place - starts - along[:, None] * steps).T), strict=True
+        ):
             key = leak, pipe, laid is None or laid <= year
             pairs[key] = min(float(distance), pairs.get(key, np.inf))
     return points, segments, pairs

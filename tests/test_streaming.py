@@ -20,13 +20,23 @@ STREAMS = {
     feeds.LIVE_LEAKS: ("raw_requests_current", lambda *_: feeds.add_new_leaks, streams_sql.LIVE_LEAKS),
     feeds.DAILY_REPORTS: ("raw_requests_current", lambda *_: feeds.count_daily_reports, streams_sql.DAILY_REPORTS),
     feeds.EPISODES: ("raw_requests_current", lambda *_: feeds.update_episodes, streams_sql.EPISODES),
-    pipes.LINKED_REPORTS: ("raw_requests_current", lambda *tables: pipes.report_linker(pipe_register(*tables)), streams_sql.LINKED_REPORTS),
-    pipes.PIPE_LEAK_STATE: ("leaks", lambda *tables: pipes.pipe_state_tracker(read_table(*tables, "pipes")), streams_sql.PIPE_LEAK_STATE),
+    pipes.LINKED_REPORTS: (
+        "raw_requests_current",
+        lambda *tables: pipes.report_linker(pipe_register(*tables)),
+        streams_sql.LINKED_REPORTS,
+    ),
+    pipes.PIPE_LEAK_STATE: (
+        "leaks",
+        lambda *tables: pipes.pipe_state_tracker(read_table(*tables, "pipes")),
+        streams_sql.PIPE_LEAK_STATE,
+    ),
 }
 
 
 @pytest.mark.parametrize("output", STREAMS)
-def test_shuffled_batches_with_crashes_before_and_after_a_commit(spark, warehouse, small_dir, tmp_path, monkeypatch, output):
+def test_shuffled_batches_with_crashes_before_and_after_a_commit(
+    spark, warehouse, small_dir, tmp_path, monkeypatch, output
+):
     source, make_job, sql = STREAMS[output]
     table, inbox = pq.read_table(f"{small_dir}/{source}.parquet"), tmp_path / f"{source}.parquet"
     inbox.mkdir()
@@ -69,7 +79,10 @@ def test_a_late_report_joins_two_episodes(spark, warehouse):
     def episodes_after(*offsets):
         with warehouse.transaction() as tx:
             feeds.update_episodes(tx, raw_table(spark, [request_record((start + it).isoformat()) for it in offsets]))
-        return sorted((it["started_at"] - start, it["ended_at"] - start, it["report_count"]) for it in records(tx.read(feeds.EPISODES)))
+        return sorted(
+            (it["started_at"] - start, it["ended_at"] - start, it["report_count"])
+            for it in records(tx.read(feeds.EPISODES))
+        )
 
     assert episodes_after(0 * gap, gap, gap, 2 * gap + tick) == [(0 * gap, gap, 3), (2 * gap + tick, 2 * gap + tick, 1)]
     assert episodes_after(gap + tick) == [(0 * gap, 2 * gap + tick, 5)]

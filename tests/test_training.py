@@ -3,12 +3,11 @@
 import json
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from mainwatch.columns import FEATURES, LABEL, PIPE_YEAR, PREDICTION, PROBABILITY
-from mainwatch.models import diagnostics, recipes
+from mainwatch.models import diagnostics, recipes, tuning
 from mainwatch.plans import training
 from mainwatch.queries import history_sql, models, streams
 from mainwatch.settings import TreeSettings
@@ -43,7 +42,9 @@ def assert_flagged_and_ranked(predictions):
     assert predictions[PROBABILITY].between(0, 1).all() and predictions.threshold.nunique() == 1
     assert (predictions[PREDICTION] == (predictions[PROBABILITY] >= predictions.threshold)).all()
     for _, year in predictions.groupby("analysis_year"):
-        assert list(year.sort_values([PROBABILITY, "pipe_id"], ascending=[False, True]).risk_rank) == list(range(1, len(year) + 1))
+        assert list(
+            year.sort_values([PROBABILITY, "pipe_id"], ascending=[False, True]).risk_rank
+        ) == list(range(1, len(year) + 1))
 
 
 def assert_sound_predictions(predictions, model_rows, least_auc):
@@ -55,7 +56,9 @@ def assert_sound_predictions(predictions, model_rows, least_auc):
     assert pairwise_auc(test[LABEL], test[PROBABILITY]) >= least_auc
 
 
-@pytest.mark.parametrize("query", [models.train_balanced_model, models.train_undersampled_model, models.train_encoded_model])
+@pytest.mark.parametrize(
+    "query", [models.train_balanced_model, models.train_undersampled_model, models.train_encoded_model]
+)
 def test_trained_models_rank_the_test_year_well(spark, data_dir, duck, query):
     assert_sound_predictions(frame(query(spark, data_dir)), duck.table("model_rows"), least_auc=0.7)
 
@@ -68,16 +71,24 @@ def test_the_forecast_from_the_raw_feeds(spark, data_dir, duck):
 def test_tuning_tries_the_whole_grid_and_selects_the_first_best(spark, small_dir):
     results = frame(models.train_tuned_model(spark, small_dir)).sort_values("grid_index")
     assert list(results.grid_index) == list(range(1, 33))
-    assert results[list(recipes.TUNING_GRID)].iloc[[0, 1, 31]].values.tolist() == [[500, 0.03, 4, 3, 20], [500, 0.03, 4, 3, 50], [700, 0.05, 6, 10, 50]]
+    assert results[list(tuning.TUNING_GRID)].iloc[[0, 1, 31]].values.tolist() == [
+        [500, 0.03, 4, 3, 20],
+        [500, 0.03, 4, 3, 50],
+        [700, 0.05, 6, 10, 50],
+    ]
     assert results.best_iteration.between(0, results.iterations - 1).all()
     assert list(results.index[results.selected]) == [results.validation_f1.idxmax()]
 
 
 def test_a_grid_point_gives_the_model_that_its_settings_give_alone(warehouse, rows):
     with warehouse.transaction() as tx:
-        results = training.train_tuned(tx, rows, settings=FEW_TREES, grid={"iterations": [7, 24], "l2_leaf_reg": [3, 500]})
+        results = training.train_tuned(
+            tx, rows, settings=FEW_TREES, grid={"iterations": [7, 24], "l2_leaf_reg": [3, 500]}
+        )
     for point in results.where("grid_index IN (1, 4)").collect():
-        alone = recipes.fit_balanced(rows, replace(FEW_TREES, iterations=point.iterations, l2_leaf_reg=point.l2_leaf_reg))
+        alone = recipes.fit_balanced(
+            rows, replace(FEW_TREES, iterations=point.iterations, l2_leaf_reg=point.l2_leaf_reg)
+        )
         cases = frame(recipes.as_cases(alone, rows, 2023))
         assert (point.best_iteration + 1, point.best_threshold) == (len(alone.ensemble.trees), alone.threshold)
         assert point.validation_pr_auc == pytest.approx(mean_precision(cases.label, cases.score))
@@ -92,7 +103,10 @@ def test_later_years_and_row_order_do_not_affect_a_model(rows, fit):
     later = F.col("analysis_year") > 2023
     changes = {LABEL: F.lit(1), "material": F.lit("Glass"), "diameter_mm": F.lit(9999)}
     altered = rows.withColumns({name: F.when(later, value).otherwise(F.col(name)) for name, value in changes.items()})
-    one, other = (fit(table, FEW_TREES).score(rows).select("score", "threshold").collect() for table in (rows, altered.repartition(5)))
+    one, other = (
+        fit(table, FEW_TREES).score(rows).select("score", "threshold").collect()
+        for table in (rows, altered.repartition(5))
+    )
     assert one == other
 
 
@@ -108,7 +122,13 @@ def test_a_release_stores_a_bundle_reports_and_exports(spark, warehouse, rows, t
 
     sample = dict(stored.read("reports/sample_rows_per_label").collect())
     assert sample[0] == model.details["negatives_per_positive"] * sample[1]
-    reports = {"model_quality": 2, "confusion_matrix": 8, "per_class_quality": 10, "class_balance": 4, "predicted_classes": 2}
+    reports = {
+        "model_quality": 2,
+        "confusion_matrix": 8,
+        "per_class_quality": 10,
+        "class_balance": 4,
+        "predicted_classes": 2,
+    }
     assert {name: stored.read(f"reports/{name}").count() for name in reports} == reports
     for name in ("threshold_curves", "top_k_report", "risk_list"):
         assert published(stored, f"exports/{name}", "**/*.csv")
@@ -133,7 +153,9 @@ def test_a_reloaded_bundle_ranks_the_unlabelled_year(spark, tables_dir, rows):
 
 def test_streamed_scores_equal_batch_scores(spark, tables_dir, rows):
     streamed = streams.stream_score_model_rows(spark, tables_dir).drop(PREDICTION)
-    assert sorted(streamed.collect()) == sorted(recipes.fit_encoded(rows).score(rows).select(*PIPE_YEAR, "score", "threshold").collect())
+    assert sorted(streamed.collect()) == sorted(
+        recipes.fit_encoded(rows).score(rows).select(*PIPE_YEAR, "score", "threshold").collect()
+    )
 
 
 def test_the_backtest(spark, data_dir, duck):
@@ -152,30 +174,58 @@ def test_the_backtest_skips_years_that_lack_a_period(rows):
     def fit(table, years):
         return recipes.fit_encoded(table, FEW_TREES, years)
 
-    assert [row.test_year for row in diagnostics.backtest(rows.where("analysis_year IN (2019, 2020, 2022, 2023)"), fit=fit).collect()] == [2023]
+    assert [
+        row.test_year
+        for row in diagnostics.backtest(rows.where("analysis_year IN (2019, 2020, 2022, 2023)"), fit=fit).collect()
+    ] == [2023]
     assert diagnostics.backtest(rows.where("analysis_year = 2020"), fit=fit).collect() == []
 
 
+def test_baselines(spark, data_dir, duck):
+    report = {row[:2]: row for row in models.baseline_model_report(spark, data_dir).collect()}
+    by_decade = duck.sql(
+        f"SELECT analysis_year, {LABEL}, avg({LABEL}) FILTER (analysis_year <= 2022) OVER () AS overall, "
+        f"avg({LABEL}) FILTER (analysis_year <= 2022) OVER (PARTITION BY floor(pipe_age / 10)) AS rate "
+        f"FROM model_rows WHERE {LABEL} IN (0, 1) QUALIFY analysis_year = 2024"
+    ).df()
+    assert len(report) == 8
+    age_auc = pairwise_auc(by_decade[LABEL], by_decade.rate.fillna(by_decade.overall))
+    assert report["age_decade", "test"].roc_auc == pytest.approx(age_auc)
+    assert report["logistic_regression", "test"].roc_auc > 0.7
+
+
 def test_feature_importance(spark, tables_dir):
     report = frame(models.feature_importance(spark, tables_dir)).sort_values("importance_rank")
     assert sorted(report.feature) == sorted(FEATURES) and list(report.importance_rank) == list(range(1, 15))
     assert report.importance.is_monotonic_decreasing and report.importance.iloc[0] > 0.05
-    assert (report.test_rows == open_duckdb(tables_dir).sql("FROM model_rows WHERE analysis_year = 2024").shape[0]).all()
+    assert (
+        report.test_rows == open_duckdb(tables_dir).sql("FROM model_rows WHERE analysis_year = 2024").shape[0]
+    ).all()
 
 
 def test_a_constant_feature_has_no_importance_and_one_label_gives_none(rows):
-    model, test = recipes.fit_encoded(rows, FEW_TREES), rows.where("analysis_year = 2024").withColumn("material", F.lit("PVC"))
+    model, test = recipes.fit_encoded(rows, FEW_TREES), rows.where("analysis_year = 2024").withColumn(
+        "material", F.lit("PVC")
+    )
     material = diagnostics.permutation_importance(model, test).where("feature = 'material'").first()
     scored = frame(model.score(test))
-    assert material.importance == 0 and material.baseline_roc_auc == pytest.approx(pairwise_auc(scored[LABEL], scored.score))
-    assert [row.importance for row in diagnostics.permutation_importance(model, test.where(f"{LABEL} = 0")).collect()] == [None] * 14
+    assert material.importance == 0 and material.baseline_roc_auc == pytest.approx(
+        pairwise_auc(scored[LABEL], scored.score)
+    )
+    assert [
+        row.importance for row in diagnostics.permutation_importance(model, test.where(f"{LABEL} = 0")).collect()
+    ] == [None] * 14
 
 
 def test_explanations_name_a_planted_cause(rows):
     planted = rows.withColumn(LABEL, F.col("lining_material").eqNullSafe("Bitumen").cast("int"))
-    first_reasons = diagnostics.explain_flagged(recipes.fit_encoded(planted, FEW_TREES), planted).where("reason_rank = 1")
+    first_reasons = diagnostics.explain_flagged(
+        recipes.fit_encoded(planted, FEW_TREES), planted
+    ).where("reason_rank = 1")
     expected = planted.where(f"analysis_year = 2025 AND {LABEL} = 1").count()
-    assert first_reasons.groupBy("feature", "feature_value").count().collect() == [("lining_material", "Bitumen", expected)]
+    assert first_reasons.groupBy("feature", "feature_value").count().collect() == [
+        ("lining_material", "Bitumen", expected)
+    ]
 
 
 def test_explanations_list_the_strongest_reasons_first(spark, tables_dir):

@@ -7,7 +7,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from mainwatch.session import materialize, shared_folder
+from mainwatch.session import materialize, shared_folder, short_lived_scratch
+from mainwatch.sources.warehouse import ConflictError
 
 
 def ids(table):
@@ -42,12 +43,15 @@ def test_replacing_a_table_does_not_disturb_its_readers(spark, warehouse):
     assert (ids(old), ids(warehouse.read("one"))) == ([0, 1], [5, 6])
 
 
-def test_the_second_of_two_writers_is_refused(spark, warehouse):
-    with pytest.raises(FileExistsError), warehouse.transaction() as slow:
-        slow.replace("one", spark.range(5))
-        with warehouse.transaction() as quick:
-            quick.replace("one", spark.range(1))
-    assert ids(warehouse.read("one")) == [0]
+def test_overlapping_transactions_both_commit_unless_they_change_the_same_table(spark, warehouse):
+    with warehouse.transaction() as slow, warehouse.transaction() as quick:
+        slow.replace("one", spark.range(1))
+        quick.replace("two", spark.range(2))
+    with pytest.raises(ConflictError, match="two"), warehouse.transaction() as slow, warehouse.transaction() as quick:
+        slow.withdraw("one")
+        slow.append("two", spark.range(9))
+        quick.replace("two", spark.range(3))
+    assert (ids(warehouse.read("one")), ids(warehouse.read("two"))) == ([0], [0, 1, 2])
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
@@ -73,6 +77,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(folder) for file in files)
 
 
+def test_short_lived_scratch_takes_only_its_own_files_with_it(spark):
+    kept = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        files = [Path(urlparse(file).path) for file in materialize(spark.range(3)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files) and kept.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
