@@ -112,8 +112,9 @@ def label_history(run: Run) -> None:
 
 
 def model_table(run: Run) -> None:
-    """Build the training table from the history."""
-    run.commit(tables.store_model_table, "history", keep_unlabelled=run.options.keep_unlabelled)
+    """Build the training table from the pipes and their yearly leaks."""
+    keep = run.options.keep_unlabelled
+    run.commit(tables.store_model_table, "pipes", "leaking_pipe_years", period=run.rules.period, keep_unlabelled=keep)
 
 
 def rebuild_tables(run: Run) -> None:
@@ -275,7 +276,7 @@ COMMANDS = {
     pipe_years: [_match_options],
     leak_history: [_match_options],
     label_history: [],
-    model_table: [_label_option],
+    model_table: [_match_options, _label_option],
     rebuild_tables: [_cleaning_options, _match_options, _label_option],
     backfill_shapes: [_match_options],
     reload_mains: [_match_options],

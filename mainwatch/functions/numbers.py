@@ -17,4 +17,6 @@ def number_or_null(name: str) -> Column:
 
 
 def finite_or_null(name: str) -> Column:
-    return F.when(F.abs(name) < float("inf"), F.col(name))
+    """A numeric column as doubles, with null for NaN and the infinities."""
+    number = F.col(name).cast("double")
+    return F.when(F.abs(number) < float("inf"), number)

@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mainwatch.columns import LABEL, PIPE_YEAR
+from mainwatch.columns import LABEL, NUMERIC_FEATURES, PIPE_YEAR
+from mainwatch.functions.numbers import finite_or_null
 from mainwatch.models.encoders import OneHotEncoder
 from mainwatch.operators.cases import in_years
 from mainwatch.operators.features import labelled_rows, training_rows
@@ -41,6 +42,8 @@ def _rule_scores(train: DataFrame, judged: DataFrame) -> DataFrame:
 
 
 def _regression_scores(train: DataFrame, judged: DataFrame) -> DataFrame:
+    finite = {name: finite_or_null(name) for name in NUMERIC_FEATURES}
+    train, judged = train.withColumns(finite), judged.withColumns(finite)
     vector = array_to_vector(OneHotEncoder.fit(train).vector())
     model = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY).fit(train.withColumn("features", vector))
     chance = 1 - vector_to_array(F.col("probability"))[0]

@@ -202,7 +202,7 @@ def leak_rates(pipes: DataFrame, matches: DataFrame, rules: MatchRules = MatchRu
         measured.join(count_by(matches, "pipe_id", name="leaks"), "pipe_id", "left")
         .groupBy(
             F.coalesce("material", F.lit(UNKNOWN_CATEGORY)).alias("material"),
-            (installed - F.pmod(installed, F.lit(10))).alias("install_decade"),
+            F.try_subtract(installed, F.pmod(installed, F.lit(10))).alias("install_decade"),
         )
         .agg(
             F.count("*").alias("pipe_count"),

@@ -15,6 +15,7 @@ from mainwatch.operators.cases import class_counts
 from mainwatch.operators.ordering import best_row
 
 THRESHOLD_STEPS = 100
+LOWEST_THRESHOLD = 1 / THRESHOLD_STEPS
 
 # Each cell of the confusion matrix, with its actual and its predicted class.
 CELLS = {"tp": (1, 1), "tn": (0, 0), "fp": (0, 1), "fn": (1, 0)}

@@ -14,6 +14,7 @@ _MODE = (
     "coalesce({name}, (SELECT {name} FROM train WHERE {name} IS NOT NULL "
     "GROUP BY {name} ORDER BY count(*) DESC, {name} LIMIT 1)) AS {name}"
 )
+_IF_MEASURED = "if((SELECT count({name}) FROM train) > 0, [{name}], [])"
 _SLOT = "(SELECT slot FROM slots WHERE block = {place} AND value = {name})"
 
 _ROWS_CTE = f"""
@@ -73,7 +74,7 @@ FROM encoded"""
 FEATURE_VECTORS = f"""
 WITH {_ROWS_CTE}
 SELECT pipe_id, analysis_year,
-    [it FOR it IN [{", ".join(NUMERIC_FEATURES)}] IF it IS NOT NULL]
+    flatten([{_each(_IF_MEASURED, NUMERIC_FEATURES)}])
         || [list_contains(set_slots, slot)::DOUBLE FOR slot IN range(slot_count)] AS features,
     leaks_next_year
 FROM encoded"""

@@ -60,7 +60,7 @@ class SplitYears:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to boost. Rows are sampled anew for every level of a tree, and columns for every tree.
+    """How to boost. Columns are sampled for every tree, and rows, alike ones together, for every level.
 
     ``min_child_weight`` is the least sum of second derivatives in a leaf.
 

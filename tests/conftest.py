@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the tables under TEST_DATA_DIR."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -48,6 +49,22 @@ def duck(data_dir):
     return open_duckdb(data_dir)
 
 
+@pytest.fixture(scope="module")
+def running_queries(request, spark, data_dir):
+    """Start the ``query`` of each of the module's selected tests. One at a time they would leave most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    queries = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(lambda query: query(spark, data_dir).toArrow(), query) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(running_queries, query):
+    """What the test's ``query`` returns on the tables in ``data_dir``, as an Arrow table."""
+    return running_queries[query].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

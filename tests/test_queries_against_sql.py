@@ -87,5 +87,5 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, duck, query):
-    assert_same_table(query(spark, data_dir).toArrow(), duck.sql(QUERIES[query]).to_arrow_table())
+def test_query_matches_its_sql(query, result, duck):
+    assert_same_table(result, duck.sql(QUERIES[query]).to_arrow_table())

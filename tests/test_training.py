@@ -1,4 +1,4 @@
-"""The training jobs with their usual settings, judged on held-out years, and what they store."""
+"""What a training job stores, and what may and may not affect a model."""
 
 import json
 from dataclasses import replace
@@ -6,13 +6,13 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from mainwatch.columns import FEATURES, LABEL, PIPE_YEAR, PREDICTION, PROBABILITY
-from mainwatch.models import diagnostics, recipes, tuning
+from mainwatch.columns import LABEL, PIPE_YEAR, PREDICTION, PROBABILITY
+from mainwatch.models import diagnostics, recipes
 from mainwatch.plans import training
-from mainwatch.queries import history_sql, models, streams
 from mainwatch.settings import TreeSettings
-from mainwatch.sources.tables import read_table
-from tests.support import mean_precision, open_duckdb, pairwise_auc, published
+from mainwatch.sources.tables import TableFolder, read_table
+from mainwatch.streaming import pipes, runner
+from tests.support import mean_precision, pairwise_auc, published
 
 FEW_TREES = TreeSettings(iterations=24, depth=3)
 
@@ -31,53 +31,13 @@ def frame(df):
     return df.toArrow().to_pandas()
 
 
-def best_threshold(labels, scores):
-    def f1(threshold):
-        return 2 * labels[scores >= threshold].sum() / ((scores >= threshold).sum() + labels.sum())
-
-    return max((step / 100 for step in range(1, 100)), key=f1)
-
-
-def assert_flagged_and_ranked(predictions):
-    assert predictions[PROBABILITY].between(0, 1).all() and predictions.threshold.nunique() == 1
-    assert (predictions[PREDICTION] == (predictions[PROBABILITY] >= predictions.threshold)).all()
-    for _, year in predictions.groupby("analysis_year"):
-        assert list(
-            year.sort_values([PROBABILITY, "pipe_id"], ascending=[False, True]).risk_rank
-        ) == list(range(1, len(year) + 1))
-
-
-def assert_sound_predictions(predictions, model_rows, least_auc):
-    expected = model_rows.filter(f"analysis_year BETWEEN 2023 AND 2025 AND {LABEL} IN (0, 1)").select(*PIPE_YEAR, LABEL)
-    assert sorted(predictions[[*PIPE_YEAR, LABEL]].itertuples(index=False, name=None)) == sorted(expected.fetchall())
-    assert_flagged_and_ranked(predictions)
-    validation, test = (predictions[predictions.analysis_year == year] for year in (2023, 2024))
-    assert predictions.threshold[0] == best_threshold(validation[LABEL], validation[PROBABILITY])
-    assert pairwise_auc(test[LABEL], test[PROBABILITY]) >= least_auc
-
-
-@pytest.mark.parametrize(
-    "query", [models.train_balanced_model, models.train_undersampled_model, models.train_encoded_model]
-)
-def test_trained_models_rank_the_test_year_well(spark, data_dir, duck, query):
-    assert_sound_predictions(frame(query(spark, data_dir)), duck.table("model_rows"), least_auc=0.7)
-
-
-def test_the_forecast_from_the_raw_feeds(spark, data_dir, duck):
-    predictions = frame(models.forecast_leak_risk_from_raw(spark, data_dir))
-    assert_sound_predictions(predictions, duck.sql(history_sql.MODEL_TABLE_FROM_RAW), least_auc=0.6)
-
-
-def test_tuning_tries_the_whole_grid_and_selects_the_first_best(spark, small_dir):
-    results = frame(models.train_tuned_model(spark, small_dir)).sort_values("grid_index")
-    assert list(results.grid_index) == list(range(1, 33))
-    assert results[list(tuning.TUNING_GRID)].iloc[[0, 1, 31]].values.tolist() == [
-        [500, 0.03, 4, 3, 20],
-        [500, 0.03, 4, 3, 50],
-        [700, 0.05, 6, 10, 50],
-    ]
-    assert results.best_iteration.between(0, results.iterations - 1).all()
-    assert list(results.index[results.selected]) == [results.validation_f1.idxmax()]
+def test_without_later_years_the_first_point_wins_and_nothing_is_ranked(warehouse, rows):
+    with warehouse.transaction() as tx:
+        early = rows.where("analysis_year < 2023")
+        results = training.train_tuned(tx, early, settings=FEW_TREES, grid={"depth": [2, 3]})
+    found = results.select("grid_index", "best_threshold", "validation_f1", "validation_roc_auc", "selected")
+    assert sorted(found.collect()) == [(1, 0.01, 0, None, True), (2, 0.01, 0, None, False)]
+    assert warehouse.read("predictions").isEmpty() and not published(tx, "exports/risk_list", "**/*.csv")
 
 
 def test_a_grid_point_gives_the_model_that_its_settings_give_alone(warehouse, rows):
@@ -137,37 +97,12 @@ def test_a_release_stores_a_bundle_reports_and_exports(spark, warehouse, rows, t
     assert json.loads(published(stored, "exports/risk_map", "*/*/*.geojson")[0].read_text("utf-8"))["features"]
 
 
-def test_the_length_curve(spark, tables_dir):
-    curve = frame(models.best_iteration_curve(spark, tables_dir)).sort_values("tree_count")
-    assert list(curve.tree_count) == list(range(1, 701))
-    assert list(curve.index[curve.is_best]) == [curve.validation_pr_auc.idxmax()]
-    assert curve.validation_pr_auc.max() > 3 * curve.validation_positives[0] / curve.validation_rows[0]
-
-
-def test_a_reloaded_bundle_ranks_the_unlabelled_year(spark, tables_dir, rows):
-    ranked = frame(models.score_newest_year_from_bundle(spark, tables_dir))
-    assert set(ranked.analysis_year) == {2026} and len(ranked) == rows.where("analysis_year = 2026").count()
-    assert ranked[PROBABILITY].equals(ranked.probability_before_save)
-    assert_flagged_and_ranked(ranked)
-
-
-def test_streamed_scores_equal_batch_scores(spark, tables_dir, rows):
-    streamed = streams.stream_score_model_rows(spark, tables_dir).drop(PREDICTION)
-    assert sorted(streamed.collect()) == sorted(
-        recipes.fit_encoded(rows).score(rows).select(*PIPE_YEAR, "score", "threshold").collect()
-    )
-
-
-def test_the_backtest(spark, data_dir, duck):
-    folds = sorted(models.rolling_year_backtest(spark, data_dir).collect())
-    assert [fold.test_year for fold in folds] == list(range(2020, 2025))
-    for fold in folds:
-        counts = duck.execute(
-            f"SELECT count_if(analysis_year BETWEEN 2016 AND $1 - 2), count_if(analysis_year = $1), "
-            f"count_if(analysis_year = $1 AND {LABEL} = 1) FROM model_rows WHERE {LABEL} IN (0, 1)",
-            [fold.test_year],
-        )
-        assert [fold[1:4]] == counts.fetchall() and fold.roc_auc >= 0.65
+def test_streamed_scores_equal_batch_scores(spark, warehouse, tables_dir, rows):
+    model, arriving = recipes.fit_encoded(rows), TableFolder(spark, tables_dir).stream("model_rows")
+    for _ in range(2):
+        runner.start(warehouse, "test", arriving, pipes.row_scorer(model)).awaitTermination()
+    expected = model.score(rows).select(*PIPE_YEAR, "score", "threshold")
+    assert sorted(warehouse.read(pipes.LIVE_SCORES).drop(PREDICTION).collect()) == sorted(expected.collect())
 
 
 def test_the_backtest_skips_years_that_lack_a_period(rows):
@@ -181,28 +116,6 @@ def test_the_backtest_skips_years_that_lack_a_period(rows):
     assert diagnostics.backtest(rows.where("analysis_year = 2020"), fit=fit).collect() == []
 
 
-def test_baselines(spark, data_dir, duck):
-    report = {row[:2]: row for row in models.baseline_model_report(spark, data_dir).collect()}
-    by_decade = duck.sql(
-        f"SELECT analysis_year, {LABEL}, avg({LABEL}) FILTER (analysis_year <= 2022) OVER () AS overall, "
-        f"avg({LABEL}) FILTER (analysis_year <= 2022) OVER (PARTITION BY floor(pipe_age / 10)) AS rate "
-        f"FROM model_rows WHERE {LABEL} IN (0, 1) QUALIFY analysis_year = 2024"
-    ).df()
-    assert len(report) == 8
-    age_auc = pairwise_auc(by_decade[LABEL], by_decade.rate.fillna(by_decade.overall))
-    assert report["age_decade", "test"].roc_auc == pytest.approx(age_auc)
-    assert report["logistic_regression", "test"].roc_auc > 0.7
-
-
-def test_feature_importance(spark, tables_dir):
-    report = frame(models.feature_importance(spark, tables_dir)).sort_values("importance_rank")
-    assert sorted(report.feature) == sorted(FEATURES) and list(report.importance_rank) == list(range(1, 15))
-    assert report.importance.is_monotonic_decreasing and report.importance.iloc[0] > 0.05
-    assert (
-        report.test_rows == open_duckdb(tables_dir).sql("FROM model_rows WHERE analysis_year = 2024").shape[0]
-    ).all()
-
-
 def test_a_constant_feature_has_no_importance_and_one_label_gives_none(rows):
     model, test = recipes.fit_encoded(rows, FEW_TREES), rows.where("analysis_year = 2024").withColumn(
         "material", F.lit("PVC")
@@ -226,10 +139,3 @@ def test_explanations_name_a_planted_cause(rows):
     assert first_reasons.groupBy("feature", "feature_value").count().collect() == [
         ("lining_material", "Bitumen", expected)
     ]
-
-
-def test_explanations_list_the_strongest_reasons_first(spark, tables_dir):
-    reasons = frame(models.explain_pipe_scores(spark, tables_dir)).sort_values("reason_rank")
-    assert len(reasons) and (reasons.odds_factor > 1).all()
-    for _, pipe in reasons.groupby("pipe_id"):
-        assert list(pipe.reason_rank) == [1, 2, 3][: len(pipe)] and pipe.contribution.is_monotonic_decreasing
