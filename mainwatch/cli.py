@@ -150,22 +150,22 @@ def _train(run: Run, job: Callable[..., object], defaults: TreeSettings, **param
 
 
 def train_balanced(run: Run) -> None:
-    """Train, judge, save and export the class-weighted model."""
+    """Train, evaluate, save and export the class-weighted model."""
     _train(run, training.train_balanced, recipes.BALANCED_TREES)
 
 
 def train_tuned(run: Run) -> None:
-    """Search a grid of tree settings, then judge, save and export the winner."""
+    """Search a grid of tree settings, then evaluate, save and export the winner."""
     _train(run, training.train_tuned, recipes.BALANCED_TREES, grid=run.options.grid)
 
 
 def train_undersampled(run: Run) -> None:
-    """Train, judge, save and export a model fitted on a sample of the non-leaks."""
+    """Train, evaluate, save and export a model fitted on a sample of the non-leaks."""
     _train(run, training.train_undersampled, recipes.BALANCED_TREES, negatives_per_positive=run.options.ratio)
 
 
 def train_encoded(run: Run) -> None:
-    """Train, judge, save and export a model fitted on filled and one-hot encoded features."""
+    """Train, evaluate, save and export a model fitted on filled and one-hot encoded features."""
     _train(run, training.train_encoded, recipes.ENCODED_TREES)
 
 
@@ -181,7 +181,7 @@ def score_newest(run: Run) -> None:
 
 
 def export_scores(run: Run) -> None:
-    """Judge the models in model_scores, and publish their curves, risk lists and maps."""
+    """Evaluate the models in model_scores, and publish their curves, risk lists and maps."""
     run.commit(exports.publish_outside_scores, "model_scores", "model_rows", shapes=run.shapes, years=run.split)
 
 

@@ -11,6 +11,11 @@ def ratio(numerator: Column | str, denominator: Column | str, undefined: float |
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(undefined).cast("double"))
 
 
+def repeatable_mean(name: str) -> Column:
+    """The mean of doubles below a billion, summed as decimals so that no bit of it depends on the row order."""
+    return F.avg(F.col(name).cast("decimal(34, 24)")).cast("double")
+
+
 def number_or_null(name: str) -> Column:
     """A column as doubles, with null for NaN and for anything that is no number."""
     return F.nanvl(F.col(name).try_cast("double"), F.lit(None).cast("double"))

@@ -23,13 +23,13 @@ RIDGE_PENALTY = 0.01
 
 def baseline_cases(rows: DataFrame, years: SplitYears = SplitYears()) -> DataFrame:
     """The validation and test rows as scored by each rule of thumb and by a logistic regression."""
-    train, judged = training_rows(rows, years), in_years(labelled_rows(rows), years.validation, years.test)
+    train, evaluated = training_rows(rows, years), in_years(labelled_rows(rows), years.validation, years.test)
     columns = ["model_name", *PIPE_YEAR, F.col(LABEL).alias("label"), "score"]
-    by_rule, by_regression = _rule_scores(train, judged), _regression_scores(train, judged)
+    by_rule, by_regression = _rule_scores(train, evaluated), _regression_scores(train, evaluated)
     return materialize(by_rule.select(*columns).unionByName(by_regression.select(*columns)))
 
 
-def _rule_scores(train: DataFrame, judged: DataFrame) -> DataFrame:
+def _rule_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
     """Score a pipe with the training leak rate of its group, or of all pipes if training lacks the group."""
 
     def by_rule(rows: DataFrame) -> DataFrame:
@@ -37,15 +37,15 @@ def _rule_scores(train: DataFrame, judged: DataFrame) -> DataFrame:
         return rows.unpivot([*PIPE_YEAR, LABEL], groups, "model_name", "group")
 
     rates = by_rule(train).groupBy("model_name", "group").agg(F.avg(LABEL).alias("rate"))
-    rated = join_groups(by_rule(judged), broadcast_if_small(rates), ["model_name", "group"], "left")
+    rated = join_groups(by_rule(evaluated), broadcast_if_small(rates), ["model_name", "group"], "left")
     return rated.withColumn("score", F.coalesce("rate", train.agg(F.avg(LABEL)).scalar()))
 
 
-def _regression_scores(train: DataFrame, judged: DataFrame) -> DataFrame:
+def _regression_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
     finite = {name: finite_or_null(name) for name in NUMERIC_FEATURES}
-    train, judged = train.withColumns(finite), judged.withColumns(finite)
+    train, evaluated = train.withColumns(finite), evaluated.withColumns(finite)
     vector = array_to_vector(OneHotEncoder.fit(train).vector())
     model = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY).fit(train.withColumn("features", vector))
     chance = 1 - vector_to_array(F.col("probability"))[0]
-    scored = model.transform(judged.withColumn("features", vector))
+    scored = model.transform(evaluated.withColumn("features", vector))
     return scored.withColumns({"model_name": F.lit("logistic_regression"), "score": chance})

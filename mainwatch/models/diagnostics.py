@@ -7,7 +7,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainwatch.columns import LABEL, PIPE_YEAR, PROBABILITY, RISK_RANK
@@ -106,7 +106,8 @@ def explain_flagged(model: LeakModel, rows: DataFrame, year: int = SplitYears().
     """
     features = model.encoder.features
     scored = materialize(model.score(in_years(rows, year)).where(F.col("score") >= F.col("threshold")))
-    flagged = with_row_number(scored, RISK_RANK, riskiest_first()).withColumn("shares", contributions(model, rows))
+    ranked = with_row_number(scored, RISK_RANK, riskiest_first())
+    flagged = ranked.withColumn("shares", _shares(rows.sparkSession, model))
     causes = (
         F.struct(
             F.col("shares")[index].alias("contribution"),
@@ -129,9 +130,9 @@ def explain_flagged(model: LeakModel, rows: DataFrame, year: int = SplitYears().
     )
 
 
-def contributions(model: LeakModel, rows: DataFrame) -> Column:
+def _shares(spark: SparkSession, model: LeakModel) -> Column:
     """An array of each feature's share in a row's log-odds. The indicators of one category count together."""
-    shared = rows.sparkSession.sparkContext.broadcast(model.ensemble)
+    shared = spark.sparkContext.broadcast(model.ensemble)
     features = model.encoder.features
     feature_of_element = np.eye(len(features))[[features.index(name) for name in model.encoder.sources()]]
 

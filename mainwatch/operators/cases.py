@@ -1,4 +1,4 @@
-"""Cases: the scored pipe-years with a known outcome, on which models are judged.
+"""Cases: the scored pipe-years with a known outcome, on which models are evaluated.
 
 The evaluation operators take any table with a ``score`` in [0, 1] and a ``label`` of 0 or 1, and group it by
 whatever columns the caller names, such as model and year. Ranks break ties by ``pipe_id``.

@@ -85,11 +85,13 @@ def _linked_cells(core: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
     later_cells = with_each(boxes.toDF("one"), "step", (step for step in _AROUND if step > 0))
     pairs = later_cells.join(boxes.toDF("other"), F.col("one.cell") + F.col("step") == F.col("other.cell"))
     while True:
-        judged = materialize(_judge_pairs(pairs, radius_m, can_split=bits < _FINEST_BITS))
-        compared = _compare_leaks(judged.where(F.col("verdict") == "compare"), _with_box(core, cell_m, bits), radius_m)
-        proven = judged.where(F.col("verdict") == "linked").select("a", "b")
+        classified = materialize(_classify_pairs(pairs, radius_m, can_split=bits < _FINEST_BITS))
+        compared = _compare_leaks(
+            classified.where(F.col("verdict") == "compare"), _with_box(core, cell_m, bits), radius_m
+        )
+        proven = classified.where(F.col("verdict") == "linked").select("a", "b")
         found += [proven, compared]
-        unsettled = judged.where(F.col("verdict") == "split").join(proven.distinct(), ["a", "b"], "left_anti")
+        unsettled = classified.where(F.col("verdict") == "split").join(proven.distinct(), ["a", "b"], "left_anti")
         if unsettled.isEmpty():
             return union_all(found)
         bits += _BITS_PER_SPLIT
@@ -100,12 +102,15 @@ def _linked_cells(core: DataFrame, radius_m: float, cell_m: float) -> DataFrame:
 
 
 def _with_box(core: DataFrame, cell_m: float, bits: int) -> DataFrame:
-    return core.withColumns({box: F.floor(F.col(f"{box[-1]}_m") / cell_m * 2**bits) for box in _BOX})
+    """Add the part of its cell that each leak lies in after the cell's sides are halved so many times."""
+    x, y = (F.floor(F.col(name) / cell_m * 2**bits) for name in ("x_m", "y_m"))
+    return core.withColumns({"box_x": x, "box_y": y})
 
 
 def _boxes(core: DataFrame, cell_m: float, bits: int) -> DataFrame:
-    """The cells' occupied parts after so many halvings, each with its size, its tight bounds and one leak."""
-    boxes = _with_box(core, cell_m, bits).groupBy("cell", *_BOX).agg(
+    """The occupied boxes, each with its size, its tight bounds and one of its leaks."""
+    groups = _with_box(core, cell_m, bits).groupBy("cell", *_BOX)
+    boxes = groups.agg(
         F.count("*").alias("size"),
         F.min("x_m").alias("west"),
         F.max("x_m").alias("east"),
@@ -117,7 +122,7 @@ def _boxes(core: DataFrame, cell_m: float, bits: int) -> DataFrame:
     return boxes.select(F.struct("*").alias("box"))
 
 
-def _judge_pairs(pairs: DataFrame, radius_m: float, can_split: bool) -> DataFrame:
+def _classify_pairs(pairs: DataFrame, radius_m: float, can_split: bool) -> DataFrame:
     one, other = F.col("one"), F.col("other")
     gaps = (interval_gap(one[low], one[high], other[low], other[high]) for low, high in _SIDES)
     verdict = (

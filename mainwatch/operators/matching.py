@@ -92,8 +92,8 @@ def unmatched_reasons(pipes: DataFrame, leaks: DataFrame, rules: MatchRules = Ma
         .when(F.col("matched").isNull(), "no_pipe_in_range")
         .when(~F.col("matched"), "not_yet_installed")
     )
-    judged = leaks.join(in_range, "leak_id", "left").select("leak_id", "leak_year", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    classified = leaks.join(in_range, "leak_id", "left").select("leak_id", "leak_year", reason.alias("reason"))
+    return classified.where(F.col("reason").isNotNull())
 
 
 def radius_sensitivity(

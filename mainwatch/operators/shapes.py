@@ -75,7 +75,7 @@ def shape_fault(geom: Column) -> Column:
     return apply_once(parse_object(geom, "type string, geometry variant"), first_fault)
 
 
-def judge_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
+def classify_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """Add each ``geom``'s ``verdict``, which is its geometry type or its fault, and its ``lines`` if it is usable."""
     geom = F.col("geom")
     verdict = F.coalesce("_shape.kind", shape_fault(geom)).alias("verdict")
@@ -162,7 +162,7 @@ def with_ends(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
 def audit_shapes(pipes: DataFrame, utm_zone: int = DEFAULT_UTM_ZONE) -> DataFrame:
     """Pipes per source and verdict, with the positions and length of the usable ones."""
     lines = F.col("lines")
-    measured = with_computed(judge_shapes(pipes, utm_zone), length_m=shape_length(projected_shape(lines, utm_zone)))
+    measured = with_computed(classify_shapes(pipes, utm_zone), length_m=shape_length(projected_shape(lines, utm_zone)))
     return measured.groupBy("source_dataset", "verdict").agg(
         F.count("*").alias("pipe_count"),
         F.sum(F.array_size(F.flatten(lines))).alias("vertex_count"),

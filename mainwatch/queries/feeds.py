@@ -28,9 +28,9 @@ def leak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every download by its status and JSON shape, and count its records, before anything is landed."""
-    judged = landing.judge_responses(read_table(spark, data_dir, "export_responses"))
-    return judged.select("response_id", "dataset", "verdict", F.array_size("records").alias("record_count"))
+    """Classify every download by its status and JSON shape, and count its records, before anything is landed."""
+    classified = landing.classify_responses(read_table(spark, data_dir, "export_responses"))
+    return classified.select("response_id", "dataset", "verdict", F.array_size("records").alias("record_count"))
 
 
 def import_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ typed_mains AS (
 
 
 RESPONSES_CTE = """
-judged AS (
+classified AS (
     SELECT *, if(json_valid(body), body, NULL)::JSON AS document,
         CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 399 THEN 'http_error'
              WHEN document IS NULL THEN 'not_json'
@@ -73,7 +73,7 @@ judged AS (
 landed AS (
     SELECT response_id, dataset, fetched_at, generate_subscripts(records, 1)::INTEGER AS record_index,
         coalesce(unnest(records)::VARCHAR, 'null') AS raw_json
-    FROM judged
+    FROM classified
 )"""
 
 REQUESTS_CTE = rf"""
@@ -135,7 +135,7 @@ clean_pipes AS (
 
 RESPONSE_VERDICTS = f"""
 WITH {RESPONSES_CTE}
-SELECT response_id, dataset, verdict, len(records)::INTEGER AS record_count FROM judged"""
+SELECT response_id, dataset, verdict, len(records)::INTEGER AS record_count FROM classified"""
 
 NUMBERED_RECORDS = f"""
 WITH {RESPONSES_CTE}

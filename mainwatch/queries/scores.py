@@ -1,4 +1,4 @@
-"""Judging and exporting the scores in ``model_scores``, whichever models gave them."""
+"""Evaluating and exporting the scores in ``model_scores``, whichever models gave them."""
 
 from __future__ import annotations
 

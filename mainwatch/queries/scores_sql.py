@@ -42,7 +42,7 @@ sweep AS (
     GROUP BY model_name, threshold
 ),
 best AS (SELECT * FROM sweep QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY f1 DESC, threshold) = 1),
-judged AS (
+evaluated AS (
     SELECT cases.*, threshold, (score >= threshold)::INTEGER AS flagged FROM cases JOIN best USING (model_name)
 )"""
 
@@ -118,7 +118,7 @@ SELECT model_name, if(analysis_year = 2023, 'validation', 'test') AS split,
     model_name = (SELECT model_name FROM best ORDER BY f1 DESC, model_name LIMIT 1) AS selected
 FROM (
     SELECT model_name, analysis_year, threshold, {_COUNTS_AND_RATES}
-    FROM judged GROUP BY model_name, analysis_year, threshold
+    FROM evaluated GROUP BY model_name, analysis_year, threshold
 ) AS counts JOIN ({_ranking("model_name, analysis_year")}) USING (model_name, analysis_year)
 WHERE analysis_year IN (2023, 2024)"""
 
@@ -147,7 +147,7 @@ PREDICTION_COUNTS = f"""
 WITH {_CASES_CTE}
 SELECT model_name, if(flagged = 1, 'predicted_leak', 'predicted_no_leak') AS prediction, threshold,
     count(*) AS pipe_count
-FROM judged WHERE analysis_year = 2025 GROUP BY ALL"""
+FROM evaluated WHERE analysis_year = 2025 GROUP BY ALL"""
 
 RISK_LIST = f"""
 WITH {_CASES_CTE}
@@ -157,7 +157,7 @@ SELECT model_name, pipe_id, analysis_year, coalesce(source_dataset, 'Unknown') A
     years_since_last_leak, most_recent_leak_year, nullif(nearest_leak_distance_m, 'nan') AS nearest_leak_distance_m,
     nullif(average_leak_distance_m, 'nan') AS average_leak_distance_m,
     score AS leak_probability_next_year, flagged AS predicted_leak_next_year, risk_rank
-FROM judged WHERE analysis_year = 2025"""
+FROM evaluated WHERE analysis_year = 2025"""
 
 TOP_RISKS = f"""
 SELECT model_name, risk_rank::INTEGER AS array_index, pipe_id, risk_rank, material, years_since_last_leak,

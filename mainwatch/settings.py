@@ -43,9 +43,9 @@ class MatchRules:
 
 @dataclass(frozen=True)
 class SplitYears:
-    """The years a model learns from, is tuned on, is judged on and is used for.
+    """The years a model learns from, is tuned on, is evaluated on and is used for.
 
-    The split is by time, never at random, so that no model sees the future of a pipe it is judged on.
+    The split is by time, never at random, so that no model sees the future of a pipe it is evaluated on.
     """
 
     train: Period = Period(2016, 2022)

@@ -58,8 +58,8 @@ class TableFolder:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table's files as they appear."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """The table's files as they appear, however old their timestamps are."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source accepts a single file only when a glob pattern names it.

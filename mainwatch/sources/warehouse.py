@@ -80,7 +80,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that become visible together. Reads see the transaction's own writes."""
+    """Changes that become visible together. Reads see the transaction's own writes.
+
+    ``partition_by`` is an expression, never null, whose values get a folder each.
+    """
 
     def __init__(self, spark: SparkSession, root: StoragePath, built_from: str | None) -> None:
         super().__init__(spark, root)
@@ -89,8 +92,8 @@ class Transaction(Snapshot):
         self._deferred: list[Callable[[], object]] = []
 
     def replace(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> DataFrame:
-        """Write ``rows`` as the new table and return the stored copy."""
-        self._record(name, self._write(name, rows, partition_by), rows.schema)
+        """Write ``rows`` as the new table, without shuffling them, and return the stored copy."""
+        self._record(name, self._write(name, rows, partition_by, rebalance=False), rows.schema)
         return self.read(name)
 
     def replace_at_commit(self, name: str, rows: DataFrame) -> None:
@@ -160,14 +163,18 @@ class Transaction(Snapshot):
             }
             (self._root / f"{_CATALOG}/{catalog['number']:012d}.json").create(json.dumps(catalog).encode())
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Column | None) -> dict[str, list[str]]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: Column | None, rebalance: bool = True
+    ) -> dict[str, list[str]]:
         folder = self._new_folder(name)
         target = self._root / folder
         if partition_by is None:
             rows.write.parquet(str(target))
             return {_WHOLE_TABLE: [folder]}
-        # Rebalancing gathers each partition into few files, yet splits a partition too large for one task.
-        tagged = rows.withColumn(_PARTITION, partition_by).hint("rebalance", _PARTITION)
+        tagged = rows.withColumn(_PARTITION, partition_by)
+        if rebalance:
+            # This gathers each partition of a batch into few files, yet splits one that is too large for a task.
+            tagged = tagged.hint("rebalance", _PARTITION)
         tagged.write.partitionBy(_PARTITION).parquet(str(target))
         written = (child for child in target.names() if child.startswith(f"{_PARTITION}="))
         return {unquote(child.partition("=")[2]): [f"{folder}/{child}"] for child in written}

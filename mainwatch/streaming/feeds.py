@@ -16,10 +16,11 @@ from mainwatch.operators.validation import is_malformed
 from mainwatch.plans.ingest import quarantined_requests
 from mainwatch.session import materialize
 from mainwatch.sources.warehouse import Transaction, partitions_of
-from mainwatch.streaming.runner import DEFAULT_BUCKETS, hash_bucket
+from mainwatch.streaming.runner import partition_of
 
 LATE_AFTER = timedelta(hours=72)
 EPISODE_GAP = timedelta(hours=72)
+TILE_DEGREES = 0.25
 
 LANDED_RECORDS = "landed_records"
 LIVE_LEAKS = "live_leaks"
@@ -64,9 +65,7 @@ def count_daily_reports(tx: Transaction, raw: DataFrame, late_after: timedelta =
     tx.merge(DAILY_REPORTS, parts, year, lambda rows: rows.groupBy("report_day").agg(*sums))
 
 
-def update_episodes(
-    tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GAP, buckets: int = DEFAULT_BUCKETS
-) -> None:
+def update_episodes(tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GAP) -> None:
     """Merge a batch into ``episodes``: runs of reports at one place with no pause longer than ``gap``.
 
     Reports in the same ``gap``-long stretch of time must be in one episode, so they are aggregated first. However
@@ -77,7 +76,8 @@ def update_episodes(
     moments = {"started_at": opened, "ended_at": opened, "report_count": F.lit(1)}
     stretch = F.unix_micros(opened) - F.pmod(F.unix_micros(opened), F.lit(gap_micros))
     spans = _combine_spans(requests.leak_reports(raw).withColumns(moments), stretch)
-    tx.merge(EPISODES, spans, hash_bucket(tx, EPISODES, PLACE, buckets), partial(_episodes, gap_micros=gap_micros))
+    tile = partition_of(*(F.floor(F.col(name) / TILE_DEGREES) for name in PLACE))
+    tx.merge(EPISODES, spans, tile, partial(_episodes, gap_micros=gap_micros))
 
 
 def _episodes(spans: DataFrame, gap_micros: int) -> DataFrame:

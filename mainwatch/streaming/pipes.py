@@ -13,7 +13,9 @@ from mainwatch.operators.thresholds import prediction
 from mainwatch.session import materialize
 from mainwatch.settings import MatchRules
 from mainwatch.sources.warehouse import Transaction
-from mainwatch.streaming.runner import DEFAULT_BUCKETS, BatchJob, hash_bucket
+from mainwatch.streaming.runner import BatchJob, partition_of
+
+PIPE_IDS_PER_RANGE = 100_000
 
 LINKED_REPORTS = "linked_reports"
 PIPE_YEAR_LEAKS = "pipe_year_leaks"
@@ -35,7 +37,7 @@ def report_linker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> BatchJo
     return link
 
 
-def pipe_state_tracker(pipes: DataFrame, rules: MatchRules = MatchRules(), buckets: int = DEFAULT_BUCKETS) -> BatchJob:
+def pipe_state_tracker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> BatchJob:
     """A job that keeps each pipe's leak count and leak years in ``pipe_leak_state``.
 
     The state is derived from counts per pipe and year, so leaks may arrive in any order.
@@ -44,10 +46,10 @@ def pipe_state_tracker(pipes: DataFrame, rules: MatchRules = MatchRules(), bucke
 
     def track(tx: Transaction, leaks: DataFrame) -> None:
         matches = nearest_join(materialize(matching.period_points(leaks, rules), tx.spark), segments, rules.radius_m)
-        bucket = hash_bucket(tx, PIPE_LEAK_STATE, ("pipe_id",), buckets)
+        id_range = partition_of(F.floor(F.col("pipe_id") / PIPE_IDS_PER_RANGE))
         added = matches.select("pipe_id", "leak_year", F.lit(1).cast("long").alias("leaks"), "distance_m")
-        rewritten = tx.merge(PIPE_YEAR_LEAKS, added, bucket, _per_pipe_year)
-        tx.replace_partitions(PIPE_LEAK_STATE, _pipe_state(rewritten), bucket)
+        rewritten = tx.merge(PIPE_YEAR_LEAKS, added, id_range, _per_pipe_year)
+        tx.replace_partitions(PIPE_LEAK_STATE, _pipe_state(rewritten), id_range)
 
     return track
 

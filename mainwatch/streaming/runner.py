@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from mainwatch.session import short_lived_scratch
 from mainwatch.sources.warehouse import Transaction, Warehouse
 
-DEFAULT_BUCKETS = 8
+# Stored tables are laid out by this number, so changing it means building them anew.
+MAX_PARTITIONS = 4_096
 
 BatchJob = Callable[[Transaction, DataFrame], None]
 
@@ -45,6 +46,10 @@ def apply_once(warehouse: Warehouse, name: str, job: BatchJob, batch: DataFrame,
             tx.notes[note] = batch_id
 
 
-def hash_bucket(tx: Transaction, table: str, keys: tuple[str, ...], buckets: int) -> Column:
-    """The partition of a table whose keys have no natural ranges. It keeps the count it was created with."""
-    return F.pmod(F.xxhash64(*keys), F.lit(tx.notes.setdefault(f"{table}/buckets", buckets)))
+def partition_of(*neighbourhood: Column) -> Column:
+    """The partition of a state table for a coarse range of its keys, such as a map tile.
+
+    Neighbouring keys stay together, so a small batch touches few partitions, and the partitions grow in number,
+    up to a bound, rather than in size.
+    """
+    return F.pmod(F.xxhash64(*neighbourhood), F.lit(MAX_PARTITIONS))

@@ -65,8 +65,8 @@ def test_verdicts(spark):
         (feature([[-123, 45, 12.5], A]), "LineString"),
         (feature([[A, B], [C, C]], "MultiLineString"), "MultiLineString"),
     ]
-    judged = shapes.judge_shapes(pipe_table(spark, {number: shape for number, (shape, _) in enumerate(cases)}))
-    assert [row.verdict for row in sorted(judged.collect())] == [verdict for _, verdict in cases]
+    classified = shapes.classify_shapes(pipe_table(spark, {number: shape for number, (shape, _) in enumerate(cases)}))
+    assert [row.verdict for row in sorted(classified.collect())] == [verdict for _, verdict in cases]
 
 
 def test_segments_follow_each_line_and_add_up_to_the_length(spark):

@@ -2,13 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mainwatch.operators import matching
 from mainwatch.operators.frames import local_frame
 from mainwatch.operators.nearest_search import nearest_at_any_distance
 from mainwatch.operators.spatial_join import nearest_join, west_to_east, with_segment_cells, within_distance_join
+from mainwatch.queries import spatial, spatial_sql
 from mainwatch.sources.tables import read_tables
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, assert_same_table, open_duckdb, plan_of
 
 
 def point_table(spark, rows):
@@ -113,6 +115,33 @@ def test_a_long_diagonal_is_listed_in_a_band_of_cells(spark):
     assert with_segment_cells(diagonal, 25, 100).count() < 4 * 100
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(spark, small_dir, tmp_path_factory):
+    """The small tables, with a third of the pipes made copies of the one that has the most leaks."""
+    folder = tmp_path_factory.mktemp("crowded")
+    pipes, leaks = read_tables(spark, small_dir, "pipes", "leaks")
+    busiest = matching.match_leaks(pipes, leaks).join(pipes, "pipe_id").agg(F.mode("geom")).first()[0]
+    is_copy, laid = F.col("pipe_id") % 3 == 0, F.get(F.lit([2021, 1950]), F.col("pipe_id") % 4)
+    changes = {"geom": F.lit(busiest), "installation_year": laid}
+    crowded = pipes.withColumns({name: F.when(is_copy, it).otherwise(F.col(name)) for name, it in changes.items()})
+    crowded.write.parquet(str(folder / "pipes.parquet"))
+    leaks.write.parquet(str(folder / "leaks.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (spatial.link_leaks_to_pipes, spatial_sql.DESCRIBED_MATCHES),
+        (spatial.ambiguous_matches, spatial_sql.CLOSE_CALLS),
+        (spatial.nearby_leak_counts, spatial_sql.NEARBY_LEAKS),
+    ],
+    ids=["matches", "close calls", "nearby leaks"],
+)
+def test_copies_that_are_measured_once_still_count_separately(spark, crowded_dir, query, sql):
+    assert_same_table(query(spark, crowded_dir).toArrow(), open_duckdb(crowded_dir).sql(sql).to_arrow_table())
+
+
 def test_matching_is_an_equi_join_in_the_jvm_over_pruned_scans(spark, small_dir):
     plan = plan_of(matching.match_leaks(*read_tables(spark, small_dir, "pipes", "leaks")))
     assert "SortMergeJoin [cell_x" in plan

@@ -1,5 +1,6 @@
 """Whatever the batches, their order and the crashes between them, a stream ends in the table that SQL gives."""
 
+import os
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -58,7 +59,8 @@ def test_shuffled_batches_with_crashes_before_and_after_a_commit(
     for _ in range(2):
         with pytest.raises(StreamingQueryException, match="InterruptedError"):
             catch_up()
-    pq.write_table(table.slice(0, 0), inbox / "empty.parquet")
+    pq.write_table(table.slice(0, 0), inbox / "old and empty.parquet")
+    os.utime(inbox / "old and empty.parquet", (1, 1))
     catch_up()
     assert warehouse.snapshot().notes["streams/test/batch"] == 3
     assert_same_table(warehouse.read(output).toArrow(), open_duckdb(small_dir).sql(sql).to_arrow_table())
