@@ -7,17 +7,19 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields, replace
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from mainwatch.models import recipes, tuning
 from mainwatch.models.bundle import LeakModel
+from mainwatch.operators.ordering import preview
 from mainwatch.plans import exports, incremental, ingest, rebuild, tables, training
 from mainwatch.session import create_session
 from mainwatch.settings import MatchRules, Period, SplitYears, TreeSettings
 from mainwatch.sources.export_files import read_export_files
 from mainwatch.sources.tables import RAW_MAINS, RAW_REQUESTS, SearchPath, TableFolder, open_tables
-from mainwatch.sources.warehouse import REPORTS, Snapshot, Warehouse
+from mainwatch.sources.warehouse import REPORTS, Snapshot, Transaction, Warehouse
 from mainwatch.streaming import feeds, pipes, runner
 
 MAX_PRINTED_ROWS = 100
@@ -39,6 +41,12 @@ class Run:
         with self.warehouse.transaction() as tx:
             job(tx, *self.read(*inputs), **parameters)
 
+    @property
+    def first_input(self) -> str:
+        if not self.options.input:
+            raise SystemExit("This job needs an --input folder")
+        return self.options.input[0]
+
     @property
     def shapes(self) -> DataFrame | None:
         return next((self.source.read(name) for name in ("pipe_shapes", "pipes") if name in self.source), None)
@@ -200,13 +208,29 @@ STREAMS: dict[str, tuple[str, Callable[[Run], runner.BatchJob]]] = {
 def stream(run: Run) -> None:
     """Keep a table current from the files that arrive in the first --input."""
     options = run.options
-    if not options.input:
-        raise SystemExit("A stream needs an --input folder to watch")
     table, make_job = STREAMS[options.name]
-    arriving = TableFolder(run.warehouse.spark, options.input[0]).stream(table, options.files_per_batch)
+    arriving = TableFolder(run.warehouse.spark, run.first_input).stream(table, options.files_per_batch)
     runner.start(run.warehouse, options.name, arriving, make_job(run), options.interval).awaitTermination()
 
 
+def query(run: Run) -> None:
+    """Run a function of mainwatch.queries on the first --input, and store its result under its name."""
+    function = run.options.name
+    with run.warehouse.transaction() as tx:
+        result = tx.replace(function.__name__, function(tx.spark, run.first_input))
+        tx.report(**{f"{function.__name__}_preview": preview(result, MAX_PRINTED_ROWS)})
+
+
+def compact(run: Run) -> None:
+    """Gather the many small folders of a table that a stream has appended to. Stop the stream first."""
+    run.commit(Transaction.compact, name=run.options.table)
+
+
+def show(run: Run) -> None:
+    """Print the warehouse's current reports, and where its tables and published files lie."""
+    print_results(run.warehouse.snapshot())
+
+
 def _strict_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="stop on bad input instead of quarantining it")
 
@@ -267,6 +291,20 @@ def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--files-per-batch", type=int)
 
 
+def _query_option(parser: argparse.ArgumentParser) -> None:
+    def find_query(name: str) -> Callable[..., DataFrame]:
+        try:
+            return resolve_name(f"mainwatch.queries.{name}")
+        except (ImportError, AttributeError) as error:
+            raise argparse.ArgumentTypeError(f"mainwatch.queries has no {name}") from error
+
+    parser.add_argument("name", type=find_query, help="such as spatial.unmatched_leak_reasons")
+
+
+def _table_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table")
+
+
 COMMANDS = {
     import_exports: [_strict_option, _file_options],
     check_values: [_strict_option],
@@ -290,6 +328,9 @@ COMMANDS = {
     score_newest: [_model_option],
     export_scores: [_split_options],
     stream: [_stream_options, _match_options, _model_option],
+    query: [_query_option],
+    compact: [_table_option],
+    show: [],
 }
 
 
@@ -306,14 +347,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def print_results(stored: Snapshot, before: Snapshot) -> None:
+def print_results(stored: Snapshot, before: Snapshot | None = None) -> None:
     for name in stored.names(changed_since=before):
         if name.startswith(f"{REPORTS}/"):
             print(name)
             report = stored.read(name)
             report.orderBy(*report.columns[:2]).show(MAX_PRINTED_ROWS, truncate=40)
         else:
-            print(f"{name}: {' '.join(stored.folders(name))}")
+            print(name, *stored.folders(name), sep="\n    ")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

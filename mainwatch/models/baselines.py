@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.columns import LABEL, NUMERIC_FEATURES, PIPE_YEAR
-from mainwatch.functions.numbers import finite_or_null
+from mainwatch.functions.numbers import number_or_null
 from mainwatch.models.encoders import OneHotEncoder
 from mainwatch.operators.cases import in_years
 from mainwatch.operators.features import labelled_rows, training_rows
@@ -19,6 +19,7 @@ from mainwatch.settings import SplitYears
 # What each rule of thumb groups the pipes by.
 RULES = {"age_decade": "floor(pipe_age / 10)", "material": "material", "leak_recency": "years_since_last_leak"}
 RIDGE_PENALTY = 0.01
+MAX_MAGNITUDE = 1e100
 
 
 def baseline_cases(rows: DataFrame, years: SplitYears = SplitYears()) -> DataFrame:
@@ -42,8 +43,9 @@ def _rule_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
 
 
 def _regression_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
-    finite = {name: finite_or_null(name) for name in NUMERIC_FEATURES}
-    train, evaluated = train.withColumns(finite), evaluated.withColumns(finite)
+    """Unlike trees, a linear model cannot take values whose squares overflow; they count as missing."""
+    sane = {name: F.when(F.abs(number_or_null(name)) < MAX_MAGNITUDE, F.col(name)) for name in NUMERIC_FEATURES}
+    train, evaluated = train.withColumns(sane), evaluated.withColumns(sane)
     vector = array_to_vector(OneHotEncoder.fit(train).vector())
     model = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY).fit(train.withColumn("features", vector))
     chance = 1 - vector_to_array(F.col("probability"))[0]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import tempfile
 import threading
 import uuid
@@ -15,10 +14,10 @@ from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from mainwatch.sources.filesystem import StoragePath, TemporaryFolder
+from mainwatch.sources.filesystem import TemporaryFolder
 
 T = TypeVar("T")
 
@@ -30,6 +29,10 @@ _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
+
+
 def create_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs; whatever is not given here is left to ``spark-submit`` and the cluster."""
     defaults = {
@@ -37,9 +40,10 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Over TCP, a short Python task spends most of its time waiting for a delayed acknowledgement.
-        "spark.python.unix.domain.socket.enabled": "true",
     }
+    if master and _is_local(master):
+        # Over TCP, a short Python task spends most of its time waiting for a delayed acknowledgement.
+        defaults["spark.python.unix.domain.socket.enabled"] = "true"
     builder = SparkSession.builder.appName("mainwatch").config(map={**defaults, **(settings or {})})
     return configure((builder.master(master) if master else builder).getOrCreate())
 
@@ -56,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if not folder:
-            if context.master.partition("[")[0] != "local":
+            if not _is_local(context.master):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             folder = tempfile.mkdtemp(prefix="mainwatch-")
         if context.getCheckpointDir() is None:
@@ -107,17 +111,18 @@ def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks, whether or not the executors have it installed."""
+    """Make this package importable in Python tasks, whether or not the executors have it installed.
+
+    Spark serves the archive to every executor, present or future, like any other file added to the application.
+    A package that was itself imported from an archive has been shipped already.
+    """
+    package = Path(__file__).parent
     with _setup_lock:
-        if spark.sparkContext in _shipped_to:
+        if spark.sparkContext in _shipped_to or not package.is_dir():
             return
-        package = Path(__file__).parent
-        if package.is_dir():
-            content = io.BytesIO()
-            with zipfile.ZipFile(content, "w") as archive:
-                for module in package.rglob("*.py"):
-                    archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-            target = StoragePath(spark, f"{_run_folder(spark)}/mainwatch-{uuid.uuid4().hex}.zip")
-            target.create(content.getvalue())
-            spark.sparkContext.addPyFile(str(target))
+        target = Path(SparkFiles.getRootDirectory()) / f"mainwatch-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(target, "x", strict_timestamps=False) as archive:
+            for module in package.rglob("*.py"):
+                archive.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(target))
         _shipped_to.add(spark.sparkContext)

@@ -137,6 +137,18 @@ class Transaction(Snapshot):
         self.replace_partitions(name, rows.unionByName(kept), partition_by)
         return rows
 
+    def compact(self, name: str) -> None:
+        """Rewrite as one folder each partition that appends have scattered over several."""
+        folders = self._stored_folders(name)
+
+        def rewrite(partition: str) -> None:
+            rows = self.read(name, [partition]).hint("rebalance")
+            folders[partition] = self._write(name, rows, None)[_WHOLE_TABLE]
+
+        scattered = [partition for partition, pieces in folders.items() if len(pieces) > 1]
+        run_concurrently(self.spark, [partial(rewrite, partition) for partition in scattered])
+        self._entries[name] = self._entries[name] | {"folders": folders}
+
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Replace a set of files at commit; ``write`` is given the new folder to fill."""
 

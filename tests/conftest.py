@@ -17,6 +17,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.session.timeZone": "Asia/Tokyo",
     }
     session = create_session("local[*]", settings)

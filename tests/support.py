@@ -27,10 +27,15 @@ def open_duckdb(data_dir):
     return connection
 
 
-def _sort_key(value):
+def _sortable(value, digits):
     if isinstance(value, list | tuple):
-        return [_sort_key(item) for item in value]
-    return value is not None, round(value, 4) if isinstance(value, float) else value
+        return [_sortable(item, digits) for item in value]
+    return value is not None, round(value, digits) if isinstance(value, float) else value
+
+
+def _sort_key(row):
+    """Order by coarse values first, so that rounding noise rarely decides, and by finer ones only on ties."""
+    return _sortable(row, 4), _sortable(row, 9)
 
 
 def _is_close(actual, expected):

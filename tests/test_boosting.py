@@ -101,6 +101,13 @@ def test_trees_do_not_depend_on_partitioning_company_length_or_lost_caches(spark
     assert not spark.sparkContext._jsc.getPersistentRDDs()
 
 
+def test_sampling_leaves_the_chances_of_large_groups_of_alike_rows_unbiased(spark):
+    x = np.repeat([[0.0], [1.0]], 1_000, axis=0)
+    labels = (np.arange(2_000) % 1_000 < np.repeat([50, 300], 1_000)).astype(np.int32)
+    (ensemble,) = fit_ensembles(as_examples(spark, x, labels, np.ones(2_000)), [TreeSettings(iterations=200, depth=1)])
+    assert 1 / (1 + np.exp(-ensemble.log_odds(x[[0, -1]]))) == pytest.approx([0.05, 0.3], abs=0.005)
+
+
 def test_contributions_add_up_and_skip_the_constant_feature(spark):
     x, *_ = data = planted(1)
     (ensemble,) = fit_ensembles(as_examples(spark, *data), [TreeSettings(iterations=12, depth=4)])
@@ -138,6 +145,5 @@ def test_precision_after_each_tree_is_exact(spark, rows_per_band):
     examples = as_examples(spark, *held_out)
     assert sorted(map(tuple, precision_by_length(examples, ensembles, rows_per_band).collect())) == expected
     for no_leaks in (examples.where("label = 0"), examples.limit(0)):
-        assert [
-            row.validation_pr_auc for row in precision_by_length(no_leaks, ensembles, rows_per_band).collect()
-        ] == [0] * 40
+        curve = precision_by_length(no_leaks, ensembles, rows_per_band)
+        assert [row.validation_pr_auc for row in curve.collect()] == [0] * 40

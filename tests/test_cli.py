@@ -55,6 +55,7 @@ def test_a_forecast_is_retrained_only_when_a_setting_changes(run, small_dir):
         (["train-undersampled", "--ratio", "2", *FEW_TREES], "reports/sample_rows_per_label"),
         (["train-tuned", "--grid", '{"learning_rate": [0.1, 0.2]}', *FEW_TREES], "tuning_results"),
         (["stream", "pipe-state"], "pipe_leak_state"),
+        (["query", "spatial.audit_pipe_shapes"], "audit_pipe_shapes"),
     ],
 )
 def test_single_jobs(run, small_dir, arguments, table):
@@ -68,3 +69,13 @@ def test_files_are_landed_and_strict_mode_stops(run, tmp_path):
     run("import-exports", "--files", f"distribution_mains={file}", f"transmission_mains={file}")
     with pytest.raises(RejectedInputError, match="wide"):
         run("clean-mains", "--strict")
+
+
+def test_a_table_is_compacted_and_then_located(spark, run, warehouse, capsys):
+    for _ in range(2):
+        with warehouse.transaction() as tx:
+            tx.append("numbers", spark.range(3))
+    assert run("compact", "numbers") == ["numbers"]
+    capsys.readouterr()
+    assert run("show") == []
+    assert capsys.readouterr().out.split() == ["numbers", *warehouse.snapshot().folders("numbers")]

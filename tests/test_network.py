@@ -95,9 +95,8 @@ def test_components_of_a_long_chain_a_hub_and_scraps_across_tiny_blocks(spark):
     )
     found = connected_components(edges, edges_per_block=100).toArrow().to_pandas()
     assert len(found) == len(neighbours)
-    assert dict(
-        zip(found.node, found.groupby("component").node.transform("min"), strict=True)
-    ) == lowest_connected(neighbours)
+    lowest = found.groupby("component").node.transform("min")
+    assert dict(zip(found.node, lowest, strict=True)) == lowest_connected(neighbours)
 
 
 def test_routes_cross_block_borders_and_ties_go_to_the_lowest_source(spark):

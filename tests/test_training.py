@@ -109,33 +109,25 @@ def test_the_backtest_skips_years_that_lack_a_period(rows):
     def fit(table, years):
         return recipes.fit_encoded(table, FEW_TREES, years)
 
-    assert [
-        row.test_year
-        for row in diagnostics.backtest(rows.where("analysis_year IN (2019, 2020, 2022, 2023)"), fit=fit).collect()
-    ] == [2023]
+    with_gaps = rows.where("analysis_year IN (2019, 2020, 2022, 2023)")
+    assert [row.test_year for row in diagnostics.backtest(with_gaps, fit=fit).collect()] == [2023]
     assert diagnostics.backtest(rows.where("analysis_year = 2020"), fit=fit).collect() == []
 
 
 def test_a_constant_feature_has_no_importance_and_one_label_gives_none(rows):
-    model, test = recipes.fit_encoded(rows, FEW_TREES), rows.where("analysis_year = 2024").withColumn(
-        "material", F.lit("PVC")
-    )
+    model = recipes.fit_encoded(rows, FEW_TREES)
+    test = rows.where("analysis_year = 2024").withColumn("material", F.lit("PVC"))
     material = diagnostics.permutation_importance(model, test).where("feature = 'material'").first()
     scored = frame(model.score(test))
-    assert material.importance == 0 and material.baseline_roc_auc == pytest.approx(
-        pairwise_auc(scored[LABEL], scored.score)
-    )
-    assert [
-        row.importance for row in diagnostics.permutation_importance(model, test.where(f"{LABEL} = 0")).collect()
-    ] == [None] * 14
+    assert material.importance == 0
+    assert material.baseline_roc_auc == pytest.approx(pairwise_auc(scored[LABEL], scored.score))
+    without_leaks = diagnostics.permutation_importance(model, test.where(f"{LABEL} = 0"))
+    assert [row.importance for row in without_leaks.collect()] == [None] * 14
 
 
 def test_explanations_name_a_planted_cause(rows):
     planted = rows.withColumn(LABEL, F.col("lining_material").eqNullSafe("Bitumen").cast("int"))
-    first_reasons = diagnostics.explain_flagged(
-        recipes.fit_encoded(planted, FEW_TREES), planted
-    ).where("reason_rank = 1")
-    expected = planted.where(f"analysis_year = 2025 AND {LABEL} = 1").count()
-    assert first_reasons.groupBy("feature", "feature_value").count().collect() == [
-        ("lining_material", "Bitumen", expected)
-    ]
+    reasons = diagnostics.explain_flagged(recipes.fit_encoded(planted, FEW_TREES), planted)
+    first_reasons = reasons.where("reason_rank = 1").groupBy("feature", "feature_value").count()
+    leaking = planted.where(f"analysis_year = 2025 AND {LABEL} = 1").count()
+    assert first_reasons.collect() == [("lining_material", "Bitumen", leaking)]

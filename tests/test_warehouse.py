@@ -65,6 +65,16 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
     assert ids(warehouse.read("one").where("value = 'new'")) == [28, 29, 30, 31]
 
 
+def test_compaction_keeps_the_rows_and_their_partitions(spark, warehouse):
+    for first in (0, 5, 20):
+        with warehouse.transaction() as tx:
+            tx.append("one", spark.range(first, first + 5), F.expr("id div 10"))
+    with warehouse.transaction() as compacted:
+        compacted.compact("one")
+    assert len(compacted.folders("one")) == 2 and compacted.folders("one", [2]) == tx.folders("one", [2])
+    assert ids(warehouse.snapshot().read("one", [0])) == list(range(10))
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append("one", spark.range(0), F.col("id"))
