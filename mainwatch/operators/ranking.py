@@ -17,8 +17,10 @@ from mainwatch.operators.frames import with_each
 from mainwatch.operators.joins import join_groups
 from mainwatch.operators.ordering import top_rows, with_row_number, with_running_sums
 
+# The list lengths at which a ranking is reported, and at which two models' rankings are compared.
 TOP_K = (100, 250, 500, 1000, 2500, 5000, 10000)
 AGREEMENT_K = (100, 1000, 5000)
+
 RANKING_MEASURES = ("roc_auc", "average_precision", "base_rate", "lift")
 
 
