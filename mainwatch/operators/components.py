@@ -32,11 +32,12 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     """
     ship_package(edges.sparkSession)
     edges, merges = materialize(edges), []
-    while not merges or not edges.isEmpty():
-        merged, edges = _contract(edges, len(merges), edges_per_block)
+    while (count := edges.count()) > edges_per_block:
+        merged, edges = _contract(_roots(edges, len(merges), count, edges_per_block))
         merges.append(merged)
 
-    components = merges.pop()
+    last = _roots(edges, len(merges), count, edges_per_block)
+    components = materialize(last.select("node", F.col("root").alias("component")))
     for earlier in reversed(merges):
         later = components.toDF("component", "merged_into")
         joined = salted_join(earlier, later, ["component"], "left")
@@ -44,9 +45,14 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     return components
 
 
-def _contract(edges: DataFrame, step: int, edges_per_block: int) -> tuple[DataFrame, DataFrame]:
+def _roots(edges: DataFrame, step: int, count: int, edges_per_block: int) -> DataFrame:
+    """Each node's root in each of its blocks. Small partitions are merged, as fuller blocks settle more."""
+    blocks = edges.orderBy("locality", "a", "b").coalesce(max(-(-count // edges_per_block), 1))
+    return blocks.mapInArrow(partial(_block_roots, step, edges_per_block), _ROOTS)
+
+
+def _contract(roots: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One step: the ``component`` that each ``node`` merges into, and the edges left between those."""
-    roots = edges.orderBy("locality", "a", "b").mapInArrow(partial(_block_roots, step, edges_per_block), _ROOTS)
     first_root = F.min_by("root", "priority").over(Window.partitionBy("node"))
     merged = materialize(roots.withColumn("component", first_root))
 

@@ -26,6 +26,7 @@ MAX_CONCURRENT_JOBS = 8
 _setup_lock = threading.RLock()
 _scratch_roots: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+_changed_settings: dict[tuple[SparkSession, str], tuple[int, str]] = {}
 _short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
 
 
@@ -54,6 +55,24 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting within the block. Of overlapping blocks, the last to end restores it."""
+    with _setup_lock:
+        users, before = _changed_settings.get((spark, key), (0, spark.conf.get(key)))
+        _changed_settings[spark, key] = users + 1, before
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            users, before = _changed_settings.pop((spark, key))
+            if users > 1:
+                _changed_settings[spark, key] = users - 1, before
+            else:
+                spark.conf.set(key, before)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
