@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainwatch.llm.arrays import factorize, offsets_of, ranges, run_offsets, sums_between, tally
+from mainwatch.llm.arrays import factorize, ranges, run_offsets, sums_between, tally
 from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks
 from mainwatch.llm.divide_skip import InvertedIndex
 from mainwatch.llm.frames import broadcast_if_few, doc_id, packed, row_key, stored, unpacked, whole_text
@@ -213,6 +213,7 @@ def _search_cells(sets: DataFrame, placed: DataFrame, rules: JoinRules) -> DataF
     routes = at_home.unionByName(visits.withColumn("step", F.lit(1)))
     work = routes.join(sets.hint("merge"), "node").select(
         F.concat_ws("/", "host.hub", "host.core", "lane").alias("cell"),
+        "host.core",
         (F.col("step") > 0).alias("visiting"),
         "node",
         "size",
@@ -234,6 +235,7 @@ def _core_links(placed: DataFrame) -> DataFrame:
 
 class _Set(NamedTuple):
     cell: str
+    core: bool
     visiting: bool
     node: int
     size: int
@@ -261,10 +263,9 @@ def _search_cell(threshold: Fraction, sets: Iterable[_Set]) -> Iterator[tuple[in
     The cell's own sets come first and are indexed. The visitors, of whom there may be any number, are streamed past.
     """
     parts = groupby(sets, lambda found: found.visiting)
-    visiting, members = next(parts)
-    if visiting:
+    members, (_, visitors) = list(next(parts)[1]), next(parts, (True, ()))
+    if members[0].visiting or (members[0].core and not visitors):
         return
-    members = list(members)
     index = InvertedIndex([member.shingles for member in members], [member.size for member in members])
     nodes, copies = np.array([(member.node, member.copies) for member in members]).T
     roots, links = nodes.copy(), np.zeros(len(members), np.int64)
@@ -277,15 +278,14 @@ def _search_cell(threshold: Fraction, sets: Iterable[_Set]) -> Iterator[tuple[in
     def connect(found: np.ndarray) -> None:
         roots[np.isin(roots, roots[found])] = roots[found[0]]
 
-    for number, member in enumerate(members[1:], 1):
+    for number, member in enumerate([] if members[0].core else members[1:], 1):
         found = search(member, number)
         links[number] += copies[found].sum()
         connect(np.append(found, number))
-    for _, visitors in parts:
-        for visitor in visitors:
-            if len(found := search(visitor, len(members))):
-                connect(found)
-                yield visitor.node, roots[found[0]], copies[found].sum()
+    for visitor in visitors:
+        if len(found := search(visitor, len(members))):
+            connect(found)
+            yield visitor.node, roots[found[0]], copies[found].sum()
     yield from zip(nodes[links > 0], roots[links > 0], links[links > 0], strict=True)
 
 

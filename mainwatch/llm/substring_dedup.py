@@ -93,7 +93,7 @@ class _Search:
         hit_starts = probes[hits[factorize(rolling(probes, self.anchor_words))[1]]]
         reach = self.min_words - self.anchor_words
         starts = words.window_starts(self.min_words)
-        starts = starts[_covered(hit_starts, reach + 1, len(words))[starts + reach]]
+        starts = starts[_covered(hit_starts, reach + 1, len(words) + 1)[starts + reach]]
         return starts, rolling(starts, self.min_words)
 
 
