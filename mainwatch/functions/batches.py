@@ -1,4 +1,4 @@
-"""Helpers for the Arrow batches that Python tasks receive."""
+"""Helpers for the Arrow batches that Python tasks receive, and the arrays made of them."""
 
 from __future__ import annotations
 
@@ -15,6 +15,17 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
+    """Where each of some sequences begins when they lie end to end, followed by where the last one ends."""
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices ``start, start + 1, ...`` of each range, one range after another."""
+    offsets = offsets_of(lengths)
+    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup a task's Arrow batches into tables of so many rows; the last may have fewer."""
     pending, count = [], 0
