@@ -5,16 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-
-def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
-    """Where each sequence begins, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices ``start, start + 1, ...`` of each range, one range after another."""
-    offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+from mainwatch.functions.batches import offsets_of
 
 
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from fractions import Fraction
 
 import numpy as np
 
-from mainwatch.llm.arrays import factorize, ranges
+from mainwatch.functions.batches import ranges
+from mainwatch.llm.arrays import factorize
 
 # The paper's coefficient for weighing a binary search against a heap operation.
 _MU = 0.0085

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainwatch.llm.arrays import offsets_of, sums_between
+from mainwatch.functions.batches import offsets_of
+from mainwatch.llm.arrays import sums_between
 from mainwatch.llm.blocks import sum_over_partitions
 from mainwatch.llm.frames import doc_id, row_key, stored, whole_text
 from mainwatch.llm.words import Words, scramble, small_batches
@@ -54,7 +55,8 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 42) ->
 
     @F.arrow_udf("log_weight double, n_features long")
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_weigh(log_ratios, some) for some in small_batches([pa.record_batch({"text": texts})])])
+        batches = small_batches([pa.record_batch({"text": texts})])
+        return pa.concat_arrays([_weigh(log_ratios, batch) for batch in batches])
 
     weighed = docs.select(row_key().alias("row_key"), weigh(whole_text()).alias("found")).select("row_key", "found.*")
     key = F.when(F.col("n_features") > 0, F.col("log_weight") + _gumbel_noise(F.col("row_key"), seed))

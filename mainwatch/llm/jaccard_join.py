@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainwatch.llm.arrays import factorize, ranges, run_offsets, sums_between, tally
+from mainwatch.functions.batches import ranges
+from mainwatch.llm.arrays import factorize, run_offsets, sums_between, tally
 from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks
 from mainwatch.llm.divide_skip import InvertedIndex
 from mainwatch.llm.frames import broadcast_if_few, doc_id, packed, row_key, stored, unpacked, whole_text
@@ -170,14 +171,16 @@ def _distinct_sets(unsettled: DataFrame) -> DataFrame:
 def _families(sets: DataFrame) -> DataFrame:
     """The sets that share a prefix shingle with another, each with its ``hub`` and the ``prefix`` that it shares."""
     postings = sets.select("node", "size", "copies", "typicality", F.explode("prefix").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.max(F.struct("typicality", "node")).alias("top"))
+    most_typical = F.max(F.struct("typicality", "node"))
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("sets"), most_typical.alias("top"))
     shared = salted_join(postings.drop("typicality"), lists.where(F.col("sets") > 1).drop("sets"), ["shingle"])
     hub = F.max("top")["node"].alias("hub")
     return stored(shared.groupBy("node", "size", "copies").agg(hub, F.collect_list("shingle").alias("prefix")))
 
 
 def _cells_needed(rules: JoinRules) -> Column:
-    return F.ceil(F.greatest(F.count("*") / rules.sets_per_cell, F.sum("size") / rules.shingles_per_cell)).alias("cells")
+    filled = F.greatest(F.count("*") / rules.sets_per_cell, F.sum("size") / rules.shingles_per_cell)
+    return F.ceil(filled).alias("cells")
 
 
 def _place_in_cells(sets: DataFrame, members: DataFrame, rules: JoinRules) -> DataFrame:

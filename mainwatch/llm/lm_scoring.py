@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainwatch.llm.arrays import factorize, from_binary, ranges, sums_between, to_binary
+from mainwatch.functions.batches import ranges
+from mainwatch.llm.arrays import factorize, from_binary, sums_between, to_binary
 from mainwatch.llm.attention import Adam, Architecture, Network
 from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks, sum_over_partitions
 from mainwatch.llm.frames import doc_id, stored, whole_text

@@ -50,9 +50,22 @@ def plan_mix(
     one copy if its source has a target. No size is too large. Documents of equal size are told apart by a hash of
     their columns, so reruns agree; repeated rows are planned each. An empty table gives an empty one.
     """
+    planned = _plan(docs, weights, word_count() if size is None else size, share, max_copies, documents_per_lane)
+    return unpacked(planned, "size", "source_size", "target", "rate", "copies")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3) -> DataFrame:
+    """The mix itself: each row of ``docs``, unchanged, as many times as ``plan_mix`` decides."""
+    planned = _plan(docs, weights, word_count(), share, max_copies, DOCUMENTS_PER_LANE)
+    return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+
+
+def _plan(
+    docs: DataFrame, weights: DataFrame, size: Column, share: float, max_copies: int, documents_per_lane: int
+) -> DataFrame:
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
-    tokens = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
+    tokens = F.greatest(size.cast("long"), F.lit(0))
     hashable = [name for name in ("doc_id", "text") if name in docs.columns]
     rows = packed(docs, source=F.col("source"), size=tokens, draw=F.xxhash64(*hashable))
     histogram = stored(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
@@ -66,15 +79,7 @@ def plan_mix(
     position = F.floor(F.col("lane") * F.col("documents") / lanes) + in_lane
     extra = _whole_numbers_passed(F.col("start") + F.col("position") * (F.col("rate") % 1), F.col("rate") % 1)
     copies = F.least(F.floor("rate") + extra, F.lit(max_copies)).cast("int")
-    planned = placed.withColumn("position", position).withColumn("copies", copies)
-    return unpacked(planned, "size", "source_size", "target", "rate", "copies")
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, as many times as ``plan_mix`` decides."""
-    inputs = packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), tokens=word_count(), text=F.xxhash64("text"))
-    planned = plan_mix(inputs, weights, F.col("tokens"), share, max_copies)
-    return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
+    return placed.withColumn("position", position).withColumn("copies", copies)
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
@@ -143,6 +148,7 @@ def _with_rounding_start(classes: DataFrame) -> DataFrame:
     laid = classes.withColumn("start", F.sum(span).over(source.orderBy(F.desc("size"))) - span)
     shifted = laid.withColumn("shift", F.explode(F.lit(list(_ROUNDING_STARTS))))
     copies = F.col("documents") * F.floor("rate") + _whole_numbers_passed(F.col("start") + F.col("shift"), span)
-    misses = shifted.groupBy("source", "shift").agg(F.abs(F.sum(copies * F.col("size")) - F.max("target")).alias("miss"))
+    miss = F.abs(F.sum(copies * F.col("size")) - F.max("target"))
+    misses = shifted.groupBy("source", "shift").agg(miss.alias("miss"))
     best = misses.groupBy("source").agg(F.min(F.struct("miss", "shift"))["shift"].alias("shift"))
     return join_groups(laid, best, ["source"]).withColumn("start", F.col("start") + F.col("shift")).drop("shift")

@@ -13,7 +13,8 @@ windows AS (
 ),
 repeated AS (SELECT doc_id, place, true AS opens FROM windows QUALIFY count(*) OVER (PARTITION BY passage) > 1),
 marked AS (
-    SELECT doc_id, place, word, count(opens) OVER behind > 0 AS removed, opens AND count(opens) OVER before = 0 AS begins
+    SELECT doc_id, place, word, count(opens) OVER behind > 0 AS removed,
+        opens AND count(opens) OVER before = 0 AS begins
     FROM places LEFT JOIN repeated USING (doc_id, place)
     WINDOW behind AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 34 PRECEDING AND CURRENT ROW),
         before AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 35 PRECEDING AND 1 PRECEDING)
@@ -27,8 +28,8 @@ FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
 SIMILAR_DOCUMENT_GROUPS = f"""
 WITH RECURSIVE texts AS (SELECT doc_id, {_WORDS.format(_ASCII_LOWER)} AS words FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))])
-        AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[i : i + 2], ' ') FOR i IN range(1, greatest(len(words) - 1, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ),
 sizes AS (SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
@@ -40,7 +41,9 @@ links AS (
     SELECT a, b FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * overlap >= 90 * (x.size + y.size - overlap)
 ),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other
+)
 SELECT doc_id, size AS n_shingles, min(other) AS component_id, (SELECT count(*) FROM links WHERE a = doc_id) AS n_links
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 """

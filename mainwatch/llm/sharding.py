@@ -49,8 +49,8 @@ def assign_shards(
     # Two groups whose hashes collide merely share a shard.
     key = F.xxhash64(whole_text() if group is None else group).alias("group")
     piece = F.struct(key, F.pmod(F.xxhash64("doc_id"), F.lit(_PIECES_PER_GROUP)).alias("salt"))
-    bytes_each = F.octet_length(whole_text()).cast("long") + 1 if size is None else F.greatest(size.cast("long"), F.lit(0))
-    rows = packed(docs, piece=piece, size=bytes_each)
+    bytes_each = F.octet_length(whole_text()).cast("long") + 1 if size is None else size.cast("long")
+    rows = packed(docs, piece=piece, size=F.greatest(bytes_each, F.lit(0)))
 
     pieces = stored(rows.groupBy("piece").agg(F.count("*").alias("rows"), F.sum("size").alias("load")))
     groups = stored(pieces.groupBy("piece.group").agg(F.sum("load").alias("load")))

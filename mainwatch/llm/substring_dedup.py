@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from mainwatch.llm.arrays import factorize, offsets_of, sums_between, to_binary
+from mainwatch.functions.batches import offsets_of
+from mainwatch.llm.arrays import factorize, sums_between, to_binary
 from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks
 from mainwatch.llm.frames import doc_id, whole_text
 from mainwatch.llm.words import RollingHash, Words, scramble

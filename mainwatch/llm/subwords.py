@@ -13,7 +13,8 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from mainwatch.llm.arrays import factorize, offsets_of, ranges, sums_between
+from mainwatch.functions.batches import offsets_of, ranges
+from mainwatch.llm.arrays import factorize, sums_between
 from mainwatch.llm.words import Words, as_bytes
 from mainwatch.sources.filesystem import StoragePath
 

@@ -12,7 +12,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from mainwatch.llm.arrays import offsets_of, ranges, run_offsets
+from mainwatch.functions.batches import offsets_of, ranges
+from mainwatch.llm.arrays import run_offsets
 
 BATCH_BYTES = 2 * 1024 * 1024
 
