@@ -23,7 +23,8 @@ from mainwatch.llm.words import Words, scramble, small_batches
 from mainwatch.operators.ordering import with_row_number
 from mainwatch.session import ship_package
 
-BUCKETS = 2**17
+# Few enough that a small target fills them; with more, its model learns its own documents by heart.
+BUCKETS = 10_000
 
 _PRIOR_PER_BUCKET = 1.0
 

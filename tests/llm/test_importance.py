@@ -20,13 +20,13 @@ def features(text):
 def test_weights_are_ratios_of_the_two_models(spark):
     raw = [(number, prose(number, 20 + 300 * number, vocabulary=4 + number % 3)) for number in range(12)]
     in_target, in_raw = (Counter(found for _, text in rows for found in features(text)) for rows in (raw[::3], raw))
-    buckets = importance.BUCKETS
+    buckets = 2**18
 
     def log_ratio(feature):
         raw_chance = (in_raw[feature] + 1) / (in_raw.total() + buckets)
         return math.log((in_target[feature] + buckets * raw_chance) / (in_target.total() + buckets) / raw_chance)
 
-    ratios = importance.fit_log_ratios(corpus(spark, raw[::3]), corpus(spark, raw))
+    ratios = importance.fit_log_ratios(corpus(spark, raw[::3]), corpus(spark, raw), buckets)
     weights = dict(importance.resample(corpus(spark, raw), ratios, 3).select("doc_id", "log_weight").collect())
     assert weights == pytest.approx({number: sum(map(log_ratio, features(text))) for number, text in raw})
 
@@ -49,7 +49,7 @@ def test_quality_predicts_labels_that_the_target_left_out(spark, corpus_dir):
     unused = labels.where("doc_id % 3 = 0").withColumnRenamed("quality", "good")
     judged = importance.resample(docs, ratios, 0).join(unused, "doc_id")
     held_out = judged.select("good", "quality").dropna().toPandas()
-    assert pairwise_auc(held_out.good, held_out.quality) > 0.7
+    assert pairwise_auc(held_out.good, held_out.quality) > 0.85
 
 
 def test_the_selection_is_as_large_as_the_labels_suggest(spark, corpus_dir, documents):
