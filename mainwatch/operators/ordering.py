@@ -43,6 +43,18 @@ def with_row_number(
     return shifted.select(*df.columns, (F.col(_POSITION) + F.col("_shift")).alias(name), *size)
 
 
+def number_runs(stored: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of each group from 1, run by run, without moving them: only the runs' lengths are sorted.
+
+    The rows must have been stored ``with_row_id``, with those of each ``run`` following one another in one task.
+    """
+    runs = stored.groupBy(*by, *run).agg(F.count("*").alias("_rows"), F.max("id").alias("_last"))
+    summed = with_running_sums(runs, ["_rows"], run, by)
+    shifts = summed.select(*by, *run, (F.col("running__rows") - F.col("_last")).alias("_shift"))
+    shifted = join_groups(stored, broadcast_if_small(materialize(shifts)), [*by, *run])
+    return shifted.withColumn(name, F.col("id") + F.col("_shift")).drop("_shift")
+
+
 def with_running_sums(df: DataFrame, values: Sequence[str], order_by: Ordering, by: Sequence[str] = ()) -> DataFrame:
     """Add ``running_<value>``, the sum through each row of its group, and ``total_<value>``, the group's sum.
 
@@ -66,6 +78,20 @@ def with_running_sums(df: DataFrame, values: Sequence[str], order_by: Ordering,
     )
 
 
+def within_reach(df: DataFrame, limit: int, band: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The rows that can be among their group's first ``limit``, found by counting so that the rest need no sorting.
+
+    ``band`` has a few thousand values at most, is never null, and never falls along the order in question.
+    """
+    bands = df.groupBy(*by, band.alias("_band")).agg(F.count("*").alias("_rows"))
+    before = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_band")) - F.col("_rows")
+    reached = bands.withColumn("_before", before).where(F.col("_before") < limit)
+    last = reached.groupBy(*by).agg(F.max("_band").alias("_band"))
+    if not by:
+        return df.where(band <= last.scalar())
+    return join_groups(df, broadcast_if_small(last), by).where(band <= F.col("_band")).drop("_band")
+
+
 def top_rows(df: DataFrame, limit: int, name: str, order_by: Ordering, by: Sequence[str] = ()) -> DataFrame:
     """The first ``limit`` rows of each group under a total order, numbered from 1 in ``name``.
 
@@ -90,7 +116,7 @@ def best_row(df: DataFrame, order_by: Ordering, by: Sequence[str] = ()) -> DataF
 
 
 def with_row_id(df: DataFrame) -> DataFrame:
-    """Add an ``id`` that is unique within one stored copy of a table. It needs no shuffle and has no meaning."""
+    """Add an ``id`` that is unique within one stored copy of a table. It rises by one within a task."""
     return df.withColumn("id", F.monotonically_increasing_id())
 
 

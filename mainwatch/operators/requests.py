@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainwatch.functions.forms import as_decimal, as_instant, calendar_day
-from mainwatch.functions.json_values import canonical_json, may_hold_string, parse_object
+from mainwatch.functions.json_values import apply_once, canonical_json, may_hold_string, parse_object
 from mainwatch.operators.audit import by_year_and_overall
 from mainwatch.operators.frames import union_tagged, with_computed
 from mainwatch.operators.ordering import with_row_number
@@ -35,22 +35,25 @@ def combine_feeds(archive: DataFrame, current: DataFrame) -> DataFrame:
     return union_tagged({"archive": archive, "current": current}, "feed")
 
 
-def filter_source(
-    raw: DataFrame,
+def source_closure(
     department: str = WATER_DEPARTMENT,
     request_type: str = LEAK_REQUEST_TYPE,
     closure_reasons: Sequence[str] = (SERVED, DISPATCHED),
-) -> DataFrame:
-    """The raw records of one department and request type that were closed for one of the given reasons."""
-    text, record = F.col("raw_json"), F.col("_record")
-    likely = raw.where(may_hold_string(text, request_type))
-    parsed = with_computed(likely, _record=parse_object(text, f"department string, {_LABEL_FIELDS}"))
-    wanted = parsed.where(
-        (record["department"] == department)
-        & (record["service_request_type"] == request_type)
-        & record["closure_reason"].isin(*closure_reasons)
-    )
-    return wanted.select(*raw.columns, "_record.closure_reason")
+) -> Column:
+    """A raw record's closure reason if it is one of these and the request is of that department and type, else null."""
+
+    def closure(record: Column) -> Column:
+        wanted = (record["department"] == department) & (record["service_request_type"] == request_type)
+        return F.when(wanted & record["closure_reason"].isin(*closure_reasons), record["closure_reason"])
+
+    text = F.col("raw_json")
+    record = parse_object(text, f"department string, {_LABEL_FIELDS}")
+    return F.when(may_hold_string(text, request_type), apply_once(record, closure))
+
+
+def filter_source(raw: DataFrame, **wanted: str | Sequence[str]) -> DataFrame:
+    """The raw records that have a ``source_closure``, with that as ``closure_reason``."""
+    return with_computed(raw, closure_reason=source_closure(**wanted)).where(F.col("closure_reason").isNotNull())
 
 
 def type_requests(raw: DataFrame) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainwatch.functions.json_text import value_as_written
 from mainwatch.operators.frames import with_computed
+from mainwatch.session import ship_package
 
 BAD_VALUES = "bad_values"
 
@@ -43,8 +46,20 @@ def is_malformed() -> Column:
 
 
 def bad_value_rows(typed: DataFrame, *columns: str) -> DataFrame:
-    """One row per malformed value, with its ``field``, its ``bad_value`` and the given columns of its record."""
-    return typed.select(*columns, F.inline(BAD_VALUES))
+    """One row per malformed value: the given columns of its record, its ``raw_json``, ``field`` and ``bad_value``.
+
+    The value is taken from the record's own text, so that it can be searched for at the source.
+    """
+    ship_package(typed.sparkSession)
+
+    @F.arrow_udf("string")
+    def as_written(records: pa.Array, paths: pa.Array) -> pa.Array:
+        findings = zip(records.to_pylist(), paths.to_pylist(), strict=True)
+        texts = (value_as_written(record, path.split(".")) for record, path in findings)
+        return pa.array([text.encode(errors="replace") for text in texts], pa.string())
+
+    findings = typed.select(*columns, "raw_json", F.inline(BAD_VALUES))
+    return findings.withColumn("bad_value", as_written("raw_json", "field"))
 
 
 def reject_any(findings: DataFrame, what: str) -> None:

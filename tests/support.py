@@ -64,6 +64,14 @@ def assert_same_table(actual, expected):
     assert_same_rows(*(zip(*table.to_pydict().values(), strict=True) for table in (actual, expected)))
 
 
+def respelt(table):
+    """An Arrow table with one spelling for each JSON value in ``raw_json``, if it has that column."""
+    if "raw_json" not in table.column_names:
+        return table
+    texts = [json.dumps(json.loads(text, parse_int=float), sort_keys=True) for text in table["raw_json"].to_pylist()]
+    return table.set_column(table.column_names.index("raw_json"), "raw_json", pa.array(texts, pa.string()))
+
+
 def records(df):
     """The rows as dictionaries, with timestamps in UTC."""
     return df.toArrow().to_pylist()

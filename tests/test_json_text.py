@@ -1,0 +1,44 @@
+"""Finding a body's records as written. The bodies, broken ones included, are made up for the tests."""
+
+import json
+
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from mainwatch.functions.json_text import find_records, value_as_written
+
+SCRAPS = st.sampled_from(["[", "]", "{", "}", ",", ":", " ", '"results"', '"a]"', "1", "null", '{"results":[', "]}"])
+
+
+def split(body):
+    verdict, bounds = find_records(body)
+    return verdict, bounds and [body[start:end] for start, end in zip(bounds[::2], bounds[1::2], strict=True)] or []
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=500)
+@given(st.lists(SCRAPS, max_size=7).map("".join))
+def test_verdicts_and_records_are_those_of_parsing_the_whole_body(body):
+    verdict, texts = split(body)
+    try:
+        value = json.loads(body)
+    except ValueError:
+        assert (verdict, texts) == ("not_json", [])
+        return
+    shape, items = ("results", value.get("results")) if isinstance(value, dict) else ("list", value)
+    assert (verdict, list(map(json.loads, texts))) == ((shape, items) if isinstance(items, list) else ("bad_shape", []))
+
+
+@pytest.mark.parametrize("body", ["[NaN]", "[1,]", "[01]", '{"results": [1],}', "[1]\x0b", "{1: []}", "[[1]"])
+def test_near_misses_are_not_json(body):
+    assert split(body) == ("not_json", [])
+
+
+def test_nesting_too_deep_to_decode_is_refused():
+    assert split("[" * 999_999) == ("not_json", [])
+
+
+def test_the_last_results_count_and_numbers_keep_their_spelling():
+    body = f'{{"results": [0], "re\\u0073ults" : [ 1e999 , {"7" * 5_000}], "next": null}}'
+    assert split(body) == ("results", ["1e999", "7" * 5_000])
+    assert value_as_written('{"a": {"b": [0.0001, {"é": true}]}}', ["a", "b"]) == '[0.0001,{"é":true}]'

@@ -7,11 +7,11 @@ import pytest
 from mainwatch.operators.frames import local_frame
 from mainwatch.operators.validation import RejectedInputError
 from mainwatch.plans import ingest
-from mainwatch.queries import feeds, feeds_sql
+from mainwatch.queries import feeds, feeds_sql, streams, streams_sql
 from mainwatch.sources.export_files import read_export_files
 from mainwatch.sources.tables import SCHEMAS
 from mainwatch.sources.warehouse import Transaction
-from tests.support import LOADED_AT, assert_same_table, main_record
+from tests.support import LOADED_AT, assert_same_table, main_record, plan_of, raw_table, request_record, respelt
 
 
 def responses(spark, *downloads):
@@ -25,10 +25,47 @@ def landed(warehouse, dataset):
 
 def test_imported_records_match_sql(spark, data_dir, duck):
     imported = feeds.import_exports(spark, data_dir)
-    assert_same_table(imported.drop("imported_at").toArrow(), duck.sql(feeds_sql.NUMBERED_RECORDS).to_arrow_table())
+    expected = duck.sql(feeds_sql.NUMBERED_RECORDS).to_arrow_table()
+    assert_same_table(respelt(imported.drop("imported_at").toArrow()), respelt(expected))
     assert imported.select("imported_at").distinct().dropna().count() == 1
 
 
+def test_streamed_records_match_sql(spark, data_dir, duck):
+    expected = duck.sql(streams_sql.LANDED_RECORDS).to_arrow_table()
+    assert_same_table(respelt(streams.stream_land_exports(spark, data_dir).toArrow()), respelt(expected))
+
+
+def test_bodies_of_150_megabytes_land_whole_unless_they_are_cut_off(spark, warehouse, tmp_path):
+    elements = ",".join(f'{{"n": {number}, "note": "{"x" * 10_000}"}}' for number in range(1, 15_001))
+    (tmp_path / "list.json").write_text(f"[{elements}]")
+    (tmp_path / "results.json").write_text(f'{{"total_count": 15000, "results": [{elements}]}}')
+    (tmp_path / "cut.json").write_text(f"[{elements[:999_999]}")
+    files = read_export_files(spark, {name: str(tmp_path / f"{name}.json") for name in ("list", "results", "cut")})
+    records = ingest.land_exports(warehouse, files)
+    in_order = records.where("""startswith(raw_json, concat('{"n": ', id, ','))""").groupBy("dataset").count()
+    assert dict(in_order.collect()) == {"list": 15_000, "results": 15_000} and "Sort" not in plan_of(records)
+    assert warehouse.read("quarantine/responses").select("dataset", "reason").collect() == [("cut", "not_json")]
+
+
+def test_numbers_land_and_are_listed_as_they_were_written(spark, warehouse):
+    numbers = ["1e999", "1e-400", "1" * 43, "0.0001"]
+    records = ingest.land_exports(warehouse, responses(spark, ("a", 200, f"[{', '.join(numbers)}]")))
+    assert [row.raw_json for row in records.orderBy("id").collect()] == numbers
+    mains = raw_table(spark, [f'{{"diameter_mm": {number}}}' for number in numbers])
+    with warehouse.transaction() as tx:
+        findings = ingest.list_bad_values(tx, {"mains": mains}, {"requests": raw_table(spark, [])})
+    assert [row.bad_value for row in findings.orderBy("id").collect()] == numbers
+
+
+def test_the_import_can_keep_only_leak_requests(spark, warehouse):
+    kept, other = request_record(closure_reason="Dispatched to Crew"), request_record(department="Parks")
+    downloads = [("requests_current", 200, f"[{other}, {kept}, 5]")] * 2 + [("distribution_mains", 200, f"[{other}]")]
+    records = ingest.land_exports(warehouse, responses(spark, *downloads), leak_requests_only=True)
+    assert sorted(records.select("response_id", "record_index", "id").collect()) == [(1, 2, 1), (2, 2, 2), (3, 1, 1)]
+    report = warehouse.read("reports/landed_records").where("dataset = 'requests_current'").first()
+    assert (report.records_received, report.records_filtered_out, report.records_landed) == (6, 4, 2)
+
+
 def test_refused_responses_are_quarantined_with_their_reason(spark, warehouse):
     refused = [(500, "[1]"), (None, "[1]"), (200, None), (200, "[1] [2]"), (200, '"[1]"'), (200, '{"results": {}}')]
     accepted = [(399, '[null, "a", [2], {"b": 1}]'), (200, '{"results": [7]}'), (200, "[]")]

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mainwatch.operators.joins import broadcast_if_small, salted_join
-from mainwatch.operators.ordering import best_row, top_rows, with_row_number, with_running_sums
+from mainwatch.operators.ordering import best_row, top_rows, with_row_number, with_running_sums, within_reach
 from tests.support import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -63,3 +63,10 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(rows, how):
 def test_only_a_small_table_is_broadcast(rows):
     assert broadcast_if_small(rows, max_rows=2999) is rows
     assert_same_rows(broadcast_if_small(rows, max_rows=3000).collect(), rows.collect())
+
+
+def test_only_the_bands_that_reach_the_limit_are_left_to_sort(spark):
+    numbers = spark.range(1_000).withColumn("odd", F.nullif(F.col("id") % 2, F.lit(0)))
+    band = F.expr("id div 10")
+    assert within_reach(numbers, 11, band, ["odd"]).agg(F.count("*"), F.max("id")).first() == (30, 29)
+    assert within_reach(numbers, 20, band).agg(F.count("*"), F.max("id")).first() == (20, 19)
