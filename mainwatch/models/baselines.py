@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import feature
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -46,8 +47,22 @@ def _regression_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
     """Unlike trees, a linear model cannot take values whose squares overflow; they count as missing."""
     sane = {name: F.when(F.abs(number_or_null(name)) < MAX_MAGNITUDE, F.col(name)) for name in NUMERIC_FEATURES}
     train, evaluated = train.withColumns(sane), evaluated.withColumns(sane)
-    vector = array_to_vector(OneHotEncoder.fit(train).vector())
-    model = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY).fit(train.withColumn("features", vector))
+    encoder = OneHotEncoder.fit(train)
+    regression = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY)
+    scored = regression.fit(_with_sparse_features(train, encoder)).transform(_with_sparse_features(evaluated, encoder))
     chance = 1 - vector_to_array(F.col("probability"))[0]
-    scored = model.transform(evaluated.withColumn("features", vector))
     return scored.withColumns({"model_name": F.lit("logistic_regression"), "score": chance})
+
+
+def _with_sparse_features(rows: DataFrame, encoder: OneHotEncoder) -> DataFrame:
+    """Add MLlib's sparse ``features``. An unseen category takes a last number, for which MLlib sets no indicator."""
+    vector, counts = F.col("vector"), encoder.indicator_counts()
+    encoded = encoder.encode(rows).withColumn("numbers", array_to_vector(F.slice(vector, 1, len(encoder.medians))))
+    for place, count in counts.items():
+        nominal = {"ml_attr": {"type": "nominal", "num_vals": count + 1}}
+        encoded = encoded.select("*", F.nanvl(vector[place], F.lit(count)).alias(f"code_{place}", metadata=nominal))
+        spreader = feature.OneHotEncoder(inputCol=f"code_{place}", outputCol=f"indicators_{place}")
+        encoded = spreader.fit(encoded).transform(encoded)
+    parts = ["numbers", *(f"indicators_{place}" for place in counts)]
+    sized = feature.VectorSizeHint(inputCol="numbers", size=len(encoder.medians)).transform(encoded)
+    return feature.VectorAssembler(inputCols=parts, outputCol="features").transform(sized)

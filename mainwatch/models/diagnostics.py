@@ -107,7 +107,7 @@ def explain_flagged(model: LeakModel, rows: DataFrame, year: int = SplitYears().
     features = model.encoder.features
     scored = materialize(model.score(in_years(rows, year)).where(F.col("score") >= F.col("threshold")))
     ranked = with_row_number(scored, RISK_RANK, riskiest_first())
-    flagged = ranked.withColumn("shares", _shares(rows.sparkSession, model))
+    flagged = model.encoder.encode(ranked).withColumn("shares", _shares(rows.sparkSession, model))
     causes = (
         F.struct(
             F.col("shares")[index].alias("contribution"),
@@ -131,7 +131,7 @@ def explain_flagged(model: LeakModel, rows: DataFrame, year: int = SplitYears().
 
 
 def _shares(spark: SparkSession, model: LeakModel) -> Column:
-    """An array of each feature's share in a row's log-odds. The indicators of one category count together."""
+    """An array of each feature's share in a row's log-odds. One that the encoder left out has none."""
     shared = spark.sparkContext.broadcast(model.ensemble)
     features = model.encoder.features
     feature_of_element = np.eye(len(features))[[features.index(name) for name in model.encoder.sources()]]
@@ -141,4 +141,4 @@ def _shares(spark: SparkSession, model: LeakModel) -> Column:
         credit = shared.value.contributions(as_matrix(vectors)) @ feature_of_element
         return pa.ListArray.from_arrays(np.arange(len(credit) + 1) * len(features), credit.ravel())
 
-    return shares(model.encoder.vector())
+    return shares("vector")

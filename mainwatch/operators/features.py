@@ -6,6 +6,7 @@ Every statistic is taken from a ``train`` frame that the caller passes, so later
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from mainwatch.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PIP
 from mainwatch.functions.numbers import number_or_null, ratio
 from mainwatch.operators.audit import count_by
 from mainwatch.operators.joins import broadcast_if_small
-from mainwatch.operators.ordering import best_row, with_row_number, with_running_sums
+from mainwatch.operators.ordering import best_row, with_row_number, with_running_sums, within_reach
+from mainwatch.session import run_concurrently
 from mainwatch.settings import DEFAULT_SEED, SplitYears
 
 QUANTILE_PERCENTS = (1, 25, 50, 75, 99)
@@ -85,8 +87,9 @@ def undersample(train: DataFrame, negatives_per_positive: int = 20, seed: int =
     wanted = balance.positives * negatives_per_positive
     if wanted >= balance.negatives:
         return train
-    draw = [F.xxhash64(F.lit(seed), *PIPE_YEAR), *PIPE_YEAR]
-    negatives = with_row_number(train.where(F.col(LABEL) == 0), "_drawn", draw)
+    draw, negatives = F.xxhash64(F.lit(seed), *PIPE_YEAR), train.where(F.col(LABEL) == 0)
+    candidates = within_reach(negatives, wanted, F.shiftright(draw, 52))
+    negatives = with_row_number(candidates, "_drawn", [draw, *PIPE_YEAR])
     return train.where(F.col(LABEL) == 1).unionByName(negatives.where(F.col("_drawn") <= wanted).drop("_drawn"))
 
 
@@ -112,8 +115,24 @@ def exact_medians(train: DataFrame, numeric: Sequence[str] = NUMERIC_FEATURES) -
 
 def most_frequent(train: DataFrame, categorical: Sequence[str] = CATEGORICAL_FEATURES) -> dict[str, str]:
     """The most frequent value of each feature that has one; the first in code point order on ties."""
-    modes = best_row(value_counts(train, categorical), [F.desc("row_count"), "value"], by=["feature"])
-    return dict(modes.select("feature", "value").collect())
+    return modes_of(value_counts(train, categorical))
+
+
+def modes_of(counts: DataFrame) -> dict[str, str]:
+    return dict(best_row(counts, [F.desc("row_count"), "value"], by=["feature"]).select("feature", "value").collect())
+
+
+def number_categories(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """``value_counts`` with a ``code`` that numbers each feature's values from 0, in code point order."""
+    numbered = with_row_number(value_counts(train, categorical), "code", ["value"], by=["feature"])
+    return numbered.withColumn("code", (F.col("code") - 1).cast("int"))
+
+
+def lookups_by_feature(codes: DataFrame, categorical: Sequence[str]) -> dict[str, DataFrame]:
+    """Each feature's ``value`` and ``code``, ready to join. One large vocabulary costs the others no broadcast."""
+    tables = [codes.where(F.col("feature") == name).select("value", "code") for name in categorical]
+    checked = run_concurrently(codes.sparkSession, [partial(broadcast_if_small, table) for table in tables])
+    return dict(zip(categorical, checked, strict=True))
 
 
 def with_indicator_slots(
@@ -124,15 +143,13 @@ def with_indicator_slots(
     The training values are numbered from 0, feature by feature. Nulls take the training mode, and a value that
     training lacks sets no indicator. The vocabulary stays a table, so it may be of any size.
     """
-    categorical = list(slot_columns)
-    feature_order = F.array_position(F.lit(categorical), F.col("feature"))
-    vocabulary = with_row_number(value_counts(train, categorical), "number", [feature_order, "value"])
-    lookup = broadcast_if_small(vocabulary)
-    encoded = fill_missing(rows, most_frequent(train, categorical))
-    for feature, slot in slot_columns.items():
-        slots = lookup.where(F.col("feature") == feature).select("value", (F.col("number") - 1).cast("int"))
-        encoded = encoded.join(slots.toDF(feature, slot), feature, "left")
-    return encoded.withColumn("slot_count", F.lit(lookup.count()))
+    numbered = number_categories(train, list(slot_columns))
+    counts, slots_before = dict(count_by(numbered, "feature").collect()), 0
+    encoded = fill_missing(rows, modes_of(numbered))
+    for feature, lookup in lookups_by_feature(numbered, list(slot_columns)).items():
+        slots = lookup.select("value", F.col("code") + slots_before).toDF(feature, slot_columns[feature])
+        encoded, slots_before = encoded.join(slots, feature, "left"), slots_before + counts.get(feature, 0)
+    return encoded.withColumn("slot_count", F.lit(slots_before))
 
 
 def estimate_quantiles(

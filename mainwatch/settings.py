@@ -60,14 +60,14 @@ class SplitYears:
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How to boost. Columns are sampled for every tree, and rows, alike ones together, for every level.
+    """How to boost. Rows and columns are sampled for every tree.
 
     ``min_child_weight`` is the least sum of second derivatives in a leaf.
 
-    Each pass over the rows starts ``trees_per_pass`` trees and adds a level to all those under way, so it also
-    finishes as many. A tree's leaf values take in every tree of the earlier passes, while its upper splits were
-    chosen a few small steps before. With 0, a tree starts only when the one before is finished: that is boosting
-    by the textbook, at ``depth`` passes per tree.
+    Every tree is one boosting step: its last splits and its leaf values take in all earlier trees. With
+    ``overlap_trees``, each pass over the rows starts a tree and adds a level to all those under way, so a split that is
+    n levels higher was chosen n trees earlier. Without, a tree starts only when the one before is finished, which takes
+    ``depth`` times as many passes.
     """
 
     iterations: int = 700
@@ -80,7 +80,7 @@ class TreeSettings:
     column_sample: float = 1.0
     max_bins: int = 32
     seed: int = DEFAULT_SEED
-    trees_per_pass: int = 4
+    overlap_trees: bool = True
 
     def __post_init__(self) -> None:
         in_range = {
@@ -91,8 +91,6 @@ class TreeSettings:
             "row_sample": 0 < self.row_sample <= 1,
             "column_sample": 0 < self.column_sample <= 1,
             "max_bins": 4 <= self.max_bins <= 254,
-            # The trees of one pass do not see each other, so together they must not exceed a full step.
-            "trees_per_pass": 0 <= self.trees_per_pass * self.learning_rate <= 1,
         }
         if wrong := [name for name, holds in in_range.items() if not holds]:
             raise ValueError(f"{', '.join(wrong)} out of range in {self}")

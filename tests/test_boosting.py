@@ -11,7 +11,8 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from mainwatch.models.boosting import fit_ensembles
-from mainwatch.models.selection import precision_by_length
+from mainwatch.models.histograms import drawn_rows
+from mainwatch.models.selection import fit_to_best_length, precision_by_length
 from mainwatch.models.splits import Grower
 from mainwatch.settings import TreeSettings
 from tests.support import mean_precision, pairwise_auc
@@ -32,8 +33,14 @@ def as_examples(spark, x, labels, weights):
     return spark.createDataFrame(pa.table({"vector": list(x), "label": labels, "weight": weights, "key": keys}))
 
 
-def plain_tree(x, first, second, settings, depth):
-    """The value that one greedily grown tree gives each row, by trying every split."""
+def plain_tree(x, derivatives, settings):
+    """The value that one greedily grown tree gives each row, by trying every split.
+
+    ``derivatives`` has the first and second ones to use at each level, and then those for the leaves.
+    """
+    first, second = derivatives[0]
+    if len(derivatives) == 1:
+        return np.full(len(x), -settings.learning_rate * first.sum() / (second.sum() + settings.l2_leaf_reg))
 
     def fall(rows):
         return first[rows].sum() ** 2 / (second[rows].sum() + settings.l2_leaf_reg)
@@ -41,19 +48,29 @@ def plain_tree(x, first, second, settings, depth):
     def large_enough(rows):
         return rows.sum() >= settings.min_data_in_leaf and second[rows].sum() >= settings.min_child_weight
 
-    values = np.full(len(x), -settings.learning_rate * first.sum() / (second.sum() + settings.l2_leaf_reg))
     splits = [column > cut for column in x.T for cut in (-np.inf, *np.unique(column))]
-    splits = [right for right in splits if depth and large_enough(right) and large_enough(~right)]
-    best = max(splits, key=lambda right: fall(right) + fall(~right), default=None)
-    if best is not None and fall(best) + fall(~best) > fall(slice(None)):
-        for side in (best, ~best):
-            values[side] = plain_tree(x[side], first[side], second[side], settings, depth - 1)
+    splits = [np.zeros(len(x), bool), *(right for right in splits if large_enough(right) and large_enough(~right))]
+    best, values = max(splits, key=lambda right: fall(right) + fall(~right)), np.zeros(len(x))
+    for side in (best, ~best):
+        values[side] = plain_tree(x[side], derivatives[1:, :, side], settings)
     return values
 
 
-def test_one_tree_at_a_time_equals_plain_boosting_under_every_limit(spark):
-    x, labels, weights = data = planted(1)
-    plain = TreeSettings(iterations=4, learning_rate=0.3, depth=3, row_sample=1, trees_per_pass=0)
+def plain_boosting(x, labels, weights, base, settings):
+    """Where trees overlap, a level that is n above the last sees all but the n latest trees."""
+    stages = [np.full(len(x), base)]
+    for done in range(settings.iterations):
+        lags = [settings.overlap_trees * max(settings.depth - 1 - level, 0) for level in range(settings.depth + 1)]
+        chance = 1 / (1 + np.exp(-np.array([stages[max(done - lag, 0)] for lag in lags])))
+        derivatives = np.stack([weights * (chance - labels), weights * chance * (1 - chance)], axis=1)
+        stages.append(stages[-1] + plain_tree(x, derivatives, settings))
+    return stages[-1]
+
+
+@pytest.mark.parametrize("schedule", [{}, {"overlap_trees": False}])
+def test_each_tree_is_a_step_of_plain_boosting_under_every_limit(spark, schedule):
+    x, *_ = data = planted(1)
+    plain = TreeSettings(iterations=5, learning_rate=0.3, depth=3, row_sample=1, **schedule)
     grid = [
         plain,
         replace(plain, l2_leaf_reg=80),
@@ -62,16 +79,27 @@ def test_one_tree_at_a_time_equals_plain_boosting_under_every_limit(spark):
     ]
     fitted = fit_ensembles(as_examples(spark, *data), grid, partitions=3)
     for settings, ensemble in zip(grid, fitted, strict=True):
-        log_odds = np.full(len(x), ensemble.base)
-        for _ in range(settings.iterations):
-            chance = 1 / (1 + np.exp(-log_odds))
-            log_odds += plain_tree(
-                x, weights * (chance - labels), weights * chance * (1 - chance), settings, settings.depth
-            )
-        np.testing.assert_allclose(ensemble.log_odds(x), log_odds, atol=2e-4)
+        np.testing.assert_allclose(ensemble.log_odds(x), plain_boosting(*data, ensemble.base, settings), atol=2e-4)
+        assert len({tree.values.tobytes() for tree in ensemble.trees}) == settings.iterations
     assert len({ensemble.log_odds(x).tobytes() for ensemble in fitted}) == len(grid)
 
 
+def test_sparse_indicators_give_the_trees_of_dense_ones(spark):
+    x, labels, weights = planted(1)
+    dense = np.column_stack([x[:, :1] == np.arange(8), x[:, 1:]])
+    grid = [TreeSettings(iterations=4, depth=3, row_sample=1)]
+    (sparse,) = fit_ensembles(as_examples(spark, x, labels, weights), grid, indicator_counts={0: 8})
+    expected = plain_boosting(dense, labels, weights, sparse.base, *grid)
+    np.testing.assert_allclose(sparse.log_odds(x), expected, atol=2e-4)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 10**6])
+def test_alike_rows_are_sampled_one_by_one(rows):
+    draws = np.random.default_rng(1).integers(2**64, size=50_000, dtype=np.uint64)
+    drawn = drawn_rows(np.full(len(draws), rows), draws, 0.8)
+    assert (drawn.mean(), drawn.var()) == pytest.approx((0.8 * rows, 0.16 * rows), rel=0.03)
+
+
 def test_overlapping_trees_rank_held_out_rows_as_well_as_mllib(spark):
     examples, (x, labels, _) = as_examples(spark, *planted(1)), planted(2)
     (ensemble,) = fit_ensembles(examples, [TreeSettings(iterations=80, depth=4)])
@@ -131,8 +159,17 @@ def test_settings_out_of_range_are_refused(wrong):
         TreeSettings(**wrong)
 
 
-@pytest.mark.parametrize("rows_per_band", [700, 1_000_000])
-def test_precision_after_each_tree_is_exact(spark, rows_per_band):
+@pytest.mark.parametrize("pivot_leaks", [300, 4_096])
+def test_the_length_with_the_best_precision_is_kept(spark, pivot_leaks):
+    train, grid = as_examples(spark, *planted(1)), [TreeSettings(iterations=12, depth=5, learning_rate=0.5)]
+    x, labels, _ = held_out = planted(2, rows=5_000)
+    (whole,) = fit_ensembles(train, grid)
+    (kept,) = fit_to_best_length(train, as_examples(spark, *held_out), grid, pivot_leaks)
+    assert len(kept.trees) == 1 + np.argmax([mean_precision(labels, scores) for scores in whole.staged_log_odds(x)])
+
+
+@pytest.mark.parametrize(("rows_per_band", "pivot_leaks"), [(700, 50), (1_000_000, 50), (700, 4_096)])
+def test_precision_after_each_tree_is_exact(spark, rows_per_band, pivot_leaks):
     ensembles = fit_ensembles(
         as_examples(spark, *planted(1)), [TreeSettings(iterations=20, depth=depth) for depth in (1, 5)]
     )
@@ -143,7 +180,8 @@ def test_precision_after_each_tree_is_exact(spark, rows_per_band):
         for count, scores in enumerate(ensemble.staged_log_odds(x), 1)
     ]
     examples = as_examples(spark, *held_out)
-    assert sorted(map(tuple, precision_by_length(examples, ensembles, rows_per_band).collect())) == expected
+    found = precision_by_length(examples, ensembles, rows_per_band, pivot_leaks)
+    assert sorted(map(tuple, found.collect())) == expected
     for no_leaks in (examples.where("label = 0"), examples.limit(0)):
         curve = precision_by_length(no_leaks, ensembles, rows_per_band)
         assert [row.validation_pr_auc for row in curve.collect()] == [0] * 40

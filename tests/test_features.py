@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from mainwatch.models import encoders
 from mainwatch.operators import features
@@ -26,7 +27,7 @@ def train(spark):
         [None] * 7,
         [1, 0, 1, 0, 0, 0, 0],
     ]
-    return local_frame(spark, zip(*columns, strict=True), SCHEMA)
+    return local_frame(spark, zip(*columns, range(7), strict=True), f"{SCHEMA}, pipe_id long")
 
 
 @pytest.fixture
@@ -42,10 +43,11 @@ def test_medians_and_modes(train):
     assert features.most_frequent(train, CATEGORICAL) == {"kind": "Z"}
 
 
-def test_one_hot_vectors_fill_gaps_and_ignore_unseen_categories(train, later):
-    encoder = encoders.OneHotEncoder.fit(train, NUMERIC, CATEGORICAL)
-    assert [row[0] for row in later.select(encoder.vector()).collect()] == [[2.5, 5, 1, 0], [7, 8, 0, 0], [0, 0, 0, 1]]
-    assert encoders.Encoder.from_dict(encoder.to_dict()) == encoder
+def test_one_hot_vectors_fill_gaps_and_ignore_unseen_categories(spark, train, later, tmp_path):
+    fitted, folder = encoders.OneHotEncoder.fit(train, NUMERIC, CATEGORICAL), str(tmp_path / "codes")
+    for encoder in (fitted, encoders.Encoder.load(spark, folder, fitted.save(folder))):
+        vectors = encoder.encode(later).select(encoder.dense(F.col("vector")))
+        assert [row[0] for row in vectors.collect()] == [[2.5, 5, 1, 0], [7, 8, 0, 0], [0, 0, 0, 1]]
 
 
 def test_indicator_slots(train, later):
@@ -56,15 +58,16 @@ def test_indicator_slots(train, later):
 
 def test_leak_rates_order_the_categories_and_missing_numbers_stay_missing(train, later):
     encoder = encoders.LeakRateEncoder.fit(train, ["even"], ["kind"])
-    (missing, unknown), (_, unseen), (_, risky) = (row[0] for row in later.select(encoder.vector()).collect())
+    (missing, unknown), (_, unseen), (_, risky) = (row.vector for row in encoder.encode(later).collect())
     assert math.isnan(missing)
     assert unknown < unseen == pytest.approx(2 / 7) and unseen < risky
 
 
-def test_an_encoder_refuses_a_vocabulary_beyond_its_bound(train, monkeypatch):
-    monkeypatch.setattr(encoders, "MAX_CATEGORIES", 1)
-    with pytest.raises(ValueError, match="group them"):
-        encoders.OneHotEncoder.fit(train, NUMERIC, CATEGORICAL)
+def test_a_training_row_is_not_encoded_by_its_own_label(spark):
+    rows = spark.range(40).selectExpr("id AS pipe_id", "string(id) AS kind", "int(id % 2) AS leaks_next_year")
+    encoder = encoders.LeakRateEncoder.fit(rows, [], ["kind"])
+    assert {row.vector[0] for row in encoder.encode(rows, training=True).collect()} == {0.5}
+    assert len({row.vector[0] for row in encoder.encode(rows).collect()}) == 2
 
 
 def test_class_weights_and_ratio(train):

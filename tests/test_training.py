@@ -97,6 +97,24 @@ def test_a_release_stores_a_bundle_reports_and_exports(spark, warehouse, rows, t
     assert json.loads(published(stored, "exports/risk_map", "*/*/*.geojson")[0].read_text("utf-8"))["features"]
 
 
+@pytest.mark.parametrize("fit", [recipes.fit_balanced, recipes.fit_encoded])
+def test_six_thousand_categories_are_fitted_saved_and_scored(spark, warehouse, rows, fit):
+    # The materials are made up for the test; only the last of them leaks.
+    template = rows.where("analysis_year = 2020").drop("pipe_id", "material", LABEL).first().asDict()
+    many = spark.range(6_200).select(
+        *(F.lit(value).cast(rows.schema[name].dataType).alias(name) for name, value in template.items()),
+        F.col("id").alias("pipe_id"),
+        F.format_string("m%04d", F.least("id", F.lit(5_999))).alias("material"),
+        (F.col("id") >= 5_999).cast("int").alias(LABEL),
+    )
+    with warehouse.transaction() as tx:
+        training.save_model(tx, fit(many, TreeSettings(iterations=2, depth=1, learning_rate=0.3)))
+    model = training.load_model(tx)
+    scored = frame(model.score(many))
+    assert model.encoder.codes.where("feature = 'material'").count() == 6_000
+    assert len(scored) == 6_200 and pairwise_auc(scored[LABEL], scored.score) == 1
+
+
 def test_streamed_scores_equal_batch_scores(spark, warehouse, tables_dir, rows):
     model, arriving = recipes.fit_encoded(rows), TableFolder(spark, tables_dir).stream("model_rows")
     for _ in range(2):
