@@ -49,6 +49,10 @@ def without_copies(segments: DataFrame) -> DataFrame:
     return segments.groupBy(*SEGMENT, "installation_year").agg(F.min("pipe_id").alias("pipe_id"))
 
 
+def usual_cell_size(radius_m: float) -> float:
+    return max(CELLS_PER_RADIUS * radius_m, MIN_CELL_M)
+
+
 def with_point_cell(points: DataFrame, cell_m: float) -> DataFrame:
     return points.withColumns({"cell_x": grid_cell(F.col("x_m"), cell_m), "cell_y": grid_cell(F.col("y_m"), cell_m)})
 
@@ -74,9 +78,13 @@ def with_segment_cells(segments: DataFrame, radius_m: float, cell_m: float) -> D
 
 
 def _segments_in_range(points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None) -> DataFrame:
-    cell_m = cell_m or max(CELLS_PER_RADIUS * radius_m, MIN_CELL_M)
+    cell_m = cell_m or usual_cell_size(radius_m)
     placed = with_point_cell(points.where(F.col("x_m").isNotNull()), cell_m)
-    pairs = salted_join(placed, with_segment_cells(segments, radius_m, cell_m), CELL)
+    return within_radius(salted_join(placed, with_segment_cells(segments, radius_m, cell_m), CELL), radius_m)
+
+
+def within_radius(pairs: DataFrame, radius_m: float) -> DataFrame:
+    """Of the points and segments that met in a cell, those in range, with their ``distance_m``."""
     return pairs.withColumn("distance_m", point_distance()).where(F.col("distance_m") <= radius_m)
 
 

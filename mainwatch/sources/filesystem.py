@@ -39,11 +39,6 @@ class StoragePath:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return [StoragePath(self._spark, match.getPath().toString()) for match in matches]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern."""
-        matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def signature(self) -> str:
         """A text that changes when the file, or the set of files in the folder, is rewritten."""
         summary = self._files.getContentSummary(self._path)
@@ -67,6 +62,23 @@ class StoragePath:
             stream.close()
         draft.rename(self)
 
+    def replace(self, content: bytes) -> None:
+        """Write a file in place of any older one, so that readers see one of the two, whole."""
+        jvm, files = self._spark._jvm, self._files
+        # The local file system would keep a checksum in a second file, which cannot change in the same step.
+        files = files.getRawFileSystem() if files.getUri().getScheme() == "file" else files
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = files.create(draft, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        if not files.rename(draft, self._path):
+            hadoop = jvm.org.apache.hadoop.fs
+            options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            hadoop.FileContext.getFileContext(files.getUri(), files.getConf()).rename(draft, self._path, options)
+
     def rename(self, target: StoragePath) -> None:
         """Give this file a name that is not taken yet."""
         if target.exists():

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -23,6 +24,7 @@ from mainwatch.session import materialize, run_concurrently, scratch_path
 from mainwatch.sources.filesystem import StoragePath
 
 REPORTS = "reports"
+FOLDERS_PER_TIER = 16
 
 _CATALOG = "_catalog"
 _PARTITION = "partition"
@@ -40,9 +42,9 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: StoragePath) -> None:
         self.spark = spark
-        self._root = root
-        latest = (root / _CATALOG).last_name("*.json")
-        catalog = json.loads((root / f"{_CATALOG}/{latest}").read()) if latest else {}
+        self.root = root
+        latest = _last_commit(root)
+        catalog = json.loads(_catalog_file(root, latest).read()) if latest else {}
         self.notes: dict = catalog.get("notes", {})
         self._number: int = catalog.get("number", 0)
         self._entries: dict[str, dict] = catalog.get("entries", {})
@@ -58,10 +60,10 @@ class Snapshot:
     def folders(self, name: str, partitions: Iterable | None = None) -> list[str]:
         """Where a table, some of its partitions or a set of published files lies."""
         if name not in self:
-            raise LookupError(f"The warehouse {self._root} holds no {name}")
+            raise LookupError(f"The warehouse {self.root} holds no {name}")
         stored = self._entries[name]["folders"]
         wanted = stored if partitions is None else map(str, partitions)
-        return [f"{self._root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
+        return [f"{self.root}/{folder}" for partition in wanted for folder in stored.get(partition, [])]
 
     def read(self, name: str, partitions: Iterable | None = None) -> DataFrame:
         folders = self.folders(name, partitions)
@@ -90,6 +92,7 @@ class Transaction(Snapshot):
         self._notes_at_start, self._entries_at_start = dict(self.notes), dict(self._entries)
         self._built_from = built_from
         self._deferred: list[Callable[[], object]] = []
+        self._after_commit: list[Callable[[], object]] = []
 
     def replace(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> DataFrame:
         """Write ``rows`` as the new table, without shuffling them, and return the stored copy."""
@@ -106,11 +109,23 @@ class Transaction(Snapshot):
             self.replace_at_commit(f"{REPORTS}/{name}", rows)
 
     def append(self, name: str, rows: DataFrame, partition_by: Column | None = None) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        folders = self._stored_folders(name)
+        """Add ``rows`` to the table, creating it if need be.
+
+        Every ``FOLDERS_PER_TIER`` folders of a partition are gathered into one, and as many of those again, so the
+        folders, and the times that a row is rewritten, grow only with the logarithm of the appends.
+        """
+        folders, appends = self._stored_folders(name), dict(self._entries.get(name, {}).get("appends", {}))
         for partition, added in self._write(name, rows, partition_by).items():
-            folders[partition] = folders.get(partition, []) + added
+            pieces = folders.get(partition, []) + added
+            count = appends[partition] = appends.get(partition, 0) + 1
+            while count % FOLDERS_PER_TIER == 0:
+                newest = [f"{self.root}/{piece}" for piece in pieces[-FOLDERS_PER_TIER:]]
+                gathered = self.spark.read.schema(rows.schema).parquet(*newest).hint("rebalance")
+                pieces[-FOLDERS_PER_TIER:] = self._write(name, gathered, None)[_WHOLE_TABLE]
+                count //= FOLDERS_PER_TIER
+            folders[partition] = pieces
         self._record(name, folders, rows.schema)
+        self._entries[name]["appends"] = appends
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: Column) -> DataFrame:
         """Replace the partitions that ``rows`` fall in, leave the others as they are, and return the stored rows."""
@@ -127,14 +142,19 @@ class Transaction(Snapshot):
             rows = rows.unionByName(self.read(name, partitions_of(rows, partition_by)))
         return self.replace_partitions(name, combine(rows), partition_by)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Column) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with the same keys, and return them.
+    def upsert(
+        self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Column, removed: DataFrame | None = None
+    ) -> DataFrame:
+        """Put ``rows`` in place of the stored rows that have their keys or those of ``removed``, and return them.
 
-        Only the partitions that ``rows`` fall in are rewritten, so the partition must follow from the keys.
+        Only the partitions of those keys are rewritten, so the partition must follow from the keys.
         """
         rows = materialize(rows, self.spark)
-        kept = self.read(name, partitions_of(rows, partition_by)).join(rows, list(keys), "left_anti")
-        self.replace_partitions(name, rows.unionByName(kept), partition_by)
+        stale = rows.select(*keys) if removed is None else rows.select(*keys).union(removed.select(*keys))
+        touched = set(map(str, partitions_of(stale, partition_by)))
+        kept = self.read(name, touched).join(stale, list(keys), "left_anti")
+        others = {partition: it for partition, it in self._stored_folders(name).items() if partition not in touched}
+        self._record(name, others | self._write(name, rows.unionByName(kept), partition_by), rows.schema)
         return rows
 
     def compact(self, name: str) -> None:
@@ -147,18 +167,22 @@ class Transaction(Snapshot):
 
         scattered = [partition for partition, pieces in folders.items() if len(pieces) > 1]
         run_concurrently(self.spark, [partial(rewrite, partition) for partition in scattered])
-        self._entries[name] = self._entries[name] | {"folders": folders}
+        self._entries[name] = self._entries[name] | {"folders": folders, "appends": {}}
 
     def publish(self, name: str, write: Callable[[str], None]) -> None:
         """Replace a set of files at commit; ``write`` is given the new folder to fill."""
 
         def write_files() -> None:
             folder = self._new_folder(name)
-            write(f"{self._root}/{folder}")
+            write(f"{self.root}/{folder}")
             self._record(name, {_WHOLE_TABLE: [folder]}, None)
 
         self._deferred.append(write_files)
 
+    def after_commit(self, action: Callable[[], object]) -> None:
+        """Do something once the changes are visible, and only then."""
+        self._after_commit.append(action)
+
     def withdraw(self, name: str) -> None:
         """Stop listing a table or file set, so that nobody takes an old result for a new one."""
         self._entries.pop(name, None)
@@ -167,19 +191,21 @@ class Transaction(Snapshot):
         """Finish the deferred writes, and add the changes to whatever other transactions committed meanwhile."""
         run_concurrently(self.spark, self._deferred)
         with _commit_lock:
-            latest = Snapshot(self.spark, self._root)
+            latest = Snapshot(self.spark, self.root)
             catalog = {
                 "number": latest._number + 1,
                 "notes": _apply_changes(self._notes_at_start, self.notes, latest.notes),
                 "entries": _apply_changes(self._entries_at_start, self._entries, latest._entries),
             }
-            (self._root / f"{_CATALOG}/{catalog['number']:012d}.json").create(json.dumps(catalog).encode())
+            _catalog_file(self.root, catalog["number"]).create(json.dumps(catalog).encode())
+        for action in self._after_commit:
+            action()
 
     def _write(
         self, name: str, rows: DataFrame, partition_by: Column | None, rebalance: bool = True
     ) -> dict[str, list[str]]:
         folder = self._new_folder(name)
-        target = self._root / folder
+        target = self.root / folder
         if partition_by is None:
             rows.write.parquet(str(target))
             return {_WHOLE_TABLE: [folder]}
@@ -233,6 +259,18 @@ def partitions_of(rows: DataFrame, partition_by: Column) -> list:
     return [row[0] for row in rows.select(partition_by).distinct().collect()]
 
 
+def _catalog_file(root: StoragePath, number: int) -> StoragePath:
+    return root / f"{_CATALOG}/{number:012d}.json"
+
+
+def _last_commit(root: StoragePath) -> int:
+    """Commits are numbered from 1 without gaps, so the last is found by bisection instead of by listing them all."""
+    beyond = 1
+    while _catalog_file(root, beyond).exists():
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda it: not _catalog_file(root, it).exists()) - 1
+
+
 def _apply_changes(at_start: dict, changed: dict, latest: dict) -> dict:
     touched = {key for key in at_start | changed if at_start.get(key) != changed.get(key)}
     if clashes := sorted(key for key in touched if at_start.get(key) != latest.get(key)):

@@ -40,9 +40,9 @@ def land_responses(tx: Transaction, responses: DataFrame) -> None:
 def add_new_leaks(tx: Transaction, raw: DataFrame) -> None:
     """Append the leaks that ``live_leaks`` does not hold yet, and quarantine malformed leak requests."""
     candidates = materialize(requests.leak_requests(raw), tx.spark)
-    year = F.col("leak_year")
+    part = partition_of(*_tile(), F.col("leak_year"))
     leaks = requests.distinct_leaks(candidates.where(~is_malformed()))
-    tx.append(LIVE_LEAKS, _not_yet_in(tx, LIVE_LEAKS, leaks, year), year)
+    tx.append(LIVE_LEAKS, _not_yet_in(tx, LIVE_LEAKS, leaks, part), part)
     tx.append("quarantine/live_requests", quarantined_requests(candidates))
 
 
@@ -56,13 +56,13 @@ def count_daily_reports(tx: Transaction, raw: DataFrame, late_after: timedelta =
     counts = by_place.agg(F.count("*").alias("report_count"), F.count_if(is_late).alias("late_reports"))
     reported = materialize(counts, tx.spark)
 
-    year = F.year("report_day")
-    new_places = _not_yet_in(tx, DAILY_PLACES, reported.select("report_day", *PLACE), year)
-    tx.append(DAILY_PLACES, new_places, year)
+    part = partition_of(*_tile(), F.trunc("report_day", "quarter"))
+    new_places = _not_yet_in(tx, DAILY_PLACES, reported.select("report_day", *PLACE), part)
+    tx.append(DAILY_PLACES, new_places, part)
     places_per_day = count_by(new_places, "report_day", name="place_count")
     parts = reported.drop(*PLACE).unionByName(places_per_day, allowMissingColumns=True)
     sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("report_count", "place_count", "late_reports"))
-    tx.merge(DAILY_REPORTS, parts, year, lambda rows: rows.groupBy("report_day").agg(*sums))
+    tx.merge(DAILY_REPORTS, parts, F.year("report_day"), lambda rows: rows.groupBy("report_day").agg(*sums))
 
 
 def update_episodes(tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GAP) -> None:
@@ -76,8 +76,11 @@ def update_episodes(tx: Transaction, raw: DataFrame, gap: timedelta = EPISODE_GA
     moments = {"started_at": opened, "ended_at": opened, "report_count": F.lit(1)}
     stretch = F.unix_micros(opened) - F.pmod(F.unix_micros(opened), F.lit(gap_micros))
     spans = _combine_spans(requests.leak_reports(raw).withColumns(moments), stretch)
-    tile = partition_of(*(F.floor(F.col(name) / TILE_DEGREES) for name in PLACE))
-    tx.merge(EPISODES, spans, tile, partial(_episodes, gap_micros=gap_micros))
+    tx.merge(EPISODES, spans, partition_of(*_tile()), partial(_episodes, gap_micros=gap_micros))
+
+
+def _tile() -> list[Column]:
+    return [F.floor(F.col(name) / TILE_DEGREES) for name in PLACE]
 
 
 def _episodes(spans: DataFrame, gap_micros: int) -> DataFrame:

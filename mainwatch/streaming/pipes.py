@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from mainwatch.columns import PIPE_YEAR, PREDICTION, PROBABILITY
 from mainwatch.models.bundle import LeakModel
-from mainwatch.operators import matching, requests
-from mainwatch.operators.spatial_join import nearest_join
+from mainwatch.operators import matching, requests, spatial_join
+from mainwatch.operators.joins import MAX_BROADCAST_ROWS, salted_join
 from mainwatch.operators.thresholds import prediction
 from mainwatch.session import materialize
 from mainwatch.settings import MatchRules
-from mainwatch.sources.warehouse import Transaction
+from mainwatch.sources.warehouse import Transaction, Warehouse
 from mainwatch.streaming.runner import BatchJob, partition_of
 
 PIPE_IDS_PER_RANGE = 100_000
+CELLS_PER_TILE_SIDE = 128
 
 LINKED_REPORTS = "linked_reports"
 PIPE_YEAR_LEAKS = "pipe_year_leaks"
@@ -23,14 +24,39 @@ PIPE_LEAK_STATE = "pipe_leak_state"
 LIVE_SCORES = "live_scores"
 
 
+class TiledRegister:
+    """The pipes' segments, listed by grid cell once and stored by tile, so that a batch reads only its own tiles."""
+
+    def __init__(self, pipes: DataFrame, rules: MatchRules) -> None:
+        self._rules, self._cell_m = rules, spatial_join.usual_cell_size(rules.radius_m)
+        self._tile = partition_of(*(F.floor(F.col(name) / CELLS_PER_TILE_SIDE) for name in spatial_join.CELL))
+        segments = spatial_join.without_copies(spatial_join.west_to_east(matching.pipe_segments(pipes, rules)))
+        with Warehouse.temporary(pipes.sparkSession).transaction() as tx:
+            tx.append("cells", spatial_join.with_segment_cells(segments, rules.radius_m, self._cell_m), self._tile)
+        self._store = tx
+
+    def match(self, leaks: DataFrame) -> DataFrame:
+        """What ``matching.match_leaks`` gives for these leaks and the register."""
+        points = matching.period_points(leaks, self._rules).where(F.col("x_m").isNotNull())
+        placed = materialize(spatial_join.with_point_cell(points, self._cell_m), self._store.spark)
+        points_per_tile = dict(placed.groupBy(self._tile).count().collect())
+        cells = self._store.read("cells", points_per_tile)
+        if sum(points_per_tile.values()) <= MAX_BROADCAST_ROWS:
+            pairs = cells.join(F.broadcast(placed), list(spatial_join.CELL))
+        else:
+            pairs = salted_join(placed, cells, spatial_join.CELL)
+        candidates = spatial_join.within_radius(pairs, self._rules.radius_m).where(spatial_join.in_service("leak_year"))
+        return spatial_join.nearest_of(candidates, ["leak_id", "leak_year"])
+
+
 def report_linker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> BatchJob:
     """A job that appends every leak report, with its pipe or with nulls, to ``linked_reports``."""
-    segments = materialize(matching.pipe_segments(pipes, rules))
+    register = TiledRegister(pipes, rules)
 
     def link(tx: Transaction, raw: DataFrame) -> None:
         reports = requests.leak_reports(raw).select(F.col("id").alias("leak_id"), "leak_year", *requests.PLACE)
         reports = materialize(reports, tx.spark)
-        matches = nearest_join(matching.period_points(reports, rules), segments, rules.radius_m).drop("leak_year")
+        matches = register.match(reports).drop("leak_year")
         linked = reports.join(matches, "leak_id", "left").withColumnRenamed("leak_id", "request_id")
         tx.append(LINKED_REPORTS, linked.select("request_id", "leak_year", "pipe_id", "distance_m"))
 
@@ -42,10 +68,10 @@ def pipe_state_tracker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> Ba
 
     The state is derived from counts per pipe and year, so leaks may arrive in any order.
     """
-    segments = materialize(matching.pipe_segments(pipes, rules))
+    register = TiledRegister(pipes, rules)
 
     def track(tx: Transaction, leaks: DataFrame) -> None:
-        matches = nearest_join(materialize(matching.period_points(leaks, rules), tx.spark), segments, rules.radius_m)
+        matches = register.match(leaks)
         id_range = partition_of(F.floor(F.col("pipe_id") / PIPE_IDS_PER_RANGE))
         added = matches.select("pipe_id", "leak_year", F.lit(1).cast("long").alias("leaks"), "distance_m")
         rewritten = tx.merge(PIPE_YEAR_LEAKS, added, id_range, _per_pipe_year)

@@ -13,7 +13,17 @@ from mainwatch.queries.feeds import pipe_register
 from mainwatch.sources.tables import TableFolder, read_table
 from mainwatch.sources.warehouse import Transaction
 from mainwatch.streaming import feeds, pipes, runner
-from tests.support import LOADED_AT, assert_same_table, open_duckdb, raw_table, records, request_record
+from tests.support import (
+    LOADED_AT,
+    assert_same_table,
+    feature,
+    open_duckdb,
+    pipe_table,
+    raw_table,
+    records,
+    request_record,
+    respelt,
+)
 
 # The table that each job maintains, with its input, how to make the job, and the SQL of the final table.
 STREAMS = {
@@ -63,7 +73,24 @@ def test_shuffled_batches_with_crashes_before_and_after_a_commit(
     os.utime(inbox / "old and empty.parquet", (1, 1))
     catch_up()
     assert warehouse.snapshot().notes["streams/test/batch"] == 3
-    assert_same_table(warehouse.read(output).toArrow(), open_duckdb(small_dir).sql(sql).to_arrow_table())
+    expected = open_duckdb(small_dir).sql(sql).to_arrow_table()
+    assert_same_table(respelt(warehouse.read(output).toArrow()), respelt(expected))
+
+
+def test_a_batch_of_one_leak_reads_only_its_own_tile_of_the_register_and_the_state(spark, warehouse, monkeypatch):
+    towns = {number: 45.1 + number for number in range(4)}
+    register = pipe_table(spark, {pipe: feature([[-123.1001, lat], [-123.0999, lat]]) for pipe, lat in towns.items()})
+    jobs = [pipes.report_linker(register), feeds.add_new_leaks, feeds.count_daily_reports]
+    with warehouse.transaction() as tx:
+        for job in jobs[1:]:
+            job(tx, raw_table(spark, [request_record(latitude=lat) for lat in towns.values()]))
+    folders, read = Transaction.folders, {}
+    monkeypatch.setattr(Transaction, "folders", lambda tx, name, *some: read.setdefault(name, folders(tx, name, *some)))
+    with warehouse.transaction() as tx:
+        for job in jobs:
+            job(tx, raw_table(spark, [request_record(latitude=towns[2])]))
+    assert [len(read[name]) for name in ("cells", feeds.LIVE_LEAKS, feeds.DAILY_PLACES)] == [1, 1, 1]
+    assert warehouse.read(pipes.LINKED_REPORTS).first().pipe_id == 2 and warehouse.read(feeds.LIVE_LEAKS).count() == 4
 
 
 def test_a_stream_that_lost_its_checkpoint_is_stopped(spark, warehouse):

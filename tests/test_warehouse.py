@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mainwatch.session import materialize, shared_folder, short_lived_scratch
+from mainwatch.sources import warehouse as warehouses
+from mainwatch.sources.filesystem import StoragePath
 from mainwatch.sources.warehouse import ConflictError
 
 
@@ -75,6 +77,31 @@ def test_compaction_keeps_the_rows_and_their_partitions(spark, warehouse):
     assert ids(warehouse.snapshot().read("one", [0])) == list(range(10))
 
 
+def test_an_upsert_can_remove_rows_and_whole_partitions(spark, warehouse):
+    with warehouse.transaction() as tx:
+        tx.replace("one", spark.range(20), F.expr("id div 10"))
+        tx.upsert("one", spark.range(1), ["id"], F.expr("id div 10"), removed=spark.range(3, 20))
+    assert ids(warehouse.read("one")) == [0, 1, 2]
+
+
+def test_appended_folders_are_gathered_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "FOLDERS_PER_TIER", 2)
+    for count in range(1, 6):
+        with warehouse.transaction() as tx:
+            tx.append("one", spark.range(count - 1, count))
+        assert len(tx.folders("one")) == count.bit_count()
+    assert ids(warehouse.read("one")) == list(range(5))
+
+
+def test_a_snapshot_looks_at_few_of_the_past_commits(warehouse, monkeypatch):
+    for number in range(1, 34):
+        with warehouse.transaction() as tx:
+            tx.notes["commits"] = tx.notes.get("commits", 0) + 1
+    exists, probed = StoragePath.exists, []
+    monkeypatch.setattr(StoragePath, "exists", lambda path: probed.append(path) or exists(path))
+    assert warehouse.snapshot().notes["commits"] == number and len(probed) < 14
+
+
 def test_an_empty_partitioned_table_keeps_its_columns(spark, warehouse):
     with warehouse.transaction() as tx:
         tx.append("one", spark.range(0), F.col("id"))
