@@ -5,13 +5,12 @@ Pipes are linked through their junctions and never to each other, so a junction
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
-
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainwatch.functions.batches import offsets_of, ranges
 from mainwatch.operators.components import EDGES_PER_BLOCK, connected_components
 from mainwatch.operators.joins import salted_join
 from mainwatch.operators.mains import TRANSMISSION
@@ -19,12 +18,15 @@ from mainwatch.operators.ordering import with_row_number
 from mainwatch.operators.shapes import with_ends
 from mainwatch.session import materialize, ship_package
 from mainwatch.settings import DEFAULT_UTM_ZONE
+from mainwatch.sources.warehouse import Warehouse, partitions_of
 
 PIPES_PER_BLOCK = 50_000
 BAND_DEGREES = 0.2
 
 _JUNCTION = ("end_lon", "end_lat")
 _UNREACHED = 2**31 - 2
+_ONE_HOP = 2**32
+_LINKS = "block bigint, pipe_id bigint, end_lon double, end_lat double, hops int, source bigint, gained boolean"
 
 
 def network_components(
@@ -52,9 +54,9 @@ def hops_to_sources(
 ) -> DataFrame:
     """Each usable pipe's fewest ``hops`` to any of the ``sources``, and the lowest id among the sources that near.
 
-    The pipes are cut into compact blocks, and each block is searched to the end in one task. Blocks then offer
-    their routes to each other at shared junctions, and only those that gain are searched again. So the number of
-    Spark steps is the number of block borders that a route crosses, not its length.
+    The pipes are cut into compact blocks, and each block is searched to the end in one task. The routes that a block
+    gained are then offered to the blocks it shares a junction with, and only those that gain in turn are searched and
+    stored again. So the number of Spark steps is the number of block borders that a route crosses, not its length.
     """
     ship_package(pipes.sparkSession)
     marked = with_ends(pipes.select("pipe_id", "geom"), utm_zone).join(
@@ -69,54 +71,71 @@ def hops_to_sources(
         F.coalesce("hops", F.lit(_UNREACHED)).alias("hops"),
         F.col("pipe_id").alias("source"),
     )
-    settled = pending.limit(0)
-    while True:
-        searched = pending.groupBy("block").applyInArrow(_search_block, pending.schema.toNullable())
-        links = materialize(searched.unionByName(settled))
-        offers = materialize(_better_routes(links))
-        if offers.isEmpty():
-            break
-        gaining = offers.select("block").distinct()
-        settled = links.join(gaining, "block", "left_anti")
-        pending = links.join(gaining, "block", "left_semi").unionByName(offers, allowMissingColumns=True)
+    blocks_at = pending.groupBy(*_JUNCTION).agg(F.collect_set("block").alias("blocks"))
+    borders, by_block = materialize(blocks_at.where(F.size("blocks") > 1)), F.col("block")
+    pending = pending.withColumn("gained", F.col("hops") == 0)
+    with Warehouse.temporary(pipes.sparkSession).transaction() as store:
+        while True:
+            searched = pending.groupBy("block").applyInArrow(_search_block, _LINKS)
+            offers = materialize(_offers(store.replace_partitions("links", searched, by_block), borders))
+            offered = store.read("links", partitions_of(offers, by_block))
+            routes = offered.select("block", *_JUNCTION, "pipe_id", _route().alias("known"))
+            better = routes.join(offers, ["block", *_JUNCTION]).where(_route() < F.col("known"))
+            accepted = materialize(better.drop("known").withColumn("gained", F.lit(True)))
+            if not (gaining := partitions_of(accepted, by_block)):
+                break
+            pending = store.read("links", gaining).withColumn("gained", F.lit(False)).unionByName(accepted)
 
     route = F.when(F.col("hops") < _UNREACHED, F.struct("hops", F.col("source").alias("source_pipe_id")))
-    return links.withColumn("route", route).select("pipe_id", "route.*").distinct()
+    return store.read("links").withColumn("route", route).select("pipe_id", "route.*").distinct()
+
+
+def _route() -> Column:
+    return F.struct("hops", "source")
+
+
+def _offers(links: DataFrame, borders: DataFrame) -> DataFrame:
+    """For every block at a border junction, the best route just gained there, one hop longer."""
+    best = links.where("gained").groupBy(*_JUNCTION).agg(F.min(_route()).alias("best")).join(borders, list(_JUNCTION))
+    longer = (F.col("best.hops") + 1).alias("hops")
+    return best.select(F.explode("blocks").alias("block"), *_JUNCTION, longer, "best.source")
 
 
-def _better_routes(links: DataFrame) -> DataFrame:
-    """The junctions at which another block's route, one hop longer, would improve a pipe of this block."""
-    route = F.struct("hops", "source")
-    per_block = links.groupBy(*_JUNCTION, "block").agg(F.min(route).alias("best"), F.max(route).alias("worst"))
-    shared = per_block.withColumn("best", F.min("best").over(Window.partitionBy(*_JUNCTION)))
-    offer = F.struct((F.col("best.hops") + 1).alias("hops"), F.col("best.source").alias("source"))
-    better = shared.withColumn("offer", offer).where(F.col("offer") < F.col("worst"))
-    return better.select("block", *_JUNCTION, "offer.*")
+class _Neighbours:
+    """One direction of the links between pipes and junctions, both numbered from 0."""
+
+    def __init__(self, origins: np.ndarray, targets: np.ndarray) -> None:
+        self._counts, self._targets = np.bincount(origins), targets[np.argsort(origins)]
+        self._starts = offsets_of(self._counts)
+
+    def spread(self, origins: np.ndarray, routes: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """Pass the origins' routes on to their neighbours' ``known`` routes, and return the neighbours that gained."""
+        counts = self._counts[origins]
+        targets, offered = self._targets[ranges(self._starts[origins], counts)], np.repeat(routes, counts)
+        gaining = np.unique(targets[offered < known[targets]])
+        np.minimum.at(known, targets, offered)
+        return gaining
 
 
 def _search_block(block: pa.Table) -> pa.Table:
-    """Spread the known routes through one block, shortest first. A row without a pipe is an offer at a junction."""
-    pipes_at, ends_of, queue = defaultdict(list), defaultdict(list), []
-    rows = list(zip(*(block[name].to_pylist() for name in ("pipe_id", *_JUNCTION, "hops", "source")), strict=True))
-    for pipe, lon, lat, _, _ in rows:
-        if pipe is not None:
-            pipes_at[lon, lat].append(pipe)
-            ends_of[pipe].append((lon, lat))
-    for pipe, lon, lat, hops, source in rows:
-        if hops < _UNREACHED:
-            queue += [(hops, source, reached) for reached in (pipes_at[lon, lat] if pipe is None else [pipe])]
-
-    routes: dict[int, tuple[int, int]] = {}
-    heapq.heapify(queue)
-    while queue:
-        hops, source, pipe = heapq.heappop(queue)
-        if pipe not in routes:
-            routes[pipe] = hops, source
-            for junction in ends_of[pipe]:
-                for neighbour in pipes_at.pop(junction, ()):
-                    heapq.heappush(queue, (hops + 1, source, neighbour))
-
-    links = block.filter(block["pipe_id"].is_valid()).drop_columns(["hops", "source"])
-    hops, sources = zip(*(routes.get(pipe, (_UNREACHED, pipe)) for pipe in links["pipe_id"].to_pylist()), strict=True)
-    links = links.append_column("hops", pa.array(hops, pa.int32()))
-    return links.append_column("source", pa.array(sources, pa.int64()))
+    """Spread the ``gained`` routes through one block, a whole frontier at a time, and mark the links that gain.
+
+    A route is one integer, its hops above its source's rank, so that the least is the best. Repeated links are merged.
+    """
+    pipe_ids, pipes = np.unique(block["pipe_id"], return_inverse=True)
+    places, junctions = np.unique(block["end_lon"].to_numpy() + 1j * block["end_lat"].to_numpy(), return_inverse=True)
+    sources, ranks = np.unique(block["source"], return_inverse=True)
+    to_junctions, to_pipes = _Neighbours(pipes, junctions), _Neighbours(junctions, pipes)
+    of_pipe, at_junction = (np.full(len(names), np.iinfo(np.int64).max) for names in (pipe_ids, places))
+    np.minimum.at(of_pipe, pipes, block["hops"].to_numpy().astype(np.int64) * _ONE_HOP + ranks)
+
+    frontier, gained = np.unique(pipes[block["gained"].to_numpy()]), np.zeros(len(pipe_ids), bool)
+    while len(frontier):
+        gained[frontier] = True
+        reached = to_junctions.spread(frontier, of_pipe[frontier] + _ONE_HOP, at_junction)
+        frontier = to_pipes.spread(reached, at_junction[reached], of_pipe)
+
+    links = np.unique(pipes * len(places) + junctions, return_index=True)[1]
+    hops, source_ranks = np.divmod(of_pipe[pipes[links]], _ONE_HOP)
+    found = {"hops": hops.astype(np.int32), "source": sources[source_ranks], "gained": gained[pipes[links]]}
+    return pa.table({name: block[name].take(links) for name in ("block", "pipe_id", *_JUNCTION)} | found)

@@ -10,6 +10,7 @@ from mainwatch.operators.components import connected_components
 from mainwatch.operators.frames import local_frame
 from mainwatch.queries import network as queries
 from mainwatch.queries.spatial_sql import matches_cte
+from mainwatch.sources.warehouse import Transaction
 from tests.support import feature, pipe_table
 
 
@@ -99,6 +100,15 @@ def test_components_of_a_long_chain_a_hub_and_scraps_across_tiny_blocks(spark):
     assert dict(zip(found.node, lowest, strict=True)) == lowest_connected(neighbours)
 
 
+def test_a_step_rewrites_only_the_blocks_that_gained(spark, monkeypatch):
+    write, written = Transaction._write, []
+    monkeypatch.setattr(Transaction, "_write", lambda *given: written.append(write(*given)) or written[-1])
+    chain = pipe_table(spark, {pipe: feature([[-123 + x / 1000, 45] for x in (pipe, pipe + 1)]) for pipe in range(9)})
+    found = network.hops_to_sources(chain, local_frame(spark, [(0,)], "pipe_id long"), pipes_per_block=3)
+    assert sorted(found.collect()) == [(pipe, pipe, 0) for pipe in range(9)]
+    assert list(map(sorted, written)) == [["0", "1", "2"], ["1"], ["2"]]
+
+
 def test_routes_cross_block_borders_and_ties_go_to_the_lowest_source(spark):
     random = np.random.default_rng(4)
     streets = [
