@@ -9,7 +9,7 @@ from mainwatch.operators import landing, mains, requests
 from mainwatch.plans import incremental, ingest
 from mainwatch.session import scratch_path
 from mainwatch.sources.export_files import read_download_archive, write_download_archive
-from mainwatch.sources.tables import RAW_MAINS, RAW_REQUESTS, read_table, read_tables
+from mainwatch.sources.tables import RAW_MAINS, RAW_REQUESTS, RELOADED_MAINS, read_table, read_tables
 from mainwatch.sources.warehouse import Warehouse
 
 
@@ -30,7 +30,7 @@ def leak_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_export_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every download by its status and JSON shape, and count its records, before anything is landed."""
     classified = landing.classify_responses(read_table(spark, data_dir, "export_responses"))
-    return classified.select("response_id", "dataset", "verdict", F.array_size("records").alias("record_count"))
+    return classified.select("response_id", "dataset", "verdict", "record_count")
 
 
 def import_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +111,12 @@ def pipes_in_both_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the archive's leak table load by load, without changing an id."""
     return incremental.merge_requests(Warehouse.temporary(spark), *read_tables(spark, data_dir, *RAW_REQUESTS))
+
+
+def carry_pipe_ids_across_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the pipe feeds and then their later export, and return what became of every pipe."""
+    warehouse = Warehouse.temporary(spark)
+    for load in (RAW_MAINS, RELOADED_MAINS):
+        with warehouse.transaction() as tx:
+            changes = incremental.reload_mains(tx, *read_tables(spark, data_dir, *load))
+    return changes

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mainwatch.queries.feeds_sql import MAINS_CTE, REQUESTS_CTE
+from mainwatch.queries.feeds_sql import MAINS_CTE, REQUESTS_CTE, RESPONSES_CTE
 from mainwatch.queries.spatial_sql import matches_cte
 
 
@@ -53,6 +53,21 @@ MODEL_TABLE = f"WITH {_HISTORY_CTE} SELECT * FROM history WHERE analysis_year <
 
 MODEL_TABLE_FROM_RAW = f"WITH {_FROM_RAW_CTE} SELECT * FROM history WHERE analysis_year < 2026"
 
+_LEAK_CASE = """(raw_json ->> '$.department') = 'ENG - Waterworks Operations'
+    AND (raw_json ->> '$.service_request_type') = 'Water Leak Case'
+    AND (raw_json ->> '$.closure_reason') IN ('Service provided', 'Dispatched to Crew')"""
+_LANDED_FEED = """raw_{0} AS (
+    SELECT row_number() OVER (ORDER BY response_id, record_index) AS id, raw_json, fetched_at AS imported_at
+    FROM landed WHERE dataset = '{0}' AND {1}
+)"""
+
+MODEL_TABLE_FROM_DOWNLOADS = f"""
+WITH {RESPONSES_CTE},
+{_LANDED_FEED.format("distribution_mains", "true")}, {_LANDED_FEED.format("transmission_mains", "true")},
+{_LANDED_FEED.format("requests_archive", _LEAK_CASE)}, {_LANDED_FEED.format("requests_current", _LEAK_CASE)},
+{_FROM_RAW_CTE}
+SELECT * FROM history WHERE analysis_year < 2026"""
+
 STAGE_COUNTS = f"""
 WITH {_FROM_RAW_CTE}
 SELECT 'raw_distribution_mains' AS stage, count(*) AS row_count FROM raw_distribution_mains

@@ -12,6 +12,7 @@ from mainwatch.sources.filesystem import StoragePath
 from mainwatch.sources.warehouse import Warehouse
 
 RAW_MAINS = ("raw_distribution_mains", "raw_transmission_mains")
+RELOADED_MAINS = ("reload_distribution_mains", "reload_transmission_mains")
 RAW_REQUESTS = ("raw_requests_archive", "raw_requests_current")
 
 RAW_RECORD = "id bigint, raw_json string, imported_at timestamp"
@@ -21,7 +22,7 @@ _PIPE = (
 )
 SCHEMAS = {
     "export_responses": "response_id bigint, dataset string, fetched_at timestamp, http_status int, body string",
-    **dict.fromkeys((*RAW_MAINS, *RAW_REQUESTS), RAW_RECORD),
+    **dict.fromkeys((*RAW_MAINS, *RELOADED_MAINS, *RAW_REQUESTS), RAW_RECORD),
     "pipes": f"pipe_id bigint, {_PIPE}, geom string",
     "leaks": "leak_id bigint, leak_year int, longitude double, latitude double, geom string",
     "model_rows": (
