@@ -34,7 +34,11 @@ class Run:
     warehouse: Warehouse
 
     def read(self, *names: str) -> list[DataFrame]:
-        return [self.source.read(name) for name in names]
+        return [self.source.read(self._stored_name(name)) for name in names]
+
+    def _stored_name(self, name: str) -> str:
+        """A table that is not there as such may be there under lasting ids."""
+        return f"tracked_{name}" if name not in self.source and f"tracked_{name}" in self.source else name
 
     def commit(self, job: Callable[..., object], *inputs: str, **parameters) -> None:
         """Run a job on the named tables in one transaction."""
@@ -49,7 +53,9 @@ class Run:
 
     @property
     def shapes(self) -> DataFrame | None:
-        return next((self.source.read(name) for name in ("pipe_shapes", "pipes") if name in self.source), None)
+        is_tracked = self._stored_name("model_rows") == incremental.TRACKED_MODEL_ROWS
+        names = [incremental.TRACKED_PIPES] if is_tracked else ["pipe_shapes", "pipes"]
+        return next((self.source.read(name) for name in names if name in self.source), None)
 
     @property
     def rules(self) -> MatchRules:
@@ -80,7 +86,7 @@ def import_exports(run: Run) -> None:
         responses = read_export_files(run.warehouse.spark, paths, run.options.json_lines)
     else:
         responses = run.source.read("export_responses")
-    ingest.land_exports(run.warehouse, responses, run.options.strict)
+    ingest.land_exports(run.warehouse, responses, run.options.strict, run.options.leak_requests_only)
 
 
 def check_values(run: Run) -> None:
@@ -131,26 +137,31 @@ def rebuild_tables(run: Run) -> None:
     rebuild.rebuild_tables(run.warehouse, run.source, run.rules, keep_unlabelled=keep, **run.cleaning)
 
 
+def build_from_downloads(run: Run) -> None:
+    """Land export_responses and build every table from them, resuming after the last finished stage."""
+    options = {name: getattr(run.options, name) for name in ("leak_requests_only", "keep_unlabelled")}
+    rebuild.build_from_downloads(run.warehouse, run.source, run.rules, **options, **run.cleaning)
+
+
 def backfill_shapes(run: Run) -> None:
     """Give a projected shape to the warehouse's pipes that lack one."""
     run.commit(tables.backfill_shapes, rules=run.rules)
 
 
 def reload_mains(run: Run) -> None:
-    """Load a new export of the pipe feeds, keeping the pipes' ids."""
-    run.commit(incremental.reload_mains, *RAW_MAINS, rules=run.rules)
+    """Load a new export of the pipe feeds, keeping the pipes' ids, and refresh the tracked tables."""
+    incremental.apply_pipe_load(run.warehouse, *run.read(*run.options.feeds), run.rules)
 
 
 def merge_requests(run: Run) -> None:
-    """Merge newly loaded requests into the tracked leaks."""
-    incremental.merge_requests(run.warehouse, *run.read(*RAW_REQUESTS))
+    """Merge requests not seen before into the tracked leaks, and refresh the tracked tables."""
+    incremental.apply_requests(run.warehouse, *run.read(*RAW_REQUESTS), run.rules)
 
 
 def merge_leaks(run: Run) -> None:
-    """Merge leaks not seen before into the tracked history, starting it if there is none."""
-    is_started = incremental.TRACKED_HISTORY in run.warehouse.snapshot()
-    job = incremental.merge_late_leaks if is_started else incremental.start_history
-    run.commit(job, "pipes", "leaks", rules=run.rules)
+    """Merge a table of leaks into the tracked history, under the tracked pipes' ids if there are any."""
+    register = incremental.TRACKED_PIPES if incremental.TRACKED_PIPES in run.source else "pipes"
+    run.commit(incremental.update_history, register, "leaks", rules=run.rules)
 
 
 def _train(run: Run, job: Callable[..., object], defaults: TreeSettings, **parameters) -> None:
@@ -193,6 +204,13 @@ def export_scores(run: Run) -> None:
     run.commit(exports.publish_outside_scores, "model_scores", "model_rows", shapes=run.shapes, years=run.split)
 
 
+def publish_site(run: Run) -> None:
+    """Release one year's lists and maps of the models in model_scores, behind index.json in --output."""
+    tables, years = run.read("model_scores", "model_rows"), (run.options.score_year, run.options.validation_year)
+    if not exports.publish_site(run.warehouse, *tables, run.shapes, *years):
+        print(f"No pipe is ranked in {run.options.score_year}, so the site is unchanged")
+
+
 # Each stream's input table, and how to make the job that takes its batches.
 STREAMS: dict[str, tuple[str, Callable[[Run], runner.BatchJob]]] = {
     "land-exports": ("export_responses", lambda run: feeds.land_responses),
@@ -245,6 +263,15 @@ def _file_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--json-lines", action="store_true", help="the files hold one record per line")
 
 
+def _filter_option(parser: argparse.ArgumentParser) -> None:
+    only = "land only the water department's served or dispatched leak requests"
+    parser.add_argument("--leak-requests-only", action="store_true", help=only)
+
+
+def _feeds_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--feeds", nargs=2, default=RAW_MAINS, metavar=("DISTRIBUTION", "TRANSMISSION"))
+
+
 def _period_option(parser: argparse.ArgumentParser, name: str, usual: Period) -> None:
     parser.add_argument(name, type=int, nargs=2, default=[usual.first, usual.last], metavar=("FIRST", "LAST"))
 
@@ -269,8 +296,9 @@ def _split_options(parser: argparse.ArgumentParser) -> None:
 
 def _training_options(parser: argparse.ArgumentParser) -> None:
     _split_options(parser)
+    kinds = {"int": {"type": int}, "float": {"type": float}, "bool": {"action": argparse.BooleanOptionalAction}}
     for field in fields(TreeSettings):
-        parser.add_argument(f"--{field.name.replace('_', '-')}", type={"int": int, "float": float}[field.type])
+        parser.add_argument(f"--{field.name.replace('_', '-')}", **kinds[field.type])
 
 
 def _grid_option(parser: argparse.ArgumentParser) -> None:
@@ -306,7 +334,7 @@ def _table_option(parser: argparse.ArgumentParser) -> None:
 
 
 COMMANDS = {
-    import_exports: [_strict_option, _file_options],
+    import_exports: [_strict_option, _file_options, _filter_option],
     check_values: [_strict_option],
     clean_mains: [_strict_option],
     clean_leaks: [_cleaning_options],
@@ -316,9 +344,10 @@ COMMANDS = {
     label_history: [],
     model_table: [_match_options, _label_option],
     rebuild_tables: [_cleaning_options, _match_options, _label_option],
+    build_from_downloads: [_cleaning_options, _match_options, _label_option, _filter_option],
     backfill_shapes: [_match_options],
-    reload_mains: [_match_options],
-    merge_requests: [],
+    reload_mains: [_match_options, _feeds_option],
+    merge_requests: [_match_options],
     merge_leaks: [_match_options],
     train_balanced: [_training_options],
     train_tuned: [_training_options, _grid_option],
@@ -327,6 +356,7 @@ COMMANDS = {
     forecast: [_cleaning_options, _match_options, _label_option, _training_options],
     score_newest: [_model_option],
     export_scores: [_split_options],
+    publish_site: [_split_options],
     stream: [_stream_options, _match_options, _model_option],
     query: [_query_option],
     compact: [_table_option],

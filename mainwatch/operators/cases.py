@@ -6,11 +6,16 @@ whatever columns the caller names, such as model and year. Ranks break ties by `
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.columns import LABEL, PIPE_YEAR
 from mainwatch.operators.features import labelled_rows
+from mainwatch.operators.ordering import top_rows, within_reach
+
+SCORE_BANDS = 4_096
 
 
 def valid_scores(scores: DataFrame) -> DataFrame:
@@ -32,6 +37,12 @@ def riskiest_first() -> list[Column]:
     return [F.desc("score"), F.asc("pipe_id")]
 
 
+def riskiest(cases: DataFrame, limit: int, name: str, by: Sequence[str]) -> DataFrame:
+    """The ``limit`` riskiest cases of each group, ranked in ``name``. Cases below an exact cut-off are not sorted."""
+    candidates = within_reach(cases, limit, -F.floor(F.col("score") * SCORE_BANDS), by)
+    return top_rows(candidates, limit, name, riskiest_first(), by)
+
+
 def class_counts() -> list[Column]:
     """The aggregates ``positives`` and ``negatives``."""
     return [F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")]

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainwatch.functions.numbers import ratio
-from mainwatch.operators.cases import class_counts, riskiest_first
+from mainwatch.operators.cases import class_counts, riskiest, riskiest_first
 from mainwatch.operators.frames import with_each
 from mainwatch.operators.joins import join_groups
-from mainwatch.operators.ordering import top_rows, with_row_number, with_running_sums
+from mainwatch.operators.ordering import with_row_number, with_running_sums
 
 # The list lengths at which a ranking is reported, and at which two models' rankings are compared.
 TOP_K = (100, 250, 500, 1000, 2500, 5000, 10000)
@@ -80,7 +80,7 @@ def curve_points(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def leaks_in_top_k(cases: DataFrame, by: Sequence[str], k_values: Sequence[int] = TOP_K) -> DataFrame:
     """The leaks among each group's k riskiest cases. A k beyond the group's size is cut down to it."""
-    top = top_rows(cases.select(*by, "pipe_id", "score", "label"), max(k_values), "rank", riskiest_first(), by)
+    top = riskiest(cases.select(*by, "pipe_id", "score", "label"), max(k_values), "rank", by)
     found = (
         with_each(top, "requested_k", k_values)
         .where(F.col("rank") <= F.col("requested_k"))
@@ -117,7 +117,7 @@ def top_list_agreement(scores: DataFrame, k_values: Sequence[int] = AGREEMENT_K)
     Pipes are counted per set of models that list them, so pairs are formed of models only, never of pipes.
     """
     scores = scores.select("model_name", "pipe_id", "score")
-    top = top_rows(scores, max(k_values), "rank", riskiest_first(), ["model_name"])
+    top = riskiest(scores, max(k_values), "rank", ["model_name"])
     listed = with_each(top, "k", k_values).where(F.col("rank") <= F.col("k"))
 
     listers = listed.groupBy("k", "pipe_id").agg(F.sort_array(F.collect_set(F.struct("model_name"))).alias("models"))

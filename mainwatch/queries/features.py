@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainwatch.columns import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES, PIPE_YEAR
 from mainwatch.models.encoders import OneHotEncoder
-from mainwatch.operators import features, panel
+from mainwatch.operators import drift, features, panel
 from mainwatch.sources.tables import read_table
 
 
@@ -60,7 +60,8 @@ def one_hot_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled row as a dense vector without missing values."""
     encoder = OneHotEncoder.fit(_train(spark, data_dir))
-    return _labelled(spark, data_dir).select(*PIPE_YEAR, encoder.vector().alias("features"), LABEL)
+    encoded = encoder.encode(_labelled(spark, data_dir))
+    return encoded.select(*PIPE_YEAR, encoder.dense(encoded["vector"]).alias("features"), LABEL)
 
 
 def undersample_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +72,13 @@ def undersample_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quantiles of the numeric training features, for cheap fill values and range checks."""
     return features.estimate_quantiles(_train(spark, data_dir))
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature has moved from the training years in every later year."""
+    return drift.feature_drift(read_table(spark, data_dir, "model_rows"))
+
+
+def pipe_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that a pipe of each material reaches each age without a leak, for planning renewals."""
+    return panel.survival_curves(read_table(spark, data_dir, "model_rows"))

@@ -78,3 +78,50 @@ SELECT pipe_id, analysis_year,
         || [list_contains(set_slots, slot)::DOUBLE FOR slot IN range(slot_count)] AS features,
     leaks_next_year
 FROM encoded"""
+
+SURVIVAL_CURVES = """
+SELECT coalesce(material, 'Unknown') AS material, pipe_age, count(*) AS at_risk,
+    count(*) FILTER (leaked_that_year = 1) AS first_leaks, first_leaks / at_risk AS hazard,
+    product(1 - hazard) OVER (PARTITION BY coalesce(material, 'Unknown') ORDER BY pipe_age) AS survival
+FROM model_rows now
+WHERE pipe_age >= 0 AND NOT EXISTS (
+    FROM model_rows WHERE pipe_id = now.pipe_id AND analysis_year < now.analysis_year AND leaked_that_year = 1
+)
+GROUP BY 1, 2"""
+
+_NUMBER = "SELECT year, '{name}' AS feature, nullif({name}::DOUBLE, 'NaN') AS value FROM compared"
+_CATEGORY = "SELECT year, '{name}' AS feature, {name} AS value FROM compared"
+
+FEATURE_DRIFT = f"""
+WITH compared AS (
+    SELECT *, if(analysis_year > 2022, analysis_year, 0) AS year FROM model_rows
+    WHERE analysis_year > 2022 OR analysis_year >= 2016 AND leaks_next_year IN (0, 1)
+),
+numbers AS ({_each(_NUMBER, NUMERIC_FEATURES, " UNION ALL ")}),
+categories AS ({_each(_CATEGORY, CATEGORICAL_FEATURES, " UNION ALL ")}),
+ordered AS (
+    SELECT feature, list(value ORDER BY value) AS seen FROM numbers WHERE year = 0 AND value NOTNULL GROUP BY feature
+),
+cuts AS (
+    SELECT feature, seen[1] AS low, seen[-1] AS high, [seen[(i * len(seen) + 9) // 10] FOR i IN range(1, 10)] AS cuts
+    FROM ordered
+),
+binned AS (
+    SELECT year, feature, if(value ISNULL, NULL, coalesce(len([1 FOR cut IN cuts IF cut < value]), 0))::VARCHAR AS bin,
+        value NOTNULL AND coalesce(value NOT BETWEEN low AND high, true) AS unseen
+    FROM numbers LEFT JOIN cuts USING (feature)
+    UNION ALL SELECT year, feature, value,
+        value NOTNULL AND NOT EXISTS (FROM categories WHERE year = 0 AND feature = c.feature AND value = c.value)
+    FROM categories c
+),
+shares AS (
+    SELECT feature, analysis_year, bin, count(*) FILTER (year > 0) AS rows, count(*) FILTER (unseen) AS unseen,
+        greatest(rows / sum(rows) OVER whole, 0.0001) AS a,
+        greatest((count(*) - rows) / sum(count(*) - rows) OVER whole, 0.0001) AS b
+    FROM binned JOIN (SELECT DISTINCT analysis_year FROM compared WHERE year > 0) ON year IN (0, analysis_year)
+    WHERE EXISTS (FROM compared WHERE year = 0)
+    GROUP BY feature, analysis_year, bin WINDOW whole AS (PARTITION BY feature, analysis_year)
+)
+SELECT feature, analysis_year, sum(rows)::BIGINT AS row_count, sum(if(bin ISNULL, rows, 0))::BIGINT AS missing_count,
+    sum(unseen)::BIGINT AS unseen_count, sum((a - b) * ln(a / b)) AS psi
+FROM shares GROUP BY feature, analysis_year"""

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainwatch.columns import PREDICTION, PROBABILITY, RISK_LIST, RISK_RANK
-from mainwatch.operators import estimates, evaluation, ranking, risk, thresholds
-from mainwatch.operators.cases import in_years, join_outcomes, riskiest_first, valid_scores
+from mainwatch.columns import PIPE_YEAR, PREDICTION, PROBABILITY, RISK_LIST, RISK_RANK
+from mainwatch.operators import calibration, estimates, evaluation, ranking, risk, thresholds
+from mainwatch.operators.cases import in_years, join_outcomes, riskiest, valid_scores
 from mainwatch.operators.features import with_unknown_categories
-from mainwatch.operators.ordering import top_rows
+from mainwatch.operators.frames import union_all
 from mainwatch.plans import exports
 from mainwatch.settings import SplitYears
 from mainwatch.sources.published_files import read_json_arrays
+from mainwatch.sources.site import summarize_site
 from mainwatch.sources.tables import read_table, read_tables
 from mainwatch.sources.warehouse import Warehouse
 
@@ -126,7 +127,7 @@ def export_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_top_risk_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each model's riskiest pipes as a JSON array, and read the files back as a web page would."""
     scored = _scoring_year(spark, data_dir)
-    top = risk.as_risk_list(top_rows(scored, exports.TOP_RISK_COUNT, RISK_RANK, riskiest_first(), _MODEL))
+    top = risk.as_risk_list(riskiest(scored, exports.TOP_RISK_COUNT, RISK_RANK, _MODEL))
     with Warehouse.temporary(spark).transaction() as tx:
         exports.publish_top_risks(tx, top)
     shown = top.select("pipe_id", RISK_RANK, "material", "years_since_last_leak", PROBABILITY, PREDICTION).schema
@@ -149,3 +150,20 @@ def inspection_plan_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riskiest pipes that fit an inspection budget of five percent of the network's length."""
     scores, shapes = read_tables(spark, data_dir, "model_scores", "pipe_shapes")
     return risk.plan_inspections(in_years(valid_scores(scores), YEARS.score), shapes)
+
+
+def calibrate_leak_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score beside the leak rate that the validation year showed at such scores of its model."""
+    steps = calibration.isotonic_steps(in_years(_cases(spark, data_dir), YEARS.validation))
+    calibrated = calibration.calibrate(valid_scores(read_table(spark, data_dir, "model_scores")), steps)
+    claimed = F.col("score").alias("leak_probability")
+    return calibrated.select("model_name", *PIPE_YEAR, claimed, "calibrated_probability")
+
+
+def publish_risk_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release the test year and then the scoring year on one site, reading each back through the site's index."""
+    site, releases = Warehouse.temporary(spark), []
+    for year in (YEARS.test, YEARS.score):
+        exports.publish_site(site, *read_tables(spark, data_dir, "model_scores", "model_rows", "pipe_shapes"), year)
+        releases.append(summarize_site(spark, str(site.root)).where(F.col("scoring_year") == year))
+    return union_all(releases)

@@ -171,3 +171,26 @@ SELECT model_name, pipe_id, row_number() OVER riskiest AS plan_rank, length_m,
 FROM scores JOIN lengths USING (pipe_id) WHERE analysis_year = 2025
 WINDOW riskiest AS (PARTITION BY model_name ORDER BY score DESC, pipe_id)
 QUALIFY cumulative_length_m <= 0.05 * sum(length_m) OVER (PARTITION BY model_name)"""
+
+# The fit at a score is the greatest, over all starts up to it, of the least mean over all ends from it on.
+CALIBRATED_SCORES = """
+WITH used AS (FROM model_scores WHERE leak_probability BETWEEN 0 AND 1),
+levels AS (
+    SELECT model_name, leak_probability AS score, count(*) AS cases, sum(leaks_next_year) AS leaks,
+        sum(cases) OVER upwards AS cases_through, sum(leaks) OVER upwards AS leaks_through
+    FROM used JOIN model_rows USING (pipe_id, analysis_year) WHERE analysis_year = 2023 AND leaks_next_year IN (0, 1)
+    GROUP BY model_name, leak_probability WINDOW upwards AS (PARTITION BY model_name ORDER BY leak_probability)
+),
+means AS (
+    SELECT model_name, b.score,
+        min((b.leaks_through - a.leaks_through + a.leaks) / (b.cases_through - a.cases_through + a.cases))
+            OVER (PARTITION BY model_name, a.score ORDER BY b.score DESC) AS least
+    FROM levels a JOIN levels b USING (model_name) WHERE a.score <= b.score
+),
+fitted AS (
+    SELECT model_name, if(score = min(score) OVER (PARTITION BY model_name), 0, score) AS leak_probability,
+        max(least) AS calibrated_probability
+    FROM means GROUP BY model_name, score
+)
+SELECT model_name, pipe_id, analysis_year, used.leak_probability, calibrated_probability
+FROM used ASOF JOIN fitted USING (model_name, leak_probability)"""

@@ -43,15 +43,23 @@ def test_a_forecast_is_retrained_only_when_a_setting_changes(run, small_dir):
     assert {"pipes", "model"} & set(run(*forecast, "--seed", "1")) == {"model"}
 
 
+def test_downloads_are_landed_and_built_only_once(run, small_dir):
+    build = ("build-from-downloads", "--leak-requests-only", "--input", small_dir)
+    assert {"raw_requests_archive", "quarantine/responses", "model_rows"} <= set(run(*build))
+    assert run(*build) == ["reports/stage_row_counts"]
+
+
 @pytest.mark.parametrize(
     ("arguments", "table"),
     [
         (["import-exports"], "raw_requests_current"),
+        (["import-exports", "--leak-requests-only"], "raw_requests_current"),
+        (["publish-site", "--score-year", "2024"], "exports/risk_list"),
         (["check-values"], "quarantine/bad_values"),
         (["reload-mains"], "tracked_pipes"),
         (["merge-requests"], "tracked_leaks"),
         (["export-scores"], "exports/risk_map"),
-        (["train-balanced", *FEW_TREES], "predictions"),
+        (["train-balanced", "--learning-rate", "0.3", "--no-overlap-trees", *FEW_TREES], "predictions"),
         (["train-undersampled", "--ratio", "2", *FEW_TREES], "reports/sample_rows_per_label"),
         (["train-tuned", "--grid", '{"learning_rate": [0.1, 0.2]}', *FEW_TREES], "tuning_results"),
         (["stream", "pipe-state"], "pipe_leak_state"),

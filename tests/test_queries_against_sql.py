@@ -77,7 +77,10 @@ QUERIES = {
     scores.risk_decile_gains: scores_sql.DECILE_GAINS,
     scores.top_risk_agreement: scores_sql.TOP_LIST_OVERLAPS,
     scores.inspection_plan_by_length: scores_sql.INSPECTION_PLAN,
-    streams.stream_land_exports: streams_sql.LANDED_RECORDS,
+    history.build_model_table_from_downloads: history_sql.MODEL_TABLE_FROM_DOWNLOADS,
+    scores.calibrate_leak_probabilities: scores_sql.CALIBRATED_SCORES,
+    features.feature_drift_report: features_sql.FEATURE_DRIFT,
+    features.pipe_survival_curves: features_sql.SURVIVAL_CURVES,
     streams.stream_clean_leaks: streams_sql.LIVE_LEAKS,
     streams.stream_link_requests: streams_sql.LINKED_REPORTS,
     streams.stream_daily_leak_reports: streams_sql.DAILY_REPORTS,
