@@ -167,8 +167,10 @@ class _Windows:
 
     def __init__(self, model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> None:
         self._offsets, self._context = offsets, model.architecture.context
-        padded = np.pad(ids, (1, self._context), constant_values=len(model.input_of) - 1)
-        self._inputs = np.lib.stride_tricks.sliding_window_view(model.input_of[padded], self._context)
+        padded = np.pad(ids, (1, self._context))
+        inputs = model.input_of[padded]
+        inputs[offsets[:-1]] = model.input_of[-1]
+        self._inputs = np.lib.stride_tricks.sliding_window_view(inputs, self._context)
         self._targets = np.lib.stride_tricks.sliding_window_view(model.class_of[padded[1:]], self._context)
 
     def placed(self, stride: int) -> tuple[np.ndarray, np.ndarray]:
