@@ -144,16 +144,16 @@ def _describe(rules: JoinRules, block: pa.Table, corpus_counts: np.ndarray) -> p
             seen.add(fingerprints[row])
             shingles[row] = hashes[own[np.argsort(frequencies, kind="stable")[np.count_nonzero(frequencies == 1) :]]]
             typicality[row] = np.log(frequencies, dtype=np.float64).mean()
+    nullable_key = pa.struct([field.with_nullable(True) for field in block["row_key"].type])
     columns = {
-        "row_key": block["row_key"],
+        "row_key": block["row_key"].cast(nullable_key),
         "size": sizes,
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "shingles": pa.array(shingles, pa.list_(pa.int64())),
         "prefix_length": prefix_lengths.astype(np.int32),
         "typicality": typicality,
     }
-    nullable_key = pa.struct([field.with_nullable(True) for field in block["row_key"].type])
-    return pa.table(columns | {"row_key": block["row_key"].cast(nullable_key)})
+    return pa.table(columns)
 
 
 def _distinct_sets(unsettled: DataFrame) -> DataFrame:

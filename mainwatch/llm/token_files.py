@@ -18,7 +18,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mainwatch.llm.arrays import to_binary
@@ -63,7 +63,7 @@ def write_token_files(
     ordered = docs.select(doc_id(), whole_text()).orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
     files = ordered.mapInArrow(partial(_write_file, folder, vocabulary, layout, by_word), _FILES)
 
-    def before(name: str):
+    def before(name: str) -> Column:
         return F.sum(name).over(Window.orderBy("part")) - F.col(name)
 
     manifest = files.withColumns({"first_token": before("n_tokens"), "first_sequence": before("n_sequences")})

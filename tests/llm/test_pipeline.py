@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import corpus_pipeline
 from mainwatch.llm.frames import stored
 from mainwatch.operators.frames import local_frame
+from mainwatch.session import run_concurrently
 from tests.llm.corpora import COLUMNS, corpus, edited
 
 WORDS = "the old pump lifts cold water from a deep well into our small town and then it runs on to the sea".split()
@@ -41,6 +43,11 @@ def test_every_stage_on_planted_and_odd_rows(spark, tmp_path):
     assert results["sharding"] == results["mixing"]
 
 
+def test_every_stage_on_an_empty_table(spark, small_dir):
+    stages = [partial(stage, spark, corpus(spark, []), small_dir) for _, stage in corpus_pipeline.STAGES]
+    assert [result.count() for result in run_concurrently(spark, stages)] == [0] * len(stages)
+
+
 def test_a_run_ends_in_even_shards(spark, small_dir):
     shards = corpus_pipeline.run(spark, small_dir).toPandas()
     sizes = shards.groupby("shard")["size"].sum()
