@@ -206,8 +206,8 @@ def export_scores(run: Run) -> None:
 
 def publish_site(run: Run) -> None:
     """Release one year's lists and maps of the models in model_scores, behind index.json in --output."""
-    tables, years = run.read("model_scores", "model_rows"), (run.options.score_year, run.options.validation_year)
-    if not exports.publish_site(run.warehouse, *tables, run.shapes, *years):
+    inputs, years = run.read("model_scores", "model_rows"), (run.options.score_year, run.options.validation_year)
+    if not exports.publish_site(run.warehouse, *inputs, run.shapes, *years):
         print(f"No pipe is ranked in {run.options.score_year}, so the site is unchanged")
 
 
