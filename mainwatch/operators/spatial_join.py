@@ -2,7 +2,8 @@
 
 A bare distance condition would compare every point with every segment. Instead the plane is cut into square
 cells: a point lies in one cell, a segment is listed in every cell within the radius of it, and the two meet in
-an equi-join on the cell. Crowded cells are salted. The results do not depend on the cell size.
+an equi-join on the cell. Crowded cells are salted. The results do not depend on the cell size. All pairs of a point
+arise in its cell, so grouping them by the cell as well lets Spark reduce an unsalted join without another shuffle.
 
 ``points`` have ``leak_id``, ``leak_year``, ``x_m`` and ``y_m``; ``segments`` have ``pipe_id``,
 ``installation_year`` and both ends. The points' other columns are carried along.
@@ -96,8 +97,8 @@ def within_distance_join(
     ``carry`` names further columns of the pipe to keep.
     """
     pairs = _segments_in_range(points, west_to_east(segments), radius_m, cell_m)
-    pipes = pairs.groupBy(*points.columns, "pipe_id", *carry, in_service("leak_year").alias("in_service"))
-    return pipes.agg(F.min("distance_m").alias("distance_m"))
+    pipes = pairs.groupBy(*CELL, *points.columns, "pipe_id", *carry, in_service("leak_year").alias("in_service"))
+    return pipes.agg(F.min("distance_m").alias("distance_m")).drop(*CELL)
 
 
 def nearest_join(
@@ -110,7 +111,7 @@ def nearest_join(
     """
     eligible = in_service("leak_year") if eligible is None else eligible
     pairs = _segments_in_range(points, without_copies(west_to_east(segments)), radius_m, cell_m)
-    return nearest_of(pairs.where(eligible), points.columns)
+    return nearest_of(pairs.where(eligible), [*CELL, *points.columns]).drop(*CELL)
 
 
 def nearest_of(pairs: DataFrame, point_columns: list[str]) -> DataFrame:

@@ -148,3 +148,10 @@ def test_matching_is_an_equi_join_in_the_jvm_over_pruned_scans(spark, small_dir)
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Python", "BroadcastExchange"))
     assert "GreaterThanOrEqual(leak_year,2016)" in plan
     assert "ReadSchema: struct<pipe_id:bigint,installation_year:int,geom:string>" in plan
+
+
+@pytest.mark.parametrize("join", [nearest_join, within_distance_join])
+def test_pairs_are_reduced_in_the_task_that_finds_them(spark, join):
+    points, segments = point_table(spark, [(1, 2020, 5, 5)]), segment_table(spark, [(1, 1960, 0, 0, 100, 0)])
+    plan = plan_of(join(points, segments, 25))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
