@@ -16,13 +16,14 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.llm.frames import doc_id, stored, whole_text
 from mainwatch.llm.storage import open_location
 from mainwatch.llm.words import small_batches
 from mainwatch.operators.joins import salted_join
+from mainwatch.operators.ordering import with_row_id
 from mainwatch.session import scratch_path, ship_package
 
 TABLE_BYTES = 64 * 1024 * 1024
@@ -65,15 +66,17 @@ def mark_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFram
     """
     digest = F.sha2(whole_text(), 256).alias("text_sha256")
     copied = distinct_texts(docs, table_bytes).where(F.col("group_size") > 1)
-    groups = stored(copied.select(digest, "keep_id", "group_size"))
-    rows = salted_join(stored(docs.select(doc_id(), digest)), groups, ["text_sha256"], "left")
-    keep_id = F.coalesce("keep_id", "doc_id")
-    first_with_id = F.row_number().over(Window.partitionBy(F.struct("doc_id", "text_sha256")).orderBy("doc_id")) == 1
-    return rows.select(
+    groups = stored(copied.select(F.struct(digest, "keep_id").alias("keeper"), "group_size"))
+    # A row's own number lets even wholly identical rows be salted, and tells which one of them stays.
+    rows = stored(with_row_id(docs.select(doc_id(), digest)))
+    keeper = F.struct("text_sha256", F.col("doc_id").alias("keep_id")).alias("keeper")
+    firsts = rows.groupBy(keeper).agg(F.min("id").alias("kept_row"))
+    keepers = groups.join(firsts.hint("merge"), "keeper").select("keeper.*", "group_size", "kept_row")
+    return salted_join(rows, keepers, ["text_sha256"], "left").select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("doc_id").eqNullSafe(keep_id) & first_with_id).alias("kept"),
+        (F.coalesce("kept_row", "id") == F.col("id")).alias("kept"),
         "text_sha256",
     )
 

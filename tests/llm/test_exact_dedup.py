@@ -4,6 +4,7 @@ import hashlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from mainwatch.llm import exact_dedup
 from mainwatch.llm.exact_dedup import ContentTable, Record, grace_hash, mark_duplicates
@@ -43,5 +44,12 @@ def test_one_row_of_each_text_is_kept(spark, table_bytes):
     assert_same_rows(mark_duplicates(corpus(spark, rows), table_bytes).collect(), expected)
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_crowd_of_identical_rows_is_spread_over_tasks(spark):
+    docs = spark.range(160_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("same").alias("text"))
+    tasks = mark_duplicates(docs).groupBy(F.spark_partition_id()).agg(F.count_if("kept").alias("kept")).collect()
+    assert len(tasks) > 1 and sum(task.kept for task in tasks) == 1
+
+
 def test_empty_table(spark):
     assert mark_duplicates(corpus(spark, [])).collect() == []
