@@ -4,7 +4,8 @@ A document's *rate* is its expected number of copies. Of all rates that give eac
 and repeat no document too often, we want those closest to one copy each, in relative entropy. They are exponentially
 tilted, ``min(max_copies, exp(tilt * size))``, where a source's tilt is the dual variable of its token constraint.
 Newton's method finds the tilts, each iteration being one aggregation, and systematic rounding turns rates into copies.
-Documents of one source and size share a rate, so the iterations run on a histogram of sizes.
+Documents of one source and size share a rate, so the iterations run on a histogram of sizes. For rounding they are
+ranked by a hash, in *lanes*: ranges of that hash, which spread any crowd of them over all tasks and change no rank.
 """
 
 from __future__ import annotations
@@ -18,8 +19,6 @@ from pyspark.sql import functions as F
 from mainwatch.llm.frames import broadcast_if_few, packed, stored, unpacked, word_count
 from mainwatch.operators.joins import join_groups
 
-DOCUMENTS_PER_LANE = 50_000
-
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-4
 _ROUNDING_STARTS = tuple((step + 0.5) / 32 for step in range(32))
@@ -32,56 +31,58 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataF
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: DataFrame,
-    size: Column | None = None,
-    share: float = 1.0,
-    max_copies: int = 3,
-    documents_per_lane: int = DOCUMENTS_PER_LANE,
+    docs: DataFrame, weights: DataFrame, size: Column | None = None, share: float = 1.0, max_copies: int = 3
 ) -> DataFrame:
     """Decide how many copies of each document the mix takes.
 
     The sources divide ``share`` of all tokens by their ``weight``. None gets over ``max_copies`` times its own size;
     the excess goes to the others. ``size`` counts a document's tokens, by default its words. The result has the rows
     and columns of ``docs`` and adds ``size``, ``source_size``, ``target``, ``rate`` and ``copies``, replacing columns
-    of those names. A source's tokens miss its target by less than its longest document, plus one per further lane.
+    of those names. A source's tokens miss its target by less than its longest document plus a ten-thousandth.
 
     A null source is a source, and one without a positive weight is left out. A null or empty text has size 0 and keeps
     one copy if its source has a target. No size is too large. Documents of equal size are told apart by a hash of
     their columns, so reruns agree; repeated rows are planned each. An empty table gives an empty one.
     """
-    planned = _plan(docs, weights, word_count() if size is None else size, share, max_copies, documents_per_lane)
+    planned = _plan(docs, weights, word_count() if size is None else size, share, max_copies)
     return unpacked(planned, "size", "source_size", "target", "rate", "copies")
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = 3) -> DataFrame:
     """The mix itself: each row of ``docs``, unchanged, as many times as ``plan_mix`` decides."""
-    planned = _plan(docs, weights, word_count(), share, max_copies, DOCUMENTS_PER_LANE)
+    planned = _plan(docs, weights, word_count(), share, max_copies)
     return unpacked(planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
-def _plan(
-    docs: DataFrame, weights: DataFrame, size: Column, share: float, max_copies: int, documents_per_lane: int
-) -> DataFrame:
+def _plan(docs: DataFrame, weights: DataFrame, size: Column, share: float, max_copies: int) -> DataFrame:
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
-    tokens = F.greatest(size.cast("long"), F.lit(0))
-    hashable = [name for name in ("doc_id", "text") if name in docs.columns]
-    rows = packed(docs, source=F.col("source"), size=tokens, draw=F.xxhash64(*hashable))
-    histogram = stored(rows.groupBy("source", "size").agg(F.count("*").alias("documents")))
+    rows = _in_lanes(docs, size)
+    lanes = stored(rows.groupBy("lane").agg(F.count("*").alias("members"))).select("*", "lane.source", "lane.size")
+    histogram = stored(lanes.groupBy("source", "size").agg(F.sum("members").alias("documents")))
     tilts = _solve_tilts(histogram, _targets(histogram, weights, share, max_copies), max_copies)
     rated = join_groups(histogram, broadcast_if_few(tilts), ["source"]).withColumn("rate", _rate(max_copies))
     classes = stored(_with_rounding_start(rated).drop("tilt", "low", "high", "settled"))
 
-    lanes = F.ceil(F.col("documents") / documents_per_lane)
-    placed = join_groups(rows, broadcast_if_few(classes), ["source", "size"]).withColumn("lane", F.pmod("draw", lanes))
-    in_lane = F.row_number().over(Window.partitionBy("source", "size", "lane").orderBy("draw")) - 1
-    position = F.floor(F.col("lane") * F.col("documents") / lanes) + in_lane
+    before = F.sum("members").over(Window.partitionBy("source", "size").orderBy("lane.number")) - F.col("members")
+    starts = join_groups(lanes.withColumn("before", before), broadcast_if_few(classes), ["source", "size"])
+    # The join and the numbering share the one shuffle of the documents.
+    placed = rows.join(starts.hint("merge"), "lane")
+    position = F.col("before") + F.row_number().over(Window.partitionBy("lane").orderBy("draw")) - 1
     extra = _whole_numbers_passed(F.col("start") + F.col("position") * (F.col("rate") % 1), F.col("rate") % 1)
     copies = F.least(F.floor("rate") + extra, F.lit(max_copies)).cast("int")
     return placed.withColumn("position", position).withColumn("copies", copies)
 
 
+def _in_lanes(docs: DataFrame, size: Column) -> DataFrame:
+    """Each row with its hash, ``draw``, and its ``lane``: its source, its size and the number of its hash's range."""
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draw = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
+    number = F.shiftright(F.shiftright(draw, 32) * tasks, 32).alias("number")
+    tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
+    return packed(docs, lane=F.struct("source", tokens, number), draw=draw)
+
+
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:
     """Each source's tokens by water-filling: its weight times a common level, or its ceiling if that is less."""
     sizes = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
