@@ -5,7 +5,8 @@
 2. Two similar sets share one of their rarest shingles, their *prefixes*. Each set joins the family of its *hub*, the
    most typical set that it shares a prefix shingle with, and families are cut into *cells* of bounded size.
 3. Each cell indexes its sets, and is searched with DivideSkip by those and by the sets that share a prefix shingle
-   with its family. It reports link counts and a spanning forest, never the pairs.
+   with its family. These *visitors* come in shifts of bounded size, each to its own copy of the cell. A cell reports
+   link counts and a spanning forest, never the pairs.
 4. In a family of several cells, the *core* are the sets within half the allowed distance of the hub. Jaccard distance
    obeys the triangle inequality, so they are all linked and need not search each other. A crowd of near copies thus
    costs its size times the number of its outliers.
@@ -38,6 +39,8 @@ from mainwatch.operators.joins import salted_join
 
 _MAX_COUNT = np.iinfo(np.uint16).max
 _ROWS_PER_BATCH = 10_000
+# Copying a cell for each further shift then adds at most half as many rows as its visitors.
+_VISITORS_PER_MEMBER = 2
 _DESCRIBED = (
     "row_key struct<no_id: boolean, doc_id: long, text_hash: long>, size long, "
     "fingerprint binary, shingles array<long>, prefix_length int, typicality double"
@@ -80,7 +83,8 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     unsettled = described.where(F.col("fingerprint").isNotNull())
     sets = _distinct_sets(unsettled)
     placed = _place_in_cells(sets, _families(sets), rules)
-    links = stored(_search_cells(sets, placed, rules).unionByName(_core_links(placed)))
+    routes = _in_shifts(_routes(placed), _VISITORS_PER_MEMBER * rules.sets_per_cell)
+    links = stored(_search_cells(sets, routes, rules).unionByName(_core_links(placed)))
 
     grouped = salted_join(unsettled.select("row_key", "size", "fingerprint"), _groups(sets, links), ["fingerprint"])
     alone = described.where(F.col("fingerprint").isNull()).select("row_key", "size")
@@ -202,7 +206,7 @@ def _place_in_cells(sets: DataFrame, members: DataFrame, rules: JoinRules) -> Da
     return stored(filled.select("node", "copies", "prefix", "group_copies", group, lane))
 
 
-def _search_cells(sets: DataFrame, placed: DataFrame, rules: JoinRules) -> DataFrame:
+def _routes(placed: DataFrame) -> DataFrame:
     """Send each set to its own cell and to those it must search, so that any two candidates meet exactly once.
 
     Between groups, the members of the smaller one travel. Within a group they go to the later lanes.
@@ -213,16 +217,24 @@ def _search_cells(sets: DataFrame, placed: DataFrame, rules: JoinRules) -> DataF
     visits = abroad.select("node", "host").distinct().withColumn("lane", F.explode(_lanes(F.lit(0), "host")))
     lanes_at_home = F.when(F.col("group.core"), F.array("lane")).otherwise(_lanes(F.col("lane"), "group"))
     at_home = placed.select("node", F.col("group").alias("host"), F.posexplode(lanes_at_home).alias("step", "lane"))
-    routes = at_home.unionByName(visits.withColumn("step", F.lit(1)))
-    work = routes.join(sets.hint("merge"), "node").select(
-        F.concat_ws("/", "host.hub", "host.core", "lane").alias("cell"),
-        "host.core",
-        (F.col("step") > 0).alias("visiting"),
-        "node",
-        "size",
-        "copies",
-        "shingles",
-    )
+    routes = at_home.unionByName(visits.withColumn("step", F.lit(1))).withColumn("visiting", F.col("step") > 0)
+    cell = F.concat_ws("/", "host.hub", "host.core", "lane").alias("cell")
+    return stored(routes.select(cell, F.col("host.core").alias("linked"), "visiting", "node"))
+
+
+def _in_shifts(routes: DataFrame, visitors_per_shift: int) -> DataFrame:
+    """Divide the visitors of a busy cell among copies of it. Its members search each other in the first copy only."""
+    needed = routes.where("visiting").groupBy("cell").agg(F.ceil(F.count("*") / visitors_per_shift).alias("shifts"))
+    busy, shifts = stored(needed.where(F.col("shifts") > 1)), F.coalesce("shifts", F.lit(1))
+    drawn = F.array(F.pmod(F.xxhash64("cell", "node"), shifts))
+    shift = F.explode(F.when(F.col("visiting"), drawn).otherwise(F.sequence(F.lit(0), shifts - 1)))
+    shifted = routes.join(broadcast_if_few(busy), "cell", "left").withColumn("shift", shift)
+    linked = F.col("linked") | (F.col("shift") > 0)
+    return shifted.select(F.concat_ws("/", "cell", "shift").alias("cell"), linked.alias("linked"), "visiting", "node")
+
+
+def _search_cells(sets: DataFrame, routes: DataFrame, rules: JoinRules) -> DataFrame:
+    work = routes.join(sets.hint("merge"), "node").select(*_Set._fields)
     ordered = work.repartition("cell").sortWithinPartitions("cell", "visiting")
     return ordered.mapInArrow(partial(_search_partition, rules.threshold), "a long, b long, links long")
 
@@ -237,8 +249,10 @@ def _core_links(placed: DataFrame) -> DataFrame:
 
 
 class _Set(NamedTuple):
+    """A set in a cell. If the cell is ``linked``, the links among its members are found elsewhere."""
+
     cell: str
-    core: bool
+    linked: bool
     visiting: bool
     node: int
     size: int
@@ -267,7 +281,7 @@ def _search_cell(threshold: Fraction, sets: Iterable[_Set]) -> Iterator[tuple[in
     """
     parts = groupby(sets, lambda found: found.visiting)
     members, (_, visitors) = list(next(parts)[1]), next(parts, (True, ()))
-    if members[0].visiting or (members[0].core and not visitors):
+    if members[0].visiting or (members[0].linked and not visitors):
         return
     index = InvertedIndex([member.shingles for member in members], [member.size for member in members])
     nodes, copies = np.array([(member.node, member.copies) for member in members]).T
@@ -281,7 +295,7 @@ def _search_cell(threshold: Fraction, sets: Iterable[_Set]) -> Iterator[tuple[in
     def connect(found: np.ndarray) -> None:
         roots[np.isin(roots, roots[found])] = roots[found[0]]
 
-    for number, member in enumerate([] if members[0].core else members[1:], 1):
+    for number, member in enumerate([] if members[0].linked else members[1:], 1):
         found = search(member, number)
         links[number] += copies[found].sum()
         connect(np.append(found, number))

@@ -66,6 +66,17 @@ def test_a_crowd_of_close_copies_is_linked_without_searching_its_pairs(spark, mo
     assert found.collect() == [(0, 2_999, 3_000)] and searched[0].count() == 0
 
 
+def test_the_visitors_of_a_loose_crowd_come_in_bounded_shifts(spark, monkeypatch):
+    in_shifts, routes = jaccard_join._in_shifts, []
+    monkeypatch.setattr(jaccard_join, "_in_shifts", lambda *it: routes.extend([it[0], in_shifts(*it)]) or routes[1])
+    base, rules = prose("base", 100), JoinRules(3, 0.8, sets_per_cell=8)
+    rows = [(copy, edited(base, copy, copy % 4)) for copy in range(240)]
+    found = jaccard_components(corpus(spark, rows), rules).drop("is_first", "row_key")
+    assert_same_rows(found.collect(), by_all_pairs(rows, rules))
+    undivided, divided = (max(size for _, size in table.groupBy("cell").count().collect()) for table in routes)
+    assert undivided > 100 and divided < 50
+
+
 def test_empty_table(spark):
     assert jaccard_components(corpus(spark, [])).collect() == []
 
