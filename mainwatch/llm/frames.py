@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mainwatch.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from mainwatch.session import materialize, setting
@@ -34,8 +35,14 @@ def row_key() -> Column:
 
 
 def packed(docs: DataFrame, **columns: Column) -> DataFrame:
-    """Working columns beside ``row``, a struct of the caller's columns, where no name of theirs can clash."""
-    return docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
+    """Working columns beside ``row``, a struct of the caller's columns, where no name of theirs can clash.
+
+    A working struct gets nullable fields, as it has once stored. Otherwise a join with a stored table would cast it,
+    and a window on the same key would no longer recognise the partitioning and shuffle the texts again.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
+    structs = [field for field in rows.schema[1:] if isinstance(field.dataType, StructType)]
+    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType.toNullable()) for field in structs})
 
 
 def unpacked(rows: DataFrame, *results: str) -> DataFrame:

@@ -4,11 +4,14 @@ import random
 from collections import Counter
 from functools import partial
 
+import pytest
+
 import corpus_pipeline
 from mainwatch.llm.frames import stored
 from mainwatch.operators.frames import local_frame
 from mainwatch.session import run_concurrently
 from tests.llm.corpora import COLUMNS, corpus, edited
+from tests.support import plan_of
 
 WORDS = "the old pump lifts cold water from a deep well into our small town and then it runs on to the sea".split()
 ITEM = "which of the three valves must be closed first when the tower tank is about to run over"
@@ -48,6 +51,13 @@ def test_every_stage_on_an_empty_table(spark, small_dir):
     assert [result.count() for result in run_concurrently(spark, stages)] == [0] * len(stages)
 
 
+@pytest.mark.parametrize("name", ["jaccard_join", "mixing", "sharding"])
+def test_texts_are_not_shuffled_again_after_their_join(spark, small_dir, name):
+    docs = stored(corpus(spark, [(1, story(1), "en", "a")]))
+    plan = plan_of(dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir))
+    assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
+
+
 def test_a_run_ends_in_even_shards(spark, small_dir):
     shards = corpus_pipeline.run(spark, small_dir).toPandas()
     sizes = shards.groupby("shard")["size"].sum()
