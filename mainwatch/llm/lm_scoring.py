@@ -1,7 +1,9 @@
 """Score documents with a causal self-attention model that is trained on the corpus itself.
 
 The model reads subword ids. Its softmax has two levels: the network predicts the class of the next subword, and the
-subword's share of its class comes from corpus counts. Classes gather the subwords that follow the same ones.
+choice within that class comes from corpus counts of what follows the last subword. Classes gather the subwords that
+follow the same ones.
+
 Training passes once over every training token, in rounds: each partition takes Adam steps on its own share of the
 round, and the resulting weights are averaged. A word-unigram score is given beside it, as a yardstick.
 """
@@ -121,8 +123,9 @@ def _tokenize(vocabulary: Vocabulary, block: pa.Table, signed_counts: np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, and for each id its input embedding, its class and its log share of that class.
+    """The network's weights, and for each id its input embedding, its class and its log share of that input.
 
+    ``log_choice[i, j]`` is the log probability of input ``i`` within its class, after input ``j``.
     The last id ends a text, and also stands before its first token.
     """
 
@@ -131,6 +134,7 @@ class LanguageModel:
     input_of: np.ndarray
     class_of: np.ndarray
     log_share: np.ndarray
+    log_choice: np.ndarray
 
     @property
     def id_type(self) -> np.dtype:
@@ -151,7 +155,7 @@ class LanguageModel:
         """Score each token once: a text's first window whole, then the new half of each half-overlapping window."""
         network, context = Network(self.architecture, self.parameters), self.architecture.context
         windows, overlap = _Windows(self, ids, offsets), context // 2
-        totals = sums_between(self.log_share[ids], offsets)
+        totals = sums_between(self.log_share[ids] + self.log_choice[self.input_of[ids], windows.previous], offsets)
         texts, starts = windows.placed(context - overlap)
         opening = starts == offsets[texts]
         for chosen, scored_before in ((np.flatnonzero(opening), 0), (np.flatnonzero(~opening), overlap)):
@@ -170,6 +174,7 @@ class _Windows:
         padded = np.pad(ids, (1, self._context))
         inputs = model.input_of[padded]
         inputs[offsets[:-1]] = model.input_of[-1]
+        self.previous = inputs[: len(ids)]
         self._inputs = np.lib.stride_tricks.sliding_window_view(inputs, self._context)
         self._targets = np.lib.stride_tricks.sliding_window_view(model.class_of[padded[1:]], self._context)
 
@@ -199,10 +204,12 @@ def train_language_model(
     # The commonest ids have an embedding each, and all others share the last.
     input_of = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), inputs - 1).astype(np.uint16)
     pairs = sum_over_partitions(texts, partial(_count_pairs, input_of, inputs), inputs**2).reshape(inputs, inputs)
-    class_of = _cluster(pairs, architecture.classes)[input_of].astype(np.uint16)
+    input_classes, input_counts = _cluster(pairs, architecture.classes), np.bincount(input_of, counts, inputs)
+    class_of = input_classes[input_of].astype(np.uint16)
     class_counts = np.bincount(class_of, counts, architecture.classes)
     network = Network.untrained(architecture, np.maximum(class_counts / counts.sum(), 1e-12), seed)
-    model = LanguageModel(architecture, network.parameters, input_of, class_of, np.log(counts / class_counts[class_of]))
+    log_share, log_choice = np.log(counts / input_counts[input_of]), _log_choices(pairs, input_counts, input_classes)
+    model = LanguageModel(architecture, network.parameters, input_of, class_of, log_share, log_choice)
 
     part, first = F.pmod(F.xxhash64("ids"), F.lit(sum(parts for parts, _ in ROUNDS))), 0
     for parts, learning_rate in ROUNDS:
@@ -245,6 +252,17 @@ def _cluster(predecessors: np.ndarray, classes: int) -> np.ndarray:
     return nearest
 
 
+def _log_choices(pairs: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Each input's log probability within its class, after each input, with Witten-Bell smoothing.
+
+    The more members of a class were seen after an input, the more weight goes to their shares in the whole corpus.
+    """
+    members, counts = np.eye(classes.max() + 1)[classes].T, np.maximum(counts, 1e-12)
+    shares, variety = counts / (members @ counts)[classes], 1 + members @ (pairs > 0)
+    smoothed = pairs + variety[classes] * shares[:, None]
+    return np.log(smoothed / (members @ smoothed)[classes]).astype(np.float32)
+
+
 def _descend(model: LanguageModel, learning_rate: float, seed: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """Train a copy of the model on a partition; returns its weights times its tokens, and then its tokens."""
     network = Network(model.architecture, model.parameters.copy())
