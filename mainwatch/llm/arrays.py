@@ -30,6 +30,14 @@ def tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[runs[:-1]], runs[1:] - runs[:-1]
 
 
+def add_tallies(*tallies: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The tally of all the values that the given ones count."""
+    values, counts = map(np.concatenate, zip(*tallies, strict=True))
+    order = np.argsort(values, kind="stable")
+    firsts = run_offsets(values[order])[:-1]
+    return values[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One position of each distinct unsigned value, in ascending order, and every value's number in that order."""
     order, ordered = _sorting_order(values.astype(np.uint64, copy=False))

@@ -34,6 +34,7 @@ from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks
 from mainwatch.llm.divide_skip import InvertedIndex
 from mainwatch.llm.frames import broadcast_if_few, doc_id, packed, row_key, stored, unpacked, whole_text
 from mainwatch.llm.words import RollingHash, Words
+from mainwatch.llm.workers import prepare_workers
 from mainwatch.operators.components import connected_components
 from mainwatch.operators.joins import salted_join
 
@@ -77,6 +78,7 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
     at the threshold links. Repeated rows are linked with each other. A null id names a group only if it has no other.
     Other columns are ignored, and an empty table gives an empty one.
     """
+    prepare_workers(docs.sparkSession)
     rows = docs.select(doc_id(), whole_text(), row_key().alias("row_key"))
     counting = Lookup(partial(_block_counts, rules), [np.uint32, np.uint16], _corpus_counts, np.uint16)
     described = stored(map_blocks(rows, [counting], partial(_describe, rules), _DESCRIBED, rules.block_bytes))

@@ -11,18 +11,18 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainwatch.llm.arrays import run_offsets, tally
+from mainwatch.llm.arrays import add_tallies, run_offsets, tally
 from mainwatch.llm.frames import packed, unpacked, whole_text
 from mainwatch.llm.words import as_bytes, small_batches
+from mainwatch.llm.workers import prepare_workers
 from mainwatch.operators.ordering import top_rows
-from mainwatch.session import ship_package
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
@@ -31,6 +31,7 @@ MAX_LANGUAGES = 1_000
 # An n-gram is its code points side by side in one integer.
 _BITS = sys.maxunicode.bit_length()
 _EDGE = ord(" ")
+_CHARACTERS_PER_STEP = 131_072
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguagePro
     Rows with a null ``lang`` or no letters teach nothing, and repeated rows count each. A ``lang`` column with more
     than ``MAX_LANGUAGES`` values is refused, as it cannot be one of languages.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     partial_counts = texts.mapInArrow(_count_by_language, "lang string, ngram long, count long")
     counts = partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
@@ -95,7 +96,7 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
     and 0, as does every text if no language was learned. Repeated rows get the same result each, other columns are
     passed on with their nulls, and an empty table gives an empty one.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return unpacked(packed(docs, found=profiles.predict(whole_text())).select("row", "found.*"), "lang_pred", "score")
 
 
@@ -114,10 +115,14 @@ def keep_identified(
     return unpacked(found.where(wanted & (F.col("score") >= min_score)))
 
 
-def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The text's distinct n-grams, shorter ones first and then by code point, and how often each occurs."""
-    codes = _letters().take(np.frombuffer(f" {text}  ".encode("utf-32-le"), np.uint32))
-    trigrams, counts = tally(codes[:-2] << 2 * _BITS | codes[1:-1] << _BITS | codes[2:])
+def count_ngrams(text: str, step: int = _CHARACTERS_PER_STEP) -> tuple[np.ndarray, np.ndarray]:
+    """The text's distinct n-grams, shorter ones first and then by code point, and how often each occurs.
+
+    The text is counted ``step`` characters at a time, which bounds the working memory however long it is.
+    """
+    padded = f" {text}  "
+    stretches = (padded[start : start + step + 2] for start in range(0, len(padded) - 2, step))
+    trigrams, counts = reduce(add_tallies, map(_count_trigrams, stretches))
     bigrams, bigram_counts = _shortened(trigrams, counts)
     unigrams, unigram_counts = _shortened(bigrams, bigram_counts)
     middles = (trigrams >> _BITS) & (2**_BITS - 1)
@@ -126,6 +131,11 @@ def count_ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return ngrams[in_one_word], np.concatenate([unigram_counts, bigram_counts, counts])[in_one_word]
 
 
+def _count_trigrams(stretch: str) -> tuple[np.ndarray, np.ndarray]:
+    codes = _letters().take(np.frombuffer(stretch.encode("utf-32-le"), np.uint32))
+    return tally(codes[:-2] << 2 * _BITS | codes[1:-1] << _BITS | codes[2:])
+
+
 def _shortened(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The counts of ascending n-grams without their last letter."""
     prefixes = ngrams >> _BITS
@@ -137,8 +147,8 @@ def _shortened(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 def _letters() -> np.ndarray:
     """For every code point, its lower case if it is a letter, else the edge of a word."""
     table = np.full(sys.maxunicode + 1, _EDGE, np.int64)
-    letters = list(filter(str.isalpha, map(chr, range(len(table)))))
-    table[list(map(ord, letters))] = [ord(letter.lower()[0]) for letter in letters]
+    for letter in filter(str.isalpha, map(chr, range(len(table)))):
+        table[ord(letter)] = ord(letter.lower()[0])
     return table
 
 
