@@ -57,8 +57,13 @@ def stored(df: DataFrame) -> DataFrame:
         return materialize(df)
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast if it proves small, else for a merge join, whose hot keys Spark splits."""
+def has_few_rows(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether a stored table is small enough to broadcast, in rows and in bytes."""
     width = F.octet_length(F.to_json(F.struct("*")))
     rows, size = table.limit(max_rows + 1).agg(F.count("*"), F.sum(width)).first()
-    return table.hint("broadcast" if rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES else "merge")
+    return rows <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a stored table for broadcast if it proves small, else for a merge join, whose hot keys Spark splits."""
+    return table.hint("broadcast" if has_few_rows(table, max_rows) else "merge")

@@ -1,4 +1,4 @@
-"""Each corpus operator, with its usual settings, on a folder of ``documents``, ``labels`` and ``benchmark``."""
+"""Corpus operators, with their usual settings, on a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from mainwatch.llm import importance, language_id, mixing, token_files
 from mainwatch.llm.decontamination import flag_contamination
 from mainwatch.llm.exact_dedup import mark_duplicates
 from mainwatch.llm.frames import read_corpus_table, stored, whole_text, word_count
+from mainwatch.llm.html_extraction import extract_main_text
 from mainwatch.llm.jaccard_join import JoinRules, jaccard_components
 from mainwatch.llm.lm_scoring import score_documents
 from mainwatch.llm.sharding import assign_shards
@@ -98,3 +99,8 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     sharded = assign_shards(stored(described), SHARDS, group=F.col("text_hash"), size=F.col("bytes"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's article, extracted through the wrapper that its host's pages give."""
+    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
