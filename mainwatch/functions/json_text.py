@@ -1,116 +1,31 @@
-"""Parts of JSON documents exactly as they were written. Spark's parsers respell numbers and limit a document's size."""
+"""A value of a JSON record exactly as it was written, where Spark's parsers would respell its numbers."""
 
 from __future__ import annotations
 
 import json
 import re
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from itertools import accumulate, pairwise
 
-_SPACE = re.compile(r"[ \t\n\r]*")
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^\s\[\]{},:]+')
+_DEPTH_STEPS = {"[": 1, "{": 1, "]": -1, "}": -1}
 
 
-class _Number(str):
-    """A number's own text."""
-
-
-def _refuse(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-_DECODER = json.JSONDecoder(parse_float=_Number, parse_int=_Number, parse_constant=_refuse)
-_CHECKER = json.JSONDecoder(parse_float=len, parse_int=len, parse_constant=_refuse)
-
-
-def find_records(body: str) -> tuple[str, Sequence[int] | None]:
-    """A body's shape and, if that is ``list`` or ``results``, where each element starts and ends, in turn.
+def value_as_written(document: str, path: Sequence[str]) -> str:
+    """The content of the string at a path of keys, or any other value there as compact JSON with its numbers intact.
 
-    Any other complete JSON value is a ``bad_shape``, and all else ``not_json``. The whole body is checked, but only
-    one element is decoded at a time. Of a repeated key, the last counts.
+    The document may nest to any depth. Of a repeated key, the last counts.
     """
-    scanner = _Scanner(body)
-    try:
-        shape, bounds = ("results", scanner.member("results")) if scanner.sees("{") else ("list", scanner.elements())
-    except (ValueError, RecursionError):
-        return "not_json", None
-    if not scanner.finished:
-        return "not_json", None
-    return ("bad_shape", None) if bounds is None else (shape, bounds)
-
-
-def value_as_written(document: str, path: Sequence[str]) -> str:
-    """The content of the string at a path of keys, or any other value there as compact JSON with its numbers intact."""
-    value = _DECODER.decode(document)
+    tokens = _TOKEN.findall(document)
     for key in path:
-        value = value[key]
-    return str(value) if isinstance(value, str) else _compact(value)
-
-
-def _compact(value: object) -> str:
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(key)}:{_compact(item)}" for key, item in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_compact, value)) + "]"
-    return str(value) if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
-
-
-class _Scanner:
-    """Walks over the outer levels of a document, always resting after white space."""
-
-    def __init__(self, text: str) -> None:
-        self._text = text
-        self._move_to(0)
-
-    @property
-    def finished(self) -> bool:
-        return self._at == len(self._text)
-
-    def sees(self, sign: str) -> bool:
-        return self._text.startswith(sign, self._at)
-
-    def elements(self) -> Sequence[int] | None:
-        """Pass one value; returns its elements' bounds if it is a list."""
-        if not self.sees("["):
-            self._value()
-            return None
-        bounds = array("q")
-        self._items("]", lambda: bounds.extend(self._value()[1:]))
-        return bounds
-
-    def member(self, wanted: str) -> Sequence[int] | None:
-        """Pass an object; returns the bounds of the elements of the ``wanted`` member if that is a list."""
-        found = None
-
-        def pair() -> None:
-            nonlocal found
-            key = self._value()[0]
-            if not isinstance(key, str) or not self._takes(":"):
-                raise ValueError("A key and a colon must follow")
-            bounds = self.elements()
-            found = bounds if key == wanted else found
-
-        self._items("}", pair)
-        return found
-
-    def _items(self, closing: str, item: Callable[[], None]) -> None:
-        self._move_to(self._at + 1)
-        if not self.sees(closing):
-            item()
-            while self._takes(","):
-                item()
-        if not self._takes(closing):
-            raise ValueError(f"A comma or {closing} must follow")
-
-    def _value(self) -> tuple[object, int, int]:
-        start = self._at
-        value, end = _CHECKER.raw_decode(self._text, start)
-        self._move_to(end)
-        return value, start, end
+        tokens = _members(tokens)[key]
+    if tokens[0].startswith('"'):
+        return json.loads(tokens[0])
+    return "".join(json.dumps(json.loads(it), ensure_ascii=False) if it.startswith('"') else it for it in tokens)
 
-    def _takes(self, sign: str) -> bool:
-        if seen := self.sees(sign):
-            self._move_to(self._at + 1)
-        return seen
 
-    def _move_to(self, position: int) -> None:
-        self._at = _SPACE.match(self._text, position).end()
+def _members(tokens: list[str]) -> dict[str, list[str]]:
+    """The tokens of each value of a non-empty object."""
+    depths = accumulate(_DEPTH_STEPS.get(token, 0) for token in tokens)
+    commas = [place for place, depth in enumerate(depths) if depth == 1 and tokens[place] == ","]
+    return {json.loads(tokens[start + 1]): tokens[start + 3 : end] for start, end in pairwise([0, *commas, -1])}

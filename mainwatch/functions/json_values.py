@@ -13,14 +13,19 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_UNLIMITED = str(2**31 - 1)
+NO_SIZE_LIMITS = {"maxStringLen": _UNLIMITED, "maxNumLen": _UNLIMITED}
+MAX_DEPTH = 1_000
+
 _END = "end_of_document"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
-_STRING_OR_NUMBER_OR_REST = r'"(?:[^"\\]|\\.)*+"|-?\d[-\d.E]*|[^-\d"]+'
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_STRING_OR_NUMBER_OR_REST = rf'{_STRING}|-?\d[-\d.E]*|[^-\d"]+'
 _SIGNS_OF_A_DOUBLE = ("E", ".0,", ".0]", ".0}")
 
 
-def parse_object(text: Column, fields: str) -> Column:
-    """A struct of the declared ``fields`` if ``text`` is exactly one JSON object, else null.
+def parse_object(text: Column, fields: str, max_depth: int | str = MAX_DEPTH) -> Column:
+    """A struct of the declared ``fields`` if ``text`` is exactly one JSON object within ``max_depth``, else null.
 
     A ``string`` field holds a string's content or any other value's JSON text. A ``variant`` field is SQL null
     only if its key is absent.
@@ -32,7 +37,31 @@ def parse_object(text: Column, fields: str) -> Column:
         return F.when(is_whole, F.get(parsed["items"], 0))
 
     schema = f"items array<struct<{fields}>>, {_END} boolean, corrupt string"
-    return apply_once(F.from_json(envelope, schema, _STRICT), only_item)
+    options = _STRICT | NO_SIZE_LIMITS | {"maxNestingDepth": str(max_depth)}
+    return apply_once(F.from_json(envelope, schema, options), only_item)
+
+
+def parse_record(text: Column, fields: str) -> Column:
+    """Like ``parse_object``, but members that are not among the ``fields`` may nest to any depth.
+
+    The parser skips such members in a loop, but builds a variant by recursion. So the limit is lifted only for a record
+    whose wanted members have proved shallow, by being copied as text, which stops at ``MAX_DEPTH`` levels.
+    """
+    is_safe = _may_exceed_limits(text) & parse_object(text, fields.replace("variant", "string"), _UNLIMITED).isNotNull()
+    return F.coalesce(parse_object(text, fields), F.when(is_safe, parse_object(text, fields, _UNLIMITED)))
+
+
+def exceeds_parser_limits(text: Column, record: Column) -> Column:
+    """Whether ``parse_record`` gave no ``record`` although the text is built like one JSON object.
+
+    That happens if a wanted member nests too deeply or is too large for a variant, or if a key is too long.
+    """
+    skeleton = parse_object(F.regexp_replace(text, _STRING, '""'), "absent string", _UNLIMITED)
+    return F.when(_may_exceed_limits(text) & record.isNull(), skeleton.isNotNull()).otherwise(False)
+
+
+def _may_exceed_limits(text: Column) -> Column:
+    return F.octet_length(text) > MAX_DEPTH
 
 
 def parse_value(text: Column) -> Column:

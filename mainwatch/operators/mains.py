@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mainwatch.columns import PIPE_ATTRIBUTES
 from mainwatch.functions.forms import as_date, as_decimal, as_integer, as_text
-from mainwatch.functions.json_values import canonical_json, member, parse_object
+from mainwatch.functions.json_values import canonical_json, member, parse_record
 from mainwatch.operators.frames import union_tagged, with_computed
 from mainwatch.operators.ordering import with_row_number
 from mainwatch.operators.validation import RawField, is_malformed, with_typed_fields
@@ -32,7 +32,8 @@ def type_mains(raw: DataFrame) -> DataFrame:
     record = F.col("_record")
     middle = record["geo_point_2d"]
     typed = with_typed_fields(
-        with_computed(raw, _record=parse_object(F.col("raw_json"), _RECORD)),
+        with_computed(raw, _record=parse_record(F.col("raw_json"), _RECORD)),
+        record,
         diameter_mm=RawField("diameter_mm", record["diameter_mm"], as_integer),
         installation_date=RawField("installation_date", record["installation_date"], as_date),
         lon=RawField("geo_point_2d.lon", member(middle, "lon", "string"), as_decimal),

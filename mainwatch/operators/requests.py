@@ -12,11 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainwatch.functions.forms import as_decimal, as_instant, calendar_day
-from mainwatch.functions.json_values import apply_once, canonical_json, may_hold_string, parse_object
+from mainwatch.functions.json_values import (
+    apply_once,
+    canonical_json,
+    exceeds_parser_limits,
+    may_hold_string,
+    parse_record,
+)
 from mainwatch.operators.audit import by_year_and_overall
 from mainwatch.operators.frames import union_tagged, with_computed
 from mainwatch.operators.ordering import with_row_number
-from mainwatch.operators.validation import RawField, is_malformed, with_typed_fields
+from mainwatch.operators.validation import RawField, is_beyond_limits, is_malformed, with_typed_fields
 
 # The labels that the request system gives to water leaks.
 WATER_DEPARTMENT = "ENG - Waterworks Operations"
@@ -29,6 +35,7 @@ LEAK_IDENTITY = ("leak_year", *PLACE, "geom")
 
 _OPENED = "service_request_open_timestamp"
 _LABEL_FIELDS = "service_request_type string, closure_reason string"
+_SOURCE_FIELDS = f"department string, {_LABEL_FIELDS}"
 
 
 def combine_feeds(archive: DataFrame, current: DataFrame) -> DataFrame:
@@ -47,8 +54,14 @@ def source_closure(
         return F.when(wanted & record["closure_reason"].isin(*closure_reasons), record["closure_reason"])
 
     text = F.col("raw_json")
-    record = parse_object(text, f"department string, {_LABEL_FIELDS}")
-    return F.when(may_hold_string(text, request_type), apply_once(record, closure))
+    return F.when(may_hold_string(text, request_type), apply_once(parse_record(text, _SOURCE_FIELDS), closure))
+
+
+def may_be_leak_case() -> Column:
+    """Whether a raw record has a ``source_closure``, or might have one if the parser could read it."""
+    text = F.col("raw_json")
+    is_unread = exceeds_parser_limits(text, parse_record(text, _SOURCE_FIELDS))
+    return source_closure().isNotNull() | (may_hold_string(text, LEAK_REQUEST_TYPE) & is_unread)
 
 
 def filter_source(raw: DataFrame, **wanted: str | Sequence[str]) -> DataFrame:
@@ -61,7 +74,8 @@ def type_requests(raw: DataFrame) -> DataFrame:
     fields = f"{_LABEL_FIELDS}, {_OPENED} string, longitude string, latitude string, geom variant"
     record = F.col("_record")
     typed = with_typed_fields(
-        with_computed(raw, _record=parse_object(F.col("raw_json"), fields)),
+        with_computed(raw, _record=parse_record(F.col("raw_json"), fields)),
+        record,
         opened_at=RawField(_OPENED, record[_OPENED], as_instant),
         longitude=RawField("longitude", record["longitude"], as_decimal),
         latitude=RawField("latitude", record["latitude"], as_decimal),
@@ -86,7 +100,8 @@ def _geojson_point() -> Column:
 def request_outcome() -> Column:
     """``kept`` for a typed request that is a leak report, else the first reason why it is none."""
     return (
-        F.when(~F.col("is_object"), "not_object")
+        F.when(is_beyond_limits(), "malformed")
+        .when(~F.col("is_object"), "not_object")
         .when(~F.col("service_request_type").eqNullSafe(LEAK_REQUEST_TYPE), "other_type")
         .when(~F.col("closure_reason").eqNullSafe(SERVED), "other_closure")
         .when(is_malformed(), "malformed")

@@ -10,10 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.functions.json_text import value_as_written
+from mainwatch.functions.json_values import exceeds_parser_limits
 from mainwatch.operators.frames import with_computed
 from mainwatch.session import ship_package
 
 BAD_VALUES = "bad_values"
+WHOLE_RECORD = "$"
+BEYOND_LIMITS = "exceeds_parser_limits"
 
 
 class RejectedInputError(ValueError):
@@ -28,17 +31,25 @@ class RawField(NamedTuple):
     form: Callable[[Column], Column]
 
 
-def with_typed_fields(df: DataFrame, **fields: RawField) -> DataFrame:
-    """Add a typed column per field, and ``bad_values``: the fields that hold something but not in their form."""
-    typed = with_computed(df, **{name: field.form(field.text) for name, field in fields.items()})
-    findings = [
-        F.when(
-            F.col(name).isNull() & (field.text != ""),
-            F.array(F.struct(F.lit(field.path).alias("field"), field.text.alias("bad_value"))),
-        ).otherwise(F.array())
-        for name, field in fields.items()
-    ]
-    return typed.withColumn(BAD_VALUES, F.concat(*findings))
+def with_typed_fields(df: DataFrame, record: Column, **fields: RawField) -> DataFrame:
+    """Add a typed column per field, and ``bad_values``: the fields that hold something but not in their form.
+
+    ``record`` is the parsed ``raw_json``. If a limit of the parser left it null, the whole record is one bad value.
+    """
+
+    def finding(is_bad: Column, path: str, value: Column) -> Column:
+        entry = F.struct(F.lit(path).alias("field"), value.alias("bad_value"))
+        return F.when(is_bad, F.array(entry)).otherwise(F.array())
+
+    values = {name: field.form(field.text) for name, field in fields.items()}
+    typed = with_computed(with_computed(df, _unread=exceeds_parser_limits(F.col("raw_json"), record)), **values)
+    findings = [finding(F.col(name).isNull() & (it.text != ""), it.path, it.text) for name, it in fields.items()]
+    unread = finding(F.col("_unread"), WHOLE_RECORD, F.lit(BEYOND_LIMITS))
+    return typed.withColumn(BAD_VALUES, F.concat(unread, *findings)).drop("_unread")
+
+
+def is_beyond_limits() -> Column:
+    return F.array_contains(f"{BAD_VALUES}.field", WHOLE_RECORD)
 
 
 def is_malformed() -> Column:
@@ -55,7 +66,7 @@ def bad_value_rows(typed: DataFrame, *columns: str) -> DataFrame:
     @F.arrow_udf("string")
     def as_written(records: pa.Array, paths: pa.Array) -> pa.Array:
         findings = zip(records.to_pylist(), paths.to_pylist(), strict=True)
-        texts = (value_as_written(record, path.split(".")) for record, path in findings)
+        texts = (BEYOND_LIMITS if at == WHOLE_RECORD else value_as_written(it, at.split(".")) for it, at in findings)
         return pa.array([text.encode(errors="replace") for text in texts], pa.string())
 
     findings = typed.select(*columns, "raw_json", F.inline(BAD_VALUES))

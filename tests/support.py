@@ -138,3 +138,34 @@ def pairwise_auc(labels, scores):
 def mean_precision(labels, scores):
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def random_export(draw):
+    """A list or a wrapped one, full of strings that look like structure. Half of them are damaged in one place."""
+
+    def value(depth):
+        kind = draw.randrange(3 if depth else 1)
+        if kind == 0:
+            return draw.choice([None, True, -1.5e-7, 10, "", "\\", '",[', "é},{", '\\"]', "a:\n"])
+        items = [value(depth - 1) for _ in range(draw.randrange(4))]
+        return items if kind == 1 else {draw.choice(["results", "a,b", '"']): item for item in items}
+
+    def spelt(depth):
+        items = [value(depth) for _ in range(draw.randrange(7))] if draw.random() < 0.8 else value(depth)
+        return json.dumps(items, indent=draw.choice([None, None, 0]), ensure_ascii=draw.random() < 0.5)
+
+    members = (f'"{draw.choice(["results", "other"])}" :{spelt(2)}' for _ in range(draw.randrange(4)))
+    text = spelt(3) if draw.random() < 0.4 else f" {{{','.join(members)}}}\n"
+    place = draw.randrange(len(text) + 1)
+    damaged = text[:place] + draw.choice(["", *'[]{},:"\\1']) + text[place + draw.choice([0, 1, 1, len(text)]) :]
+    return draw.choice([text, damaged])
+
+
+def parsed_export(body):
+    """The verdict and the records of a body, by Python's own parser."""
+    try:
+        value = json.loads(body)
+    except ValueError:
+        return "not_json", []
+    shape, items = ("results", value.get("results")) if isinstance(value, dict) else ("list", value)
+    return (shape, items) if isinstance(items, list) else ("bad_shape", [])
