@@ -13,12 +13,18 @@ ROWS_PER_SALT = 50_000
 MAX_HOT_KEYS = 2_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a summary table and mark it for broadcast if it proves small; else leave it to a shuffle join."""
+def local_copy(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """Compute a summary table into a local relation if it proves small; else give none."""
     head = df.limit(max_rows + 1).toArrow()
     if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return df
-    return F.broadcast(df.sparkSession.createDataFrame(head, df.schema))
+        return None
+    return df.sparkSession.createDataFrame(head, df.schema)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a summary table and mark it for broadcast if it proves small; else leave it to a shuffle join."""
+    small = local_copy(df, max_rows)
+    return df if small is None else F.broadcast(small)
 
 
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

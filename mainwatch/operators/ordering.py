@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainwatch.operators.joins import broadcast_if_small, join_groups
+from mainwatch.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups, local_copy
 from mainwatch.session import materialize
 
 Ordering = Sequence[Column | str]
@@ -43,16 +43,20 @@ def with_row_number(
     return shifted.select(*df.columns, (F.col(_POSITION) + F.col("_shift")).alias(name), *size)
 
 
-def number_runs(stored: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def number_runs(
+    stored: DataFrame, name: str, run: Sequence[str], by: Sequence[str] = (), few_runs: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Number the rows of each group from 1, run by run, without moving them: only the runs' lengths are sorted.
 
-    The rows must have been stored ``with_row_id``, with those of each ``run`` following one another in one task.
+    The rows must have been stored ``with_row_id``, with those of each ``run`` following one another in one task. Up to
+    ``few_runs`` lengths are summed by one task, and more in slices.
     """
     runs = stored.groupBy(*by, *run).agg(F.count("*").alias("_rows"), F.max("id").alias("_last"))
-    summed = with_running_sums(runs, ["_rows"], run, by)
-    shifts = summed.select(*by, *run, (F.col("running__rows") - F.col("_last")).alias("_shift"))
-    shifted = join_groups(stored, broadcast_if_small(materialize(shifts)), [*by, *run])
-    return shifted.withColumn(name, F.col("id") + F.col("_shift")).drop("_shift")
+    shift = [*by, *run, (F.col("running__rows") - F.col("_last")).alias("_shift")]
+    so_far = F.sum("_rows").over(Window.partitionBy(*by).orderBy(*run))
+    few = local_copy(runs.limit(few_runs + 1).withColumn("running__rows", so_far).select(*shift), few_runs)
+    shifts = with_running_sums(runs, ["_rows"], run, by).select(*shift) if few is None else F.broadcast(few)
+    return join_groups(stored, shifts, [*by, *run]).withColumn(name, F.col("id") + F.col("_shift")).drop("_shift")
 
 
 def with_running_sums(df: DataFrame, values: Sequence[str], order_by: Ordering, by: Sequence[str] = ()) -> DataFrame:
