@@ -1,5 +1,6 @@
 """The distributed booster against a plain recursive one, against MLlib, and against itself."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -10,12 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from mainwatch.models import rank_counts
 from mainwatch.models.boosting import fit_ensembles
 from mainwatch.models.histograms import drawn_rows
 from mainwatch.models.selection import fit_to_best_length, precision_by_length
 from mainwatch.models.splits import Grower
 from mainwatch.settings import TreeSettings
-from tests.support import mean_precision, pairwise_auc
+from tests.support import mean_precision, pairwise_auc, plan_of
 
 
 def planted(seed, rows=2_000):
@@ -84,16 +86,63 @@ def test_each_tree_is_a_step_of_plain_boosting_under_every_limit(spark, schedule
     assert len({ensemble.log_odds(x).tobytes() for ensemble in fitted}) == len(grid)
 
 
-def test_sparse_indicators_give_the_trees_of_dense_ones(spark):
+@pytest.mark.parametrize("max_dense", [8, 0])
+def test_sparse_indicators_give_the_trees_of_dense_ones(spark, max_dense):
     x, labels, weights = planted(1)
     dense = np.column_stack([x[:, :1] == np.arange(8), x[:, 1:]])
     grid = [TreeSettings(iterations=4, depth=3, row_sample=1)]
-    (sparse,) = fit_ensembles(as_examples(spark, x, labels, weights), grid, indicator_counts={0: 8})
+    (sparse,) = fit_ensembles(as_examples(spark, x, labels, weights), grid, None, {0: 8}, max_dense)
     expected = plain_boosting(dense, labels, weights, sparse.base, *grid)
     np.testing.assert_allclose(sparse.log_odds(x), expected, atol=2e-4)
 
 
-@pytest.mark.parametrize("rows", [1, 7, 10**6])
+def test_splits_chosen_on_the_executors_are_the_same_even_on_ties(spark):
+    x, labels, weights = planted(1)
+    category = np.where(np.isnan(x[:, 2]), np.nan, 8 * x[:, 0] + x[:, 1])
+    examples = as_examples(spark, np.column_stack([x[:, 3], category, x, category]), labels, weights)
+    plain, indicators = TreeSettings(iterations=6, depth=4, min_data_in_leaf=5, row_sample=1), {0: 2, 1: 64, 7: 64}
+    # Drawing fewer columns leaves the generator in another state, so only the first trees share a sample of rows.
+    grid = [plain, replace(plain, iterations=2, overlap_trees=False), replace(plain, iterations=1, row_sample=0.5)]
+    collected, searched = (fit_ensembles(examples, grid, 3, indicators, max_dense) for max_dense in (64, 0))
+    for one, other in zip(collected, searched, strict=True):
+        np.testing.assert_equal(one.trees, other.trees)
+    assert {0, 1} <= {feature for tree in searched[0].trees for feature in tree.features}
+
+
+def test_a_pass_collects_no_more_for_a_hundred_times_the_categories(spark, monkeypatch):
+    grow, collected = Grower.grow, {}
+
+    def measure(grower, answers):
+        answer = next(answers)
+        collected[categories] = max(collected.get(categories, 0), len(pickle.dumps(answer)))
+        grow(grower, iter([answer]))
+
+    monkeypatch.setattr(Grower, "grow", measure)
+    for categories in (6_000, 600_000):
+        is_leak = F.col("id") >= 600_000
+        vector = F.array(F.col("id") % 7, F.when(is_leak, 4_321).otherwise(F.col("id") % categories))
+        columns = {"vector": vector.cast("array<double>"), "label": is_leak.cast("int"), "weight": F.lit(1.0)}
+        grid = [TreeSettings(iterations=2, depth=2)]
+        (ensemble,) = fit_ensembles(spark.range(600_500).withColumns(columns), grid, 4, {1: categories})
+        assert (ensemble.trees[0].features[1], ensemble.trees[0].ceilings[1]) == (1, 4_321)
+    assert collected[6_000] == collected[600_000] < 5_000
+
+
+def test_the_columns_of_a_wide_feature_are_sampled_too(spark):
+    x = np.arange(400.0)[:, None] % 20
+    examples = as_examples(spark, x, (x[:, 0] == 7).astype(np.int32), np.ones(400))
+    grid = [TreeSettings(iterations=1, depth=1, column_sample=0.5, seed=seed) for seed in range(60)]
+    chosen = [ensemble.trees[0].ceilings[1] == 7 for ensemble in fit_ensembles(examples, grid, 8, {0: 20}, 0)]
+    assert 0.3 < np.mean(chosen) < 0.7
+
+
+def test_a_large_sample_that_misses_few_rows_is_binomial_and_not_normal():
+    draws = np.random.default_rng(1).integers(2**64, size=200_000, dtype=np.uint64)
+    missed = 1_000 - drawn_rows(np.full(len(draws), 1_000), draws, 0.999).astype(int)
+    assert np.bincount(missed)[:3] / len(draws) == pytest.approx([0.3677, 0.3681, 0.1840], abs=0.004)
+
+
+@pytest.mark.parametrize("rows", [1, 7, 256, 10**6, 10**10])
 def test_alike_rows_are_sampled_one_by_one(rows):
     draws = np.random.default_rng(1).integers(2**64, size=50_000, dtype=np.uint64)
     drawn = drawn_rows(np.full(len(draws), rows), draws, 0.8)
@@ -168,8 +217,29 @@ def test_the_length_with_the_best_precision_is_kept(spark, pivot_leaks):
     assert len(kept.trees) == 1 + np.argmax([mean_precision(labels, scores) for scores in whole.staged_log_odds(x)])
 
 
-@pytest.mark.parametrize(("rows_per_band", "pivot_leaks"), [(700, 50), (1_000_000, 50), (700, 4_096)])
-def test_precision_after_each_tree_is_exact(spark, rows_per_band, pivot_leaks):
+def test_the_counts_that_rank_many_leaks_do_not_grow_with_the_other_rows(spark, monkeypatch):
+    ensembles = fit_ensembles(as_examples(spark, *planted(1)), [TreeSettings(iterations=3, depth=5)])
+    add_slices, shuffled = rank_counts._add_slices, []
+
+    def measure(slices):
+        assert "Exchange" not in plan_of(slices)
+        shuffled[-1] += slices.agg(F.sum(F.length("counts"))).first()[0]
+        return add_slices(slices)
+
+    monkeypatch.setattr(rank_counts, "_add_slices", measure)
+    x, labels, weights = planted(2, rows=30_000)
+    assert labels.sum() > 4_096
+    for copies in (1, 8):
+        rows = np.concatenate([np.flatnonzero(labels), np.flatnonzero(labels == 0).repeat(copies)])
+        shuffled.append(0)
+        examples = as_examples(spark, x[rows], labels[rows], weights[rows]).coalesce(1)
+        last = precision_by_length(examples, ensembles, scores_per_sweep=3_000).where("tree_count = 3").first()
+        assert last.validation_pr_auc == pytest.approx(mean_precision(labels[rows], ensembles[0].log_odds(x[rows])))
+    assert shuffled[0] == shuffled[1]
+
+
+@pytest.mark.parametrize("scores_per_sweep", [7_000, 1_000_000])
+def test_precision_after_each_tree_is_exact(spark, scores_per_sweep):
     ensembles = fit_ensembles(
         as_examples(spark, *planted(1)), [TreeSettings(iterations=20, depth=depth) for depth in (1, 5)]
     )
@@ -180,8 +250,8 @@ def test_precision_after_each_tree_is_exact(spark, rows_per_band, pivot_leaks):
         for count, scores in enumerate(ensemble.staged_log_odds(x), 1)
     ]
     examples = as_examples(spark, *held_out)
-    found = precision_by_length(examples, ensembles, rows_per_band, pivot_leaks)
+    found = precision_by_length(examples, ensembles, scores_per_sweep)
     assert sorted(map(tuple, found.collect())) == expected
     for no_leaks in (examples.where("label = 0"), examples.limit(0)):
-        curve = precision_by_length(no_leaks, ensembles, rows_per_band)
+        curve = precision_by_length(no_leaks, ensembles, scores_per_sweep)
         assert [row.validation_pr_auc for row in curve.collect()] == [0] * 40
