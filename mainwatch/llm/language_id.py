@@ -18,31 +18,40 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainwatch.functions.batches import ranges
 from mainwatch.llm.arrays import add_tallies, run_offsets, tally
-from mainwatch.llm.frames import packed, unpacked, whole_text
+from mainwatch.llm.frames import broadcast_if_few, packed, stored, unpacked, whole_text
 from mainwatch.llm.words import as_bytes, small_batches
 from mainwatch.llm.workers import prepare_workers
 from mainwatch.operators.ordering import top_rows
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 400
-MAX_LANGUAGES = 1_000
 
 # An n-gram is its code points side by side in one integer.
 _BITS = sys.maxunicode.bit_length()
 _EDGE = ord(" ")
 _CHARACTERS_PER_STEP = 131_072
+# Texts are compared with those whose length has as many binary digits.
+_LENGTH_BANDS = 32
+_MIN_TEXTS_PER_BAND = 10
+_SHARE_OF_MEDIAN = 2 / 3
+_LENIENCE_PER_BAND = 0.7
+_HIGHEST_CUTOFF = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks[i, j]`` is the place of ``ngrams[i]`` in the profile of ``languages[j]``, or beyond reach if absent.
+    """The profiles as an inverted list, with at most ``size`` entries a language, however many languages there are.
 
-    The n-grams ascend, and end with one that no text has.
+    The entries from ``starts[i]`` to ``starts[i + 1]`` say which ``owners``, by their place in ``languages``, hold
+    ``ngrams[i]``, and at which ``ranks``. The n-grams ascend, and end with one that no text has.
     """
 
     languages: tuple[str, ...]
     ngrams: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
 
@@ -53,8 +62,11 @@ class LanguageProfiles:
             return UNDETERMINED, 0.0
         profile = ngrams[np.argsort(-counts, kind="stable")[: self.size]]
         rows = np.searchsorted(self.ngrams, profile)
-        rows[self.ngrams[rows] != profile] = -1
-        distances = np.minimum(np.abs(self.ranks[rows].T - np.arange(len(profile))), self.size).sum(axis=1)
+        holders = (self.starts[rows + 1] - self.starts[rows]) * (self.ngrams[rows] == profile)
+        entries = ranges(self.starts[rows], holders)
+        # An n-gram that a language lacks is the whole size out of place.
+        spared = self.size - np.abs(self.ranks[entries] - np.repeat(np.arange(len(profile)), holders))
+        distances = self.size * len(profile) - np.bincount(self.owners[entries], spared, len(self.languages))
         nearest = distances.argmin()
         return self.languages[nearest], 1 - distances[nearest] / (self.size * len(profile))
 
@@ -72,21 +84,17 @@ class LanguageProfiles:
 def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfiles:
     """The ``size`` commonest n-grams of each ``lang``, counted over all its texts; ties go to the lower n-gram.
 
-    Rows with a null ``lang`` or no letters teach nothing, and repeated rows count each. A ``lang`` column with more
-    than ``MAX_LANGUAGES`` values is refused, as it cannot be one of languages.
+    Rows with a null ``lang`` or no letters teach nothing, and repeated rows count each.
     """
     prepare_workers(labelled.sparkSession)
     texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), whole_text())
     partial_counts = texts.mapInArrow(_count_by_language, "lang string, ngram long, count long")
     counts = partial_counts.groupBy("lang", "ngram").agg(F.sum("count").alias("count"))
-    top = top_rows(counts, size, "rank", [F.desc("count"), "ngram"], ["lang"]).limit(size * MAX_LANGUAGES + 1).toArrow()
-    languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
-    ngrams, rows = np.unique(top["ngram"].to_numpy(), return_inverse=True)
-    ranks = np.full((len(ngrams) + 1, len(languages)), 2 * size, np.min_scalar_type(2 * size))
-    ranks[rows, columns] = top["rank"].to_numpy() - 1
-    return LanguageProfiles(tuple(languages), np.append(ngrams, np.iinfo(np.int64).max), ranks, size)
+    top = top_rows(counts, size, "rank", [F.desc("count"), "ngram"], ["lang"]).toArrow().sort_by("ngram")
+    languages, owners = np.unique(top["lang"].to_numpy(), return_inverse=True)
+    listed = np.append(top["ngram"].to_numpy(), np.iinfo(np.int64).max)
+    starts = run_offsets(listed)
+    return LanguageProfiles(tuple(languages), listed[starts[:-1]], starts, owners, top["rank"].to_numpy() - 1, size)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -101,18 +109,46 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.25, languages: Sequence[str] | None = None
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float | None = 0.25, languages: Sequence[str] | None = None
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages``, by default any learned one, with at least ``min_score``.
 
-    Text in another script, or made of random letters, scores less. If no language was learned, nothing speaks against
-    any text that has a letter, and those stay.
+    Text in another script, or made of random letters, scores less. But so do short texts and large alphabets, and with
+    ``min_score=None`` each language gets cut-offs of its own instead, from the rows that ``lang`` labels as it. If no
+    language was learned, nothing speaks against any text that has a letter, and those stay.
     """
     if not profiles.languages:
         return docs.where(whole_text().rlike(r"\p{L}"))
-    found = identify_languages(packed(docs, text=whole_text()), profiles)
+    band = F.length(F.bin(F.length(whole_text())))
+    found = identify_languages(packed(docs, text=whole_text(), band=band), profiles).drop("text")
+    if min_score is None:
+        found = stored(found)
+        found = found.join(broadcast_if_few(_cutoffs(found)), ["lang_pred", "band"], "left")
+        is_close = (F.col("score") > 0) & (F.col("score") >= F.coalesce("cutoff", F.lit(0)))
+    else:
+        is_close = F.col("score") >= min_score
     wanted = F.col("lang_pred").isin(*(profiles.languages if languages is None else languages))
-    return unpacked(found.where(wanted & (F.col("score") >= min_score)))
+    return unpacked(found.where(wanted & is_close))
+
+
+def _cutoffs(found: DataFrame) -> DataFrame:
+    """For each language and ``band`` of lengths, the score that is both an outlier and far below the median.
+
+    A text within half the greatest distance always passes. A band with few labelled texts takes after the nearest that
+    has enough, and is more lenient if that is a longer one.
+    """
+    recognised = found.where((F.col("row.lang").cast("string") == F.col("lang_pred")) & (F.col("score") > 0))
+    # Rounding leaves the exact percentiles a thousand values to count.
+    quartiles = F.percentile(F.round("score", 3), [0.25, 0.5, 0.75])
+    lower_fence = quartiles[0] - 1.5 * (quartiles[2] - quartiles[0])
+    cutoff = F.least(lower_fence, _SHARE_OF_MEDIAN * quartiles[1], F.lit(_HIGHEST_CUTOFF))
+    is_thin = (F.count("*") < _MIN_TEXTS_PER_BAND).alias("is_thin")
+    measured = recognised.groupBy("lang_pred", F.col("band").alias("measured")).agg(cutoff.alias("cutoff"), is_thin)
+    offered = measured.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_LENGTH_BANDS))))
+    shorter_by = F.col("measured") - F.col("band")
+    lenient = F.col("cutoff") * F.pow(_LENIENCE_PER_BAND, F.greatest(shorter_by, F.lit(0)))
+    nearest = F.min_by(lenient, F.struct("is_thin", F.abs(shorter_by), "measured"))
+    return stored(offered.groupBy("lang_pred", "band").agg(nearest.alias("cutoff")))
 
 
 def count_ngrams(text: str, step: int = _CHARACTERS_PER_STEP) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """Rank-order profiles against plain Python and held-out documents. The sentences are made up for the tests."""
 
+import random
+import string
 import zlib
 from collections import Counter
 
@@ -52,6 +54,31 @@ def test_the_filter_drops_what_resembles_no_wanted_language(spark, profiles):
     assert [row.doc_id for row in language_id.keep_identified(docs, profiles, languages=["de"]).collect()] == [1]
 
 
+def test_own_cutoffs_keep_a_large_alphabet_and_still_drop_noise(spark):
+    draw, characters = random.Random(1), [chr(0x4E00 + place) for place in range(3_000)]
+    zipf, words = [1 / rank for rank in range(1, 3_001)], SAMPLES["en"].split()
+
+    def sample(language, length):
+        if language == "zh":
+            return "".join(draw.choices(characters, zipf, k=length))
+        return " ".join(draw.choices(words, k=length // 4))
+
+    cases = [(language, length) for language in ("zh", "en") for length in (60, 500, 5_000)]
+    rows = [(1, sample(*case), label) for case in cases for label in [case[0]] * 40 + [None] * 10]
+    rows += [(1, sample("zh", length)) for length in (30, 200, 20_000)]
+    noise = ["".join(draw.choices(signs, k=500)) for signs in (string.ascii_lowercase + "    ", characters, "αβγδ ")]
+    docs = corpus(spark, rows + [(2, text, label) for text in [*noise, None, ""] for label in ("en", "zh", None)])
+    kept = language_id.keep_identified(docs, language_id.learn_profiles(docs.where("doc_id = 1")), min_score=None)
+    assert tuple(kept.columns) == COLUMNS and kept.groupBy("doc_id").count().collect() == [(1, len(rows))]
+
+
+def test_any_number_of_languages_is_learned_and_the_first_wins_a_tie(spark):
+    rows = [(1, chr(0x4E00 + number // 2) * 3, f"l{number:04}") for number in range(3_000)]
+    profiles = language_id.learn_profiles(corpus(spark, rows))
+    assert len(profiles.languages) == 3_000 and len(profiles.ranks) == 7 * 3_000
+    assert [profiles.classify(text) for _, text, _ in rows[-4:]] == [("l2996", 1)] * 2 + [("l2998", 1)] * 2
+
+
 def test_held_out_accuracy(spark, corpus_dir, documents):
     found = queries.predicted_languages(spark, corpus_dir).collect()
     assert {row.doc_id: row.held_out for row in found} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in documents}
