@@ -18,12 +18,12 @@ from mainwatch.llm.sharding import assign_shards
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are over half the greatest distance from every labelled language.
+    """Drop the documents that are much farther from the nearest labelled language than its own texts of that length.
 
     Those are texts in other or in mixed languages, and null and empty ones. A null ``lang`` only keeps a document from
     teaching. Repeated rows stay or go together.
     """
-    return keep_identified(docs, learn_profiles(docs), min_score=0.5)
+    return keep_identified(docs, learn_profiles(docs), min_score=None)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
