@@ -1,19 +1,25 @@
 """Find benchmark items in a corpus, also where their numbers, names or units were changed.
 
-Texts are canonicalised into templates, in which such words are typed placeholders, or *slots*. Hashed windows of the
-templates are joined, and the matches that keep the same distance between item and document form an alignment. An
-alignment is a leak if it is long enough and fills the slots consistently: where the item names one person twice, the
-document must name one person twice. Only built-in Spark functions are used.
+Texts are canonicalised into templates, in which such words are typed placeholders, or *slots*. Each is read in two
+*views*: one ignores case and so knows no names, and in the other each run of capitalised words is one name. Hashed
+windows of the templates are joined, and a match lays the item alongside the document. That alignment is a leak if its
+matching windows cover enough and fill the slots consistently: where the item names one person twice, the document must
+name one person twice. Only built-in Spark functions are used.
+
+An item's commonest windows, as many as cannot cover enough on their own, are left out of the join. Every leak still has
+a window that is joined, but an opening that many items share no longer pairs them all with each text that has it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.llm.frames import broadcast_if_few, packed, row_key, stored, unpacked, whole_text
+from mainwatch.operators.frames import with_computed
 
 # Units of length, mass, volume, time, money and other measures, without those that are also everyday words.
 UNITS = tuple(
@@ -31,61 +37,72 @@ UNITS = tuple(
 MAX_BROADCAST_WINDOWS = 1_000_000
 
 _NUMBER, _NAME, _UNIT = 1, 2, 3
-_TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+){0,8}"
+_NAME_MARK = "\x01"
+_CAPITALISED = r"\p{Lu}(?<![\p{Lu}\p{Ll}\p{M}].)[\p{Ll}\p{M}]++(?!\p{Lu})"
+_NAME_BEFORE_NAME = r"\x01\p{Lu}[\p{Ll}\p{M}]++[ -]++(?=\x01)"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, kana, and Chinese characters.
+_UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_TOKEN = rf"\x01?[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++|[0-9]+(?:[.,][0-9]+){{0,8}}|[{_UNSPACED}]"
+_SENTENCE_END = r"[.!?:](?![0-9])|[\n。！？：]"
+_DETAILS = ("item_id", "position", "matched_tokens", "changed_slots", "slot_consistency", "kind")
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """What counts as a leak.
+    """What counts as a leak. A token is a word, a number, or one character of a script without spaces.
 
-    An alignment must cover ``min_tokens`` tokens or ``min_share`` of the item, by windows of ``window`` tokens. A
-    shorter item must match whole, and one of under ``min_item_tokens`` cannot be told from ordinary prose and is
-    ignored. At least ``min_consistency`` of the slots must be filled consistently, unless enough is verbatim anyway.
+    An alignment must cover ``min_tokens`` tokens or ``min_share`` of the item, by windows of ``window`` tokens, and a
+    shorter item must match whole. At least ``min_consistency`` of the names and units must be filled consistently,
+    unless enough is verbatim anyway; numbers are equal too often by chance to be held to that.
+
+    An item of under ``min_item_tokens`` is too *short* for a template and must match word for word. One of under
+    ``min_phrase_tokens`` occurs in any prose, and must moreover be a whole sentence or line of the document.
     """
 
     window: int = 8
     min_tokens: int = 13
     min_share: float = 0.6
     min_item_tokens: int = 5
+    min_phrase_tokens: int = 3
     min_consistency: float = 0.9
     units: tuple[str, ...] = UNITS
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
-    """Every leak of a ``benchmark`` item (``item_id``, ``text``) into a document.
+    """Every leak of a ``benchmark`` item (``item_id``, ``text``) into a document, once for each view that shows it.
 
-    Returns ``row_key``, ``item_id``, ``position`` (of the first token in the document), ``matched_tokens``,
-    ``changed_slots`` and ``slot_consistency``. Case, punctuation and spacing do not matter.
+    Returns ``row_key``, ``item_id``, ``position`` (of the first token in the view), ``matched_tokens``,
+    ``changed_slots``, ``slot_consistency`` and the ``kind``: ``verbatim``, ``variant`` or ``short``. Case, punctuation
+    and spacing do not keep a copy from being verbatim.
     """
-    index = stored(_item_windows(benchmark, rules))
-    widths = sorted(row.width for row in index.select("width").distinct().collect()) or [rules.window]
-    tokens = _canonical(docs.select(row_key().alias("row_key"), whole_text()), rules)
-    windows = tokens.select("row_key", "words", "template", _positions(widths[0]).alias("position"))
-    keys = [F.when(_fits(width), _window_key(width)).otherwise(0) for width in widths]
-    probes = windows.select(
-        "row_key",
-        "position",
-        (F.explode(F.array(*keys)) if len(widths) > 1 else keys[0]).alias("key"),
-        F.slice("words", F.col("position") + 1, widths[-1]).alias("found"),
-    )
-    matches = probes.join(broadcast_if_few(index, MAX_BROADCAST_WINDOWS), "key")
-    return _leaking_alignments(matches, rules)
+    texts, items = docs.select(row_key().alias("row_key"), whole_text()), _items(benchmark, rules)
+    widths = sorted(row.width for row in items.select("width").distinct().collect())
+    is_phrase = F.col("width") >= rules.min_phrase_tokens
+    probed = [width for width in widths if width >= rules.min_phrase_tokens]
+    candidates = stored(_candidates(texts, _seeds(items.where(is_phrase), rules), probed or [rules.window], rules))
+
+    suspects = texts.join(broadcast_if_few(stored(candidates.select("row_key").distinct())), "row_key", "left_semi")
+    beside = candidates.join(_views(suspects.dropDuplicates(["row_key"])).hint("merge"), ["row_key", "view"])
+    early = F.greatest(-F.col("distance"), F.lit(0))
+    passage = F.slice("words", F.col("distance") + early + 1, F.col("tokens") - early)
+    aligned = with_computed(beside, found=F.concat(F.array_repeat(F.lit("~"), early), passage)).drop("words", "tokens")
+    leaks = _judged(aligned.join(broadcast_if_few(items.drop("view")), "item"), rules)
+    return leaks if probed == widths else leaks.unionByName(_whole_sentences(texts, items.where(~is_phrase), rules))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
     """A row per input row: ``doc_id``, ``contaminated``, and the columns of its longest leak, or nulls.
 
-    A null or empty text, of a document or an item, matches nothing. A text of any length is searched whole. Of equally
-    long leaks, that of the lowest item id and position is given. Repeated rows and items give the same result each,
-    and null ids are passed on. Other columns are ignored. An empty benchmark flags nothing, and an empty corpus gives
-    an empty table.
+    A text that is null or has no token, of a document or an item, matches nothing. A text of any length is searched
+    whole. Of equally long leaks, that of the lowest item id and position is given. Repeated rows and items give the
+    same result each, and null ids are passed on. Other columns are ignored. An empty benchmark flags nothing, and an
+    empty corpus gives an empty table.
     """
-    details = ("item_id", "position", "matched_tokens", "changed_slots", "slot_consistency")
-    longest = F.min(F.struct(-F.col("matched_tokens"), *details)).alias("leak")
+    longest = F.min(F.struct(-F.col("matched_tokens"), *_DETAILS)).alias("leak")
     leaks = stored(find_leaks(docs, benchmark, rules).groupBy("row_key").agg(longest))
     flagged = docs.select(row_key().alias("row_key")).join(broadcast_if_few(leaks), "row_key", "left")
     contaminated = F.col("leak").isNotNull().alias("contaminated")
-    return flagged.select("row_key.doc_id", contaminated, *(f"leak.{name}" for name in details))
+    return flagged.select("row_key.doc_id", contaminated, *(f"leak.{name}" for name in _DETAILS))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -94,106 +111,154 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules =
     return unpacked(packed(docs, row_key=row_key()).join(broadcast_if_few(leaking), "row_key", "left_anti"))
 
 
-def _canonical(texts: DataFrame, rules: LeakRules) -> DataFrame:
-    """Add ``words``, the tokens in lower case, and ``template``, each token's placeholder or else its hash.
+def _tokens(text: Column) -> Column:
+    # Upper-casing turns ß into SS, so both are read as ss.
+    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
 
-    A name is any word of two or more letters with only its first in upper case. That takes in the first words of
-    sentences, which does no harm, and makes a word's type independent of what stands around the passage.
-    """
 
-    def code(token: Column, word: Column) -> Column:
-        rest = F.substr(token, F.lit(2))
-        is_name = (token != word) & (rest != "") & (rest == F.substr(word, F.lit(2))) & ~word.isin(*rules.units)
-        return F.when(is_name, F.lit(_NAME).cast("long")).otherwise(_caseless_code(word, rules))
+def _unmarked_text() -> Column:
+    return F.replace("text", F.lit(_NAME_MARK), F.lit(" "))
 
-    # Upper-casing turns ß into SS, so both are read as ss.
-    tokens = F.regexp_extract_all(F.replace("text", F.lit("ß"), F.lit("ss")), F.lit(_TOKEN), 0)
-    split = texts.withColumn("tokens", tokens).withColumn("words", F.transform("tokens", lambda token: F.lower(token)))
-    return split.withColumn("template", F.zip_with("tokens", "words", code))
 
+def _views(texts: DataFrame) -> DataFrame:
+    """Each ``text`` twice, as the ``words`` of a ``view``. In view 1 a run of names is its last, with a mark before it.
 
-def _caseless_code(word: Column, rules: LeakRules) -> Column:
-    # Digits sort before all letters.
-    return F.when(word < "A", _NUMBER).when(word.isin(*rules.units), _UNIT).otherwise(F.xxhash64(word))
+    A name is any word of two or more letters with only its first in upper case. That takes in the first words of
+    sentences, which does no harm.
+    """
+    marked = F.regexp_replace(_unmarked_text(), _CAPITALISED, f"{_NAME_MARK}$0")
+    readings = F.array(_tokens(_unmarked_text()), _tokens(F.regexp_replace(marked, _NAME_BEFORE_NAME, "")))
+    return texts.select(*texts.drop("text").columns, F.posexplode(readings).alias("view", "words"))
 
 
-def _is_slot(code: Column) -> Column:
-    return code.isin(_NUMBER, _NAME, _UNIT)
+def _template(words: Column | str, rules: LeakRules) -> Column:
+    """Each token's placeholder, or else its hash. The mark of a name sorts before digits, and digits before letters."""
 
+    def code(word: Column) -> Column:
+        typed = F.when(word < "0", _NAME).when(word < "A", _NUMBER).when(word.isin(*rules.units), _UNIT)
+        return typed.otherwise(F.xxhash64(word))
 
-def _positions(width: int | Column) -> Column:
-    return F.explode(F.when(F.size("words") >= width, F.sequence(F.lit(0), F.size("words") - width)))
+    return F.transform(words, code)
 
 
-def _fits(width: int) -> Column:
-    return F.col("position") + width <= F.size("words")
+def _is_literal(open_slots: Column, slots: Column, width: Column, rules: LeakRules) -> Column:
+    """Whether a window must match word for word: one of mostly numbers and names, or only of slots, fits any table."""
+    return (width < rules.min_item_tokens) | (open_slots * 3 > width * 2) | (slots == width)
 
 
-def _window_key(width: int) -> Column:
-    """The hash of a document's window. One that is mostly slots would fit any table, so it must match word for word."""
+def _is_open_slot(code: Column) -> Column:
+    return code.isin(_NUMBER, _NAME)
 
-    def window(name: str) -> list[Column]:
-        return [F.get(name, F.col("position") + offset) for offset in range(width)]
 
-    slots = sum(_is_slot(code).cast("int") for code in window("template"))
-    return F.when(slots * 3 > width * 2, F.xxhash64(*window("words"))).otherwise(F.xxhash64(*window("template")))
+def _is_slot(code: Column) -> Column:
+    return code.isin(_NUMBER, _NAME, _UNIT)
 
 
-def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """Every window of every item, under each key that a document may know it by.
+def _window(name: str, start: Column) -> Column:
+    return F.slice(name, start + 1, F.col("width"))
 
-    Those are its template, its template in a copy that is all upper or lower case and so shows no names, and its words.
-    An array has the same hash as its elements listed one by one.
-    """
-    items = _canonical(benchmark.select("item_id", whole_text()).distinct(), rules)
-    width = F.least(F.size("words"), F.lit(rules.window))
-    described = items.where(F.size("words") >= rules.min_item_tokens).withColumns(
-        {"width": width, "caseless": F.transform("words", lambda word: _caseless_code(word, rules))}
-    )
 
-    def window(name: str) -> Column:
-        return F.slice(name, F.col("item_position") + 1, F.col("width"))
-
-    keys = F.array_distinct(F.array(*(F.xxhash64(window(name)) for name in ("template", "caseless", "words"))))
-    return described.withColumn("item_position", _positions(F.col("width"))).select(
-        F.struct("item_id", F.xxhash64("text").alias("hash"), F.size("words").alias("tokens")).alias("item"),
-        "item_position",
-        "width",
-        window("words").alias("original"),
-        F.transform(window("template"), _is_slot).alias("slots"),
-        F.explode(keys).alias("key"),
-    )
+def _covered(starts: Column) -> Column:
+    """The places of the tokens in an item's windows with these starts."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + F.col("width") - 1))))
 
 
-def _leaking_alignments(matches: DataFrame, rules: LeakRules) -> DataFrame:
-    """Gather matched windows into alignments, none of which holds more than its item's tokens, and judge them."""
-    offset, place = F.col("offset"), F.col("item_position") + F.col("offset")
-    aligned = matches.select(
-        "row_key",
-        "item",
-        (F.col("position") - F.col("item_position")).alias("distance"),
-        "item_position",
-        (F.slice("found", 1, F.col("width")) == F.col("original")).alias("verbatim"),
-        "found",
-        "slots",
-        F.posexplode("original").alias("offset", "before"),
-    )
-    before, after, in_slot = F.col("before"), F.get("found", offset), F.get("slots", offset)
+def _items(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """Each view of each item, numbered as ``item``, with what is ``enough`` of it and which windows are ``literal``."""
 
-    def distinct(value: Column, condition: Column) -> Column:
-        return F.size(F.collect_set(F.when(condition, value)))
+    def is_literal(start: Column) -> Column:
+        counts = (F.size(F.filter(_window("template", start), test)) for test in (_is_open_slot, _is_slot))
+        return _is_literal(*counts, F.col("width"), rules)
 
+    tokens = F.size("words")
+    views = _views(benchmark.select("item_id", whole_text()).distinct())
+    sized = with_computed(
+        views.where(tokens >= F.when(F.col("view") == 0, 1).otherwise(rules.min_item_tokens)),
+        template=_template("words", rules),
+        tokens=tokens,
+        width=F.least(tokens, F.lit(rules.window)),
+        enough=F.least(tokens * rules.min_share, F.lit(rules.min_tokens)),
+    )
+    literal = F.transform(F.sequence(F.lit(0), tokens - F.col("width")), is_literal)
+    return stored(sized.withColumns({"literal": literal, "item": F.monotonically_increasing_id()}))
+
+
+def _seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The ``key`` and ``start`` of the windows to join. An array has the same hash as its elements one by one."""
+    start = F.col("start")
+    key = F.when(F.col("flag"), F.xxhash64(_window("words", start))).otherwise(F.xxhash64(_window("template", start)))
+    about = ("item", "view", "tokens", "width", "enough")
+    windows = items.select("*", F.posexplode("literal").alias("start", "flag")).select(*about, start, key.alias("key"))
+    rarities = windows.groupBy("view", "key").agg((-F.count("*")).alias("rarity"))
+    commonest_first = F.sort_array(F.collect_list(F.struct("rarity", start, "key"))).alias("windows")
+    ranked = windows.join(rarities.hint("merge"), ["view", "key"]).groupBy(*about).agg(commonest_first)
+
+    def covers_too_little(count: Column) -> Column:
+        return F.size(_covered(F.slice("windows", 1, count)["start"])) < F.col("enough")
+
+    skipped = F.size(F.filter(F.sequence(F.lit(1), F.lit(rules.min_tokens)), covers_too_little))
+    return stored(ranked.select(*about[:3], F.inline(F.slice("windows", skipped + 1, F.col("tokens")))))
+
+
+def _candidates(texts: DataFrame, seeds: DataFrame, widths: Sequence[int], rules: LeakRules) -> DataFrame:
+    """The alignments that hold a seed: a document's view, an item, and the ``distance`` between their places."""
+    position, size = F.col("position"), F.size("words")
+
+    def key(width: int) -> Column:
+        words, codes = ([F.get(name, position + offset) for offset in range(width)] for name in ("words", "template"))
+        counts = (sum(test(code).cast("int") for code in codes) for test in (_is_open_slot, _is_slot))
+        overrun = F.when(position + width > size, 0)
+        return overrun.when(_is_literal(*counts, F.lit(width), rules), F.xxhash64(*words)).otherwise(F.xxhash64(*codes))
+
+    positions = F.explode(F.when(size >= widths[0], F.sequence(F.lit(0), size - widths[0])))
+    windows = _views(texts).withColumn("template", _template("words", rules)).withColumn("position", positions)
+    keys = F.explode(F.array(*map(key, widths))) if len(widths) > 1 else key(widths[0])
+    probes = windows.select("row_key", "view", position, keys.alias("key"))
+    # One long is the fastest key for a hash join, so the views are compared afterwards.
+    matches = probes.join(broadcast_if_few(seeds.withColumnRenamed("view", "seed_view"), MAX_BROADCAST_WINDOWS), "key")
+    same_view = matches.where(F.col("view") - F.col("seed_view") == 0).withColumn("distance", position - F.col("start"))
+    return same_view.select("row_key", "view", "item", "tokens", "distance").distinct()
+
+
+def _judged(aligned: DataFrame, rules: LeakRules) -> DataFrame:
+    """The leaks among the items' ``words`` with what was ``found`` in their places."""
+    words, found = F.col("words"), F.col("found")
+
+    def is_verbatim(start: Column) -> Column:
+        return _window("words", start) == _window("found", start)
+
+    def matches(start: Column) -> Column:
+        fits = _window("template", start) == _window("found_template", start)
+        return F.when(F.col("literal")[start], is_verbatim(start)).otherwise(fits)
+
+    def variety(*sides: Column) -> Column:
+        fillings = F.transform("bound", lambda place: F.concat_ws(" ", *(side[place] for side in sides)))
+        return F.size(F.array_distinct(fillings))
+
+    starts = F.sequence(F.lit(0), F.col("tokens") - F.col("width"))
+    covered = with_computed(
+        with_computed(aligned, found_template=_template(found, rules)),
+        places=_covered(F.filter(starts, matches)),
+        verbatim_tokens=F.size(_covered(F.filter(starts, is_verbatim))),
+    ).where(F.size("places") >= F.col("enough"))
     # A one-to-one filling has as many distinct pairs as it has distinct words on either side.
-    fewer_words = F.least(distinct(before, in_slot), distinct(after, in_slot))
-    conflicts = distinct(F.concat_ws(" ", before, after), in_slot) - fewer_words
-    alignments = aligned.groupBy("row_key", "item", "distance").agg(
-        F.min(place + F.col("distance")).alias("position"),
-        F.size(F.collect_set(place)).alias("matched_tokens"),
-        distinct(place, F.col("verbatim")).alias("verbatim_tokens"),
-        distinct(place, before != after).alias("changed_slots"),
-        (1 - conflicts / F.greatest(distinct(place, in_slot), F.lit(1))).alias("slot_consistency"),
+    conflicts = variety(words, found) - F.least(variety(words), variety(found))
+    measured = with_computed(
+        with_computed(covered, bound=F.filter("places", lambda place: F.col("template")[place].isin(_NAME, _UNIT))),
+        position=F.array_min("places") + F.col("distance"),
+        matched_tokens=F.size("places"),
+        changed_slots=F.size(F.filter("places", lambda place: words[place] != found[place])),
+        slot_consistency=1 - conflicts / F.greatest(F.size("bound"), F.lit(1)),
     )
-    enough = F.least(F.lit(rules.min_tokens), F.col("item.tokens") * rules.min_share)
-    consistent = (F.col("matched_tokens") >= enough) & (F.col("slot_consistency") >= rules.min_consistency)
-    leaks = alignments.where(consistent | (F.col("verbatim_tokens") >= enough))
-    return leaks.select("row_key", "item.item_id", "position", "matched_tokens", "changed_slots", "slot_consistency")
+    is_leak = (F.col("slot_consistency") >= rules.min_consistency) | (F.col("verbatim_tokens") >= F.col("enough"))
+    kind = F.when(F.col("tokens") < rules.min_item_tokens, "short").when(F.col("changed_slots") > 0, "variant")
+    return measured.where(is_leak).withColumn("kind", kind.otherwise("verbatim")).select("row_key", *_DETAILS)
+
+
+def _whole_sentences(texts: DataFrame, items: DataFrame, rules: LeakRules) -> DataFrame:
+    """The leaks of items that count only as a sentence of their own. Their ``position`` is null."""
+    sentences = texts.select("row_key", F.explode(F.split(_unmarked_text(), _SENTENCE_END)).alias("sentence"))
+    brief = with_computed(sentences, words=_tokens(F.col("sentence"))).where(F.size("words") < rules.min_phrase_tokens)
+    matches = brief.join(broadcast_if_few(items.select("words", "item_id", "tokens")), "words")
+    details = ("item_id", F.lit(None).cast("int"), "tokens", F.lit(0), F.lit(1.0), F.lit("short"))
+    return matches.select("row_key", *details).toDF("row_key", *_DETAILS)

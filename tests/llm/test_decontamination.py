@@ -1,10 +1,12 @@
 """Leaks of questions that are made up for the tests, and of the benchmark table into the documents."""
 
+import random
 import re
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 
-from mainwatch.llm import decontamination, queries
+from mainwatch.llm import decontamination, frames, queries
 from mainwatch.llm.decontamination import drop_contaminated, flag_contamination
 from mainwatch.operators.frames import local_frame
 from tests.llm.corpora import COLUMNS, ODD_TEXTS, corpus, prose
@@ -15,6 +17,11 @@ ORIGINAL = QUESTION.format("Ann", 3, "miles", "Bob", "Bob", 5, "miles", "Ann", "
 SHORT = "name the largest moon of mars"
 NUMBERS = "continue 2 3 5 7 11 13 17 19 23 29 31 37 41"
 ITEMS = [(4, ORIGINAL), (2, ORIGINAL), (2, ORIGINAL), (None, SHORT), (5, NUMBERS), (6, "why not"), (7, None), (8, "")]
+SHOPPING = "{0} has {1} apples and buys {2} more at the market. How many apples does {0} have in the end?"
+CONVERSION = "Convert {} miles {} yards {} feet to meters"
+CHINESE = "小明有{}个苹果，他又买了五个，现在一共有多少个？"
+ITEMS += enumerate([SHOPPING.format("Tom", 3, 3), CONVERSION.format(5, 300, 2), CHINESE.format(3)], 10)
+ITEMS += [(13, "Who wrote Pale Fire?")]
 
 LEAKING = {
     1: ORIGINAL,
@@ -25,6 +32,13 @@ LEAKING = {
     6: f"Please name the largest moon of mars. {prose(2, 30)}",
     7: SHORT,
     8: NUMBERS,
+    30: SHOPPING.format("Mary Jane", 3, 3),
+    31: SHOPPING.format("Tom", 4, 7),
+    32: CONVERSION.format(7, 20, 1),
+    33: f"请看这道题{CHINESE.format(3)}答案如下",
+    34: CHINESE.format(12),
+    35: f"{prose(3, 9)} who wrote pale fire {prose(4, 9)}",
+    36: "They may come. Why not? It is late.",
 }
 CLEAN = {
     10: QUESTION.format("Zoe", 1, "km", "Li", "Max", 2, "hours", "Eva", "Tom", "Uma"),
@@ -43,16 +57,79 @@ def test_copies_and_consistent_variants_are_flagged_and_nothing_else(spark):
     flags = flag_contamination(corpus(spark, rows), benchmark(spark)).collect()
     found = {row.doc_id: row for row in flags}
     assert len(flags) == len(rows) and {key for key, row in found.items() if row.contaminated} == {*LEAKING, None}
-    assert found[1][2:] == (2, 0, 26, 0, 1.0) and found[5][2:] == (2, 0, 26, 10, 1.0)
-    assert found[2].position == 40_000 and found[10][2:] == (None,) * 5
+    assert found[1][2:] == (2, 0, 26, 0, 1.0, "verbatim") and found[5][2:] == (2, 0, 25, 10, 1.0, "variant")
+    assert found[2].position == 40_000 and found[10][2:] == (None,) * 6
+    assert found[35].kind == found[36].kind == "short"
+
+
+def plain_views(text):
+    """Both views of a text of words and spaces, as pairs of a token and its type."""
+
+    def typed(word):
+        return word, "number" if word.isdigit() else "unit" if word in decontamination.UNITS else word
+
+    words = text.split()
+    lasts = [word for word, after in pairwise([*words, ""]) if not (word.istitle() and after.istitle())]
+    return [typed(it.lower()) for it in words], [(it, "name") if it.istitle() else typed(it) for it in lasts]
+
+
+def plain_leak(item, text):
+    """The most tokens that any leaking alignment of two views covers, by trying every distance."""
+    width, enough, best = min(len(item), 8), min(13, 0.6 * len(item)), 0
+    for distance in range(-len(item), len(text)):
+        matched, verbatim = set(), set()
+        for start in range(max(0, -distance), min(len(item), len(text) - distance) - width + 1):
+            ours, theirs = item[start : start + width], text[start + distance : start + distance + width]
+            types = [kind for _, kind in ours]
+            is_vague = 3 * (types.count("number") + types.count("name")) > 2 * width
+            is_vague |= set(types) <= {"number", "name", "unit"}
+            if ours == theirs or (not is_vague and types == [kind for _, kind in theirs]):
+                matched |= set(range(start, start + width))
+                verbatim |= set(range(start, start + width * (ours == theirs)))
+        pairs = [(item[at][0], text[at + distance][0]) for at in matched if item[at][1] in ("name", "unit")]
+        conflicts = len(set(pairs)) - min((len(set(side)) for side in zip(*pairs, strict=True)), default=0)
+        if len(verbatim) >= enough or (len(matched) >= enough and 1 - conflicts / max(len(pairs), 1) >= 0.9):
+            best = max(best, len(matched))
+    return best
+
+
+def test_random_variants_give_what_trying_every_alignment_does(spark):
+    draw = random.Random(1)
+    kinds = [["Ann", "Bob", "Mary Jane", "Li Na Wu"], ["1", "25", "300"], ["km", "kg"], *[list("abcdef")] * 4]
+    items = [[draw.choice(draw.choice(kinds)) for _ in range(draw.randrange(8, 30))] for _ in range(15)]
+
+    def variant(item):
+        swaps = {old: new for kind in kinds[:3] for old, new in zip(kind, draw.sample(kind, len(kind)), strict=True)}
+        renamed = [swaps.get(word, word) for word in item] if draw.random() < 0.7 else item
+        noisy = [draw.choice(draw.choice(kinds)) if draw.random() < 0.08 else word for word in renamed]
+        return " ".join(["z"] * draw.randrange(3) + noisy[draw.randrange(3) : len(noisy) - draw.randrange(3)])
+
+    texts, items = [variant(draw.choice(items)) for _ in range(200)], list(map(" ".join, items))
+    expected = [max(max(map(plain_leak, plain_views(item), plain_views(text))) for item in items) for text in texts]
+    flags = flag_contamination(corpus(spark, enumerate(texts)), benchmark(spark, enumerate(items))).orderBy("doc_id")
+    assert [row.matched_tokens or 0 for row in flags.collect()] == expected and 40 < expected.count(0) < 160
+
+
+def test_a_shared_opening_does_not_pair_every_item_with_every_document(spark, monkeypatch):
+    def opened(seed):
+        draw = random.Random(seed)
+        rest = ("".join(draw.choices("abcdefgh", k=7)) for _ in range(30))
+        return seed, " ".join(["read the following question and answer it with care", *rest])
+
+    candidates, found = decontamination._candidates, []
+    monkeypatch.setattr(decontamination, "_candidates", lambda *it: found.append(candidates(*it)) or found[0])
+    flags = flag_contamination(corpus(spark, map(opened, range(300))), benchmark(spark, map(opened, range(299, 600))))
+    assert [row.doc_id for row in flags.where("contaminated").collect()] == [299] and found[0].count() == 2
 
 
 def test_a_benchmark_too_large_to_broadcast_gives_the_same_and_an_id_does_not_condemn_its_namesake(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", 3)
+    plans = []
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(decontamination, "stored", lambda df: plans.append(plan_of(df)) or frames.stored(df))
     docs = corpus(spark, [*LEAKING.items(), *CLEAN.items(), (1, "another text")])
-    plan = plan_of(decontamination.find_leaks(docs, benchmark(spark)))
-    assert "SortMergeJoin" in plan and not re.search("Python|Arrow|Broadcast", plan)
     kept = drop_contaminated(docs, benchmark(spark))
+    plan = "".join([*plans, plan_of(kept)])
+    assert "SortMergeJoin" in plan and not re.search("Python|Arrow|Broadcast", plan)
     assert tuple(kept.columns) == COLUMNS
     assert dict(kept.select("doc_id", "text").collect()) == CLEAN | {1: "another text"}
 
