@@ -10,6 +10,7 @@ from mainwatch.operators.joins import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 from mainwatch.session import materialize, setting
 
 WORD = r"[^\x20\x09-\x0D]+"
+MIN_ROWS_PER_SHARE = 1_000
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
@@ -67,3 +68,25 @@ def has_few_rows(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
 def broadcast_if_few(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a stored table for broadcast if it proves small, else for a merge join, whose hot keys Spark splits."""
     return table.hint("broadcast" if has_few_rows(table, max_rows) else "merge")
+
+
+def counted_in_shares(rows: DataFrame, key: str, *measures: Column) -> tuple[DataFrame, DataFrame]:
+    """The rows, and a stored table with the ``rows`` and ``measures`` of each ``key``, a struct whose ``share`` is 0.
+
+    No hash can part identical rows. So if a key holds over twice what one task should, its rows are dealt into shares
+    by their position, and stored so that every later scan finds them there. Fewer keys than tasks can be that large.
+    """
+
+    def counted(some: DataFrame) -> DataFrame:
+        return stored(some.groupBy(key).agg(F.count("*").alias("rows"), *measures))
+
+    counts, tasks = counted(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, most = counts.agg(F.sum("rows"), F.max("rows")).first()
+    fair = max((total or 0) // tasks, MIN_ROWS_PER_SHARE)
+    if (most or 0) <= 2 * fair:
+        return rows, counts
+    crowds = counts.where(F.col("rows") > 2 * fair).select(key, F.ceil(F.col("rows") / fair).alias("shares"))
+    share = F.coalesce(F.monotonically_increasing_id() % F.col("shares"), F.lit(0)).cast("int")
+    dealt = rows.join(F.broadcast(crowds), key, "left").withColumn(key, F.col(key).withField("share", share))
+    divided = stored(dealt.drop("shares"))
+    return divided, counted(divided)

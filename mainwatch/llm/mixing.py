@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainwatch.llm.frames import broadcast_if_few, packed, stored, unpacked, word_count
+from mainwatch.llm.frames import broadcast_if_few, counted_in_shares, packed, stored, unpacked, word_count
 from mainwatch.operators.joins import join_groups
 
 _MAX_ITERATIONS = 100
@@ -57,14 +57,14 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_cop
 def _plan(docs: DataFrame, weights: DataFrame, size: Column, share: float, max_copies: int) -> DataFrame:
     if share < 0 or max_copies < 1:
         raise ValueError("share must not be negative, and max_copies must be at least 1")
-    rows = _in_lanes(docs, size)
-    lanes = stored(rows.groupBy("lane").agg(F.count("*").alias("members"))).select("*", "lane.source", "lane.size")
+    rows, counts = counted_in_shares(_in_lanes(docs, size), "lane")
+    lanes = counts.select("lane", F.col("rows").alias("members"), "lane.source", "lane.size")
     histogram = stored(lanes.groupBy("source", "size").agg(F.sum("members").alias("documents")))
     tilts = _solve_tilts(histogram, _targets(histogram, weights, share, max_copies), max_copies)
     rated = join_groups(histogram, broadcast_if_few(tilts), ["source"]).withColumn("rate", _rate(max_copies))
     classes = stored(_with_rounding_start(rated).drop("tilt", "low", "high", "settled"))
 
-    before = F.sum("members").over(Window.partitionBy("source", "size").orderBy("lane.number")) - F.col("members")
+    before = F.sum("members").over(Window.partitionBy("source", "size").orderBy("lane")) - F.col("members")
     starts = join_groups(lanes.withColumn("before", before), broadcast_if_few(classes), ["source", "size"])
     # The join and the numbering share the one shuffle of the documents.
     placed = rows.join(starts.hint("merge"), "lane")
@@ -80,7 +80,7 @@ def _in_lanes(docs: DataFrame, size: Column) -> DataFrame:
     draw = F.xxhash64(*(name for name in ("doc_id", "text") if name in docs.columns))
     number = F.shiftright(F.shiftright(draw, 32) * tasks, 32).alias("number")
     tokens = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    return packed(docs, lane=F.struct("source", tokens, number), draw=draw)
+    return packed(docs, lane=F.struct("source", tokens, number, F.lit(0).alias("share")), draw=draw)
 
 
 def _targets(histogram: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:

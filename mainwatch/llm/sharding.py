@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainwatch.llm.frames import packed, stored, unpacked, whole_text
+from mainwatch.llm.frames import counted_in_shares, packed, stored, unpacked, whole_text
 from mainwatch.operators.ordering import with_running_sums
 from mainwatch.session import ship_package
 
@@ -48,11 +48,11 @@ def assign_shards(
     ship_package(docs.sparkSession)
     # Two groups whose hashes collide merely share a shard.
     key = F.xxhash64(whole_text() if group is None else group).alias("group")
-    piece = F.struct(key, F.pmod(F.xxhash64("doc_id"), F.lit(_PIECES_PER_GROUP)).alias("salt"))
+    piece = F.struct(key, F.pmod(F.xxhash64("doc_id"), F.lit(_PIECES_PER_GROUP)).alias("salt"), F.lit(0).alias("share"))
     bytes_each = F.octet_length(whole_text()).cast("long") + 1 if size is None else size.cast("long")
     rows = packed(docs, piece=piece, size=F.greatest(bytes_each, F.lit(0)))
 
-    pieces = stored(rows.groupBy("piece").agg(F.count("*").alias("rows"), F.sum("size").alias("load")))
+    rows, pieces = counted_in_shares(rows, "piece", F.sum("size").alias("load"))
     groups = stored(pieces.groupBy("piece.group").agg(F.sum("load").alias("load")))
     placed = pieces.withColumn("group", F.col("piece.group")).join(_balance(groups, shards, groups_per_block), "group")
     shuffled = stored(placed.select("piece", "rows", "shard", F.xxhash64("piece").alias("draw")))

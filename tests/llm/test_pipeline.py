@@ -5,6 +5,7 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mainwatch.llm.frames import stored
@@ -58,6 +59,21 @@ def test_texts_are_not_shuffled_again_after_their_join(spark, small_dir, name):
     assert "Exchange" not in plan[: plan.index("SortMergeJoin")]
 
 
+@pytest.mark.parametrize("name", ["mixing", "sharding"])
+def test_identical_rows_are_spread_over_tasks(spark, many_partitions, small_dir, name):
+    result = dict(corpus_pipeline.STAGES)[name](spark, corpus(spark, [(1, "one text", "en", "a")] * 20_000), small_dir)
+    found = result.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 20_000 and found.task.value_counts().max() <= 10_000
+    assert name == "mixing" or sorted(found.slot) == list(range(20_000))
+
+
+def test_every_stage_on_a_text_larger_than_a_batch_or_block(spark, small_dir):
+    docs = stored(corpus(spark, [(1, story("huge", 1_600_000), "en", "a"), (2, story(2), "en", "a")]))
+    stages = [partial(stage, spark, docs, small_dir) for _, stage in corpus_pipeline.STAGES]
+    sizes = [sorted(it.select(F.length("text")).collect()) for it in [docs, *run_concurrently(spark, stages)]]
+    assert sizes[0][1][0] > 7_000_000 and sizes == [sizes[0]] * len(sizes)
+
+
 def test_a_run_ends_in_even_shards(spark, small_dir):
     shards = corpus_pipeline.run(spark, small_dir).toPandas()
     sizes = shards.groupby("shard")["size"].sum()
