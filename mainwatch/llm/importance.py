@@ -75,7 +75,11 @@ def resample(docs: DataFrame, log_ratios: np.ndarray, k: int, seed: int = 42) ->
 
 
 def labelled_target(docs: DataFrame, labels: DataFrame, max_documents: int = 200_000) -> DataFrame:
-    """The documents labelled as of good ``quality`` and not ``toxic``: a repeatable sample of ``max_documents`` ids."""
+    """The documents labelled as of good ``quality`` and not ``toxic``: a repeatable sample of ``max_documents`` ids.
+
+    A null ``quality`` is not good, a null ``toxic`` not toxic, and a null id names nothing. Of repeated or conflicting
+    labels one good one suffices, and the document is still taken once. Without good labels the target is empty.
+    """
     good = labels.where((F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)).select(doc_id()).distinct()
     drawn = with_row_number(good, "draw", [F.xxhash64("doc_id"), "doc_id"]).where(F.col("draw") <= max_documents)
     return docs.join(F.broadcast(drawn.select("doc_id")), "doc_id", "left_semi")

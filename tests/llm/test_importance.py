@@ -6,9 +6,11 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
 from mainwatch.llm import importance, queries
 from mainwatch.llm.frames import read_corpus_table
+from mainwatch.operators.frames import local_frame
 from tests.llm.corpora import ODD_TEXTS, corpus, prose
 from tests.support import pairwise_auc
 
@@ -43,6 +45,27 @@ def test_documents_are_drawn_in_proportion_to_their_weights_in_any_row_order(spa
     assert one.n_features.tolist()[-6:] == [0] * 6 and one.quality.isna().sum() == 6
 
 
+def test_the_draw_is_the_top_of_plainly_computed_gumbel_keys(spark):
+    def key(doc_id, text):
+        # Spark hashes the fields in turn, each hash seeding the next: no null id, the id, the text's hash, the seed.
+        state = 42
+        for value, size in ((0, 4), (doc_id, 8), (xxhash.xxh64_intdigest(text.encode(), 42), 8), (7, 4)):
+            state = xxhash.xxh64_intdigest(value.to_bytes(size, "little"), state)
+        return 0.05 * len(features(text)) - math.log(-math.log(((state >> 12) + 0.5) / 2**52))
+
+    rows = [(number, prose(number, 1 + number % 30)) for number in range(500)]
+    drawn = importance.resample(corpus(spark, rows), np.full(16, 0.05), 60, seed=7).where("selected").orderBy("rank")
+    assert [row.doc_id for row in drawn.collect()] == [row[0] for row in sorted(rows, key=lambda it: -key(*it))[:60]]
+
+
+def test_null_repeated_conflicting_and_absent_labels(spark):
+    rows = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, None, 0), (3, 1, 1), (4, 0, 0), (4, 1, 0), (None, 1, 0)]
+    labels = local_frame(spark, rows, "doc_id long, quality int, toxic int")
+    docs = corpus(spark, [(key, "text") for key in (None, *range(6))])
+    assert sorted(row.doc_id for row in importance.labelled_target(docs, labels).collect()) == [0, 1, 4]
+    assert importance.labelled_target(docs, labels.limit(0)).isEmpty()
+
+
 def test_quality_predicts_labels_that_the_target_left_out(spark, corpus_dir):
     docs, labels = read_corpus_table(spark, corpus_dir), read_corpus_table(spark, corpus_dir, "labels")
     ratios = importance.fit_log_ratios(importance.labelled_target(docs, labels.where("doc_id % 3 > 0")), docs)
