@@ -43,6 +43,11 @@ def fill_derived(df: DataFrame, name: str, value: Column, guard: Column) -> Data
     return df.withColumn(name, F.coalesce(name, derived) if name in df.columns else derived)
 
 
+def row_digest(*columns: str) -> Column:
+    """A short key that two rows share only if they agree in these columns, nulls included."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a local relation, which Spark can plan with and read without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -45,9 +45,9 @@ def west_to_east(segments: DataFrame) -> DataFrame:
     return segments.withColumns({name: F.when(reverse, other).otherwise(F.col(name)) for name, other in others.items()})
 
 
-def without_copies(segments: DataFrame) -> DataFrame:
+def without_copies(segments: DataFrame, *by: str) -> DataFrame:
     """Of the pipes of one year that share a segment, keep the lowest id: no other can ever be nearest there."""
-    return segments.groupBy(*SEGMENT, "installation_year").agg(F.min("pipe_id").alias("pipe_id"))
+    return segments.groupBy(*by, *SEGMENT, "installation_year").agg(F.min("pipe_id").alias("pipe_id"))
 
 
 def usual_cell_size(radius_m: float) -> float:
@@ -78,7 +78,10 @@ def with_segment_cells(segments: DataFrame, radius_m: float, cell_m: float) -> D
     return columns.withColumn("cell_y", cells(F.least(enters, leaves), F.greatest(enters, leaves)))
 
 
-def _segments_in_range(points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None) -> DataFrame:
+def segments_in_range(
+    points: DataFrame, segments: DataFrame, radius_m: float, cell_m: float | None = None
+) -> DataFrame:
+    """One row per point and west-to-east segment at most ``radius_m`` apart, with their ``distance_m``."""
     cell_m = cell_m or usual_cell_size(radius_m)
     placed = with_point_cell(points.where(F.col("x_m").isNotNull()), cell_m)
     return within_radius(salted_join(placed, with_segment_cells(segments, radius_m, cell_m), CELL), radius_m)
@@ -96,7 +99,7 @@ def within_distance_join(
 
     ``carry`` names further columns of the pipe to keep.
     """
-    pairs = _segments_in_range(points, west_to_east(segments), radius_m, cell_m)
+    pairs = segments_in_range(points, west_to_east(segments), radius_m, cell_m)
     pipes = pairs.groupBy(*CELL, *points.columns, "pipe_id", *carry, in_service("leak_year").alias("in_service"))
     return pipes.agg(F.min("distance_m").alias("distance_m")).drop(*CELL)
 
@@ -110,7 +113,7 @@ def nearest_join(
     in service. Other pipes are ruled out first, so they hide nothing. Ties go to the lowest id.
     """
     eligible = in_service("leak_year") if eligible is None else eligible
-    pairs = _segments_in_range(points, without_copies(west_to_east(segments)), radius_m, cell_m)
+    pairs = segments_in_range(points, without_copies(west_to_east(segments)), radius_m, cell_m)
     return nearest_of(pairs.where(eligible), [*CELL, *points.columns]).drop(*CELL)
 
 

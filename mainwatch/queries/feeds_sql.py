@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from mainwatch.columns import PIPE_ATTRIBUTES
+from mainwatch.queries.spatial_sql import shapes_cte
+
 
 def canonical(json_value: str) -> str:
     """One spelling per JSON value: sorted keys, no spaces, and no ``.0`` on a whole number."""
@@ -214,3 +217,54 @@ FROM (
         count(*) AS report_count, max(imported_at) AS last_imported_at
     FROM reports GROUP BY ALL
 )"""
+
+
+def _differences(*columns: str) -> str:
+    return " + ".join(f"(earlier.{name} IS DISTINCT FROM later.{name})::INTEGER" for name in columns)
+
+
+# The pipes of the later load have their ids negated, so that both loads' shapes can be measured together.
+PIPE_ID_CHANGES = f"""
+WITH first_load AS ({PIPE_REGISTER}),
+second_load AS (
+    WITH raw_distribution_mains AS (FROM reload_distribution_mains),
+        raw_transmission_mains AS (FROM reload_transmission_mains)
+    SELECT * REPLACE (-pipe_id AS pipe_id) FROM ({PIPE_REGISTER})
+),
+versions AS (
+    SELECT * EXCLUDE pipe_id, max(pipe_id) AS pipe_id, min(pipe_id) AS twin
+    FROM (FROM first_load UNION ALL FROM second_load) GROUP BY ALL
+),
+unpaired AS (FROM versions WHERE pipe_id = twin),
+{shapes_cte("unpaired")},
+gaps AS (
+    SELECT child, parent, max(distance) AS gap FROM (
+        SELECT child, parent, min(sqrt((x - x1_m - t * dx) ^ 2 + (y - y1_m - t * dy) ^ 2)) AS distance FROM (
+            SELECT v.pipe_id AS child, s.pipe_id AS parent, x, y, x1_m, y1_m, x2_m - x1_m AS dx, y2_m - y1_m AS dy,
+                least(1, greatest(0, ((x - x1_m) * dx + (y - y1_m) * dy) / nullif(dx * dx + dy * dy, 0))) AS t
+            FROM vertices v JOIN segments s ON v.pipe_id < 0 AND s.pipe_id > 0
+        ) GROUP BY child, parent, x, y
+    ) GROUP BY ALL
+),
+descents AS (
+    SELECT later.pipe_id AS child, earlier.pipe_id AS parent, later.geom = earlier.geom AS same_shape,
+        {_differences(*PIPE_ATTRIBUTES, "lon", "lat", "geom")} AS differences
+    FROM unpaired later JOIN unpaired earlier USING (source_dataset)
+    LEFT JOIN gaps ON gaps.child = later.pipe_id AND gaps.parent = earlier.pipe_id
+    WHERE later.pipe_id < 0 AND earlier.pipe_id > 0
+        AND ({_differences("lon", "lat", "geom")} = 0 OR gap <= if({_differences(*PIPE_ATTRIBUTES)} = 0, 5, 2))
+    QUALIFY row_number() OVER (PARTITION BY later.pipe_id ORDER BY differences, earlier.pipe_id) = 1
+),
+fates AS (
+    SELECT parent, -pipe_id AS reloaded, parent IS NOT NULL AND row_number() OVER claims = 1 AS inherits,
+        CASE WHEN parent IS NULL THEN 'new' WHEN count(*) OVER (PARTITION BY parent) > 1 THEN 'split'
+             WHEN same_shape THEN 'corrected' ELSE 'redrawn' END AS change
+    FROM unpaired LEFT JOIN descents ON child = pipe_id LEFT JOIN lengths USING (pipe_id) WHERE pipe_id < 0
+    WINDOW claims AS (PARTITION BY parent ORDER BY differences, round(100 * length_m) DESC, -pipe_id)
+)
+SELECT pipe_id, pipe_id AS previous_pipe_id, -twin AS reload_pipe_id, 'unchanged' AS change
+FROM versions WHERE pipe_id <> twin
+UNION ALL SELECT pipe_id, pipe_id, NULL, 'retired' FROM unpaired ANTI JOIN fates ON parent = pipe_id WHERE pipe_id > 0
+UNION ALL SELECT parent, parent, reloaded, change FROM fates WHERE inherits
+UNION ALL SELECT (SELECT count(*) FROM first_load) + row_number() OVER (ORDER BY reloaded), parent, reloaded, change
+FROM fates WHERE NOT inherits"""

@@ -41,6 +41,30 @@ class MatchRules:
             raise ValueError(f"UTM zones run from 1 to 60, not {self.utm_zone}")
 
 
+@dataclass(frozen=True)
+class Tolerances:
+    """How far a redrawn pipe's vertices may lie from its former shape: in any case, and if nothing else changed."""
+
+    any_attributes_m: float = 2.0
+    same_attributes_m: float = 5.0
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.any_attributes_m <= self.same_attributes_m:
+            raise ValueError(f"The tolerances must not be negative, nor the second below the first: {self}")
+
+
+@dataclass(frozen=True)
+class Zooms:
+    """The zoom levels of a web map, both ends included."""
+
+    coarsest: int = 10
+    deepest: int = 15
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.coarsest <= self.deepest <= 24:
+            raise ValueError(f"Zooms must rise, from 0 to 24 at most: {self}")
+
+
 @dataclass(frozen=True)
 class SplitYears:
     """The years a model learns from, is tuned on, is evaluated on and is used for.

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainwatch.functions.forms import calendar_day
+from mainwatch.functions.partitions import partition_of
 from mainwatch.operators import landing, requests
 from mainwatch.operators.audit import count_by
 from mainwatch.operators.requests import PLACE
@@ -16,7 +17,6 @@ from mainwatch.operators.validation import is_malformed
 from mainwatch.plans.ingest import quarantined_requests
 from mainwatch.session import materialize
 from mainwatch.sources.warehouse import Transaction, partitions_of
-from mainwatch.streaming.runner import partition_of
 
 LATE_AFTER = timedelta(hours=72)
 EPISODE_GAP = timedelta(hours=72)

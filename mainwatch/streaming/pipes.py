@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mainwatch.columns import PIPE_YEAR, PREDICTION, PROBABILITY
+from mainwatch.functions.partitions import partition_of
 from mainwatch.models.bundle import LeakModel
-from mainwatch.operators import matching, requests, spatial_join
-from mainwatch.operators.joins import MAX_BROADCAST_ROWS, salted_join
+from mainwatch.operators import requests
+from mainwatch.operators.spatial_join import CELL, without_copies
 from mainwatch.operators.thresholds import prediction
+from mainwatch.operators.tile_grid import TileGrid
 from mainwatch.session import materialize
 from mainwatch.settings import MatchRules
 from mainwatch.sources.warehouse import Transaction, Warehouse
-from mainwatch.streaming.runner import BatchJob, partition_of
+from mainwatch.streaming.runner import BatchJob
 
 PIPE_IDS_PER_RANGE = 100_000
 CELLS_PER_TILE_SIDE = 128
@@ -28,25 +32,15 @@ class TiledRegister:
     """The pipes' segments, listed by grid cell once and stored by tile, so that a batch reads only its own tiles."""
 
     def __init__(self, pipes: DataFrame, rules: MatchRules) -> None:
-        self._rules, self._cell_m = rules, spatial_join.usual_cell_size(rules.radius_m)
-        self._tile = partition_of(*(F.floor(F.col(name) / CELLS_PER_TILE_SIDE) for name in spatial_join.CELL))
-        segments = spatial_join.without_copies(spatial_join.west_to_east(matching.pipe_segments(pipes, rules)))
+        self._grid = TileGrid(rules, CELLS_PER_TILE_SIDE)
         with Warehouse.temporary(pipes.sparkSession).transaction() as tx:
-            tx.append("cells", spatial_join.with_segment_cells(segments, rules.radius_m, self._cell_m), self._tile)
+            tx.append("cells", without_copies(self._grid.cells(pipes), *CELL), self._grid.tile)
         self._store = tx
 
     def match(self, leaks: DataFrame) -> DataFrame:
         """What ``matching.match_leaks`` gives for these leaks and the register."""
-        points = matching.period_points(leaks, self._rules).where(F.col("x_m").isNotNull())
-        placed = materialize(spatial_join.with_point_cell(points, self._cell_m), self._store.spark)
-        points_per_tile = dict(placed.groupBy(self._tile).count().collect())
-        cells = self._store.read("cells", points_per_tile)
-        if sum(points_per_tile.values()) <= MAX_BROADCAST_ROWS:
-            pairs = cells.join(F.broadcast(placed), list(spatial_join.CELL))
-        else:
-            pairs = salted_join(placed, cells, spatial_join.CELL)
-        candidates = spatial_join.within_radius(pairs, self._rules.radius_m).where(spatial_join.in_service("leak_year"))
-        return spatial_join.nearest_of(candidates, ["leak_id", "leak_year"])
+        points = materialize(self._grid.points(leaks), self._store.spark)
+        return self._grid.nearest(points, partial(self._store.read, "cells"), "leak_id", "leak_year")
 
 
 def report_linker(pipes: DataFrame, rules: MatchRules = MatchRules()) -> BatchJob:
