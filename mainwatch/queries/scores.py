@@ -146,6 +146,13 @@ def export_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
         return exports.publish_risk_map(tx, ranked, read_table(spark, data_dir, "pipe_shapes"))
 
 
+def build_risk_map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each model's whole scored network as web map tiles, and return every tile's summary."""
+    ranked = risk.rank_by_risk(_scoring_year(spark, data_dir), _MODEL)
+    with Warehouse.temporary(spark).transaction() as tx:
+        return exports.publish_map_tiles(tx, ranked, read_table(spark, data_dir, "pipe_shapes"))
+
+
 def inspection_plan_by_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The riskiest pipes that fit an inspection budget of five percent of the network's length."""
     scores, shapes = read_tables(spark, data_dir, "model_scores", "pipe_shapes")

@@ -159,6 +159,30 @@ SELECT model_name, pipe_id, analysis_year, coalesce(source_dataset, 'Unknown') A
     score AS leak_probability_next_year, flagged AS predicted_leak_next_year, risk_rank
 FROM evaluated WHERE analysis_year = 2025"""
 
+# At every zoom anew, a piece lies in those tiles of its bounding box whose corners are not all on one side of it.
+MAP_TILE_SUMMARIES = f"""
+WITH {shapes_cte("pipe_shapes")},
+mapped AS (
+    SELECT *, 2 ^ zoom * (lon + 180) / 360 AS x, 2 ^ zoom * (1 - asinh(tan(radians(lat))) / pi()) / 2 AS y
+    FROM (SELECT *, unnest(range(10, 16))::INTEGER AS zoom FROM positions)
+),
+pieces AS (
+    SELECT pipe_id, zoom, x, y, lag(x, 1, x) OVER line AS x0, lag(y, 1, y) OVER line AS y0 FROM mapped
+    WINDOW line AS (PARTITION BY pipe_id, zoom, line_index ORDER BY place)
+),
+touched AS (
+    SELECT DISTINCT pipe_id, zoom, tile_x::INTEGER AS tile_x, tile_y::INTEGER AS tile_y FROM (
+        SELECT *, [(x - x0) * (tile_y + it % 2 - y0) - (y - y0) * (tile_x + it // 2 - x0) FOR it IN range(4)] AS sides
+        FROM pieces, generate_series(floor(least(x, x0))::BIGINT, floor(greatest(x, x0))::BIGINT) across(tile_x),
+            generate_series(floor(least(y, y0))::BIGINT, floor(greatest(y, y0))::BIGINT) down(tile_y)
+    ) WHERE list_min(sides) <= 0 AND list_max(sides) >= 0
+)
+SELECT model_name, zoom, tile_x, tile_y, count(*) AS pipe_count,
+    count(*) FILTER (predicted_leak_next_year = 1) AS flagged_count,
+    avg(leak_probability_next_year) AS mean_probability, max(leak_probability_next_year) AS max_probability,
+    arg_min(pipe_id, risk_rank) AS top_pipe_id
+FROM ({RISK_LIST}) JOIN touched USING (pipe_id) GROUP BY ALL"""
+
 TOP_RISKS = f"""
 SELECT model_name, risk_rank::INTEGER AS array_index, pipe_id, risk_rank, material, years_since_last_leak,
     leak_probability_next_year, predicted_leak_next_year, 19 AS field_count

@@ -31,6 +31,7 @@ QUERIES = {
     feeds.repeat_reports_by_place: feeds_sql.REPEATED_PLACES,
     feeds.pipes_in_both_feeds: feeds_sql.PIPES_LISTED_TWICE,
     feeds.merge_new_requests: feeds_sql.MERGED_LEAKS,
+    feeds.carry_pipe_ids_across_reloads: feeds_sql.PIPE_ID_CHANGES,
     spatial.link_leaks_to_pipes: spatial_sql.DESCRIBED_MATCHES,
     spatial.project_leak_points: spatial_sql.LEAK_POINTS,
     spatial.project_pipe_segments: spatial_sql.PIPE_SEGMENTS,
@@ -73,6 +74,7 @@ QUERIES = {
     scores.ranking_quality_by_material: scores_sql.QUALITY_BY_MATERIAL,
     scores.export_risk_list: scores_sql.RISK_LIST,
     scores.export_top_risk_json: scores_sql.TOP_RISKS,
+    scores.build_risk_map_tiles: scores_sql.MAP_TILE_SUMMARIES,
     scores.prediction_summary: scores_sql.PREDICTION_COUNTS,
     scores.risk_decile_gains: scores_sql.DECILE_GAINS,
     scores.top_risk_agreement: scores_sql.TOP_LIST_OVERLAPS,
