@@ -6,17 +6,19 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields, replace
+from dataclasses import astuple, dataclass, fields, replace
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from mainwatch.models import recipes, tuning
 from mainwatch.models.bundle import LeakModel
+from mainwatch.operators import evaluation, risk
+from mainwatch.operators.cases import join_outcomes
 from mainwatch.operators.ordering import preview
-from mainwatch.plans import exports, incremental, ingest, rebuild, tables, training
+from mainwatch.plans import exports, incremental, ingest, rebuild, storage, tables, training
 from mainwatch.session import create_session
-from mainwatch.settings import MatchRules, Period, SplitYears, TreeSettings
+from mainwatch.settings import MatchRules, Period, SplitYears, Tolerances, TreeSettings, Zooms
 from mainwatch.sources.export_files import read_export_files
 from mainwatch.sources.tables import RAW_MAINS, RAW_REQUESTS, SearchPath, TableFolder, open_tables
 from mainwatch.sources.warehouse import REPORTS, Snapshot, Transaction, Warehouse
@@ -150,7 +152,8 @@ def backfill_shapes(run: Run) -> None:
 
 def reload_mains(run: Run) -> None:
     """Load a new export of the pipe feeds, keeping the pipes' ids, and refresh the tracked tables."""
-    incremental.apply_pipe_load(run.warehouse, *run.read(*run.options.feeds), run.rules)
+    tolerances = Tolerances(*run.options.tolerances)
+    incremental.apply_pipe_load(run.warehouse, *run.read(*run.options.feeds), run.rules, tolerances)
 
 
 def merge_requests(run: Run) -> None:
@@ -211,6 +214,13 @@ def publish_site(run: Run) -> None:
         print(f"No pipe is ranked in {run.options.score_year}, so the site is unchanged")
 
 
+def map_tiles(run: Run) -> None:
+    """Publish the whole network, as each model in model_scores rates it, as web map tiles with their summaries."""
+    scored = evaluation.scoring_year(join_outcomes(*run.read("model_scores", "model_rows")), run.split)
+    with run.warehouse.transaction() as tx:
+        exports.publish_map_tiles(tx, risk.rank_by_risk(scored, ["model_name"]), run.shapes, Zooms(*run.options.zooms))
+
+
 # Each stream's input table, and how to make the job that takes its batches.
 STREAMS: dict[str, tuple[str, Callable[[Run], runner.BatchJob]]] = {
     "land-exports": ("export_responses", lambda run: feeds.land_responses),
@@ -244,6 +254,11 @@ def compact(run: Run) -> None:
     run.commit(Transaction.compact, name=run.options.table)
 
 
+def inspect_storage(run: Run) -> None:
+    """List the folders of the warehouse in --input that no current table uses, and sum up each table's space."""
+    run.commit(storage.inspect_storage, inspected=Warehouse(run.warehouse.spark, run.first_input))
+
+
 def show(run: Run) -> None:
     """Print the warehouse's current reports, and where its tables and published files lie."""
     print_results(run.warehouse.snapshot())
@@ -268,8 +283,14 @@ def _filter_option(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--leak-requests-only", action="store_true", help=only)
 
 
-def _feeds_option(parser: argparse.ArgumentParser) -> None:
+def _reload_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--feeds", nargs=2, default=RAW_MAINS, metavar=("DISTRIBUTION", "TRANSMISSION"))
+    meaning = "how many metres a redrawn pipe may move: in any case, and if its attributes are the same"
+    parser.add_argument("--tolerances", type=float, nargs=2, default=astuple(Tolerances()), help=meaning)
+
+
+def _zooms_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--zooms", type=int, nargs=2, default=astuple(Zooms()), metavar=("COARSEST", "DEEPEST"))
 
 
 def _period_option(parser: argparse.ArgumentParser, name: str, usual: Period) -> None:
@@ -346,7 +367,7 @@ COMMANDS = {
     rebuild_tables: [_cleaning_options, _match_options, _label_option],
     build_from_downloads: [_cleaning_options, _match_options, _label_option, _filter_option],
     backfill_shapes: [_match_options],
-    reload_mains: [_match_options, _feeds_option],
+    reload_mains: [_match_options, _reload_options],
     merge_requests: [_match_options],
     merge_leaks: [_match_options],
     train_balanced: [_training_options],
@@ -357,9 +378,11 @@ COMMANDS = {
     score_newest: [_model_option],
     export_scores: [_split_options],
     publish_site: [_split_options],
+    map_tiles: [_split_options, _zooms_option],
     stream: [_stream_options, _match_options, _model_option],
     query: [_query_option],
     compact: [_table_option],
+    inspect_storage: [],
     show: [],
 }
 

@@ -35,6 +35,14 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def subfolders(self) -> list[StoragePath]:
+        statuses = self._files.listStatus(self._path) if self.exists() else []
+        return [self / status.getPath().getName() for status in statuses if status.isDirectory()]
+
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def glob(self, pattern: str) -> list[StoragePath]:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}"))
         return [StoragePath(self._spark, match.getPath().toString()) for match in matches]

@@ -56,7 +56,9 @@ def test_downloads_are_landed_and_built_only_once(run, small_dir):
         (["import-exports", "--leak-requests-only"], "raw_requests_current"),
         (["publish-site", "--score-year", "2024"], "exports/risk_list"),
         (["check-values"], "quarantine/bad_values"),
-        (["reload-mains"], "tracked_pipes"),
+        (["map-tiles", "--zooms", "9", "11"], "exports/map_tiles"),
+        (["inspect-storage"], "leftover_paths"),
+        (["reload-mains", "--tolerances", "1", "3"], "tracked_pipes"),
         (["merge-requests"], "tracked_leaks"),
         (["export-scores"], "exports/risk_map"),
         (["train-balanced", "--learning-rate", "0.3", "--no-overlap-trees", *FEW_TREES], "predictions"),
