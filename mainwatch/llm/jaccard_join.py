@@ -10,6 +10,8 @@
 4. In a family of several cells, the *core* are the sets within half the allowed distance of the hub. Jaccard distance
    obeys the triangle inequality, so they are all linked and need not search each other. A crowd of near copies thus
    costs its size times the number of its outliers.
+5. Unless links are to be counted, sets that are known to be connected need not search each other either. A looser crowd
+   is first dealt into cells at random, twice, and each large component that this reveals becomes a core.
 """
 
 from __future__ import annotations
@@ -36,12 +38,15 @@ from mainwatch.llm.frames import broadcast_if_few, doc_id, packed, row_key, stor
 from mainwatch.llm.words import RollingHash, Words
 from mainwatch.llm.workers import prepare_workers
 from mainwatch.operators.components import connected_components
+from mainwatch.operators.frames import with_each
 from mainwatch.operators.joins import salted_join
+from mainwatch.operators.ordering import best_row
 
 _MAX_COUNT = np.iinfo(np.uint16).max
 _ROWS_PER_BATCH = 10_000
 # Copying a cell for each further shift then adds at most half as many rows as its visitors.
 _VISITORS_PER_MEMBER = 2
+_TRIAL_DEALS = 2
 _DESCRIBED = (
     "row_key struct<no_id: boolean, doc_id: long, text_hash: long>, size long, "
     "fingerprint binary, shingles array<long>, prefix_length int, typicality double"
@@ -50,13 +55,17 @@ _DESCRIBED = (
 
 @dataclass(frozen=True)
 class JoinRules:
-    """The words per shingle and the least similarity of a link. The sizes of blocks and cells change no result."""
+    """The words per shingle and the least similarity of a link. The sizes of blocks and cells change no result.
+
+    To ``count_links``, every link has to be found, which in a loose crowd costs the square of its size.
+    """
 
     shingle_words: int = 5
     similarity: float = 0.8
     block_bytes: int = BLOCK_BYTES
     sets_per_cell: int = 256
     shingles_per_cell: int = 1_000_000
+    count_links: bool = False
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.similarity <= 1:
@@ -72,7 +81,8 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
 
     Shingles are runs of words, with A-Z in lower case, compared by 64-bit hashes; a text with too few words for one is
     a single shingle. Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id of its
-    group), ``n_links`` (to other rows), ``is_first`` (whether it has its group's least ``row_key``) and ``row_key``.
+    group), ``n_links`` (to other rows, if counted), ``is_first`` (whether it has its group's least ``row_key``) and
+    ``row_key``.
 
     A null or empty text has no shingles and no links. A text of any length is compared whole, and a similarity exactly
     at the threshold links. Repeated rows are linked with each other. A null id names a group only if it has no other.
@@ -95,7 +105,7 @@ def jaccard_components(docs: DataFrame, rules: JoinRules = JoinRules()) -> DataF
         "row_key.doc_id",
         F.col("size").alias("n_shingles"),
         first["doc_id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * rules.count_links,
         (first == F.col("row_key")).alias("is_first"),
         "row_key",
     )
@@ -106,10 +116,10 @@ def drop_near_duplicates(docs: DataFrame, rules: JoinRules = JoinRules()) -> Dat
 
     Rows with the same id and text stay once, even if the text is empty.
     """
-    firsts = jaccard_components(docs, rules).where("is_first").select("row_key")
-    kept = packed(docs, row_key=row_key()).join(firsts.hint("merge"), "row_key", "left_semi")
-    number = F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
-    return unpacked(kept.withColumn("number", number).where(F.col("number") == 1))
+    firsts = jaccard_components(docs, rules).where("is_first").select("row_key").distinct()
+    # Each task passes on one of its repeated rows, and the join shares that shuffle.
+    once = best_row(packed(docs, row_key=row_key()), ["row_key"], by=["row_key"])
+    return unpacked(once.join(firsts.hint("merge"), "row_key"))
 
 
 def _shingles(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -199,6 +209,8 @@ def _place_in_cells(sets: DataFrame, members: DataFrame, rules: JoinRules) -> Da
     top, bottom = ((1 + rules.threshold) / 2).as_integer_ratio()
     is_close = bottom * overlap >= top * (F.col("size") + F.col("centre.size") - overlap)
     parted = stored(compared.select("node", "hub", "size", "copies", is_close.alias("core")))
+    if not rules.count_links:
+        parted = _with_connected_cores(sets, parted, rules)
 
     groups = stored(parted.groupBy("hub", "core").agg(_cells_needed(rules), F.sum("copies").alias("group_copies")))
     in_crowds = parted.join(broadcast_if_few(groups), ["hub", "core"]).select("node", "core", "cells", "group_copies")
@@ -208,6 +220,27 @@ def _place_in_cells(sets: DataFrame, members: DataFrame, rules: JoinRules) -> Da
     return stored(filled.select("node", "copies", "prefix", "group_copies", group, lane))
 
 
+def _with_connected_cores(sets: DataFrame, parted: DataFrame, rules: JoinRules) -> DataFrame:
+    """Search the loose crowds in random cells, and make a core of each component that outgrows a cell.
+
+    Which sets go together only decides who visits whom, so a link that these trials miss is still found later.
+    """
+    parts = parted.groupBy("hub", "core").agg(_cells_needed(rules))
+    is_loose = F.max(~F.col("core") & (F.col("cells") > 1)).alias("is_loose")
+    loose = stored(parts.groupBy("hub").agg(F.sum("cells").alias("cells"), is_loose).where("is_loose"))
+    if loose.isEmpty():
+        return parted
+    dealt = with_each(parted.join(broadcast_if_few(loose), "hub"), "deal", range(_TRIAL_DEALS))
+    cell = F.concat_ws("/", "hub", "deal", F.pmod(F.xxhash64("deal", "node"), F.col("cells"))).alias("cell")
+    trials = dealt.select(cell, F.lit(False).alias("linked"), F.lit(False).alias("visiting"), "node")
+    labelled = stored(parted.join(_components(_search_cells(sets, trials, rules)).hint("merge"), "node", "left"))
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    large = stored(labelled.groupBy("component").agg(_cells_needed(rules)).where(F.col("cells") > 1))
+    is_large = F.col("cells").isNotNull()
+    regrouped = {"hub": F.when(is_large, F.col("component")).otherwise(F.col("hub")), "core": F.col("core") | is_large}
+    return labelled.join(broadcast_if_few(large), "component", "left").withColumns(regrouped).select(*parted.columns)
+
+
 def _routes(placed: DataFrame) -> DataFrame:
     """Send each set to its own cell and to those it must search, so that any two candidates meet exactly once.
 
@@ -308,12 +341,20 @@ def _search_cell(threshold: Fraction, sets: Iterable[_Set]) -> Iterator[tuple[in
     yield from zip(nodes[links > 0], roots[links > 0], links[links > 0], strict=True)
 
 
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.where(F.col("a") != F.col("b")).select("a", "b", F.col("b").cast("double").alias("locality"))
+    return connected_components(edges)
+
+
 def _groups(sets: DataFrame, links: DataFrame) -> DataFrame:
     """For each set's ``fingerprint``, the ``first`` row of its component and the ``n_links`` of each of its rows."""
-    edges = links.where(F.col("a") != F.col("b")).select("a", "b", F.col("b").cast("double").alias("locality"))
     totals = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-    nodes = sets.join(connected_components(edges), "node", "left").join(totals, "node", "left")
+    nodes = sets.join(_components(links), "node", "left").join(totals, "node", "left")
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    labelled = stored(nodes.select("fingerprint", "first", F.coalesce("component", "node").alias("component"), n_links))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
-    return salted_join(labelled.drop("first"), firsts, ["component"]).drop("component")
+    # A component is handled in shares, and only one row of each share meets the others.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    component, share = F.coalesce("component", "node").alias("component"), F.pmod(F.xxhash64("node"), F.lit(tasks))
+    labelled = stored(nodes.select("fingerprint", "first", component, share.alias("share"), n_links))
+    shares = labelled.groupBy("component", "share").agg(F.min("first").alias("first"))
+    firsts = stored(shares.withColumn("first", F.min("first").over(Window.partitionBy("component"))))
+    return labelled.drop("first").join(firsts.hint("merge"), ["component", "share"]).drop("component", "share")

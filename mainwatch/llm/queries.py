@@ -1,4 +1,4 @@
-"""Corpus operators, with their usual settings, on a folder of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The corpus operators, with their usual settings, on the tables of a folder."""
 
 from __future__ import annotations
 
@@ -78,9 +78,9 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, at a Jaccard similarity of 0.9 on shingles of three words."""
+    """Each document's group of linked documents, at a Jaccard similarity of 0.9 on shingles of three words."""
     groups = jaccard_components(read_corpus_table(spark, data_dir), JoinRules(shingle_words=3, similarity=0.9))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:

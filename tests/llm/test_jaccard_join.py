@@ -39,11 +39,16 @@ def by_all_pairs(rows, rules):
         while more := set().union(*(links[known] for known in reached)) - reached:
             reached |= more
         least = min({rows[known][0] for known in reached} - {None}, default=None)
-        yield doc_id, len(sets[number]), least, len(links[number])
+        yield doc_id, len(sets[number]), least, *[len(links[number])] * rules.count_links
 
 
 @pytest.mark.parametrize(
-    "rules", [JoinRules(3, 0.9, block_bytes=20_000, sets_per_cell=8), JoinRules(shingles_per_cell=2_000)]
+    "rules",
+    [
+        JoinRules(3, 0.9, block_bytes=20_000, sets_per_cell=8, count_links=True),
+        JoinRules(shingles_per_cell=2_000, count_links=True),
+        JoinRules(3, 0.85, sets_per_cell=8),
+    ],
 )
 def test_crowds_chains_ties_and_odd_rows(spark, rules):
     base, line, long = prose("base", 150), prose("line", 400).split(), prose("long", 6_000)
@@ -62,14 +67,15 @@ def test_a_crowd_of_close_copies_is_linked_without_searching_its_pairs(spark, mo
     monkeypatch.setattr(jaccard_join, "_search_cells", lambda *it: searched.append(search_cells(*it)) or searched[0])
     base = prose("base", 200)
     rows = [(copy, edited(base, copy, min(copy, 1))) for copy in range(3_000)]
-    found = jaccard_components(corpus(spark, rows)).groupBy("component_id", "n_links").count()
+    linked = jaccard_components(corpus(spark, rows), JoinRules(count_links=True))
+    found = linked.groupBy("component_id", "n_links").count()
     assert found.collect() == [(0, 2_999, 3_000)] and searched[0].count() == 0
 
 
 def test_the_visitors_of_a_loose_crowd_come_in_bounded_shifts(spark, monkeypatch):
     in_shifts, routes = jaccard_join._in_shifts, []
     monkeypatch.setattr(jaccard_join, "_in_shifts", lambda *it: routes.extend([it[0], in_shifts(*it)]) or routes[1])
-    base, rules = prose("base", 100), JoinRules(3, 0.8, sets_per_cell=8)
+    base, rules = prose("base", 100), JoinRules(3, 0.8, sets_per_cell=8, count_links=True)
     rows = [(copy, edited(base, copy, copy % 4)) for copy in range(240)]
     found = jaccard_components(corpus(spark, rows), rules).drop("is_first", "row_key")
     assert_same_rows(found.collect(), by_all_pairs(rows, rules))
@@ -77,6 +83,21 @@ def test_the_visitors_of_a_loose_crowd_come_in_bounded_shifts(spark, monkeypatch
     assert undivided > 100 and divided < 50
 
 
+def test_doubling_a_connected_crowd_doubles_the_sets_that_are_shuffled(spark, monkeypatch):
+    search_cells, shuffled, base = jaccard_join._search_cells, [], prose("base", 300)
+
+    def counting(sets, routes, rules):
+        shuffled[-1] += routes.count()
+        return search_cells(sets, routes, rules)
+
+    monkeypatch.setattr(jaccard_join, "_search_cells", counting)
+    for copies in (1_000, 2_000):
+        shuffled.append(0)
+        crowd = corpus(spark, [(copy, edited(base, copy, 2)) for copy in range(copies)])
+        assert jaccard_components(crowd, JoinRules(3, 0.9)).groupBy("component_id").count().collect() == [(0, copies)]
+    assert shuffled[0] < 4_000 and shuffled[1] < 2.2 * shuffled[0], shuffled
+
+
 def test_empty_table(spark):
     assert jaccard_components(corpus(spark, [])).collect() == []
 
