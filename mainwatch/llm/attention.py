@@ -8,7 +8,7 @@ into the query matrix without loss, and so it is.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +22,10 @@ _ADAM_DECAYS = (0.9, 0.99)
 
 @dataclass(frozen=True)
 class Architecture:
-    """The numbers of input embeddings and output classes, the length of the vectors, and the tokens per window."""
+    """The numbers of input embeddings and output classes, the length of the vectors, and the tokens per window.
+
+    Training on a corpus sets ``inputs`` to what its subwords need.
+    """
 
     inputs: int = 1024
     classes: int = 32
@@ -35,6 +38,13 @@ class Architecture:
         return [*((count, self.width) for count in rows), (self.classes, 1)]
 
 
+class Gradient(NamedTuple):
+    """The ``slopes`` at some ``places`` of the parameters. Those of embeddings that a batch lacks are left out."""
+
+    places: np.ndarray
+    slopes: np.ndarray
+
+
 class _Activations(NamedTuple):
     vectors: np.ndarray
     keys: np.ndarray
@@ -68,10 +78,15 @@ class Network:
         odds = self._forward(inputs, inputs.shape[1] - targets.shape[1]).odds
         return np.log(odds[targets.ravel(), np.arange(targets.size)] / odds.sum(axis=0)).reshape(targets.shape)
 
-    def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+    def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> Gradient:
         """The gradient of the mean cross-entropy at the ``real`` positions, those that are not padding."""
         vectors, keys, queries, attention, attended, hidden, odds = self._forward(inputs, 0)
-        gradient = Network(self.architecture, np.zeros_like(self.parameters))
+        order = np.argsort(inputs, axis=None, kind="stable")
+        ordered, width = inputs.ravel()[order], self.architecture.width
+        runs = run_offsets(ordered)[:-1]
+        embedded = ordered[runs, None].astype(np.intp) * width + np.arange(width)
+        places = np.append(embedded, np.arange(self.embedding.size, len(self.parameters)))
+        gradient = Network(replace(self.architecture, inputs=len(runs)), np.zeros(len(places), self.parameters.dtype))
         weights = real.ravel().astype(odds.dtype) / int(real.sum())
 
         d_logits = np.multiply(odds, weights / odds.sum(axis=0), out=odds)
@@ -93,11 +108,8 @@ class Network:
         d_vectors += _rows(attention.mT @ d_attended)
         d_vectors += _rows(d_scores.mT @ queries)
         gradient.place[:] = d_vectors.reshape(vectors.shape).sum(axis=0)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        ordered = inputs.ravel()[order]
-        runs = run_offsets(ordered)[:-1]
-        gradient.embedding[ordered[runs]] = np.add.reduceat(d_vectors.take(order, axis=0), runs)
-        return gradient.parameters
+        gradient.embedding[:] = np.add.reduceat(d_vectors.take(order, axis=0), runs)
+        return Gradient(places, gradient.parameters)
 
     def _forward(self, inputs: np.ndarray, first: int) -> _Activations:
         """Predict at the positions from ``first`` on; ``odds`` has a row per class and a column per position."""
@@ -118,20 +130,20 @@ class Network:
 
 
 class Adam:
-    """Moves a vector of parameters, in place, against the gradients it is given."""
+    """Moves a vector of parameters, in place, against the gradients it is given, and only where they have a slope."""
 
     def __init__(self, parameters: np.ndarray, learning_rate: float) -> None:
         self._parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
 
-    def step(self, gradient: np.ndarray) -> None:
-        first, second = _ADAM_DECAYS
+    def step(self, gradient: Gradient) -> None:
+        (places, slopes), (first, second) = gradient, _ADAM_DECAYS
         self._steps += 1
-        # The tiny constants keep the averages of unused embeddings from decaying into slow subnormal numbers.
-        self._mean += (1 - first) * (gradient - self._mean + 1e-20)
-        self._square += (1 - second) * (gradient * gradient - self._square + 1e-16)
+        # The tiny constants keep the averages from decaying into slow subnormal numbers.
+        self._mean[places] = mean = first * self._mean.take(places) + (1 - first) * (slopes + 1e-20)
+        self._square[places] = square = second * self._square.take(places) + (1 - second) * (slopes * slopes + 1e-16)
         rate = self._learning_rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
-        self._parameters -= rate * self._mean / np.sqrt(self._square)
+        self._parameters[places] -= rate * mean / np.sqrt(square)
 
 
 def _rows(batch: np.ndarray) -> np.ndarray:

@@ -33,6 +33,8 @@ from mainwatch.llm.words import Words, small_batches
 # partitions agree on what the weights mean before they work apart for long.
 ROUNDS = ((1, 0.03), (2, 0.02), (4, 0.01), (9, 0.004))
 
+PAIRED_IDS = 1_024
+
 _WINDOWS_PER_STEP = 96
 _MIN_STEPS_PER_BATCH = 64
 _CLUSTERING_STEPS = 20
@@ -57,7 +59,8 @@ def score_documents(
 
     A null or empty text is the end token alone. A text of any length is scored whole. Repeated rows count and are
     scored each; a null id is passed on. Without training documents the model keeps its starting weights. Other
-    columns are ignored, and an empty table gives an empty one.
+    columns are ignored, and an empty table gives an empty one. Training follows the partitions, so ``score`` is the
+    same on a rerun only with the same cores and settings.
     """
     is_held_out = F.lit(False) if held_out is None else F.coalesce(held_out, F.lit(False))
     rows = docs.select(doc_id(), whole_text(), is_held_out.alias("held_out"))
@@ -123,9 +126,10 @@ def _tokenize(vocabulary: Vocabulary, block: pa.Table, signed_counts: np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, and for each id its input embedding, its class and its log share of that input.
+    """The network's weights, and for each id its input embedding, its class and its log share of its table row.
 
-    ``log_choice[i, j]`` is the log probability of input ``i`` within its class, after input ``j``.
+    ``log_choice[i, j]`` is the log probability of input ``i`` within its class, after input ``j``. Inputs are numbered
+    from the commonest, and those beyond the table share its last row and column.
     The last id ends a text, and also stands before its first token.
     """
 
@@ -155,7 +159,8 @@ class LanguageModel:
         """Score each token once: a text's first window whole, then the new half of each half-overlapping window."""
         network, context = Network(self.architecture, self.parameters), self.architecture.context
         windows, overlap = _Windows(self, ids, offsets), context // 2
-        totals = sums_between(self.log_share[ids] + self.log_choice[self.input_of[ids], windows.previous], offsets)
+        pairs = tuple(np.minimum(inputs, len(self.log_choice) - 1) for inputs in (self.input_of[ids], windows.previous))
+        totals = sums_between(self.log_share[ids] + self.log_choice[pairs], offsets)
         texts, starts = windows.placed(context - overlap)
         opening = starts == offsets[texts]
         for chosen, scored_before in ((np.flatnonzero(opening), 0), (np.flatnonzero(~opening), overlap)):
@@ -195,20 +200,28 @@ def _steps(windows: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 
 def train_language_model(
-    texts: DataFrame, end_id: int, architecture: Architecture = Architecture(), seed: int = 42
+    texts: DataFrame,
+    end_id: int,
+    architecture: Architecture = Architecture(),
+    seed: int = 42,
+    paired_ids: int = PAIRED_IDS,
 ) -> LanguageModel:
-    """Fit a model to all ``ids``: packed ids below ``end_id``, each text's closed by it. Read several times."""
+    """Fit a model to all ``ids``: packed ids below ``end_id``, each text's closed by it. Read several times.
+
+    Every id that occurs gets an embedding of its own. Pairs are counted apart for the ``paired_ids`` commonest.
+    """
     texts = texts.select("ids")
-    size, inputs = end_id + 1, architecture.inputs
-    counts = sum_over_partitions(texts, partial(_count_ids, end_id), size) + 0.5
-    # The commonest ids have an embedding each, and all others share the last.
-    input_of = np.minimum(np.argsort(np.argsort(-counts, kind="stable")), inputs - 1).astype(np.uint16)
-    pairs = sum_over_partitions(texts, partial(_count_pairs, input_of, inputs), inputs**2).reshape(inputs, inputs)
-    input_classes, input_counts = _cluster(pairs, architecture.classes), np.bincount(input_of, counts, inputs)
-    class_of = input_classes[input_of].astype(np.uint16)
+    counts = sum_over_partitions(texts, partial(_count_ids, end_id), end_id + 1) + 0.5
+    architecture = replace(architecture, inputs=int(np.count_nonzero(counts > 1)) + 1)
+    ranks = np.argsort(np.argsort(-counts, kind="stable"))
+    input_of = np.minimum(ranks, architecture.inputs - 1).astype(np.min_scalar_type(max(end_id, paired_ids)))
+    row_of = np.minimum(input_of, paired_ids - 1)
+    pairs = sum_over_partitions(texts, partial(_count_pairs, row_of, paired_ids), paired_ids**2).reshape(paired_ids, -1)
+    row_classes, row_counts = _cluster(pairs, architecture.classes), np.bincount(row_of, counts, paired_ids)
+    class_of = row_classes[row_of].astype(np.uint16)
     class_counts = np.bincount(class_of, counts, architecture.classes)
     network = Network.untrained(architecture, np.maximum(class_counts / counts.sum(), 1e-12), seed)
-    log_share, log_choice = np.log(counts / input_counts[input_of]), _log_choices(pairs, input_counts, input_classes)
+    log_share, log_choice = np.log(counts / row_counts[row_of]), _log_choices(pairs, row_counts, row_classes)
     model = LanguageModel(architecture, network.parameters, input_of, class_of, log_share, log_choice)
 
     part, first = F.pmod(F.xxhash64("ids"), F.lit(sum(parts for parts, _ in ROUNDS))), 0
