@@ -187,13 +187,20 @@ def _without_chrome(term: Term, page_prose: float, rules: ExtractionRules) -> Te
 
 
 def _landmark(content: Term) -> Term | None:
-    """The element that the page declares to be its one article, or else its main part."""
+    """The element that the page declares to be its one article, or else its main part.
+
+    A teaser or a comment may be declared an article too, but has no title and little of the page's prose.
+    """
+
+    def is_credible(term: Term) -> bool:
+        return not 0 < _prose(term) < _prose(content) / 5 or any(tag_of(inner) == "h1" for inner in term.walk())
+
     single, pending = [], [content]
     while pending:
         single.append(term := pending.pop())
         pending += [child for child in reversed(term.children) if not child.repeated]
     for tag in LANDMARKS:
-        if declared := [term for term in single if tag_of(term) == tag and _blocks(term)]:
+        if declared := [term for term in single if tag_of(term) == tag and _blocks(term) and is_credible(term)]:
             return max(declared, key=_prose)
     return None
 
@@ -217,7 +224,10 @@ def _without_template(article: Term, rules: ExtractionRules) -> Term:
 
 
 def _narrowed(term: Term) -> Term:
-    """Descend into the container with most of the prose, until it has a title or paragraphs of any weight beside it."""
+    """Descend into the container with most of the prose, unless paragraphs of some weight stand beside it.
+
+    If a title comes before the container, the article runs from there to the last paragraph on that level.
+    """
     weights = list(map(_prose, term.children))
     if not any(weights):
         return term
@@ -225,10 +235,17 @@ def _narrowed(term: Term) -> Term:
     heaviest = term.children[place]
     if heaviest.name == TEXT or heaviest.repeated or tag_of(heaviest) in PROSE or max(weights) <= sum(weights) / 2:
         return term
-    before = (inner for child in term.children[:place] for inner in child.walk())
-    has_title = any(tag_of(inner) == "h1" and _prose(inner) for inner in before)
-    has_heading = any(tag_of(child) in HEADINGS and _prose(child) for child in term.children[:place])
-    beside = sum(weight for child, weight in zip(term.children, weights, strict=True) if tag_of(child) in PROSE)
-    if beside > sum(weights) / 6:
+    beside = [number for number, child in enumerate(term.children) if weights[number] and tag_of(child) in PROSE]
+    if sum(weights[number] for number in beside) > sum(weights) / 6:
         return term
-    return term._replace(children=term.children[: place + 1]) if has_title or has_heading else _narrowed(heaviest)
+    titles = [number for number, child in enumerate(term.children[:place]) if _is_title(child)]
+    if not titles:
+        return _narrowed(heaviest)
+    body = heaviest if tag_of(heaviest) == "table" else _narrowed(heaviest)
+    after = term.children[place + 1 : max(beside, default=0) + 1]
+    return term._replace(children=(*term.children[titles[0] : place], body, *after))
+
+
+def _is_title(term: Term) -> bool:
+    headings = [term] if tag_of(term) in HEADINGS else (inner for inner in term.walk() if tag_of(inner) == "h1")
+    return any(map(_prose, headings))

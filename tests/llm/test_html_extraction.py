@@ -30,6 +30,8 @@ SITES = {
         "<div class=t>Tell a friend</div></div><div class=y>{comments}</div></div><div class=z>{noise}</div>"
     ),
     "bare": "<div>{menu}</div><div><h2>{title}</h2>{body}</div><div>{noise}</div><div><p>{fixed}</p></div>",
+    "split": "<div class=a>{noise}</div><div class=b><h1>{title}</h1></div><div class=d><div>{body}</div>{comments}",
+    "teaser": "<div class=a><h1>{title}</h1>{body}</div><div class=b><article><p>{noise}</p></article></div>",
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}<tr><td>{fixed}</table>",
 }
 
@@ -79,15 +81,29 @@ def test_mismatches_become_slots_options_and_repeats(pages, expected):
         ("<P>a<!-- <p>b --><SCRIPT>'</p>'</script><svg/>c<span class=ad>x<span>y</span>z</span>d<a href", "acd"),
         ("<article></article><div>other</div>", ""),
         ("<form><div class=with-sidebar><h1>a</h1><p>b<p hidden>c</div></form>", "a\nb"),
+        (f"<h1>a</h1><table><tr><th>b<tr><td>{'c' * 50}</table><p>d<div>e</div>", f"a\nb\n{'c' * 50}\nd"),
         ("<div>" * 5_000 + "deep" + "</div>" * 5_000, "deep"),
         (f"&#{'9' * 5_000};", "�"),
     ],
-    ids=range(7),
+    ids=range(8),
 )
 def test_sloppy_markup(markup, expected):
     assert main_text(markup, None) == expected
 
 
+def test_alignment_keeps_every_block_of_any_page_once():
+    draw = random.Random(1)
+    scraps = [f"<{slash}{tag}>" for tag in "div p h2 li dt dd td article nav b".split() for slash in ("", "", "/")]
+    wrapper = read_page("")[0]
+    for number in range(300):
+        markup = "".join(draw.choice([*scraps, "<div class=a>", *"xy" * 9]) for _ in range(draw.choice([9, 60, 600])))
+        page, blocks = read_page(markup)
+        aligned = wrappers.generalise(wrapper, page)
+        assert sorted(block for term in aligned.walk() for block in term.blocks) == list(range(len(blocks)))
+        assert set(main_text(markup, wrapper).split()) <= set(blocks)
+        wrapper = wrappers.loads(wrappers.dumps(wrappers.pruned(aligned, 300) if number % 50 else page))
+
+
 def test_wrappers_extract_held_out_pages_that_are_misread_alone(spark):
     known, (held_out, articles) = learn_wrappers(crawl(spark, range(12))[0]), crawl(spark, range(100, 130))
     assert dict(extract_main_text(held_out, known).select("page_id", "text").collect()) == articles
