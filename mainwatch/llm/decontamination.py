@@ -86,7 +86,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules = LeakRul
     early = F.greatest(-F.col("distance"), F.lit(0))
     passage = F.slice("words", F.col("distance") + early + 1, F.col("tokens") - early)
     aligned = with_computed(beside, found=F.concat(F.array_repeat(F.lit("~"), early), passage)).drop("words", "tokens")
-    leaks = _judged(aligned.join(broadcast_if_few(items.drop("view")), "item"), rules)
+    leaks = _verified(aligned.join(broadcast_if_few(items.drop("view")), "item"), rules)
     return leaks if probed == widths else leaks.unionByName(_whole_sentences(texts, items.where(~is_phrase), rules))
 
 
@@ -220,7 +220,7 @@ def _candidates(texts: DataFrame, seeds: DataFrame, widths: Sequence[int], rules
     return same_view.select("row_key", "view", "item", "tokens", "distance").distinct()
 
 
-def _judged(aligned: DataFrame, rules: LeakRules) -> DataFrame:
+def _verified(aligned: DataFrame, rules: LeakRules) -> DataFrame:
     """The leaks among the items' ``words`` with what was ``found`` in their places."""
     words, found = F.col("words"), F.col("found")
 

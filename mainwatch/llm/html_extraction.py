@@ -36,10 +36,10 @@ _PARTIAL = "host string, shape long, pages long, wrapper string"
 
 @dataclass(frozen=True)
 class ExtractionRules:
-    """How a wrapper's slots are judged.
+    """How the article's slots are told from the others.
 
     Text is the template's if at least ``template_pages`` pages agree on it, and a menu if over ``max_link_share`` of it
-    is in links. A wrapper keeps its ``max_terms`` commonest terms; what it lacks is judged by the page at hand alone.
+    is in links. A wrapper keeps its ``max_terms`` commonest terms; what it lacks is weighed by the page at hand alone.
     """
 
     template_pages: int = 3
