@@ -1,47 +1,41 @@
 """One layer of causal self-attention over batches of windows, with its gradient and an Adam step.
 
-A position's vector is its input's embedding plus its place's. It attends to itself and the positions before it, adds
-what it finds to its own vector, and predicts the class of the next token. With one head, the key matrix can be folded
-into the query matrix without loss, and so it is.
+A position's vector is its token's embedding plus its place's. It attends to itself and the positions before it, adds
+what it finds to its own vector, and predicts the next token from that through a ``SoftmaxTree``. With one head, the
+key matrix can be folded into the query matrix without loss, and so it is.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
 from mainwatch.llm.arrays import run_offsets
+from mainwatch.llm.softmax_tree import Choices, SoftmaxTree, exponential, row_sums, rows
 
-# Logits are clipped to this, which keeps every softmax finite without a pass to find its maximum.
-_MAX_LOGIT = 30.0
 _ADAM_DECAYS = (0.9, 0.99)
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The numbers of input embeddings and output classes, the length of the vectors, and the tokens per window.
+    """The branches of a node of the output tree, the length of the vectors, and the tokens per window."""
 
-    Training on a corpus sets ``inputs`` to what its subwords need.
-    """
-
-    inputs: int = 1024
-    classes: int = 32
+    fanout: int = 16
     width: int = 16
     context: int = 32
 
-    @property
-    def shapes(self) -> list[tuple[int, int]]:
-        rows = (self.inputs, self.context, self.width, self.width, self.classes)
-        return [*((count, self.width) for count in rows), (self.classes, 1)]
+    def row_counts(self, tree: SoftmaxTree) -> list[int]:
+        return [tree.paths.shape[1], self.context, self.width, self.width, tree.shares.size]
 
 
 class Gradient(NamedTuple):
-    """The ``slopes`` at some ``places`` of the parameters. Those of embeddings that a batch lacks are left out."""
+    """The ``slopes`` of some ``rows`` of the parameters. Embeddings and nodes that a batch lacks are left out."""
 
-    places: np.ndarray
+    rows: np.ndarray
     slopes: np.ndarray
 
 
@@ -52,108 +46,101 @@ class _Activations(NamedTuple):
     attention: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
-    odds: np.ndarray
 
 
 class Network:
-    """The layer's matrices, which are views of the one vector ``parameters``."""
+    """The layer's matrices, which are stretches of the rows of ``parameters``.
+
+    The last element of a hidden state is always 1, which makes the last one of an output vector its bias.
+    """
 
-    def __init__(self, architecture: Architecture, parameters: np.ndarray) -> None:
-        self.architecture, self.parameters = architecture, parameters
-        pieces = np.split(parameters, np.cumsum([math.prod(shape) for shape in architecture.shapes])[:-1])
-        matrices = map(np.reshape, pieces, architecture.shapes)
-        self.embedding, self.place, self.query, self.value, self.output, self.bias = matrices
+    def __init__(self, architecture: Architecture, tree: SoftmaxTree, parameters: np.ndarray) -> None:
+        self.architecture, self.tree, self.parameters = architecture, tree, parameters
+        self._ends = np.cumsum(architecture.row_counts(tree))
+        self.embedding, self.place, self.query, self.value, output = np.split(parameters, self._ends[:-1])
+        self.output = output.reshape(*tree.shares.shape, -1)
         self._causal_mask = np.tri(architecture.context, dtype=parameters.dtype)
 
     @classmethod
-    def untrained(cls, architecture: Architecture, class_shares: np.ndarray, seed: int) -> Network:
-        """Small random weights, with biases that already predict how common each class is."""
-        count = sum(map(math.prod, architecture.shapes))
-        network = cls(architecture, np.random.default_rng(seed).normal(0, 0.1, count).astype(np.float32))
-        network.bias[:, 0] = np.log(class_shares)
+    def untrained(cls, architecture: Architecture, tree: SoftmaxTree, seed: int) -> Network:
+        """Small random weights, with biases that already predict how common each token is."""
+        shape = sum(architecture.row_counts(tree)), architecture.width
+        network = cls(architecture, tree, np.random.default_rng(seed).normal(0, 0.1, shape).astype(np.float32))
+        network.output[:, :, -1] = np.log(np.maximum(tree.shares, np.finfo(float).tiny))
         return network
 
     def log_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log probability of ``targets``, which follow the last positions of each window of ``inputs``."""
-        odds = self._forward(inputs, inputs.shape[1] - targets.shape[1]).odds
-        return np.log(odds[targets.ravel(), np.arange(targets.size)] / odds.sum(axis=0)).reshape(targets.shape)
+        hidden = self._forward(inputs, inputs.shape[1] - targets.shape[1]).hidden
+        found = np.zeros(targets.size, hidden.dtype)
+        for choices in self._levels(hidden, self.tree.paths.take(targets.ravel(), axis=1)):
+            found[choices.positions] += choices.log_probabilities()
+        return found.reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, real: np.ndarray) -> Gradient:
         """The gradient of the mean cross-entropy at the ``real`` positions, those that are not padding."""
-        vectors, keys, queries, attention, attended, hidden, odds = self._forward(inputs, 0)
-        order = np.argsort(inputs, axis=None, kind="stable")
-        ordered, width = inputs.ravel()[order], self.architecture.width
-        runs = run_offsets(ordered)[:-1]
-        embedded = ordered[runs, None].astype(np.intp) * width + np.arange(width)
-        places = np.append(embedded, np.arange(self.embedding.size, len(self.parameters)))
-        gradient = Network(replace(self.architecture, inputs=len(runs)), np.zeros(len(places), self.parameters.dtype))
-        weights = real.ravel().astype(odds.dtype) / int(real.sum())
-
-        d_logits = np.multiply(odds, weights / odds.sum(axis=0), out=odds)
-        d_logits[targets.ravel(), np.arange(targets.size)] -= weights
-        gradient.bias[:, 0] = d_logits.sum(axis=1)
-        gradient.output[:] = d_logits @ hidden
-        d_hidden = d_logits.T @ self.output
-        gradient.value[:] = _rows(attended).T @ d_hidden
+        vectors, keys, queries, attention, attended, hidden = self._forward(inputs, 0)
+        d_hidden, parts, fanout = np.zeros_like(hidden), [], self.architecture.fanout
+        for choices in self._levels(hidden, np.where(real.ravel(), self.tree.paths.take(targets.ravel(), axis=1), -1)):
+            d_output, d_states = choices.slopes(1 / np.count_nonzero(real))
+            d_hidden[choices.positions] = d_states + d_hidden.take(choices.positions, axis=0)
+            branches = choices.nodes[:, None] * fanout + np.arange(fanout)
+            parts.append(Gradient(self._ends[-2] + branches.ravel(), rows(d_output)))
+        d_hidden[:, -1] = 0
+        d_value = rows(attended).T @ d_hidden
 
         d_attended = (d_hidden @ self.value.T.copy()).reshape(vectors.shape)
         d_scores = d_attended @ keys
-        d_scores -= _row_sums(d_attended * attended)
+        d_scores -= row_sums(d_attended * attended)
         d_scores *= attention
-        d_queries = _rows(d_scores @ vectors)
-        gradient.query[:] = _rows(vectors).T @ d_queries
+        d_queries = rows(d_scores @ vectors)
+        d_query = rows(vectors).T @ d_queries
 
         d_vectors = d_hidden
         d_vectors += d_queries @ self.query.T.copy()
-        d_vectors += _rows(attention.mT @ d_attended)
-        d_vectors += _rows(d_scores.mT @ queries)
-        gradient.place[:] = d_vectors.reshape(vectors.shape).sum(axis=0)
-        gradient.embedding[:] = np.add.reduceat(d_vectors.take(order, axis=0), runs)
-        return Gradient(places, gradient.parameters)
+        d_vectors += rows(attention.mT @ d_attended)
+        d_vectors += rows(d_scores.mT @ queries)
+        d_place = d_vectors.reshape(vectors.shape).sum(axis=0)
+        parts.append(Gradient(np.arange(self._ends[0], self._ends[-2]), np.concatenate([d_place, d_query, d_value])))
+
+        order = np.argsort(inputs, axis=None, kind="stable")
+        runs = run_offsets(inputs.take(order))[:-1]
+        parts.append(Gradient(inputs.take(order[runs]), np.add.reduceat(d_vectors.take(order, axis=0), runs)))
+        return Gradient(*map(np.concatenate, zip(*parts, strict=True)))
 
     def _forward(self, inputs: np.ndarray, first: int) -> _Activations:
-        """Predict at the positions from ``first`` on; ``odds`` has a row per class and a column per position."""
+        """The ``hidden`` states, a row each, of the positions from ``first`` on."""
         vectors = self.embedding.take(inputs, axis=0)
         vectors += self.place
         asking = np.ascontiguousarray(vectors[:, first:])
-        queries = (_rows(asking) @ self.query).reshape(asking.shape)
+        queries = (rows(asking) @ self.query).reshape(asking.shape)
         keys = vectors.mT.copy()
-        attention = _exponential(queries @ keys)
+        attention = exponential(queries @ keys)
         attention *= self._causal_mask[first:]
-        attention /= _row_sums(attention)
+        attention /= row_sums(attention)
         attended = attention @ vectors
-        hidden = _rows(attended) @ self.value
-        hidden += _rows(asking)
-        logits = self.output @ hidden.T
-        logits += self.bias
-        return _Activations(vectors, keys, queries, attention, attended, hidden, _exponential(logits))
+        hidden = rows(attended) @ self.value
+        hidden += rows(asking)
+        hidden[:, -1] = 1
+        return _Activations(vectors, keys, queries, attention, attended, hidden)
+
+    def _levels(self, hidden: np.ndarray, paths: np.ndarray) -> Iterator[Choices]:
+        return (Choices(self.output, hidden, branches) for branches in paths if branches.max() >= 0)
 
 
 class Adam:
-    """Moves a vector of parameters, in place, against the gradients it is given, and only where they have a slope."""
+    """Moves a matrix of parameters, in place, against the gradients it is given, and only in the rows they have."""
 
     def __init__(self, parameters: np.ndarray, learning_rate: float) -> None:
         self._parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
         self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: Gradient) -> None:
-        (places, slopes), (first, second) = gradient, _ADAM_DECAYS
+        (moved, slopes), (first, second) = gradient, _ADAM_DECAYS
         self._steps += 1
+        mean, square, parameters = (kept.take(moved, axis=0) for kept in (self._mean, self._square, self._parameters))
         # The tiny constants keep the averages from decaying into slow subnormal numbers.
-        self._mean[places] = mean = first * self._mean.take(places) + (1 - first) * (slopes + 1e-20)
-        self._square[places] = square = second * self._square.take(places) + (1 - second) * (slopes * slopes + 1e-16)
+        self._mean[moved] = mean = first * mean + (1 - first) * (slopes + 1e-20)
+        self._square[moved] = square = second * square + (1 - second) * (slopes * slopes + 1e-16)
         rate = self._learning_rate * math.sqrt(1 - second**self._steps) / (1 - first**self._steps)
-        self._parameters[places] -= rate * mean / np.sqrt(square)
-
-
-def _rows(batch: np.ndarray) -> np.ndarray:
-    return batch.reshape(-1, batch.shape[-1])
-
-
-def _row_sums(batch: np.ndarray) -> np.ndarray:
-    """Sums over the last axis, as a matrix product, which is much faster than ``sum`` over short rows."""
-    return (_rows(batch) @ np.ones(batch.shape[-1], batch.dtype)).reshape(*batch.shape[:-1], 1)
-
-
-def _exponential(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+        self._parameters[moved] = parameters - rate * mean / np.sqrt(square)

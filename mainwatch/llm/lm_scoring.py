@@ -1,8 +1,8 @@
 """Score documents with a causal self-attention model that is trained on the corpus itself.
 
-The model reads subword ids. Its softmax has two levels: the network predicts the class of the next subword, and the
-choice within that class comes from corpus counts of what follows the last subword. Classes gather the subwords that
-follow the same ones.
+The model reads subword ids and predicts the next one. Every subword of the training text has an embedding and an
+output vector of its own. The softmax is a tree, whose first choice is among classes of subwords that follow the same
+ones. Corpus counts only shape that tree; each choice in it is learned from the network's hidden state.
 
 Training passes once over every training token, in rounds: each partition takes Adam steps on its own share of the
 round, and the resulting weights are averaged. A word-unigram score is given beside it, as a yardstick.
@@ -26,16 +26,17 @@ from mainwatch.llm.arrays import factorize, from_binary, sums_between, to_binary
 from mainwatch.llm.attention import Adam, Architecture, Network
 from mainwatch.llm.blocks import BLOCK_BYTES, Lookup, map_blocks, sum_over_partitions
 from mainwatch.llm.frames import doc_id, stored, whole_text
+from mainwatch.llm.softmax_tree import SoftmaxTree
 from mainwatch.llm.subwords import Vocabulary, id_type, with_end
 from mainwatch.llm.words import Words, small_batches
 
 # Each round's parts of the training documents, and its learning rate. Early rounds are short, so that the
 # partitions agree on what the weights mean before they work apart for long.
-ROUNDS = ((1, 0.03), (2, 0.02), (4, 0.01), (9, 0.004))
+ROUNDS = ((1, 0.06), (2, 0.04), (4, 0.02), (9, 0.008))
 
 PAIRED_IDS = 1_024
 
-_WINDOWS_PER_STEP = 96
+_WINDOWS_PER_STEP = 256
 _MIN_STEPS_PER_BATCH = 64
 _CLUSTERING_STEPS = 20
 _TOKENIZED = (
@@ -126,23 +127,20 @@ def _tokenize(vocabulary: Vocabulary, block: pa.Table, signed_counts: np.ndarray
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network's weights, and for each id its input embedding, its class and its log share of its table row.
+    """The network, and for each id its number there and its log share of that number's probability.
 
-    ``log_choice[i, j]`` is the log probability of input ``i`` within its class, after input ``j``. Inputs are numbered
-    from the commonest, and those beyond the table share its last row and column.
-    The last id ends a text, and also stands before its first token.
+    Only the ids that training never saw share a number. The last id ends a text, and also stands before its first.
     """
 
     architecture: Architecture
+    tree: SoftmaxTree
     parameters: np.ndarray
-    input_of: np.ndarray
-    class_of: np.ndarray
+    number_of: np.ndarray
     log_share: np.ndarray
-    log_choice: np.ndarray
 
     @property
     def id_type(self) -> np.dtype:
-        return id_type(len(self.input_of) - 1)
+        return id_type(len(self.number_of) - 1)
 
     def score(self, ids: Column) -> Column:
         """The log10 probability of a column of packed ids."""
@@ -157,10 +155,9 @@ class LanguageModel:
 
     def log10_probabilities(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Score each token once: a text's first window whole, then the new half of each half-overlapping window."""
-        network, context = Network(self.architecture, self.parameters), self.architecture.context
+        network, context = Network(self.architecture, self.tree, self.parameters), self.architecture.context
         windows, overlap = _Windows(self, ids, offsets), context // 2
-        pairs = tuple(np.minimum(inputs, len(self.log_choice) - 1) for inputs in (self.input_of[ids], windows.previous))
-        totals = sums_between(self.log_share[ids] + self.log_choice[pairs], offsets)
+        totals = sums_between(self.log_share[ids], offsets)
         texts, starts = windows.placed(context - overlap)
         opening = starts == offsets[texts]
         for chosen, scored_before in ((np.flatnonzero(opening), 0), (np.flatnonzero(~opening), overlap)):
@@ -176,12 +173,11 @@ class _Windows:
 
     def __init__(self, model: LanguageModel, ids: np.ndarray, offsets: np.ndarray) -> None:
         self._offsets, self._context = offsets, model.architecture.context
-        padded = np.pad(ids, (1, self._context))
-        inputs = model.input_of[padded]
-        inputs[offsets[:-1]] = model.input_of[-1]
-        self.previous = inputs[: len(ids)]
+        numbers = model.number_of[np.pad(ids, (1, self._context))]
+        inputs = numbers.copy()
+        inputs[offsets[:-1]] = model.number_of[-1]
         self._inputs = np.lib.stride_tricks.sliding_window_view(inputs, self._context)
-        self._targets = np.lib.stride_tricks.sliding_window_view(model.class_of[padded[1:]], self._context)
+        self._targets = np.lib.stride_tricks.sliding_window_view(numbers[1:], self._context)
 
     def placed(self, stride: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the start of the fewest windows, ``stride`` apart, that cover every text."""
@@ -208,28 +204,25 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to all ``ids``: packed ids below ``end_id``, each text's closed by it. Read several times.
 
-    Every id that occurs gets an embedding of its own. Pairs are counted apart for the ``paired_ids`` commonest.
+    The ``paired_ids`` commonest ids are put in classes by what they follow, and the rarer ones join one class.
     """
     texts = texts.select("ids")
     counts = sum_over_partitions(texts, partial(_count_ids, end_id), end_id + 1) + 0.5
-    architecture = replace(architecture, inputs=int(np.count_nonzero(counts > 1)) + 1)
-    ranks = np.argsort(np.argsort(-counts, kind="stable"))
-    input_of = np.minimum(ranks, architecture.inputs - 1).astype(np.min_scalar_type(max(end_id, paired_ids)))
-    row_of = np.minimum(input_of, paired_ids - 1)
+    ranks, seen = np.argsort(np.argsort(-counts, kind="stable")), np.count_nonzero(counts > 1)
+    number_of = np.minimum(ranks, seen).astype(np.min_scalar_type(max(end_id, paired_ids)))
+    row_of, totals = np.minimum(number_of, paired_ids - 1), np.bincount(number_of, counts)
     pairs = sum_over_partitions(texts, partial(_count_pairs, row_of, paired_ids), paired_ids**2).reshape(paired_ids, -1)
-    row_classes, row_counts = _cluster(pairs, architecture.classes), np.bincount(row_of, counts, paired_ids)
-    class_of = row_classes[row_of].astype(np.uint16)
-    class_counts = np.bincount(class_of, counts, architecture.classes)
-    network = Network.untrained(architecture, np.maximum(class_counts / counts.sum(), 1e-12), seed)
-    log_share, log_choice = np.log(counts / row_counts[row_of]), _log_choices(pairs, row_counts, row_classes)
-    model = LanguageModel(architecture, network.parameters, input_of, class_of, log_share, log_choice)
+    classes = _cluster(pairs, architecture.fanout).take(np.arange(len(totals)), mode="clip")
+    tree = SoftmaxTree.over(totals, classes, architecture.fanout)
+    parameters = Network.untrained(architecture, tree, seed).parameters
+    model = LanguageModel(architecture, tree, parameters, number_of, np.log(counts / totals[number_of]))
 
     part, first = F.pmod(F.xxhash64("ids"), F.lit(sum(parts for parts, _ in ROUNDS))), 0
     for parts, learning_rate in ROUNDS:
         share = texts.where(part.between(first, first + parts - 1))
-        summed = sum_over_partitions(share, partial(_descend, model, learning_rate, seed), len(model.parameters) + 1)
+        summed = sum_over_partitions(share, partial(_descend, model, learning_rate, seed), parameters.size + 1)
         if tokens := summed[-1]:
-            model = replace(model, parameters=(summed[:-1] / tokens).astype(np.float32))
+            model = replace(model, parameters=(summed[:-1] / tokens).astype(np.float32).reshape(parameters.shape))
         first += parts
     return model
 
@@ -245,12 +238,12 @@ def _count_ids(end_id: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     return counts
 
 
-def _count_pairs(input_of: np.ndarray, inputs: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """How often each input follows each other."""
-    counts = np.zeros(inputs**2, np.int64)
-    for ids, _ in _unpacked_ids(batches, len(input_of) - 1):
-        current = input_of[ids].astype(np.int64)
-        counts += np.bincount(current * inputs + np.roll(current, 1), minlength=len(counts))
+def _count_pairs(row_of: np.ndarray, rows: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """How often the ids of each row follow those of each other."""
+    counts = np.zeros(rows**2, np.int64)
+    for ids, _ in _unpacked_ids(batches, len(row_of) - 1):
+        current = row_of[ids].astype(np.int64)
+        counts += np.bincount(current * rows + np.roll(current, 1), minlength=len(counts))
     return counts
 
 
@@ -265,22 +258,11 @@ def _cluster(predecessors: np.ndarray, classes: int) -> np.ndarray:
     return nearest
 
 
-def _log_choices(pairs: np.ndarray, counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """Each input's log probability within its class, after each input, with Witten-Bell smoothing.
-
-    The more members of a class were seen after an input, the more weight goes to their shares in the whole corpus.
-    """
-    members, counts = np.eye(classes.max() + 1)[classes].T, np.maximum(counts, 1e-12)
-    shares, variety = counts / (members @ counts)[classes], 1 + members @ (pairs > 0)
-    smoothed = pairs + variety[classes] * shares[:, None]
-    return np.log(smoothed / (members @ smoothed)[classes]).astype(np.float32)
-
-
 def _descend(model: LanguageModel, learning_rate: float, seed: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """Train a copy of the model on a partition; returns its weights times its tokens, and then its tokens."""
-    network = Network(model.architecture, model.parameters.copy())
+    network = Network(model.architecture, model.tree, model.parameters.copy())
     optimizer, random, tokens = Adam(network.parameters, learning_rate), np.random.default_rng(seed), 0
-    for ids, offsets in _unpacked_ids(batches, len(model.input_of) - 1):
+    for ids, offsets in _unpacked_ids(batches, len(model.number_of) - 1):
         windows = _Windows(model, ids, offsets)
         texts, starts = windows.placed(model.architecture.context)
         size = min(_WINDOWS_PER_STEP, math.ceil(len(texts) / _MIN_STEPS_PER_BATCH))
