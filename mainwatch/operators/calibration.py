@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainwatch.functions.batches import offsets_of
 from mainwatch.operators.cases import SCORE_BANDS
 from mainwatch.operators.joins import broadcast_if_small
 from mainwatch.session import materialize, ship_package
@@ -52,12 +52,32 @@ def calibrate(scores: DataFrame, steps: DataFrame) -> DataFrame:
 
 
 def _pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    levels = chain.from_iterable(zip(*batch.to_pydict().values(), strict=True) for batch in batches)
-    for model, rising in groupby(levels, itemgetter(0)):
-        steps: list[dict] = []
-        for _, score, positives, cases in rising:
-            while steps and steps[-1]["positives"] * cases >= positives * steps[-1]["cases"]:
-                lower = steps.pop()
-                score, positives, cases = lower["score"], positives + lower["positives"], cases + lower["cases"]
-            steps.append({"model_name": model, "score": score, "positives": positives, "cases": cases})
-        yield pa.RecordBatch.from_pylist(steps)
+    """Pool each batch of sorted levels on its own, and then the steps that remain of them all."""
+    if steps := [pool_violators(batch) for batch in batches if len(batch)]:
+        yield pool_violators(pa.concat_batches(steps))
+
+
+def pool_violators(levels: pa.RecordBatch) -> pa.RecordBatch:
+    """The isotonic steps of some levels, sorted by model and score, found for all of them at once.
+
+    Steps begin at the corners of the lower convex hull of running positives against running cases. Each round cuts
+    every stretch at the point farthest below its chord, which is such a corner, until no point is below.
+    """
+    models = levels["model_name"].dictionary_encode(null_encoding="encode").indices.to_numpy()
+    positives, cases = (offsets_of(levels[name].to_numpy()) for name in ("positives", "cases"))
+    if cases[-1] >= 2**31:
+        # Products of two such counts could overflow 64 bits.
+        positives, cases = positives.astype(object), cases.astype(object)
+    corners, points = np.flatnonzero(np.diff(models, prepend=-1, append=-1)), np.arange(len(levels))
+    while len(points):
+        stretches = np.searchsorted(corners, points, side="right")
+        first, last = corners[stretches - 1], corners[stretches]
+        rise, run = positives[last] - positives[first], cases[last] - cases[first]
+        heights = (positives[points] - positives[first]) * run - (cases[points] - cases[first]) * rise
+        points, stretches, heights = (values[heights < 0] for values in (points, stretches, heights))
+        _, starts, lengths = np.unique(stretches, return_index=True, return_counts=True)
+        lowest = np.flatnonzero(heights == np.repeat(np.minimum.reduceat(heights, starts), lengths))
+        corners = np.union1d(corners, points[lowest[np.searchsorted(lowest, starts)]])
+    totals = (np.diff(running[corners]).astype(np.int64) for running in (positives, cases))
+    beginnings = levels.select(["model_name", "score"]).take(corners[:-1])
+    return pa.record_batch([*beginnings.columns, *totals], schema=levels.schema)
