@@ -144,18 +144,17 @@ class Transaction(Snapshot):
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], partition_by: Column, removed: DataFrame | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in place of the stored rows that have their keys or those of ``removed``, and return them.
+    ) -> None:
+        """Put ``rows`` in place of the stored rows that have their keys or those of ``removed``.
 
-        Only the partitions of those keys are rewritten, so the partition must follow from the keys.
+        Only the partitions of those keys are rewritten, so the partition must follow from the keys. Both frames are
+        read several times, and so should be stored ones.
         """
-        rows = materialize(rows, self.spark)
         stale = rows.select(*keys) if removed is None else rows.select(*keys).union(removed.select(*keys))
         touched = set(map(str, partitions_of(stale, partition_by)))
         kept = self.read(name, touched).join(stale, list(keys), "left_anti")
         others = {partition: it for partition, it in self._stored_folders(name).items() if partition not in touched}
         self._record(name, others | self._write(name, rows.unionByName(kept), partition_by), rows.schema)
-        return rows
 
     def compact(self, name: str) -> None:
         """Rewrite as one folder each partition that appends have scattered over several."""
