@@ -26,7 +26,8 @@ def valid_scores(scores: DataFrame) -> DataFrame:
 def join_outcomes(scores: DataFrame, model_rows: DataFrame) -> DataFrame:
     """The valid scores that have a labelled model row, with its ``label`` and features."""
     outcomes = labelled_rows(model_rows).withColumnRenamed(LABEL, "label")
-    return valid_scores(scores).join(outcomes, list(PIPE_YEAR))
+    # Both tables grow with the network, yet compress so well that Spark would broadcast millions of their rows.
+    return valid_scores(scores).join(outcomes.hint("merge"), list(PIPE_YEAR))
 
 
 def in_years(rows: DataFrame, *years: int) -> DataFrame:
