@@ -164,6 +164,7 @@ def test_bootstrap_intervals_agree_with_theory_and_with_a_rerun(spark, data_dir,
         scores.precision_recall_points,
         scores.risk_decile_gains,
         scores.roc_auc_by_year,
+        scores.approx_ranking_metrics,
     ],
 )
 def test_neither_scores_nor_outcomes_are_broadcast_however_small_their_files(spark, small_dir, monkeypatch, report):
