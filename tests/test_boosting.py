@@ -11,11 +11,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from mainwatch.models import rank_counts
+from mainwatch.models import histograms, rank_counts
+from mainwatch.models.binning import Bins, Block
 from mainwatch.models.boosting import fit_ensembles
 from mainwatch.models.histograms import drawn_rows
 from mainwatch.models.selection import fit_to_best_length, precision_by_length
 from mainwatch.models.splits import Grower
+from mainwatch.models.trees import Ensemble, Tree
 from mainwatch.settings import TreeSettings
 from tests.support import mean_precision, pairwise_auc, plan_of
 
@@ -255,3 +257,34 @@ def test_precision_after_each_tree_is_exact(spark, scores_per_sweep):
     for no_leaks in (examples.where("label = 0"), examples.limit(0)):
         curve = precision_by_length(no_leaks, ensembles, scores_per_sweep)
         assert [row.validation_pr_auc for row in curve.collect()] == [0] * 40
+
+
+@pytest.mark.parametrize("most_rows", [3, 300_000])
+def test_bundled_features_give_the_plain_sums_with_under_half_the_additions(most_rows):
+    random, patterns = np.random.default_rng(1), 70_001
+    bins = random.integers(0, 6, (patterns, 8), np.uint8)
+    bins[random.random(patterns) < 0.9, 6:] = 0
+    layout = histograms.Layout.of(Bins([np.arange(6.0)] * 8, list(map(np.bincount, bins.T)), np.zeros(8, bool), {}))
+    labels, rows = random.integers(0, 2, patterns), random.integers(1, most_rows, patterns)
+    plain = Block(bins, labels, np.ones(patterns), rows, np.ones(patterns, np.uint64), np.zeros((1, patterns)))
+    block = histograms.with_lookups(layout, plain)
+    assert sum(len(bundle.codes) for bundle in block.bundles) < (bins != layout.skipped).sum() / 2
+    assert bool(block.row_mark) == (most_rows == 3)
+
+    requests = Grower(0, TreeSettings(depth=1, min_data_in_leaf=2, row_sample=1), layout).requests()
+    ((found,),) = histograms.sum_gradients(layout, requests, [block])
+    terms = (rows * (0.5 - labels) / histograms.QUANTUM, rows * 0.25 / histograms.QUANTUM, rows)
+    expected = np.array([np.concatenate([np.bincount(column, term) for column in bins.T]) for term in terms])
+    needed = np.setdiff1d(np.arange(48), layout.starts + layout.skipped)
+    np.testing.assert_array_equal(found.histogram[:, 1, needed], expected[:, needed])
+
+
+@pytest.mark.parametrize(("depth", "values"), [(1, 5), (6, 5), (9, 5), (9, 5_000)])
+def test_trees_that_share_their_tests_score_as_each_does_alone(depth, values):
+    random, nodes = np.random.default_rng(1), 2**depth
+    x = np.where(random.random((1_003, 4)) < 0.2, np.nan, random.integers(0, values, (1_003, 4)))
+    trees = [
+        Tree(random.integers(0, 4, nodes), cuts, cuts + random.choice([1, np.inf], nodes), random.random(2 * nodes))
+        for cuts in random.integers(0, values, (7, nodes)).astype(float)
+    ]
+    np.testing.assert_array_equal(Ensemble(0.0, trees).log_odds(x), sum(tree.predict(x) for tree in trees))
