@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import feature
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from mainwatch.models.encoders import OneHotEncoder
 from mainwatch.operators.cases import in_years
 from mainwatch.operators.features import labelled_rows, training_rows
 from mainwatch.operators.joins import broadcast_if_small, join_groups
-from mainwatch.session import materialize
+from mainwatch.session import materialize, scratch_path
 from mainwatch.settings import SplitYears
 
 # What each rule of thumb groups the pipes by.
@@ -49,7 +49,10 @@ def _regression_scores(train: DataFrame, evaluated: DataFrame) -> DataFrame:
     train, evaluated = train.withColumns(sane), evaluated.withColumns(sane)
     encoder = OneHotEncoder.fit(train)
     regression = LogisticRegression(labelCol=LABEL, regParam=RIDGE_PENALTY)
-    scored = regression.fit(_with_sparse_features(train, encoder)).transform(_with_sparse_features(evaluated, encoder))
+    # A model fresh from fitting refers to the session, which cannot be sent to tasks once it has observed a metric.
+    folder = scratch_path(train.sparkSession)
+    regression.fit(_with_sparse_features(train, encoder)).save(folder)
+    scored = LogisticRegressionModel.load(folder).transform(_with_sparse_features(evaluated, encoder))
     chance = 1 - vector_to_array(F.col("probability"))[0]
     return scored.withColumns({"model_name": F.lit("logistic_regression"), "score": chance})
 

@@ -4,10 +4,11 @@ import json
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mainwatch.columns import LABEL, PIPE_YEAR, PREDICTION, PROBABILITY
-from mainwatch.models import diagnostics, recipes
+from mainwatch.models import baselines, diagnostics, recipes
 from mainwatch.plans import training
 from mainwatch.settings import TreeSettings
 from mainwatch.sources.tables import TableFolder, read_table
@@ -149,3 +150,10 @@ def test_explanations_name_a_planted_cause(rows):
     first_reasons = reasons.where("reason_rank = 1").groupBy("feature", "feature_value").count()
     leaking = planted.where(f"analysis_year = 2025 AND {LABEL} = 1").count()
     assert first_reasons.collect() == [("lining_material", "Bitumen", leaking)]
+
+
+def test_baselines_can_follow_a_job_that_observed_a_metric(spark, small_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    cases = baselines.baseline_cases(read_table(spark, small_dir, "model_rows"))
+    scored = dict(cases.where(F.col("score").between(0, 1)).groupBy("model_name").count().collect())
+    assert scored["logistic_regression"] == scored["material"] > 0
