@@ -1,6 +1,7 @@
 """What a training job stores, and what may and may not affect a model."""
 
 import json
+import pickle
 from dataclasses import replace
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 
 from mainwatch.columns import LABEL, PIPE_YEAR, PREDICTION, PROBABILITY
 from mainwatch.models import baselines, diagnostics, recipes
+from mainwatch.models.boosting import fit_ensembles
+from mainwatch.models.splits import Grower
 from mainwatch.plans import training
-from mainwatch.settings import TreeSettings
+from mainwatch.settings import SplitYears, TreeSettings
 from mainwatch.sources.tables import TableFolder, read_table
 from mainwatch.streaming import pipes, runner
 from tests.support import mean_precision, pairwise_auc, published
@@ -157,3 +160,22 @@ def test_baselines_can_follow_a_job_that_observed_a_metric(spark, small_dir):
     cases = baselines.baseline_cases(read_table(spark, small_dir, "model_rows"))
     scored = dict(cases.where(F.col("score").between(0, 1)).groupBy("model_name").count().collect())
     assert scored["logistic_regression"] == scored["material"] > 0
+
+
+@pytest.fixture
+def bytes_per_pass(monkeypatch):
+    grow, collected = Grower.grow, []
+
+    def measure(grower, answers):
+        answer = next(answers)
+        collected.append(len(pickle.dumps(answer)))
+        grow(grower, iter([answer]))
+
+    monkeypatch.setattr(Grower, "grow", measure)
+    return collected
+
+
+def test_a_pass_over_many_tasks_collects_splits_and_no_histogram(spark, small_dir, bytes_per_pass):
+    data = recipes.balanced_examples(read_table(spark, small_dir, "model_rows"), SplitYears())
+    fit_ensembles(data.train, [replace(FEW_TREES, iterations=3)], partitions=17)
+    assert max(bytes_per_pass) < 2_000
