@@ -126,3 +126,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_an_upsert_copies_other_rows_in_place_until_their_files_are_many(spark, warehouse, monkeypatch):
+    def ids_per_file():
+        files = tx.read("one").select("id", F.input_file_name().alias("file")).groupBy("file")
+        return sorted(sorted(row[1]) for row in files.agg(F.collect_list("id")).collect())
+
+    tens = F.expr("id div 10")
+    with warehouse.transaction() as tx:
+        tx.replace("one", spark.range(5).coalesce(1), tens)
+        tx.upsert("one", spark.range(4, 6), ["id"], tens)
+        assert ids_per_file() == [[0, 1, 2, 3], [4, 5]]
+        monkeypatch.setattr(warehouses, "FILES_PER_PARTITION", 1)
+        tx.upsert("one", spark.range(5, 7), ["id"], tens)
+        assert ids_per_file() == [[0, 1, 2, 3, 4, 5, 6]]
