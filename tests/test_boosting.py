@@ -288,3 +288,20 @@ def test_trees_that_share_their_tests_score_as_each_does_alone(depth, values):
         for cuts in random.integers(0, values, (7, nodes)).astype(float)
     ]
     np.testing.assert_array_equal(Ensemble(0.0, trees).log_odds(x), sum(tree.predict(x) for tree in trees))
+
+
+def test_each_further_length_of_the_curve_collects_only_its_precision(spark, monkeypatch):
+    (ensemble,) = fit_ensembles(as_examples(spark, *planted(1)), [TreeSettings(iterations=20, depth=5)])
+    examples, collected = as_examples(spark, *planted(2, rows=5_000)), []
+    to_arrow = type(examples).toArrow
+
+    def measure(df):
+        table = to_arrow(df)
+        collected[-1] += table.nbytes
+        return table
+
+    monkeypatch.setattr(type(examples), "toArrow", measure)
+    for length in (2, 20):
+        collected.append(0)
+        precision_by_length(examples, [ensemble.first(length)])
+    assert 0 < collected[1] - collected[0] <= 18 * 32
