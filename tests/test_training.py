@@ -179,3 +179,9 @@ def test_a_pass_over_many_tasks_collects_splits_and_no_histogram(spark, small_di
     data = recipes.balanced_examples(read_table(spark, small_dir, "model_rows"), SplitYears())
     fit_ensembles(data.train, [replace(FEW_TREES, iterations=3)], partitions=17)
     assert max(bytes_per_pass) < 2_000
+
+
+@pytest.mark.parametrize("fit", [recipes.fit_balanced])
+def test_a_recipe_collects_splits_and_no_histogram(spark, small_dir, bytes_per_pass, fit):
+    fit(read_table(spark, small_dir, "model_rows"), replace(FEW_TREES, iterations=3))
+    assert max(bytes_per_pass) < 2_000
