@@ -181,7 +181,7 @@ def test_a_pass_over_many_tasks_collects_splits_and_no_histogram(spark, small_di
     assert max(bytes_per_pass) < 2_000
 
 
-@pytest.mark.parametrize("fit", [recipes.fit_balanced])
+@pytest.mark.parametrize("fit", [recipes.fit_balanced, recipes.fit_undersampled])
 def test_a_recipe_collects_splits_and_no_histogram(spark, small_dir, bytes_per_pass, fit):
     fit(read_table(spark, small_dir, "model_rows"), replace(FEW_TREES, iterations=3))
     assert max(bytes_per_pass) < 2_000
